@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 JAR = Path(__file__).with_name("landweave-geometry.jar")
 PREFIX = "lw_"
+BOX = "struct<xmin:double,ymin:double,xmax:double,ymax:double>"
 
 # Java class -> function name -> result type. The function as_text is the nested class AsText.
 FUNCTIONS = {
@@ -19,7 +20,7 @@ FUNCTIONS = {
         "canonical": "binary",
         "transform": "binary",
         "measure": "struct<polygons:int,holes:int,vertices:int,area:double,length:double>",
-        "bounds": "struct<xmin:double,ymin:double,xmax:double,ymax:double>",
+        "bounds": BOX,
         "holes": "array<binary>",
         "fault": "struct<reason:string,x:double,y:double>",
         "repair": "binary",
@@ -40,6 +41,14 @@ FUNCTIONS = {
         "near_pairs": "array<struct<a:int,b:int>>",
         "near_groups": "array<int>",
     },
+    "BorderFunctions": {
+        "weld": "binary",
+        "trim": "binary",
+        "shared_length": "double",
+        "chains": f"array<struct<first:int,points:binary,box:{BOX}>>",
+        "spare_vertices": "array<array<int>>",
+        "drop_vertices": "binary",
+    },
 }
 
 

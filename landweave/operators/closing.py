@@ -24,7 +24,7 @@ from landweave.schemas import GEOMETRY
 from landweave.settings import TILE_BYTES
 from landweave.sources.scratch import materialize
 
-# Round corners multiply the vertices, so a tile that will be grown may hold only a share of the budget.
+# Round corners multiply a shape's vertices by up to this much.
 GROWTH_FACTOR = 8
 PIECES_PER_TILE = 16
 BYTES_PER_VERTEX = 16
@@ -58,24 +58,25 @@ def close_gaps(layer: DataFrame, keys: Sequence[str], tolerance: float = TOLERAN
     return whole.unionByName(assemble_parts(parts, keys, ["closed_acres"]))
 
 
-def _budget(layer: DataFrame) -> int:
+def growth_budget(layer: DataFrame) -> int:
+    """The WKB that a tile may hold if its shapes are going to be grown."""
     return max(1, TILE_BYTES.of(layer.sparkSession) // GROWTH_FACTOR)
 
 
 def _grow_light_groups(layer: DataFrame, keys: Sequence[str], tolerance: float) -> tuple[DataFrame, DataFrame | None]:
     """The grown unions of the light groups, and the shapes of any heavy groups cut into small pieces."""
-    light, heavy = split_by_weight(layer, keys, _budget(layer))
+    light, heavy = split_by_weight(layer, keys, growth_budget(layer))
     grown = buffer_layer(light, tolerance).groupBy(*keys).agg(union_of().alias(GEOMETRY))
     if heavy is None:
         return grown, None
-    piece_vertices = max(MIN_PIECE_VERTICES, _budget(layer) // PIECES_PER_TILE // BYTES_PER_VERTEX)
+    piece_vertices = max(MIN_PIECE_VERTICES, growth_budget(layer) // PIECES_PER_TILE // BYTES_PER_VERTEX)
     return grown, store_with_boxes(single_polygons(heavy, keys, (), tiles.subdivide(GEOMETRY, piece_vertices)))
 
 
 def _close_by_tile(pieces: DataFrame, keys: Sequence[str], tolerance: float) -> DataFrame:
     rim = 3 * tolerance
     tile = F.col("tile")
-    tiling = assign_tiles(pieces, keys, _budget(pieces), margin=rim)
+    tiling = assign_tiles(pieces, keys, growth_budget(pieces), margin=rim)
     nearby = tiling.shuffled().withColumn(GEOMETRY, tiles.clip(GEOMETRY, tiles.widen(tile, rim)))
     grown = unite_tiles(buffer_layer(nearby, tolerance), tiling.most_salts, keys, [GEOMETRY])
     closed = buffer_layer(grown, -tolerance).withColumn(GEOMETRY, tiles.clip(GEOMETRY, tile))

@@ -30,7 +30,7 @@ CLUSTERING_ATTEMPTS = 4
 
 # What an edit can change, and how little of it counts as no change at all.
 EDIT_MEASURES = {"area_change": 0.001, "moved_metres": 0.1, "vertex_change": 0.01}
-BINS_PER_DOUBLING = 8
+ORDINARY_SHARE = 0.9
 
 
 def access_examples(unit: DataFrame, agency: DataFrame) -> DataFrame:
@@ -102,10 +102,11 @@ def shape_types(holding: DataFrame, count: int = SHAPE_TYPES) -> DataFrame:
 def edit_effects(holding: DataFrame, edits: DataFrame) -> DataFrame:
     """What each edit did to its parcel's previous shape: changes of area and vertices, and metres moved.
 
-    Changes are absolute natural logarithms of ratios. They are null unless the parcel had land
-    before and has a shape after, so a first insert or a delete has none.
+    Changes are absolute natural logarithms of ratios, and an update that drops the shape loses all
+    of it. They are null for a delete and for a parcel that had no land before.
     """
-    projected = geo.transform(geo.repair(GEOMETRY)).alias("projected")
+    shape = F.when(~F.col("op").eqNullSafe("delete"), F.coalesce(GEOMETRY, geo.empty()))
+    projected = geo.transform(geo.repair(shape)).alias("projected")
     versions = stack(holding.select("holding_id", GEOMETRY), edits.select("holding_id", "edited_at", "edit_id", "op", GEOMETRY))
     measured = versions.select("holding_id", "edited_at", "edit_id", "op", projected).withColumns(
         {"size": geo.measure("projected"), "box": geo.bounds("projected")}
@@ -126,26 +127,26 @@ def edit_effects(holding: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
+def ordinary_limits(effects: DataFrame) -> dict[str, float]:
+    """For each measure, the amount that nine in ten of the edits which reshape a parcel stay within.
+
+    A percentile, unlike a variance, is not inflated by the very mistakes that it is to expose.
+    """
+    reshaping = effects.where(" OR ".join(f"{name} > {least}" for name, least in EDIT_MEASURES.items()))
+    learned = reshaping.agg(*(F.percentile_approx(name, ORDINARY_SHARE) for name in EDIT_MEASURES)).first()
+    return {name: max(least, limit or 0) for (name, least), limit in zip(EDIT_MEASURES.items(), learned)}
+
+
 def rank_suspect_edits(effects: DataFrame) -> DataFrame:
     """Give each edit a ``score``, the measure that is its main ``reason``, and its ``review_rank``.
 
-    For each measure, a histogram of all edits gives the share that change at least as much. The
-    score adds up the negative logarithms of these shares (Li et al., "ECOD", 2022), so it assumes
-    no distribution and is 0 for an edit that changes nothing.
+    The score is the length of the edit's effect in units of the ordinary limits: 0 if it changes
+    nothing, about 1 at the edge of the ordinary, and 100 for a hundred times as much.
     """
     effects = materialize(effects)
-    bins = ", ".join(
-        f"'{name}', int(log2(1 + {name} / {least}) * {BINS_PER_DOUBLING})" for name, least in EDIT_MEASURES.items()
-    )
-    binned = effects.selectExpr("edit_id", f"stack({len(EDIT_MEASURES)}, {bins}) AS (measure, bin)").dropna()
-    # The bins are logarithmic, so a measure has a few hundred at most.
-    rarity = "sum(count) OVER (PARTITION BY measure) / sum(count) OVER (PARTITION BY measure ORDER BY bin DESC)"
-    histogram = binned.groupBy("measure", "bin").count().selectExpr("measure", "bin", f"ln({rarity}) AS surprise")
-    scores = (
-        binned.join(F.broadcast(histogram), ["measure", "bin"])
-        .where("surprise > 0")
-        .groupBy("edit_id")
-        .agg(F.expr("round(sum(surprise), 6) AS score"), F.expr("max(struct(surprise, measure)).measure AS reason"))
-    )
-    scored = materialize(effects.join(scores, "edit_id", "left").fillna({"score": 0.0}))
-    return number_rows(scored, [F.desc("score"), "edit_id"], "review_rank")
+    ratios = {name: f"coalesce({name}, 0) / {limit}D" for name, limit in ordinary_limits(effects).items()}
+    length = " + ".join(f"pow({ratio}, 2)" for ratio in ratios.values())
+    largest = ", ".join(f"struct({ratio} AS ratio, '{name}' AS name)" for name, ratio in ratios.items())
+    scored = effects.selectExpr("*", f"round(sqrt({length}), 4) AS score")
+    explained = scored.selectExpr("*", f"if(score > 0, greatest({largest}).name, NULL) AS reason")
+    return number_rows(explained, [F.desc("score"), "edit_id"], "review_rank")

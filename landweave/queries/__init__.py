@@ -4,6 +4,8 @@ A query that stores something also takes an output folder ``out``. Without one i
 folder under ``spark.checkpoint.dir``, which is freed when the program ends.
 """
 
+from importlib import resources
+
 from pyspark.sql import SparkSession
 
 from landweave.sources.scratch import scratch_path
@@ -12,3 +14,8 @@ from landweave.sources.scratch import scratch_path
 def output_folder(spark: SparkSession, out: str | None) -> str:
     """The folder that a query writes to."""
     return out or scratch_path(spark)
+
+
+def reference_sql(query: str) -> str:
+    """DuckDB SQL that states a query's result over views of the input tables; the tests compare the two."""
+    return resources.files(__name__).joinpath(f"{query}.sql").read_text(encoding="utf-8")
