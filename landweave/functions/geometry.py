@@ -165,8 +165,3 @@ def intersection(shape: Shape, other: Shape) -> Column:
 def difference(shape: Shape, other: Shape) -> Column:
     """The land of a valid shape outside another; a null ``other`` takes nothing away."""
     return call("difference", shape, other)
-
-
-def distance(shape: Shape, other: Shape) -> Column:
-    """The planar distance between two shapes; null if either is empty."""
-    return call("distance", shape, other)

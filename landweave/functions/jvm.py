@@ -30,7 +30,6 @@ FUNCTIONS = {
         "union": "binary",
         "intersection": "binary",
         "difference": "binary",
-        "distance": "double",
     },
     "TileFunctions": {
         "clip": "binary",
@@ -45,6 +44,8 @@ FUNCTIONS = {
         "weld": "binary",
         "trim": "binary",
         "shared_length": "double",
+        "stray_vertices": "array<struct<x:double,y:double>>",
+        "snap_to": "binary",
         "chains": f"array<struct<first:int,points:binary,box:{BOX}>>",
         "spare_vertices": "array<array<int>>",
         "drop_vertices": "binary",

@@ -30,7 +30,10 @@ def clip(shape: Column | str, tile: Column | str) -> Column:
 
 
 def subdivide(shape: Column | str, max_vertices: int) -> Column:
-    """A valid shape as an array of single polygons, cut until none has more than ``max_vertices``."""
+    """A valid shape as an array of single polygons, cut until none has more than ``max_vertices``.
+
+    The pieces are fit to be clipped, grown and united, but touching holes may pinch one in two.
+    """
     if max_vertices < 32:
         raise ValueError("Cutting adds vertices, so max_vertices must be at least 32")
     return call("subdivide", shape, F.lit(max_vertices))
@@ -56,14 +59,14 @@ def assemble(parts: Column | str, holes: Column | str) -> Column:
     return call("assemble", parts, holes)
 
 
-def near_pairs(members: Column | str, tile: Column | str, distance: float, across_blocks: Column) -> Column:
+def near_pairs(members: Column | str, tile: Column | str, distance: float | None, across_blocks: Column) -> Column:
     """Positions ``a`` < ``b`` of the members that are at most ``distance`` apart, found by R-tree.
 
     Members are structs that begin with a shape, a party and a block. Members of one party never
     pair, nor do those of one block if ``across_blocks``. Of all tiles that hold both members of a
-    pair, only one reports it.
+    pair, only one reports it. Without a distance, members must overlap to pair.
     """
-    return call("near_pairs", members, tile, F.lit(float(distance)), across_blocks)
+    return call("near_pairs", members, tile, F.lit(distance).cast("double"), across_blocks)
 
 
 def near_groups(shapes: Column | str, distance: float) -> Column:

@@ -28,25 +28,27 @@ def unions_by_tile(
     subsets: Mapping[str, Column],
     sums: Sequence[str] = (),
     prepare: Prepare = unchanged,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Rows of a group and a ``tile``, with one union for each named condition in ``subsets``.
 
     Combine the unions as needed, measure them with ``acres_in_tile`` and add up by key. The
-    ``sums`` columns add up to their group's totals in the same way. A light group has one row.
+    ``sums`` columns add up to their group's totals in the same way. A light group has one tile.
+    The columns ``by`` divide each tile's row further, into subgroups that share the same tiles.
     """
     budget = TILE_BYTES.of(layer.sparkSession)
-    light, heavy = split_by_weight(layer, keys, budget)
+    light, heavy = split_by_weight(layer, keys, budget, by)
     shapes = {name: F.when(condition, F.col(GEOMETRY)) for name, condition in subsets.items()}
     plane = tiles.whole_plane().alias("tile")
     unions = [union_of(shape).alias(name) for name, shape in shapes.items()]
-    whole = prepare(light).groupBy(*keys).agg(plane, *unions, *sums_of(sums))
+    whole = prepare(light).groupBy(*keys, *by).agg(plane, *unions, *sums_of(sums))
     if heavy is None:
         return whole
     boxed = store_with_boxes(prepare(heavy), geo.bounds(geo.transform(GEOMETRY)))
     tiling = assign_tiles(boxed, keys, budget, margin=BEND_METRES)
-    tiled = unite_tiles(tiling.shuffled().withColumns(shapes), tiling.most_salts, keys, list(shapes))
+    tiled = unite_tiles(tiling.shuffled().withColumns(shapes), tiling.most_salts, [*keys, *by], list(shapes))
     no_land = [F.when(F.count(shape) > 0, geo.empty()).alias(name) for name, shape in shapes.items()]
-    return stack(whole, tiled, boxed.groupBy(*keys).agg(plane, *no_land, *sums_of(sums)))
+    return stack(whole, tiled, boxed.groupBy(*keys, *by).agg(plane, *no_land, *sums_of(sums)))
 
 
 def acres_in_tile(shape: Column | str) -> Column:

@@ -50,7 +50,7 @@ def with_group_totals(
 def task_count(spark: SparkSession, wkb_bytes: int) -> int:
     """Tasks for geometry work, which is so heavy per byte that even little data needs every core."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(wkb_bytes / SMALLEST_USEFUL_TASK_BYTES))
-    return max(1, busy_cores, math.ceil(wkb_bytes / TASK_BYTES.of(spark)))
+    return max(2, busy_cores, math.ceil(wkb_bytes / TASK_BYTES.of(spark)))
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -57,8 +57,10 @@ def weigh(layer: DataFrame) -> DataFrame:
     return layer.withColumn("weight", F.expr(f"coalesce(length({GEOMETRY}), 0) + {ROW_OVERHEAD_BYTES}L"))
 
 
-def split_by_weight(layer: DataFrame, keys: Sequence[str], budget: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups within the budget, shuffled by group, and the rows of heavier groups if any."""
+def split_by_weight(
+    layer: DataFrame, keys: Sequence[str], budget: int, by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups within the budget, shuffled by ``keys`` and ``by``, and those of heavier groups if any."""
     spark = layer.sparkSession
     rows = weigh(layer).withColumn("_group", _group_id(keys))
     weights = rows.groupBy("_group").agg(F.sum("weight").alias("weight"))
@@ -71,7 +73,7 @@ def split_by_weight(layer: DataFrame, keys: Sequence[str], budget: int) -> tuple
         heavy_groups = broadcast_if_few(census.select("_group"), heavy_count)
         light = rows.join(heavy_groups, "_group", "left_anti")
         heavy = rows.join(heavy_groups, "_group", "left_semi").drop("_group", "weight")
-    return light.drop("_group", "weight").repartition(task_count(spark, light_bytes or 0), *keys), heavy
+    return light.drop("_group", "weight").repartition(task_count(spark, light_bytes or 0), *keys, *by), heavy
 
 
 def store_with_boxes(layer: DataFrame, box: Column | None = None) -> DataFrame:

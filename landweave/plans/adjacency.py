@@ -7,7 +7,7 @@ from landweave.functions import geometry as geo
 from landweave.operators.copies import digest, distinct_shapes
 from landweave.operators.graph import nearest_source, with_component
 from landweave.operators.layers import TOLERANCE, repair_layer
-from landweave.operators.proximity import near_links, near_pairs
+from landweave.operators.proximity import OVERLAPPING, near_links, near_pairs
 from landweave.operators.skew import join_lookup
 from landweave.operators.tiling import store_with_boxes
 from landweave.plans.acreage import OPEN_ACCESS
@@ -30,7 +30,7 @@ def overlapping_pairs(holding: DataFrame, smallest_m2: float = SMALLEST_OVERLAP_
 
     repaired = repair_layer(holding.select("holding_id", "unit_id", GEOMETRY))
     boxed = store_with_boxes(repaired.withColumn("m2", geo.square_metres(GEOMETRY)))
-    pairs = near_pairs(boxed.where(F.col("m2") >= smallest_m2 / 2), 0, "holding_id", overlap)
+    pairs = near_pairs(boxed.where(F.col("m2") >= smallest_m2 / 2), OVERLAPPING, "holding_id", overlap)
     return pairs.where(F.col("overlap_m2") >= smallest_m2).selectExpr(
         "a.holding AS holding_a",
         "b.holding AS holding_b",

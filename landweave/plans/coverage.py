@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from landweave.functions import geometry as geo
 from landweave.functions import tiles
-from landweave.operators.dissolve import dissolve_clean
+from landweave.operators.dissolve import dissolve_clean, union_of
 from landweave.operators.layers import add_exact_acres, repair_layer
 from landweave.operators.net_area import acres_in_tile, net_acres, unions_by_tile
-from landweave.operators.relational import update_where
+from landweave.operators.relational import stack, update_where
 from landweave.operators.skew import join_lookup
 from landweave.operators.tiling import weigh
 from landweave.plans.acreage import OPEN_ACCESS
 from landweave.plans.holdings import flag_and_repair, join_unit
 from landweave.schemas import GEOMETRY, UNIT_KEY
+from landweave.sources.scratch import materialize
 
 CELLS_PER_DEGREE = 100
 SMALLEST_CELL_ACRES = 0.01
@@ -28,25 +29,16 @@ def manager_footprints(holding: DataFrame, unit: DataFrame) -> DataFrame:
 
 def net_acres_by_county(holding: DataFrame, unit: DataFrame) -> DataFrame:
     """Summed, net and net open acres for each county and overall."""
-    parcels = join_unit(weigh(holding), unit, "county AS own_county", "access_typ").selectExpr(
-        "stack(2, 'county', own_county, 'total', NULL) AS (grain, county)",
-        f"access_typ <=> '{OPEN_ACCESS}' AS is_open",
-        "weight",
-        GEOMETRY,
-    )
-    tiled = unions_by_tile(
-        parcels,
-        ["grain", "county"],
-        {"open_land": F.col("is_open"), "other_land": ~F.col("is_open")},
-        ["acres"],
-        lambda rows: add_exact_acres(repair_layer(rows)),
-    )
-    figures = {
-        "gross_acres": F.col("acres"),
-        "net_acres": acres_in_tile(geo.union(F.array("open_land", "other_land"))),
-        "open_acres": acres_in_tile("open_land"),
-    }
-    return tiled.groupBy("grain", "county").agg(*(F.zeroifnull(F.sum(of)).alias(name) for name, of in figures.items()))
+    parcels = join_unit(weigh(holding), unit, "county", "access_typ")
+    is_open = F.col("access_typ").eqNullSafe(OPEN_ACCESS)
+    subsets = {"open_land": is_open, "land": ~is_open}
+    tiled = unions_by_tile(parcels, [], subsets, ["acres"], lambda rows: add_exact_acres(repair_layer(rows)), ["county"])
+    # All counties share their tiles, so the total unites the counties' outlines, not the parcels again.
+    counties = materialize(tiled.withColumn("land", geo.union(F.array(*subsets))))
+    overall = counties.groupBy("tile").agg(F.sum("acres").alias("acres"), *(union_of(name).alias(name) for name in subsets))
+    grains = stack(counties.withColumn("grain", F.lit("county")), overall.withColumn("grain", F.lit("total")))
+    figures = {"gross_acres": F.col("acres"), "net_acres": acres_in_tile("land"), "open_acres": acres_in_tile("open_land")}
+    return grains.groupBy("grain", "county").agg(*(F.zeroifnull(F.sum(of)).alias(name) for name, of in figures.items()))
 
 
 def reconcile_acres(holding: DataFrame, unit: DataFrame, agency: DataFrame) -> DataFrame:

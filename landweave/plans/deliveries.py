@@ -13,7 +13,7 @@ from landweave.operators.copies import digest, distinct_shapes
 from landweave.operators.layers import reproject_layer
 from landweave.operators.net_area import acres_in_tile, unions_by_tile
 from landweave.operators.numbering import highest, number_rows
-from landweave.operators.proximity import near_pairs
+from landweave.operators.proximity import near_join
 from landweave.operators.relational import add_null_columns, stack
 from landweave.operators.skew import join_lookup
 from landweave.schemas import DELIVERED_FIELDS, GEOMETRY, UNIT_KEY
@@ -122,8 +122,7 @@ def append_parcels(stored: StoredTable, deliveries: DataFrame) -> DataFrame:
 def covered_by_holdings(deliveries: DataFrame, holding: DataFrame) -> DataFrame:
     """For each delivered parcel: its acres, the acres that are already on record, and in how many holdings."""
 
-    def meeting(a: Column, b: Column) -> Column:
-        new, old = F.when(a["is_new"], a).otherwise(b), F.when(a["is_new"], b).otherwise(a)
+    def meeting(new: Column, old: Column) -> Column:
         overlaps = geo.acres(geo.intersection(new[GEOMETRY], old[GEOMETRY])) >= SMALLEST_COVER_ACRES
         return F.struct(
             new["shape_id"].alias("shape_id"),
@@ -133,10 +132,9 @@ def covered_by_holdings(deliveries: DataFrame, holding: DataFrame) -> DataFrame:
 
     parcels = _parcels_in_degrees(decode_deliveries(deliveries)).select(*RECORD_KEY, GEOMETRY)
     parcels = materialize(parcels.withColumn("shape_id", digest(GEOMETRY)))
-    both = stack(parcels.selectExpr(GEOMETRY, "true AS is_new"), holding.selectExpr(GEOMETRY, "false AS is_new"))
-    shapes = distinct_shapes(both, ["is_new"])
-    nearby = materialize(near_pairs(shapes, 0, "is_new", meeting).drop("region"))
-    scenes = stack(shapes.where("is_new").select("shape_id", GEOMETRY, "is_new"), nearby)
+    shapes = distinct_shapes(parcels)
+    nearby = materialize(near_join(shapes, distinct_shapes(holding), 0, meeting).drop("region"))
+    scenes = stack(shapes.selectExpr("shape_id", GEOMETRY, "true AS is_new"), nearby)
     tiled = unions_by_tile(scenes, ["shape_id"], {"parcel": F.col("is_new"), "land": F.isnull("is_new")}, ["holdings"])
     totals = tiled.groupBy("shape_id").agg(
         F.sum(acres_in_tile("parcel")).alias("acres"),

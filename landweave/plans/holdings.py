@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from landweave.functions import geometry as geo
 from landweave.operators.copies import digest, distinct_shapes
-from landweave.operators.fabric import fill_gaps, resolve_overlaps
+from landweave.operators.fabric import fit_together
 from landweave.operators.layers import add_acres, add_exact_acres, repair_layer, sound_features
 from landweave.operators.relational import update_where
 from landweave.operators.skew import join_lookup, with_group_totals
-from landweave.operators.tiling import store_with_boxes
 from landweave.schemas import GEOMETRY
 from landweave.sources.scratch import materialize
 
@@ -75,11 +74,10 @@ def duplicate_shapes(holding: DataFrame) -> DataFrame:
 def clean_fabric(holding: DataFrame) -> DataFrame:
     """The holdings with every narrow gap and every overlap given to one of them, and the land each gained and lost.
 
-    Resolving overlaps opens no gap and filling gaps makes no overlap, so one pass of each leaves
-    none. Of equal parcels the first keeps the land and the others become empty.
+    Of equal parcels the first keeps the land and the others become empty.
     """
     shapes = distinct_shapes(holding, [], F.min("holding_id").alias("holding_id"))
-    cleaned = fill_gaps(store_with_boxes(resolve_overlaps(shapes, "holding_id")), "holding_id")
+    cleaned = fit_together(shapes, "holding_id")
     both = repair_layer(holding).withColumnRenamed(GEOMETRY, "before").join(cleaned, "holding_id", "left")
     both = both.withColumn(GEOMETRY, F.when(F.isnotnull("before"), F.coalesce(GEOMETRY, geo.empty())))
 

@@ -8,7 +8,6 @@ import datetime
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landweave.functions import geometry as geo

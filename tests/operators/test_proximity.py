@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from landweave.functions import geometry as geo
 from landweave.operators.dissolve import dissolve
-from landweave.operators.fabric import fill_gaps, narrow_gaps, resolve_overlaps
+from landweave.operators.fabric import fit_together, narrow_gaps
 from landweave.operators.layers import add_part_counts
 from landweave.operators.proximity import near_links, near_pairs
 from landweave.operators.shared_borders import simplify_together
@@ -75,7 +75,7 @@ def test_badly_digitised_grid_becomes_seamless(spark, configure):
     errors = np.random.default_rng(5).uniform(-0.006, 0.006, (100, 4, 2))
     cells = [np.array(planar.corners(x, y, x + 1, y + 1)) for x in range(10) for y in range(10)]
     layer = frame(spark, enumerate(planar.polygon(planar.on_map(cell)) for cell in cells + errors), LAYER)
-    cleaned = store_with_boxes(fill_gaps(store_with_boxes(resolve_overlaps(store_with_boxes(layer), "id")), "id"))
+    cleaned = store_with_boxes(fit_together(store_with_boxes(layer), "id"))
     united = as_one(cleaned)
     assert as_one(layer).holes == 40
     assert (united.polygons, united.holes) == (1, 0)
