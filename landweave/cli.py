@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landweave import queries
 from landweave.plans.nightly import STAGES, run_nightly
-from landweave.plans.release import run_release
+from landweave.plans.release import publish_release, run_release
 from landweave.schemas import HOLDING_EDIT, LAND_UNIT, SHAPEFILE_DELIVERY
 from landweave.session import build_session
 from landweave.sources.tables import Tables
@@ -56,8 +56,12 @@ def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _release(spark: SparkSession, args: argparse.Namespace) -> None:
-    built = run_release(Tables(spark, args.input), args.output)
+    tables = Tables(spark, args.input)
+    built = run_release(tables, args.output)
     print(f"{built.superunits.count()} super-units; {built.duplicate_keys.count()} keys are not unique")
+    if args.publish:
+        for publication in publish_release(built, tables, args.output).values():
+            print(publication.folder())
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -91,7 +95,8 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("--from-stage", choices=STAGES, default=STAGES[0])
     nightly.add_argument("--stop-after", choices=STAGES)
     nightly.add_argument("--quick", action="store_true", help="leave super-units grown and ignore labels")
-    command("release", _release, "build a release with stable ids")
+    release = command("release", _release, "build a release with stable ids")
+    release.add_argument("--publish", action="store_true", help="also fill slivers and write zipped Shapefiles")
     stream = command("stream", _stream, "run a streaming job on the files that arrive in a folder")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True)

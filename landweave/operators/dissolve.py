@@ -15,7 +15,7 @@ from landweave.functions import geometry as geo
 from landweave.functions import tiles
 from landweave.operators.layers import repair_layer
 from landweave.operators.relational import stack
-from landweave.operators.tiling import AT_HOME, Tiling, assign_tiles, split_by_weight, store_with_boxes
+from landweave.operators.tiling import AT_HOME, Tiling, assign_tiles, split_by_weight, store_with_boxes, weigh
 from landweave.schemas import GEOMETRY
 from landweave.settings import TILE_BYTES
 from landweave.sources.scratch import materialize
@@ -46,7 +46,7 @@ def dissolve(layer: DataFrame, keys: Sequence[str], sums: Sequence[str] = (), pr
     """One row per key with the exact union of its valid shapes, and the totals of the ``sums`` columns.
 
     Null keys group together. Null shapes are skipped, and a group with no other gives null.
-    ``prepare`` is a row-by-row step that runs once on each row, after the groups were sized.
+    ``prepare`` is a row-by-row step on the shapes; it runs after the groups were sized, so only once.
     """
     whole, parts = _dissolve(layer, keys, sums, prepare)
     return whole if parts is None else whole.unionByName(assemble_parts(parts, keys, sums))
@@ -71,14 +71,21 @@ def _dissolve(
     layer: DataFrame, keys: Sequence[str], sums: Sequence[str], prepare: Prepare
 ) -> tuple[DataFrame, DataFrame | None]:
     """The unions of the light groups, and the final parts of the heavy groups if there are any."""
-    light, heavy = split_by_weight(layer, keys, TILE_BYTES.of(layer.sparkSession))
+    needed = weigh(layer).select(*keys, *sums, GEOMETRY, "weight")
+    light, heavy = split_by_weight(needed, keys, TILE_BYTES.of(layer.sparkSession))
     whole = prepare(light).groupBy(*keys).agg(union_of().alias(GEOMETRY), *sums_of(sums))
     if heavy is None:
         return whole, None
-    boxed = store_with_boxes(single_polygons(prepare(heavy), keys, sums, geo.polygons(GEOMETRY)))
+    boxed = store_with_boxes(single_polygons(prepare_once_per_copy(heavy, sums, prepare), keys, sums, geo.polygons(GEOMETRY)))
     return whole, stack(group_stubs(boxed, keys, sums), merge_by_tile(boxed, keys))
 
 
+def prepare_once_per_copy(heavy: DataFrame, sums: Sequence[str], prepare: Prepare) -> DataFrame:
+    """Count equal rows before the shuffle and prepare only one of them, which carries the sums of all."""
+    prepared = prepare(heavy.groupBy(heavy.columns).agg(F.count("*").alias("_copies")))
+    return prepared.withColumns({name: F.col(name) * F.col("_copies") for name in sums}).drop("_copies")
+
+
 def single_polygons(layer: DataFrame, keys: Sequence[str], sums: Sequence[str], pieces: Column) -> DataFrame:
     """One row per piece of each shape, the first carrying the sums; null and empty shapes keep a row."""
     stub = F.when(F.col(GEOMETRY).isNotNull(), geo.empty()).alias("_stub")

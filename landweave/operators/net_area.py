@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from landweave.functions import geometry as geo
 from landweave.functions import tiles
-from landweave.operators.dissolve import Prepare, sums_of, unchanged, union_of, unite_tiles
+from landweave.operators.dissolve import Prepare, prepare_once_per_copy, sums_of, unchanged, union_of, unite_tiles
 from landweave.operators.relational import stack
 from landweave.operators.tiling import assign_tiles, split_by_weight, store_with_boxes
 from landweave.schemas import GEOMETRY
@@ -35,6 +35,7 @@ def unions_by_tile(
     Combine the unions as needed, measure them with ``acres_in_tile`` and add up by key. The
     ``sums`` columns add up to their group's totals in the same way. A light group has one tile.
     The columns ``by`` divide each tile's row further, into subgroups that share the same tiles.
+    Leave row ids out of ``layer``, so that copies of a shape are equal rows and are handled once.
     """
     budget = TILE_BYTES.of(layer.sparkSession)
     light, heavy = split_by_weight(layer, keys, budget, by)
@@ -44,7 +45,7 @@ def unions_by_tile(
     whole = prepare(light).groupBy(*keys, *by).agg(plane, *unions, *sums_of(sums))
     if heavy is None:
         return whole
-    boxed = store_with_boxes(prepare(heavy), geo.bounds(geo.transform(GEOMETRY)))
+    boxed = store_with_boxes(prepare_once_per_copy(heavy, sums, prepare), geo.bounds(geo.transform(GEOMETRY)))
     tiling = assign_tiles(boxed, keys, budget, margin=BEND_METRES)
     tiled = unite_tiles(tiling.shuffled().withColumns(shapes), tiling.most_salts, [*keys, *by], list(shapes))
     no_land = [F.when(F.count(shape) > 0, geo.empty()).alias(name) for name, shape in shapes.items()]

@@ -29,7 +29,7 @@ def manager_footprints(holding: DataFrame, unit: DataFrame) -> DataFrame:
 
 def net_acres_by_county(holding: DataFrame, unit: DataFrame) -> DataFrame:
     """Summed, net and net open acres for each county and overall."""
-    parcels = join_unit(weigh(holding), unit, "county", "access_typ")
+    parcels = join_unit(weigh(holding), unit, "county", "access_typ").drop("holding_id", *UNIT_KEY)
     is_open = F.col("access_typ").eqNullSafe(OPEN_ACCESS)
     subsets = {"open_land": is_open, "land": ~is_open}
     tiled = unions_by_tile(parcels, [], subsets, ["acres"], lambda rows: add_exact_acres(repair_layer(rows)), ["county"])
@@ -48,7 +48,7 @@ def reconcile_acres(holding: DataFrame, unit: DataFrame, agency: DataFrame) -> D
         measured = add_exact_acres(flag_and_repair(rows))
         return measured.withColumns({"holdings": F.lit(1), "repaired": F.col("repaired").cast("int")})
 
-    groups = net_acres(holding, UNIT_KEY, ["holdings", "repaired", "acres"], measure)
+    groups = net_acres(holding.drop("holding_id"), UNIT_KEY, ["holdings", "repaired", "acres"], measure)
     owned = join_lookup(unit, agency.selectExpr("agncy_id", "'published' AS fate"), ["agncy_id"])
     return join_unit(groups, owned, "coalesce(fate, 'no_owner') AS fate").selectExpr(
         *UNIT_KEY,

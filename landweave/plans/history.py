@@ -70,11 +70,6 @@ def vertex_totals(view: DataFrame, units: DataFrame, superunits: DataFrame) -> D
     return layer_totals(view, units, superunits).select("holding_verts", "unit_verts", "su_nma_verts")
 
 
-def local_time(moment: datetime.datetime) -> Column:
-    """A wall-clock time as a literal that no session time zone can shift."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
-
-
 def stats_snapshot(
     view: DataFrame,
     units: DataFrame,
@@ -84,7 +79,8 @@ def stats_snapshot(
 ) -> DataFrame:
     """A build's row of layer totals and, if there are holdings, its row of the reported agencies' acres."""
     rows = stack(layer_totals(view, units, superunits), agency_acres_pivot(view, agencies))
-    return rows.withColumn("stats_date", local_time(stats_date))
+    # Passed as text, the wall-clock time cannot be shifted by any time zone.
+    return rows.withColumn("stats_date", F.lit(stats_date.isoformat()).cast("timestamp_ntz"))
 
 
 def append_history(history: StoredTable, rows: DataFrame, tag: str | None = None) -> DataFrame:

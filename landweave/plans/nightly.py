@@ -6,20 +6,18 @@ starting the same build again resumes it: finished steps are skipped and none ha
 
 import datetime
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from landweave.functions import geometry as geo
-from landweave.operators.relational import stack
-from landweave.plans.acreage import OPEN_ACCESS, REPORTED_AGENCIES
+from landweave.plans.acreage import REPORTED_AGENCIES
 from landweave.plans.history import REPORT_COLUMNS, append_history, report_rows, stats_snapshot
 from landweave.plans.holdings import holdings_view
+from landweave.plans.publishing import publish_archives
 from landweave.plans.units import superunit_layer, unit_layer
-from landweave.schemas import GEOMETRY, LAND_UNIT
 from landweave.sources.history_csv import export_history_csv, read_history_csv
 from landweave.sources.scratch import scratch_scope
-from landweave.sources.shapefiles import export_shapefile_zip, import_shapefile_zip
 from landweave.sources.store import Publication, StoredTable
 from landweave.sources.tables import Tables
 
@@ -30,7 +28,6 @@ class NightlyOutputs:
     """Everything that nightly builds keep in one output folder."""
 
     def __init__(self, spark: SparkSession, out: str):
-        self.spark = spark
         self.layers = {stage: StoredTable(spark, f"{out}/layers/{stage}") for stage in STAGES}
         self.archives = {stage: Publication(spark, f"{out}/archives/{stage}") for stage in STAGES}
         self.history = StoredTable(spark, f"{out}/history")
@@ -38,30 +35,11 @@ class NightlyOutputs:
 
     def publish(self, stage: str, build: str | None = None) -> Publication:
         """Replace a stage's archives with its stored layer."""
-        layer = self.layers[stage].read()
-        return self.archives[stage].replace(lambda folder: export_shapefile_zip(layer, folder, stage), build)
+        return publish_archives(self.archives[stage], self.layers[stage].read(), stage, build)
 
     def published_history(self) -> DataFrame:
         """The rows of the history CSV."""
-        return read_history_csv(self.spark, self.history_csv.folder(), REPORT_COLUMNS)
-
-    def published_totals(self) -> DataFrame:
-        """What a user who downloads the archives gets: one row per layer with its records and acres."""
-        fields = StructType([LAND_UNIT["access_typ"]])
-        acres = (geo.area(GEOMETRY) / geo.SQUARE_METRES_PER_ACRE).alias("acres")
-        totals = [
-            import_shapefile_zip(self.spark, archives.folder(), fields, geo.ALBERS)
-            .select("access_typ", acres)
-            .selectExpr(
-                f"'{stage}' AS layer",
-                "count(*) AS features",
-                "count_if(acres IS NULL) AS null_shapes",
-                "coalesce(sum(acres), 0) AS acres",
-                f"coalesce(sum(acres) FILTER (WHERE access_typ = '{OPEN_ACCESS}'), 0) AS open_acres",
-            )
-            for stage, archives in self.archives.items()
-        ]
-        return stack(*totals)
+        return read_history_csv(self.history_csv.spark, self.history_csv.folder(), REPORT_COLUMNS)
 
 
 def run_nightly(
@@ -79,27 +57,35 @@ def run_nightly(
     Earlier layers stay as they are. ``stop_after`` ends the run early, to be resumed later.
     ``quick`` leaves the super-units grown and ignores labels. The inputs are never changed.
     """
-    for stage in (first_stage, stop_after or first_stage):
-        if stage not in STAGES:
-            raise ValueError(f"Unknown stage {stage!r}; choose from {STAGES}")
+    stages = STAGES[_position(first_stage) : _position(stop_after or STAGES[-1]) + 1]
     tables.check("holding", "land_unit", "agency", "registry", "stats_history")
     outputs = NightlyOutputs(tables.spark, out)
     build = f"{stats_date.isoformat()} from {first_stage}"
-    for stage in STAGES[STAGES.index(first_stage) :]:
-        if not outputs.layers[stage].has_tag(build):
-            with scratch_scope():
-                outputs.layers[stage].replace(_layer(stage, tables, outputs, build, quick), build)
-        if publish:
-            outputs.publish(stage, build)
-        if stage == stop_after:
-            return outputs
-    units, superunits = (outputs.layers[stage].read() for stage in STAGES[1:])
-    snapshot = stats_snapshot(_fresh_view(tables, outputs, build), units, superunits, stats_date, agencies)
-    history = append_history(outputs.history.seed(tables.stats_history), snapshot, build)
-    outputs.history_csv.replace(lambda folder: export_history_csv(report_rows(history), folder), build)
+    # A stored layer is exported while the next is built, on the cores that its last tasks leave idle.
+    with ThreadPoolExecutor(1) as background:
+        export, exports = inheritable_thread_target(tables.spark)(outputs.publish), []
+        for stage in stages:
+            if not outputs.layers[stage].has_tag(build):
+                with scratch_scope():
+                    outputs.layers[stage].replace(_layer(stage, tables, outputs, build, quick), build)
+            if publish:
+                exports.append(background.submit(export, stage, build))
+        for started in exports:
+            started.result()
+    if stop_after is None:
+        units, superunits = (outputs.layers[stage].read() for stage in STAGES[1:])
+        snapshot = stats_snapshot(_fresh_view(tables, outputs, build), units, superunits, stats_date, agencies)
+        history = append_history(outputs.history.seed(tables.stats_history), snapshot, build)
+        outputs.history_csv.replace(lambda folder: export_history_csv(report_rows(history), folder), build)
     return outputs
 
 
+def _position(stage: str) -> int:
+    if stage not in STAGES:
+        raise ValueError(f"Unknown stage {stage!r}; choose from {STAGES}")
+    return STAGES.index(stage)
+
+
 def _layer(stage: str, tables: Tables, outputs: NightlyOutputs, build: str, quick: bool) -> DataFrame:
     if stage == "holdings":
         return _fresh_view(tables, outputs, build)

@@ -18,10 +18,11 @@ from landweave.operators.relational import (
     update_from,
 )
 from landweave.operators.skew import join_lookup
+from landweave.plans.publishing import publish_archives
 from landweave.plans.units import join_unit_owner
 from landweave.schemas import AGENCY, GEOMETRY, MASTER_TABLES, NATURAL_KEY
 from landweave.sources.scratch import scratch_scope
-from landweave.sources.store import StoredTable, replace_table
+from landweave.sources.store import Publication, StoredTable, replace_table
 from landweave.sources.tables import Tables
 
 # What a release groups by, and the values that a parcel takes if its unit is unknown.
@@ -56,6 +57,21 @@ def run_release(tables: Tables, out: str) -> Release:
     return Release(staged, layer, registry, audit)
 
 
+def publish_release(release: Release, tables: Tables, out: str) -> dict[str, Publication]:
+    """Store a release's unit layer and its super-units with slivers filled, and publish both as archives."""
+    with scratch_scope():
+        units = release_unit_layer(release.staged_units, tables.land_unit, tables.agency, tables.park_label)
+        finished = fill_slivers(release.superunits).select(release.superunits.columns)
+        layers = {
+            "units": replace_table(units, f"{out}/units"),
+            "superunits": replace_table(finished, f"{out}/finished_superunits"),
+        }
+    return {
+        name: publish_archives(Publication(tables.spark, f"{out}/archives/{name}"), layer, name)
+        for name, layer in layers.items()
+    }
+
+
 def stored_registry(tables: Tables, out: str) -> StoredTable:
     """The registry that the releases in ``out`` extend."""
     return StoredTable(tables.spark, f"{out}/registry").seed(tables.registry)

@@ -16,6 +16,6 @@ def output_folder(spark: SparkSession, out: str | None) -> str:
     return out or scratch_path(spark)
 
 
-def reference_sql(query: str) -> str:
+def duckdb_sql(query: str) -> str:
     """DuckDB SQL that states a query's result over views of the input tables; the tests compare the two."""
     return resources.files(__name__).joinpath(f"{query}.sql").read_text(encoding="utf-8")

@@ -1,29 +1,63 @@
-"""Exports and analyses of the statistics history."""
+"""The figures of the statistics history, and its exports and analyses."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landweave.plans.history import REPORT_COLUMNS, daily_changes, report_rows
+from landweave.operators.layers import repair_layer
+from landweave.operators.relational import add_null_columns, distinct_keys
+from landweave.plans import history
+from landweave.plans.units import join_unit_owner, superunit_layer, unit_layer
 from landweave.queries import output_folder
+from landweave.schemas import GEOMETRY
 from landweave.sources.history_csv import export_history_csv, read_history_csv, with_line_numbers
+from landweave.sources.scratch import materialize
 from landweave.sources.store import Publication, replace_table
 from landweave.sources.tables import Tables
 
 
+def total_acres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figure: the acres of all repaired parcels, overlaps and orphans included."""
+    return history.total_acres(repair_layer(Tables(spark, data_dir).holding))
+
+
+def agency_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact number of agencies that own published land, found without reading a shape."""
+    tables = Tables(spark, data_dir)
+    units = distinct_keys(tables.holding, ["unit_id"])
+    return history.agency_count(join_unit_owner(units, tables.land_unit, tables.agency))
+
+
+def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact number of rows that each of the three layers will have, found without reading a shape."""
+    tables = Tables(spark, data_dir)
+    return history.layer_counts(*_layers(add_null_columns(tables.holding, {GEOMETRY: "binary"}), tables))
+
+
+def vertex_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vertices in each of the three layers, which tell how heavy their downloads are."""
+    tables = Tables(spark, data_dir)
+    return history.vertex_totals(*_layers(tables.holding, tables))
+
+
+def _layers(holding: DataFrame, tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    units = materialize(unit_layer(holding, tables.land_unit, tables.agency))
+    return repair_layer(holding), units, superunit_layer(units, tables.agency, tables.registry)
+
+
 def history_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish the history as a twelve-column CSV in date order, and read its lines back."""
-    rows = report_rows(Tables(spark, data_dir).stats_history)
+    rows = history.report_rows(Tables(spark, data_dir).stats_history)
     report = Publication(spark, f"{output_folder(spark, out)}/history_csv")
     report.replace(lambda folder: export_history_csv(rows, folder))
-    return with_line_numbers(read_history_csv(spark, report.folder(), REPORT_COLUMNS))
+    return with_line_numbers(read_history_csv(spark, report.folder(), history.REPORT_COLUMNS))
 
 
 def export_full_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Export all history columns as CSV, and seed a new history table from that export."""
-    history, out = Tables(spark, data_dir).stats_history, output_folder(spark, out)
-    export = Publication(spark, f"{out}/full_history_csv").replace(lambda folder: export_history_csv(history, folder))
+    rows, out = Tables(spark, data_dir).stats_history, output_folder(spark, out)
+    export = Publication(spark, f"{out}/full_history_csv").replace(lambda folder: export_history_csv(rows, folder))
     return replace_table(read_history_csv(spark, export.folder()), f"{out}/seeded_history")
 
 
 def history_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as a daily series per figure, with a flag on jumps that suggest a failed build."""
-    return daily_changes(Tables(spark, data_dir).stats_history)
+    return history.daily_changes(Tables(spark, data_dir).stats_history)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from landweave.operators.edits import apply_edits
 from landweave.operators.relational import stack
 from landweave.plans.nightly import STAGES, NightlyOutputs, run_nightly
+from landweave.plans.publishing import published_totals
 from landweave.queries import output_folder
 from landweave.schemas import AGENCY_FIGURES, TOTAL_FIGURES
 from landweave.sources.scratch import materialize
@@ -23,7 +24,7 @@ def nightly_build(
 ) -> DataFrame:
     """Build, store and publish the three layers, and record the statistics."""
     outputs = run_nightly(Tables(spark, data_dir), output_folder(spark, out), stats_date)
-    return outputs.published_totals().withColumn("history_rows", _row_count(outputs.published_history()))
+    return published_totals(outputs.archives).withColumn("history_rows", _row_count(outputs.published_history()))
 
 
 def nightly_build_restart(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -34,7 +35,7 @@ def nightly_build_restart(spark: SparkSession, data_dir: str, out: str | None =
         last_writer |= dict.fromkeys(_published_by(tables, out, FIRST_NIGHT, stop_after=stop_after), attempt)
     outputs = NightlyOutputs(spark, out)
     attempts = F.map_from_arrays(F.lit(list(STAGES)), F.lit([last_writer.get(stage, 0) for stage in STAGES]))
-    return outputs.published_totals().select(
+    return published_totals(outputs.archives).select(
         "layer",
         attempts[F.col("layer")].alias("attempt"),
         "features",
@@ -50,7 +51,7 @@ def nightly_rerun_after_edits(spark: SparkSession, data_dir: str, out: str | Non
     for night, (inputs, date) in enumerate(((tables, FIRST_NIGHT), (_after_edits(tables), LATER_NIGHT)), start=1):
         outputs = run_nightly(inputs, out, date)
         history_rows = _row_count(outputs.published_history()).alias("history_rows")
-        totals = outputs.published_totals().select(F.lit(night).alias("night"), "layer", "features", "acres", history_rows)
+        totals = published_totals(outputs.archives).select(F.lit(night).alias("night"), "layer", "features", "acres", history_rows)
         reports.append(materialize(totals))
     return stack(*reports)
 
@@ -63,7 +64,7 @@ def rebuild_from_stage(spark: SparkSession, data_dir: str, out: str | None = Non
     reports = []
     for run, (inputs, date, stage) in enumerate(runs, start=1):
         rebuilt = F.col("layer").isin(_published_by(inputs, out, date, first_stage=stage)).alias("rebuilt")
-        totals = NightlyOutputs(spark, out).published_totals()
+        totals = published_totals(NightlyOutputs(spark, out).archives)
         reports.append(materialize(totals.select(F.lit(run).alias("run"), "layer", rebuilt, "features", "acres")))
     return stack(*reports)
 

@@ -13,6 +13,7 @@ from landweave.operators.relational import duplicate_keys
 from landweave.operators.skew import join_lookup
 from landweave.operators.tiling import weigh
 from landweave.plans import release
+from landweave.plans.publishing import published_totals
 from landweave.plans.release import RELEASE_KEY
 from landweave.queries import output_folder
 from landweave.schemas import GEOMETRY, NATURAL_KEY
@@ -27,6 +28,12 @@ def build_release(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return add_exact_acres(built.superunits, "gis_acres")
 
 
+def publish_release(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Run a release, publish its units and finished super-units as zipped Shapefiles, and read them back."""
+    tables, out = Tables(spark, data_dir), output_folder(spark, out)
+    return published_totals(release.publish_release(release.run_release(tables, out), tables, out))
+
+
 def stage_release_units(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Replace the staging table: parcels dissolved by unit alone, orphans kept under placeholders."""
     tables = Tables(spark, data_dir)
@@ -59,7 +66,7 @@ def top_managers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _keyed_holdings(tables: Tables) -> DataFrame:
-    return release.with_release_key(weigh(tables.holding), tables.land_unit)
+    return release.with_release_key(weigh(tables.holding), tables.land_unit).select(*RELEASE_KEY, GEOMETRY, "weight")
 
 
 def release_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,12 +35,12 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{root.path}/{name}"
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute a frame once and cut its lineage, reading it back in ``spark`` or its own session.
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage.
 
     Parquet, unlike a checkpoint, lets later passes read only the columns they need.
     """
-    spark = spark or frame.sparkSession
+    spark = frame.sparkSession
     path = scratch_path(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

@@ -18,6 +18,7 @@ from landweave.operators.skew import join_lookup
 from landweave.sources.folders import Folder
 
 REMEMBERED_TAGS = 1000
+FOLDERS_BEFORE_MERGE = 64
 CHANGE_SETS_BEFORE_MERGE = 16
 CHANGED_SHARE_BEFORE_REWRITE = 0.25
 
@@ -138,6 +139,8 @@ class StoredTable(Output):
         if current.changes:
             # A pending change must not hide a row that is appended after it.
             current = self.replace(self.read()).version()
+        elif len(current.folders) >= FOLDERS_BEFORE_MERGE:
+            current = self._join_small_folders(current)
         folder = self._write(current, rows.to(StructType.fromJson(current.schema).toNullable()).write.parquet)
         self._commit(current, tag, folders=[*current.folders, folder])
         return self
@@ -167,6 +170,13 @@ class StoredTable(Output):
             self._compact()
         return self
 
+    def _join_small_folders(self, current: Version) -> Version:
+        """Rewrite the smaller half of the folders as one, so that a long stream leaves few of them."""
+        small = sorted(current.folders, key=self._root.size)[: len(current.folders) // 2]
+        joined = self._write(current, self._scan(current, small).write.parquet)
+        self._commit(current, None, folders=[*(name for name in current.folders if name not in small), joined])
+        return self.version()
+
     def _compact(self) -> None:
         """Join the change sets into one, or into the table once they are a fair share of it."""
         current = self.version()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from landweave.sources.scratch import materialize, scratch_path, scratch_scope
+from landweave.sources.scratch import scratch_path, scratch_scope
 from landweave.sources.store import StoredTable
 from landweave.sources.tables import Tables
 
@@ -31,10 +31,6 @@ class StreamJob(ABC):
         """One of the job's tables."""
         return StoredTable(self.tables.spark, f"{self.out}/{name}")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The steps that run on the stream itself, before it is cut into batches."""
-        return stream
-
     @abstractmethod
     def apply(self, batch: DataFrame, tag: str) -> None:
         """Apply one batch. Applying it again under the same tag must change nothing more."""
@@ -47,14 +43,12 @@ class StreamJob(ABC):
         """Resume from the checkpoint, and run every ``interval`` or else until nothing is waiting."""
 
         def handle(batch: DataFrame, number: int) -> None:
-            # The batch is computed once and goes on in the job's session, where, unlike in a
-            # stateful stream's, adaptive execution can split hot keys.
             with scratch_scope():
-                self.apply(materialize(batch, self.tables.spark), f"batch {number}")
+                self.apply(batch, f"batch {number}")
 
-        writer = self.prepare(stream).writeStream.foreachBatch(handle)
+        writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{self.out}/checkpoint")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{self.out}/checkpoint").trigger(**trigger).start()
+        return writer.trigger(**trigger).start()
 
     def replay(self, log: DataFrame, arrival: Column, waves: int = REPLAY_WAVES) -> DataFrame:
         """Feed a stored log to a new job in waves of rising numeric ``arrival``, and return the result.
@@ -71,6 +65,23 @@ class StreamJob(ABC):
         return self.result()
 
 
+def first_arrivals(batch: DataFrame, key: str, rising: str, *stored: StoredTable) -> DataFrame:
+    """One row for each ``key`` of a batch that none of the stored tables has yet.
+
+    The tables are the memory, so no streaming state has to grow for ever. Copies of a row must be
+    equal in the column ``rising``; Parquet's statistics then skip all that was stored before it.
+    """
+    fresh = batch.dropDuplicates([key])
+    for table in filter(StoredTable.exists, stored):
+        fresh = fresh.join(since_start_of(batch, table.read(), rising).select(key), key, "left_anti")
+    return fresh
+
+
+def since_start_of(batch: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The rows that are not below a batch's lowest value in a column; the filter reaches the scan."""
+    return rows.where(F.col(column) >= batch.agg(F.min(column)).scalar())
+
+
 def received_at() -> Column:
     """A row's time of arrival as a number."""
     return F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', received_at)")

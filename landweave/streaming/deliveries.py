@@ -7,17 +7,15 @@ from landweave.functions import geometry as geo
 from landweave.plans.deliveries import decode_deliveries, faulty_deliveries, labelled_features
 from landweave.sources.scratch import materialize
 from landweave.sources.shapefiles import file_reports
-from landweave.streaming.batches import StreamJob
+from landweave.streaming.batches import StreamJob, first_arrivals
 
 
 class DeliveryImport(StreamJob):
     """Appends sound deliveries to 'features' and others to 'quarantine', and enters each in the 'ledger'."""
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["delivery_id"])
-
     def apply(self, batch: DataFrame, tag: str) -> None:
-        decoded = materialize(decode_deliveries(batch, "agncy_id"))
+        fresh = first_arrivals(batch, "delivery_id", "delivery_id", self.table("ledger"))
+        decoded = materialize(decode_deliveries(fresh, "agncy_id"))
         entries = decoded.groupBy("delivery_id", "agncy_id").agg(
             F.expr("if(bool_or(status = 'ok'), 'loaded', 'rejected') AS status"),
             F.count("record_no").alias("features"),
@@ -25,7 +23,7 @@ class DeliveryImport(StreamJob):
             F.zeroifnull(F.sum(geo.vertices(geo.from_shape_record("shape_record")))).alias("vertices"),
         )
         self.table("features").append(labelled_features(decoded), tag)
-        self.table("quarantine").append(faulty_deliveries(batch, file_reports(decoded)), tag)
+        self.table("quarantine").append(faulty_deliveries(fresh, file_reports(decoded)), tag)
         self.table("ledger").append(entries, tag)
 
     def result(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Checks and counts of the edits themselves. Spark's state store lets each edit id through once."""
+"""Checks and counts of the edits themselves; an edit counts once, however often it is delivered."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from landweave.operators.skew import join_lookup
 from landweave.plans.holdings import join_unit
 from landweave.schemas import GEOMETRY
 from landweave.sources.scratch import materialize
-from landweave.streaming.batches import StreamJob
+from landweave.streaming.batches import StreamJob, first_arrivals, since_start_of
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
@@ -28,13 +28,12 @@ def judge_edits(edits: DataFrame, unit: DataFrame) -> DataFrame:
 class EditValidation(StreamJob):
     """Passes sound edits on to the table 'accepted' and sets the others aside, whole, in 'quarantine'."""
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["edit_id"])
-
     def apply(self, batch: DataFrame, tag: str) -> None:
-        judged = materialize(judge_edits(batch, self.tables.land_unit))
-        self.table("accepted").append(judged.where("verdict = 'accepted'"), tag)
-        self.table("quarantine").append(judged.where("verdict <> 'accepted'"), tag)
+        accepted, quarantine = self.table("accepted"), self.table("quarantine")
+        fresh = first_arrivals(batch, "edit_id", "received_at", accepted, quarantine)
+        judged = materialize(judge_edits(fresh, self.tables.land_unit))
+        accepted.append(judged.where("verdict = 'accepted'"), tag)
+        quarantine.append(judged.where("verdict <> 'accepted'"), tag)
 
     def result(self) -> DataFrame:
         return self.table("accepted").read().unionByName(self.table("quarantine").read())
@@ -45,14 +44,11 @@ class DailyEdits(StreamJob):
 
     KEYS = ["day", "county", "op"]
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.drop(GEOMETRY, "cff").dropDuplicates(["edit_id"]).withColumn("day", F.to_date("edited_at"))
-
     def apply(self, batch: DataFrame, tag: str) -> None:
-        placed = join_unit(batch, self.tables.land_unit, "county")
-        log = self.table("log").append(placed, tag).read()
-        # Parquet's statistics let this filter skip the batches that hold only earlier days.
-        recent = log.where(F.col("day") >= F.lit(batch.agg(F.min("day")).first()[0]))
+        dated = batch.drop(GEOMETRY, "cff").withColumn("day", F.to_date("edited_at"))
+        placed, log = join_unit(dated, self.tables.land_unit, "county"), self.table("log")
+        log.append(first_arrivals(placed, "edit_id", "received_at", log), tag)
+        recent = since_start_of(dated, log.read(), "day")
         touched = join_lookup(recent, placed.select(self.KEYS).distinct(), self.KEYS, "left_semi", nulls_match=True)
         recounted = touched.groupBy(self.KEYS).agg(
             F.count("*").alias("edits"),

@@ -19,7 +19,7 @@ def test_query_equals_its_sql(spark, data_dir, name):
     database = duckdb.connect()
     for table in TABLES:
         database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
-    expected = database.sql(queries.reference_sql(name))
+    expected = database.sql(queries.duckdb_sql(name))
     result = find_query(name)(spark, data_dir)
     assert result.columns == expected.columns
     assert Counter(tuple(row.values()) for row in rows_of(result)) == Counter(expected.fetchall())

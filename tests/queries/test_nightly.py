@@ -6,11 +6,11 @@ import pytest
 
 from landweave.plans.acreage import REPORTED_AGENCIES
 from landweave.plans.nightly import NightlyOutputs, run_nightly
-from landweave.queries import nightly
+from landweave.queries import history, nightly
 from landweave.schemas import GEOMETRY
 from landweave.sources.tables import Tables
 from tests import planar
-from tests.register import assert_rows, net_acres, rows_of, summed_acres, whole_acres
+from tests.register import assert_rows, net_acres, pick, rows_of, summed_acres, whole_acres
 
 
 def layer_totals(register, parcels: list[dict]) -> list[dict]:
@@ -91,6 +91,9 @@ def test_statistics_rows(spark, data_dir, register, before, history_rows, tmp_pa
     blank = dict.fromkeys(result.columns) | {"stats_date": nightly.FIRST_NIGHT}
     assert_rows(result, [blank | totals, blank | agencies], "row_kind")
     assert outputs.history.read().count() == outputs.published_history().count() == history_rows + 2
+    for figures in (history.total_acres, history.agency_count, history.layer_counts, history.vertex_totals):
+        alone = figures(spark, data_dir)
+        assert_rows(alone, [pick(totals, *alone.columns)])
 
 
 def test_bad_starts_fail_before_writing(spark, data_dir, tmp_path):

@@ -43,6 +43,18 @@ def test_release_and_its_rerun(spark, data_dir, register, superunits, tmp_path):
     assert_rows(StoredTable(spark, f"{tmp_path}/registry").read(), registry, "suid_nma")
 
 
+def test_published_release(spark, data_dir, register, superunits):
+    labels = grouped((row for row in register.tables["park_label"] if row["sub_name"] is not None), "sub_name")
+    groups = grouped((parcel for parcel in register.parcels if parcel["published"]), "unit_id", "sub_name")
+    units = [acres for (_, name), group in groups.items() for acres in [net_acres(group) or 0] * len(labels[(name,)])]
+    exact = sum(row["gis_acres"] or 0 for row in superunits)
+    expected = [
+        {"layer": "units", "features": len(units), "acres": sum(units)},
+        {"layer": "superunits", "features": len(superunits), "acres": pytest.approx(exact, rel=0.005)},
+    ]
+    assert_rows(release.publish_release(spark, data_dir), expected, "layer")
+
+
 def test_staged_units_keep_orphans(spark, data_dir, register):
     expected = [
         {"unit_id": unit_id, "acres": net_acres(group)} | dict(zip(RELEASE_KEY, group[0]["release_key"]))
