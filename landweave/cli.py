@@ -49,7 +49,8 @@ def find_query(name: str) -> Callable[..., DataFrame]:
 
 
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
-    outputs = run_nightly(Tables(spark, args.input), args.output, args.date, args.from_stage, args.stop_after, args.quick)
+    tables = Tables(spark, args.input)
+    outputs = run_nightly(tables, args.output, args.date, args.from_stage, args.stop_after, args.quick)
     for publication in (*outputs.archives.values(), outputs.history_csv):
         if publication.exists():
             print(publication.folder())
@@ -66,7 +67,8 @@ def _release(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job, schema = STREAMS[args.job]
-    job(Tables(spark, args.input), args.output).start(read_inbox(spark, args.inbox, schema), args.every).awaitTermination()
+    arrivals = read_inbox(spark, args.inbox, schema)
+    job(Tables(spark, args.input), args.output).start(arrivals, args.every).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -91,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     nightly = command("nightly", _nightly, "build and publish the three layers, and record statistics")
-    nightly.add_argument("--date", required=True, type=datetime.datetime.fromisoformat, help="repeat it to resume a build")
+    nightly.add_argument("--date", required=True, type=datetime.datetime.fromisoformat, help="repeat it to resume")
     nightly.add_argument("--from-stage", choices=STAGES, default=STAGES[0])
     nightly.add_argument("--stop-after", choices=STAGES)
     nightly.add_argument("--quick", action="store_true", help="leave super-units grown and ignore labels")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from landweave.functions import geometry as geo
 from landweave.functions import tiles
 from landweave.operators.layers import repair_layer
-from landweave.operators.relational import stack
+from landweave.operators.relational import stack, sums_of
 from landweave.operators.tiling import AT_HOME, Tiling, assign_tiles, split_by_weight, store_with_boxes, weigh
 from landweave.schemas import GEOMETRY
 from landweave.settings import TILE_BYTES
@@ -37,18 +37,15 @@ def union_of(shape: Column | str = GEOMETRY) -> Column:
     return geo.union(F.sort_array(F.collect_set(shape)))
 
 
-def sums_of(columns: Sequence[str]) -> list[Column]:
-    """Sums that keep their columns' names."""
-    return [F.sum(name).alias(name) for name in columns]
-
-
-def dissolve(layer: DataFrame, keys: Sequence[str], sums: Sequence[str] = (), prepare: Prepare = unchanged) -> DataFrame:
+def dissolve(
+    layer: DataFrame, keys: Sequence[str], sums: Sequence[str] = (), prepare: Prepare = unchanged
+) -> DataFrame:
     """One row per key with the exact union of its valid shapes, and the totals of the ``sums`` columns.
 
     Null keys group together. Null shapes are skipped, and a group with no other gives null.
     ``prepare`` is a row-by-row step on the shapes; it runs after the groups were sized, so only once.
     """
-    whole, parts = _dissolve(layer, keys, sums, prepare)
+    whole, parts = dissolve_in_parts(layer, keys, sums, prepare)
     return whole if parts is None else whole.unionByName(assemble_parts(parts, keys, sums))
 
 
@@ -59,7 +56,7 @@ def dissolve_clean(layer: DataFrame, keys: Sequence[str], sums: Sequence[str] =
 
 def dissolved_holes(layer: DataFrame, keys: Sequence[str], prepare: Prepare = unchanged) -> DataFrame:
     """One row per hole of each group's union, found without putting a heavy group together."""
-    whole, parts = _dissolve(layer, keys, (), prepare)
+    whole, parts = dissolve_in_parts(layer, keys, (), prepare)
     found = [whole.select(*keys, F.explode(geo.holes(GEOMETRY)).alias(GEOMETRY))]
     if parts is not None:
         inner, loose = (F.coalesce(rings, F.array()) for rings in (geo.holes("polygons"), geo.polygons("holes")))
@@ -67,7 +64,7 @@ def dissolved_holes(layer: DataFrame, keys: Sequence[str], prepare: Prepare = un
     return stack(*found)
 
 
-def _dissolve(
+def dissolve_in_parts(
     layer: DataFrame, keys: Sequence[str], sums: Sequence[str], prepare: Prepare
 ) -> tuple[DataFrame, DataFrame | None]:
     """The unions of the light groups, and the final parts of the heavy groups if there are any."""
@@ -76,7 +73,8 @@ def _dissolve(
     whole = prepare(light).groupBy(*keys).agg(union_of().alias(GEOMETRY), *sums_of(sums))
     if heavy is None:
         return whole, None
-    boxed = store_with_boxes(single_polygons(prepare_once_per_copy(heavy, sums, prepare), keys, sums, geo.polygons(GEOMETRY)))
+    prepared = prepare_once_per_copy(heavy, sums, prepare)
+    boxed = store_with_boxes(single_polygons(prepared, keys, sums, geo.polygons(GEOMETRY)))
     return whole, stack(group_stubs(boxed, keys, sums), merge_by_tile(boxed, keys))
 
 
@@ -91,9 +89,8 @@ def single_polygons(layer: DataFrame, keys: Sequence[str], sums: Sequence[str],
     stub = F.when(F.col(GEOMETRY).isNotNull(), geo.empty()).alias("_stub")
     rows = layer.select(*keys, *sums, stub, pieces.alias("_pieces"))
     exploded = rows.select(*keys, *sums, "_stub", F.posexplode_outer("_pieces").alias("_position", "_piece"))
-    return exploded.selectExpr(
-        *keys, f"coalesce(_piece, _stub) AS {GEOMETRY}", *(f"if(_position > 0, NULL, {name}) AS {name}" for name in sums)
-    )
+    counted_once = [f"if(_position > 0, NULL, {name}) AS {name}" for name in sums]
+    return exploded.selectExpr(*keys, f"coalesce(_piece, _stub) AS {GEOMETRY}", *counted_once)
 
 
 def group_stubs(boxed: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:

@@ -17,6 +17,8 @@ from landweave.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
+REACHED = "region bigint, node bigint, steps int, source bigint"
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has an edge with its ``component``, the id of one of its members.
@@ -80,7 +82,7 @@ def nearest_source(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     while True:
         active = join_lookup(edges, frontier.select("region").distinct(), ["region"], "left_semi")
         regions = stack(active.select("region", "a", "b"), frontier).groupBy("region")
-        found.append(materialize(regions.applyInArrow(_search_region, "region long, node long, steps int, source long")))
+        found.append(materialize(regions.applyInArrow(_search_region, REACHED)))
         at_gates = join_lookup(found[-1], gates.select("node"), ["node"], "left_semi")
         gates = materialize(_best(stack(gates, at_gates), "region", "node"))
         known = gates.selectExpr("region", "node", "struct(steps, source) AS known")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from landweave.functions import geometry as geo
 from landweave.functions import tiles
-from landweave.operators.dissolve import Prepare, prepare_once_per_copy, sums_of, unchanged, union_of, unite_tiles
-from landweave.operators.relational import stack
+from landweave.operators.dissolve import Prepare, prepare_once_per_copy, unchanged, union_of, unite_tiles
+from landweave.operators.relational import stack, sums_of
 from landweave.operators.tiling import assign_tiles, split_by_weight, store_with_boxes
 from landweave.schemas import GEOMETRY
 from landweave.settings import TILE_BYTES
@@ -57,7 +57,9 @@ def acres_in_tile(shape: Column | str) -> Column:
     return tiles.area_within(geo.transform(shape), "tile") / geo.SQUARE_METRES_PER_ACRE
 
 
-def net_acres(layer: DataFrame, keys: Sequence[str], sums: Sequence[str] = (), prepare: Prepare = unchanged) -> DataFrame:
+def net_acres(
+    layer: DataFrame, keys: Sequence[str], sums: Sequence[str] = (), prepare: Prepare = unchanged
+) -> DataFrame:
     """One row per key with the ``net_acres`` of its union, null if it has only null shapes."""
     tiled = unions_by_tile(layer, keys, {"land": F.lit(True)}, sums, prepare)
     return tiled.groupBy(*keys).agg(F.sum(acres_in_tile("land")).alias("net_acres"), *sums_of(sums))

@@ -30,20 +30,22 @@ def unregistered_keys(candidates: DataFrame, registry: DataFrame, keys: Sequence
     row is instead blanked by every pattern of nulls that the other side could have, after which
     agreement is plain equality and an ordinary join finds it.
     """
-    own_nulls = " + ".join(f"if({key} IS NULL, {1 << bit}, 0)" for bit, key in enumerate(keys))
-    any_nulls = f"explode(sequence(0, {2 ** len(keys) - 1})) AS _nulls"
-    blanked = ", ".join(f"if(_nulls & {1 << bit} = 0, {key}, NULL)" for bit, key in enumerate(keys))
+    # A pattern has one bit for each key column that is null.
+    own_pattern = " + ".join(f"if({key} IS NULL, {1 << bit}, 0)" for bit, key in enumerate(keys))
+    blanked = [f"if(_pattern & {1 << bit} = 0, {key}, NULL) AS _key_{bit}" for bit, key in enumerate(keys)]
+    compared = ["_candidate_nulls", "_registry_nulls", *(f"_key_{bit}" for bit in range(len(keys)))]
+
+    def views(rows: DataFrame, own: str, other: str) -> DataFrame:
+        patterns = rows.selectExpr("*", f"explode(sequence(0, {2 ** len(keys) - 1})) AS _pattern")
+        return patterns.selectExpr(*rows.columns, f"{own_pattern} AS {own}", f"_pattern AS {other}", *blanked)
+
     # Exact matches, the great majority, are settled first and take no part in the rest.
     unmatched = join_lookup(candidates, registry.select(*keys), keys, "left_anti")
-    probes = unmatched.selectExpr("*", any_nulls).selectExpr("*", f"struct({own_nulls}, _nulls + 0, {blanked}) AS _view")
-    blockers = (
-        registry.selectExpr(*keys, any_nulls)
-        .where(f"_nulls + {own_nulls} > 0")
-        .selectExpr(f"struct(_nulls + 0, {own_nulls}, {blanked}) AS _view", "true AS _blocked")
-        .distinct()
-    )
-    verdicts = join_lookup(probes, blockers, ["_view"]).groupBy(candidates.columns).agg(F.count("_blocked").alias("_blockers"))
-    return verdicts.where("_blockers = 0").drop("_blockers")
+    probes = views(unmatched, "_candidate_nulls", "_registry_nulls")
+    entries = views(registry, "_registry_nulls", "_candidate_nulls").where("_candidate_nulls + _registry_nulls > 0")
+    blockers = entries.select(compared).distinct().withColumn("_blocked", F.lit(True))
+    probed = join_lookup(probes, blockers, compared, nulls_match=True).groupBy(candidates.columns)
+    return probed.agg(F.count("_blocked").alias("_blockers")).where("_blockers = 0").drop("_blockers")
 
 
 def new_registry_rows(registry: DataFrame, candidates: DataFrame, keys: Sequence[str] = NATURAL_KEY) -> DataFrame:

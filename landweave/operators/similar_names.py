@@ -71,8 +71,9 @@ def _split_by_segment(rows: DataFrame, max_distance: int) -> DataFrame:
         if abs(shift) <= part and abs(longer_by - shift) <= max_distance - part
     ]
     own_cuts, possible_cuts = (", ".join(f"struct{cut}" for cut in cuts) for cuts in (own, possible))
+    choices = F.expr(f"if(is_left, array({possible_cuts}), array({own_cuts}))")
     cuts = (
-        rows.selectExpr("*", f"inline(if(is_left, array({possible_cuts}), array({own_cuts}))) AS (longer_by, part, shift)")
+        rows.select("*", F.inline(choices).alias("longer_by", "part", "shift"))
         .selectExpr("*", "length(rest) - longer_by AS size")
         .selectExpr(
             "*",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from landweave.functions import geometry as geo
 from landweave.functions import tiles
+from landweave.operators.relational import sums_of
 from landweave.operators.skew import broadcast_if_few, join_lookup, task_count
 from landweave.schemas import GEOMETRY
 from landweave.sources.scratch import materialize
@@ -63,15 +64,12 @@ def split_by_weight(
     """The rows of groups within the budget, shuffled by ``keys`` and ``by``, and those of heavier groups if any."""
     spark = layer.sparkSession
     rows = weigh(layer).withColumn("_group", _group_id(keys))
-    weights = rows.groupBy("_group").agg(F.sum("weight").alias("weight"))
-    # Light groups are only needed as a total, under a null id.
-    pooled = weights.groupBy(F.expr(f"if(weight > {budget}, _group, NULL) AS _group"))
-    census = materialize(pooled.agg(F.sum("weight").alias("weight")))
+    census = materialize(_pool_light(rows.groupBy("_group").agg(*sums_of(["weight"])), budget, "_group"))
     heavy_count, light_bytes = census.selectExpr("count(_group)", "sum(weight) FILTER (WHERE _group IS NULL)").first()
     light, heavy = rows, None
     if heavy_count:
         heavy_groups = broadcast_if_few(census.select("_group"), heavy_count)
-        light = rows.join(heavy_groups, "_group", "left_anti")
+        light = rows.join(heavy_groups, "_group", "left_anti") if light_bytes else rows.where("false")
         heavy = rows.join(heavy_groups, "_group", "left_semi").drop("_group", "weight")
     return light.drop("_group", "weight").repartition(task_count(spark, light_bytes or 0), *keys, *by), heavy
 
@@ -96,9 +94,9 @@ def assign_tiles(boxed: DataFrame, keys: Sequence[str], budget: int, margin: flo
         }
     )
     for divisions in range(MAX_DIVISIONS + 1):
-        census = materialize(_plan_grids(rows, budget))
+        census = materialize(_plan_grids(_crowded_tiles(rows, budget), budget))
         count, divisible, most_salts, total_bytes = census.selectExpr(
-            "count(tile_id)", "count_if(grid.nx * grid.ny > 1)", "max(salts)", "sum(weight)"
+            "count(tile_id)", "count_if(grid.xcells * grid.ycells > 1)", "max(salts)", "sum(weight)"
         ).first()
         crowded = broadcast_if_few(census, count)
         if not divisible or divisions == MAX_DIVISIONS:
@@ -114,61 +112,72 @@ def assign_tiles(boxed: DataFrame, keys: Sequence[str], budget: int, margin: flo
 
 def _group_id(keys: Sequence[str]) -> Column:
     """Groups whose ids collide are merely weighed together; they are still kept apart by their keys."""
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+    # Without keys all rows are group 0. A literal would turn the joins on it into nested loops.
+    return F.xxhash64(*keys) if keys else F.least("weight", F.lit(0))
 
 
-def _plan_grids(rows: DataFrame, budget: int) -> DataFrame:
-    """A grid and a number of salts for each crowded tile, and one row with the weight of all others."""
+def _per_axis(*templates: str) -> list[str]:
+    """SQL expressions with ``{axis}`` filled in for x and then for y."""
+    return [template.format(axis=axis) for axis in "xy" for template in templates]
+
+
+def _crowded_tiles(rows: DataFrame, budget: int) -> DataFrame:
+    """Each crowded tile's weight and how its shapes lie; one more row, with a null id, weighs all other tiles.
+
+    On each axis the shapes' centres ``start`` somewhere and ``span`` a distance, and they have a mean ``size``.
+    """
     inside = rows.selectExpr(
         "tile_id",
         "weight",
-        *(f"greatest(box.{axis}min, tile.{axis}min) AS {axis}min" for axis in "xy"),
-        *(f"least(box.{axis}max, tile.{axis}max) AS {axis}max" for axis in "xy"),
-    )
-    spread = ", ".join(
-        f"min({axis}min + {axis}max) / 2 AS {axis}0,"
-        f"(max({axis}min + {axis}max) - min({axis}min + {axis}max)) / 2 AS {axis}span,"
-        f"avg({axis}max - {axis}min) AS {axis}size"
-        for axis in "xy"
+        *_per_axis(
+            "greatest(box.{axis}min, tile.{axis}min) AS {axis}min",
+            "least(box.{axis}max, tile.{axis}max) AS {axis}max",
+        ),
     )
-    contents = inside.groupBy("tile_id").agg(F.sum("weight").alias("weight"), F.expr(f"struct({spread}) AS spread"))
-    pooled = contents.groupBy(*(F.expr(f"if(weight > {budget}, {name}, NULL) AS {name}") for name in ("tile_id", "spread")))
-    wanted = f"(weight / {budget} * {CELLS_PER_BUDGET})"
-    side = f"greatest(sqrt(xspan * yspan / {wanted}), xspan / {wanted}, yspan / {wanted})"
-    cells = [
-        f"int(greatest(1, least(ceil(coalesce(try_divide({axis}span, {side}), 1)), {MAX_CELLS_PER_SIDE},"
-        f"try_divide({axis}span, {axis}size * {SHAPES_PER_CELL_SIDE})))) AS n{axis}"
-        for axis in "xy"
-    ]
-    return (
-        pooled.agg(F.sum("weight").alias("weight"))
-        .select("tile_id", "weight", "spread.*")
-        .selectExpr(
-            "tile_id",
-            "weight",
-            f"if(tile_id IS NULL, 1, int(ceil(weight / {budget}))) AS salts",
-            f"struct(x0, y0, xspan, yspan, {', '.join(cells)}) AS grid",
-        )
+    layout = _per_axis(
+        "min({axis}min + {axis}max) / 2 AS {axis}start",
+        "(max({axis}min + {axis}max) - min({axis}min + {axis}max)) / 2 AS {axis}span",
+        "avg({axis}max - {axis}min) AS {axis}size",
     )
+    contents = inside.groupBy("tile_id").agg(*sums_of(["weight"]), F.struct(*map(F.expr, layout)).alias("layout"))
+    return _pool_light(contents, budget, "tile_id", "layout").select("tile_id", "weight", "layout.*")
+
+
+def _pool_light(weights: DataFrame, budget: int, *columns: str) -> DataFrame:
+    """Keep the rows over the budget, and add up the weights of all others in one row of nulls."""
+    kept = [F.expr(f"if(weight > {budget}, {name}, NULL) AS {name}") for name in columns]
+    return weights.groupBy(*kept).agg(*sums_of(["weight"]))
+
+
+def _plan_grids(crowded: DataFrame, budget: int) -> DataFrame:
+    """For each crowded tile a ``grid`` of nearly square cells, and the ``salts`` it needs if it stays whole."""
+    wanted = crowded.withColumn("wanted", F.col("weight") / budget * CELLS_PER_BUDGET)
+    sized = wanted.withColumn("side", F.expr("greatest(sqrt(xspan * yspan / wanted), xspan / wanted, yspan / wanted)"))
+    needed = "ceil(coalesce(try_divide({axis}span, side), 1))"
+    fitting = f"try_divide({{axis}}span, {{axis}}size * {SHAPES_PER_CELL_SIDE})"
+    cells = f"int(greatest(1, least({needed}, {fitting}, {MAX_CELLS_PER_SIDE})))"
+    grid = _per_axis("{axis}start", "{axis}span", cells + " AS {axis}cells")
+    salts = f"if(tile_id IS NULL, 1, int(ceil(weight / {budget}))) AS salts"
+    return sized.selectExpr("tile_id", "weight", salts, f"struct({', '.join(grid)}) AS grid")
 
 
 def _divide(rows: DataFrame, grids: DataFrame) -> DataFrame:
     """Copy each row of a crowded tile to the grid cells it touches; outer cells reach the tile's border."""
 
-    def cell(axis: str, end: str, sign: str) -> str:
-        # The slack makes rounding err towards one cell too many.
-        slack = f"1e-12 * (abs(grid.{axis}0) + grid.{axis}span)"
-        position = f"(box.{axis}{end} {sign} {slack} - grid.{axis}0) / grid.{axis}span * grid.n{axis}"
-        return f"int(greatest(0, least(grid.n{axis} - 1, {position})))"
+    def cell(coordinate: str) -> str:
+        position = "(" + coordinate + " - grid.{axis}start) / grid.{axis}span * grid.{axis}cells"
+        return "int(greatest(0, least(grid.{axis}cells - 1, " + position + ")))"
 
-    def side(axis: str, end: str, line: str) -> str:
-        cut = f"grid.{axis}0 + ({line}) * grid.{axis}span / grid.n{axis}"
-        return f"if({line} > 0 AND {line} < grid.n{axis}, {cut}, tile.{axis}{end}) AS {axis}{end}"
+    def grid_line(number: str, border: str) -> str:
+        line = "grid.{axis}start + (" + number + ") * grid.{axis}span / grid.{axis}cells"
+        return f"if({number} > 0 AND {number} < grid.{{axis}}cells, {line}, tile.{border}) AS {border}"
 
+    # The slack makes rounding err towards one cell too many.
+    slack = "1e-12 * (abs(grid.{axis}start) + grid.{axis}span)"
+    first, last = cell("box.{axis}min - " + slack), cell("box.{axis}max + " + slack)
     cells = join_lookup(rows, grids, ["tile_id"])
-    for axis in "xy":
-        touched = f"if(grid.n{axis} > 1, sequence({cell(axis, 'min', '-')}, {cell(axis, 'max', '+')}), array(0))"
-        cells = cells.withColumn(f"_{axis}", F.expr(f"explode({touched})"))
-    sides = [side("x", "min", "_x"), side("y", "min", "_y"), side("x", "max", "_x + 1"), side("y", "max", "_y + 1")]
-    inner = {"tile": F.expr(f"struct({', '.join(sides)})"), "tile_id": F.xxhash64("tile_id", "_x", "_y")}
+    for touched in _per_axis(f"explode(if(grid.{{axis}}cells > 1, sequence({first}, {last}), array(0))) AS _{{axis}}"):
+        cells = cells.selectExpr("*", touched)
+    sides = _per_axis(grid_line("_{axis}", "{axis}min")) + _per_axis(grid_line("_{axis} + 1", "{axis}max"))
+    inner = {"tile": F.struct(*map(F.expr, sides)), "tile_id": F.xxhash64("tile_id", "_x", "_y")}
     return cells.withColumns(inner).drop("grid", "_x", "_y")

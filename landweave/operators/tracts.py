@@ -1,0 +1,44 @@
+"""A dissolve into unbroken tracts, for groups whose whole union is too large for one row."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from landweave.functions import geometry as geo
+from landweave.operators.dissolve import Prepare, assemble_parts, dissolve_in_parts, unchanged
+from landweave.operators.proximity import OVERLAPPING, near_join
+from landweave.operators.relational import stack
+from landweave.operators.tiling import store_with_boxes
+from landweave.schemas import GEOMETRY
+from landweave.sources.scratch import materialize
+
+
+def dissolve_into_tracts(layer: DataFrame, keys: Sequence[str], prepare: Prepare = unchanged) -> DataFrame:
+    """One row per polygon of each group's exact union. A heavy group is never gathered in one place."""
+    whole, parts = dissolve_in_parts(layer, keys, (), prepare)
+    tracts = _one_by_one(whole, keys, GEOMETRY)
+    return tracts if parts is None else tracts.unionByName(_with_their_holes(materialize(parts), keys))
+
+
+def _one_by_one(rows: DataFrame, keys: Sequence[str], shapes: str) -> DataFrame:
+    return rows.select(*keys, F.explode(geo.polygons(shapes)).alias(GEOMETRY))
+
+
+def _with_their_holes(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return each loose hole to the smallest polygon that it lies in; islands in it are smaller than it is."""
+
+    def candidate(hole: Column, tract: Column) -> Column:
+        home = F.struct(tract["area"], tract["id"].alias("id"), hole[GEOMETRY].alias("holes"))
+        fitting = F.when(tract["area"] >= hole["area"], home)
+        return F.struct(*(hole[key].alias(key) for key in keys), hole["id"].alias("hole_id"), fitting.alias("home"))
+
+    identity = {"id": F.col("row_no"), "area": geo.area(GEOMETRY)}
+    tracts = store_with_boxes(_one_by_one(parts, keys, "polygons")).withColumns(identity)
+    holes = store_with_boxes(_one_by_one(parts, keys, "holes")).withColumns(identity)
+    candidates = near_join(holes, tracts, OVERLAPPING, candidate, keys)
+    placed = candidates.groupBy(*keys, "hole_id").agg(F.min("home").alias("home"))
+    rings = stack(
+        tracts.select(*keys, "id", F.col(GEOMETRY).alias("polygons")), placed.select(*keys, "home.id", "home.holes")
+    )
+    return assemble_parts(rings, [*keys, "id"]).drop("id")

@@ -63,7 +63,8 @@ def filter_access(view: DataFrame, access: str = OPEN_ACCESS) -> DataFrame:
 def agency_totals(view: DataFrame) -> DataFrame:
     """The holdings and acres of each agency id; those without a known agency form one null row."""
     holdings = F.sum("holdings") if "holdings" in view.columns else F.count("*")
-    return view.groupBy("agncy_id", "agncy_name").agg(holdings.alias("holdings"), whole_acres("gis_acres").alias("acres"))
+    agencies = view.groupBy("agncy_id", "agncy_name")
+    return agencies.agg(holdings.alias("holdings"), whole_acres("gis_acres").alias("acres"))
 
 
 def agency_acres_array(view: DataFrame, agencies: Mapping[str, str] = REPORTED_AGENCIES) -> DataFrame:
@@ -99,7 +100,8 @@ def level_totals(view: DataFrame, levels: Mapping[str, str] = AGENCY_LEVELS) ->
 
 
 def _acres_by_value(column: str, values: Mapping[str, str]) -> list[Column]:
-    return [whole_acres(F.when(F.col(column) == value, F.col("gis_acres"))).alias(name) for name, value in values.items()]
+    acres = F.col("gis_acres")
+    return [whole_acres(F.when(F.col(column) == value, acres)).alias(name) for name, value in values.items()]
 
 
 def county_access_totals(holding: DataFrame, unit: DataFrame) -> DataFrame:

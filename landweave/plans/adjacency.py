@@ -18,6 +18,8 @@ from landweave.sources.scratch import materialize
 # Parcels adjoin across the widest gap that super-units bridge.
 GAP = 2 * TOLERANCE
 SMALLEST_OVERLAP_M2 = 1.0
+# All copies of a parcel overlap each other, so this bounds the pairs that one batch can yield.
+SHAPES_PER_BATCH = 1024
 
 
 def overlapping_pairs(holding: DataFrame, smallest_m2: float = SMALLEST_OVERLAP_M2) -> DataFrame:
@@ -25,12 +27,14 @@ def overlapping_pairs(holding: DataFrame, smallest_m2: float = SMALLEST_OVERLAP_
 
     def overlap(a: Column, b: Column) -> Column:
         sides = [F.struct(side["holding_id"].alias("holding"), side["unit_id"].alias("unit")) for side in (a, b)]
-        shared = geo.square_metres(geo.intersection(a[GEOMETRY], b[GEOMETRY]))
+        common = geo.square_metres(geo.intersection(a[GEOMETRY], b[GEOMETRY]))
+        shared = F.when(a[GEOMETRY] == b[GEOMETRY], a["m2"]).otherwise(common)
         return F.struct(F.least(*sides).alias("a"), F.greatest(*sides).alias("b"), shared.alias("overlap_m2"))
 
     repaired = repair_layer(holding.select("holding_id", "unit_id", GEOMETRY))
     boxed = store_with_boxes(repaired.withColumn("m2", geo.square_metres(GEOMETRY)))
-    pairs = near_pairs(boxed.where(F.col("m2") >= smallest_m2 / 2), OVERLAPPING, "holding_id", overlap)
+    large_enough = boxed.where(F.col("m2") >= smallest_m2 / 2)
+    pairs = near_pairs(large_enough, OVERLAPPING, "holding_id", overlap, most_shapes=SHAPES_PER_BATCH)
     return pairs.where(F.col("overlap_m2") >= smallest_m2).selectExpr(
         "a.holding AS holding_a",
         "b.holding AS holding_b",

@@ -69,7 +69,9 @@ def likely_renames(unit: DataFrame, registry: DataFrame, max_distance: int = REN
     nearest = candidates.groupBy(F.col("name").alias("park_name"), *block).agg(
         F.min(F.struct("distance", "suid_nma", "other")).alias("nearest"), F.sum("ids").alias("candidates")
     )
-    return nearest.selectExpr(*NATURAL_KEY, "nearest.suid_nma", "nearest.other AS old_name", "nearest.distance", "candidates")
+    return nearest.selectExpr(
+        *NATURAL_KEY, "nearest.suid_nma", "nearest.other AS old_name", "nearest.distance", "candidates"
+    )
 
 
 def park_groups(unit: DataFrame) -> DataFrame:

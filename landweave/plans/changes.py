@@ -7,7 +7,7 @@ from landweave.functions import geometry as geo
 from landweave.operators.edits import apply_edits, edited_ids, edited_rows, latest_edits, touched_groups
 from landweave.operators.layers import repair_layer
 from landweave.operators.net_area import acres_in_tile, unions_by_tile
-from landweave.operators.relational import add_null_columns, stack
+from landweave.operators.relational import add_null_columns, stack, sums_of
 from landweave.operators.skew import join_lookup
 from landweave.plans.holdings import join_unit
 from landweave.plans.units import unit_layer
@@ -49,11 +49,14 @@ def merge_edits(stored: StoredTable, edits: DataFrame) -> DataFrame:
     return existing(stored.merge(newer_edits(stored.read(), edits), ["holding_id"]).read())
 
 
-def refresh_units(stored: StoredTable, holding: DataFrame, edits: DataFrame, unit: DataFrame, agency: DataFrame) -> None:
+def refresh_units(
+    stored: StoredTable, holding: DataFrame, edits: DataFrame, unit: DataFrame, agency: DataFrame
+) -> None:
     """Bring a unit layer that was built from ``holding`` up to date, dissolving only the touched groups."""
     with scratch_scope():
         touched = materialize(touched_groups(holding, edits, UNIT_KEY))
-        parcels = materialize(join_lookup(apply_edits(holding, edits), touched, UNIT_KEY, "left_semi", nulls_match=True))
+        edited = apply_edits(holding, edits)
+        parcels = materialize(join_lookup(edited, touched, UNIT_KEY, "left_semi", nulls_match=True))
         rebuilt = join_lookup(touched, unit_layer(parcels, unit, agency), UNIT_KEY, nulls_match=True)
         stored.merge(rebuilt, UNIT_KEY, delete="agncy_id IS NULL")
 
@@ -69,7 +72,8 @@ def unit_changes(holding: DataFrame, edits: DataFrame) -> DataFrame:
     )
     subsets = {"kept": F.expr("before = after"), "removed": F.expr("after = 0"), "added": F.expr("before = 0")}
     tiled = unions_by_tile(materialize(parcels), ["unit_id"], subsets, ["before", "after"], repair_layer)
-    states = tiled.withColumns({"old": geo.union(F.array("kept", "removed")), "new": geo.union(F.array("kept", "added"))})
+    old, new = geo.union(F.array("kept", "removed")), geo.union(F.array("kept", "added"))
+    states = tiled.withColumns({"old": old, "new": new})
     land = {
         "acres_before": "old",
         "acres_after": "new",
@@ -92,11 +96,11 @@ def monthly_statistics(holding: DataFrame, edits: DataFrame, unit: DataFrame, ag
     disappears. Each window has at most one row per month.
     """
     owners = join_lookup(unit, agency, ["agncy_id"], "left_semi")
-    sums = [F.expr(f"sum({name}) AS {name}") for name in ("holdings", "acres", "units", "agencies")]
-    per_group = _monthly_deltas(holding, edits).groupBy(*UNIT_KEY, "month").agg(*sums[:2])
+    per_group = _monthly_deltas(holding, edits).groupBy(*UNIT_KEY, "month").agg(*sums_of(["holdings", "acres"]))
     per_group = join_unit(per_group, owners, "agncy_id").withColumn("units", _appears("holdings", "unit_id, cff"))
-    per_owner = per_group.groupBy("agncy_id", "month").agg(*sums[:3]).withColumn("agencies", _appears("units", "agncy_id"))
-    per_month = per_owner.groupBy("month").agg(*sums)
+    per_owner = per_group.groupBy("agncy_id", "month").agg(*sums_of(["holdings", "acres", "units"]))
+    per_owner = per_owner.withColumn("agencies", _appears("units", "agncy_id"))
+    per_month = per_owner.groupBy("month").agg(*sums_of(["holdings", "acres", "units", "agencies"]))
     running = per_month.selectExpr(
         "month",
         "sum(holdings) OVER (ORDER BY month) AS holding_count",
@@ -119,7 +123,8 @@ def _monthly_deltas(holding: DataFrame, edits: DataFrame) -> DataFrame:
         "month AS begins",
         "lead(month) OVER (PARTITION BY holding_id ORDER BY month) AS ends",
     )
-    deltas = versions.selectExpr("*", "stack(2, begins, present, ends, if(ends IS NULL, 0, -present)) AS (month, holdings)")
+    begin_and_end = "stack(2, begins, present, ends, if(ends IS NULL, 0, -present)) AS (month, holdings)"
+    deltas = versions.selectExpr("*", begin_and_end)
     return deltas.selectExpr(*UNIT_KEY, "month", "holdings", "holdings * acres AS acres")
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from landweave.functions import geometry as geo
 from landweave.functions import tiles
 from landweave.operators.dissolve import dissolve_clean, union_of
-from landweave.operators.layers import add_exact_acres, repair_layer
+from landweave.operators.layers import add_exact_acres, add_part_counts, repair_layer
 from landweave.operators.net_area import acres_in_tile, net_acres, unions_by_tile
 from landweave.operators.relational import stack, update_where
 from landweave.operators.skew import join_lookup
 from landweave.operators.tiling import weigh
+from landweave.operators.tracts import dissolve_into_tracts
 from landweave.plans.acreage import OPEN_ACCESS
 from landweave.plans.holdings import flag_and_repair, join_unit
 from landweave.schemas import GEOMETRY, UNIT_KEY
@@ -27,18 +28,33 @@ def manager_footprints(holding: DataFrame, unit: DataFrame) -> DataFrame:
     return add_exact_acres(footprints).select("manager_id", "holdings", GEOMETRY, "acres")
 
 
+def tracts_by_manager(holding: DataFrame, unit: DataFrame) -> DataFrame:
+    """The polygons of ``manager_footprints`` as rows of their own, with their holes and acres."""
+    managed = join_unit(weigh(holding), unit, "mng_ag_id AS manager_id")
+    tracts = dissolve_into_tracts(managed, ["manager_id"], repair_layer)
+    return add_exact_acres(add_part_counts(tracts)).drop("polygons")
+
+
 def net_acres_by_county(holding: DataFrame, unit: DataFrame) -> DataFrame:
     """Summed, net and net open acres for each county and overall."""
     parcels = join_unit(weigh(holding), unit, "county", "access_typ").drop("holding_id", *UNIT_KEY)
     is_open = F.col("access_typ").eqNullSafe(OPEN_ACCESS)
     subsets = {"open_land": is_open, "land": ~is_open}
-    tiled = unions_by_tile(parcels, [], subsets, ["acres"], lambda rows: add_exact_acres(repair_layer(rows)), ["county"])
+    tiled = unions_by_tile(parcels, [], subsets, sums=["acres"], prepare=_repair_and_measure, by=["county"])
     # All counties share their tiles, so the total unites the counties' outlines, not the parcels again.
     counties = materialize(tiled.withColumn("land", geo.union(F.array(*subsets))))
-    overall = counties.groupBy("tile").agg(F.sum("acres").alias("acres"), *(union_of(name).alias(name) for name in subsets))
+    unions = [union_of(name).alias(name) for name in subsets]
+    overall = counties.groupBy("tile").agg(F.sum("acres").alias("acres"), *unions)
     grains = stack(counties.withColumn("grain", F.lit("county")), overall.withColumn("grain", F.lit("total")))
-    figures = {"gross_acres": F.col("acres"), "net_acres": acres_in_tile("land"), "open_acres": acres_in_tile("open_land")}
-    return grains.groupBy("grain", "county").agg(*(F.zeroifnull(F.sum(of)).alias(name) for name, of in figures.items()))
+    return grains.groupBy("grain", "county").agg(
+        F.zeroifnull(F.sum("acres")).alias("gross_acres"),
+        F.zeroifnull(F.sum(acres_in_tile("land"))).alias("net_acres"),
+        F.zeroifnull(F.sum(acres_in_tile("open_land"))).alias("open_acres"),
+    )
+
+
+def _repair_and_measure(rows: DataFrame) -> DataFrame:
+    return add_exact_acres(repair_layer(rows))
 
 
 def reconcile_acres(holding: DataFrame, unit: DataFrame, agency: DataFrame) -> DataFrame:

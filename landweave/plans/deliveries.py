@@ -26,6 +26,8 @@ DELIVERY_SRID = geo.WEB_MERCATOR
 RECORD_KEY = ["delivery_id", "record_no"]
 # Where an appended holding came from; content_id identifies the delivered bytes.
 ORIGIN = {"delivery_id": "bigint", "record_no": "int", "content_id": "binary"}
+DELIVERIES_PER_FOLDER = 10_000
+MAX_FILE_NAME = 80
 SMALLEST_COVER_ACRES = 0.001
 # In degrees. Holdings are cut this far from a delivered parcel, so that large ones travel light.
 SURROUNDINGS = 0.01
@@ -42,9 +44,10 @@ class Import:
 def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
     """Write each delivery's files as ``<delivery id>_<name>`` into subfolders of a new folder."""
     # The sender's file name is reduced to characters that are safe on any file system.
-    stem = "concat(delivery_id DIV 10000, '/', delivery_id, '_', left(regexp_replace(file_name, '[^A-Za-z0-9]', '_'), 80))"
-    parts = "stack(5, 'shp', shp, 'shx', shx, 'dbf', dbf, 'prj', binary(prj), 'cpg', binary('UTF-8')) AS (suffix, content)"
-    files = deliveries.selectExpr(f"{stem} AS stem", parts).where("content IS NOT NULL")
+    safe_name = F.regexp_replace("file_name", "[^A-Za-z0-9]", "_").substr(1, MAX_FILE_NAME)
+    stem = F.format_string("%d/%d_%s", F.expr(f"delivery_id DIV {DELIVERIES_PER_FOLDER}"), "delivery_id", safe_name)
+    parts = F.expr("map('shp', shp, 'shx', shx, 'dbf', dbf, 'prj', binary(prj), 'cpg', binary('UTF-8'))")
+    files = deliveries.select(stem.alias("stem"), F.explode(parts).alias("suffix", "content")).dropna()
 
     def as_they_are(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
         for batch in batches:

@@ -70,9 +70,8 @@ def predict_access(model: PipelineModel | None, examples: DataFrame) -> DataFram
     chances = F.transform(vector_to_array("probability"), lambda chance: F.round(chance, 4))
     scored = model.transform(examples).select(*described, chances.alias("chances"))
     best = F.expr("int(array_position(chances, array_max(chances)))")
-    return scored.select(
-        *described, F.element_at(F.lit(CLASSES), best).alias("predicted_access"), F.array_max("chances").alias("confidence")
-    )
+    predicted = F.element_at(F.lit(CLASSES), best).alias("predicted_access")
+    return scored.select(*described, predicted, F.array_max("chances").alias("confidence"))
 
 
 def shape_types(holding: DataFrame, count: int = SHAPE_TYPES) -> DataFrame:
@@ -88,7 +87,8 @@ def shape_types(holding: DataFrame, count: int = SHAPE_TYPES) -> DataFrame:
     )
     if shapes.isEmpty():
         return add_null_columns(shapes, {"cluster": "int"})
-    raw = shapes.withColumn("raw", array_to_vector(F.expr("array(ln(greatest(acres, 1e-30)), ln(vertices), compactness)")))
+    features = F.expr("array(ln(greatest(acres, 1e-30)), ln(vertices), compactness)")
+    raw = shapes.withColumn("raw", array_to_vector(features))
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(raw).transform(raw)
     # Outliers or many equal rows can leave a cluster empty; a longer seeding then finds more centres.
     for attempt in range(1, CLUSTERING_ATTEMPTS + 1):
@@ -107,10 +107,8 @@ def edit_effects(holding: DataFrame, edits: DataFrame) -> DataFrame:
     """
     shape = F.when(~F.col("op").eqNullSafe("delete"), F.coalesce(GEOMETRY, geo.empty()))
     projected = geo.transform(geo.repair(shape)).alias("projected")
-    versions = stack(holding.select("holding_id", GEOMETRY), edits.select("holding_id", "edited_at", "edit_id", "op", GEOMETRY))
-    measured = versions.select("holding_id", "edited_at", "edit_id", "op", projected).withColumns(
-        {"size": geo.measure("projected"), "box": geo.bounds("projected")}
-    )
+    versions = stack(holding, edits).select("holding_id", "edited_at", "edit_id", "op", projected)
+    measured = versions.withColumns({"size": geo.measure("projected"), "box": geo.bounds("projected")})
     state = "struct(size.area, size.vertices, (box.xmin + box.xmax) / 2 AS x, (box.ymin + box.ymax) / 2 AS y) AS state"
     states = materialize(measured.selectExpr("holding_id", "edited_at", "edit_id", "op", state).distinct())
     # Joining consecutive numbers finds the previous version without putting a much-edited parcel in one task.

@@ -33,7 +33,13 @@ PLACEHOLDERS = {
     "park_url": ("", "string"),
 }
 RELEASE_KEY = list(PLACEHOLDERS)
-LOOKED_UP = {"suid_nma": "bigint", "su_status": "string", "mng_agncy": "string", "layer": "string", "label_name": "string"}
+LOOKED_UP = {
+    "suid_nma": "bigint",
+    "su_status": "string",
+    "mng_agncy": "string",
+    "layer": "string",
+    "label_name": "string",
+}
 
 
 @dataclass(frozen=True)
@@ -158,8 +164,9 @@ def compare_releases(first: DataFrame, second: DataFrame) -> DataFrame:
         first.selectExpr(*NATURAL_KEY, "suid_nma AS first_suid", "1 AS release"),
         second.selectExpr(*NATURAL_KEY, "suid_nma AS second_suid", "2 AS release"),
     )
+    change = F.when(F.max("release") == 1, "dropped").when(F.min("release") == 2, "added").otherwise("kept")
     return both.groupBy(NATURAL_KEY).agg(
-        F.expr("CASE WHEN max(release) = 1 THEN 'dropped' WHEN min(release) = 2 THEN 'added' ELSE 'kept' END AS change"),
+        change.alias("change"),
         F.min("first_suid").alias("first_suid"),
         F.min("second_suid").alias("second_suid"),
     )

@@ -61,6 +61,12 @@ def dissolve_by_manager(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.manager_footprints(tables.holding, tables.land_unit)
 
 
+def manager_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each managing agency's land as unbroken tracts, one per row, for footprints too large for one."""
+    tables = Tables(spark, data_dir)
+    return coverage.tracts_by_manager(tables.holding, tables.land_unit)
+
+
 def net_protected_acres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Protected and open land per county and overall with overlaps counted once, beside the plain sum."""
     tables = Tables(spark, data_dir)

@@ -34,7 +34,8 @@ def append_delivered_parcels(spark: SparkSession, data_dir: str, out: str | None
     """Append delivered parcels, in degrees and under new ids, to a stored copy of the holdings."""
     tables = Tables(spark, data_dir)
     stored = StoredTable(spark, f"{output_folder(spark, out)}/extended_holdings")
-    holdings = deliveries.append_parcels(stored.seed(deliveries.never_delivered(tables.holding)), tables.shapefile_delivery)
+    stored.seed(deliveries.never_delivered(tables.holding))
+    holdings = deliveries.append_parcels(stored, tables.shapefile_delivery)
     return add_exact_acres(add_bounds(holdings.where("delivery_id IS NOT NULL"))).selectExpr(
         *deliveries.RECORD_KEY, "holding_id", "unit_id", "cff", "min_x AS min_lon", "min_y AS min_lat", "acres"
     )

@@ -51,8 +51,8 @@ def nightly_rerun_after_edits(spark: SparkSession, data_dir: str, out: str | Non
     for night, (inputs, date) in enumerate(((tables, FIRST_NIGHT), (_after_edits(tables), LATER_NIGHT)), start=1):
         outputs = run_nightly(inputs, out, date)
         history_rows = _row_count(outputs.published_history()).alias("history_rows")
-        totals = published_totals(outputs.archives).select(F.lit(night).alias("night"), "layer", "features", "acres", history_rows)
-        reports.append(materialize(totals))
+        totals = published_totals(outputs.archives).withColumn("night", F.lit(night))
+        reports.append(materialize(totals.select("night", "layer", "features", "acres", history_rows)))
     return stack(*reports)
 
 

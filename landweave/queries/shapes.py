@@ -50,7 +50,9 @@ def simplify_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every parcel with its vertices thinned out, still valid and with all its polygons and holes."""
     counted = layers.add_vertex_count(spread(Tables(spark, data_dir).holding), "vertices_before")
     simplified = layers.add_part_counts(layers.simplify_layer(layers.repair_layer(counted)))
-    return simplified.selectExpr("holding_id", GEOMETRY, "polygons", "holes", "vertices_before", "vertices AS vertices_after")
+    return simplified.selectExpr(
+        "holding_id", GEOMETRY, "polygons", "holes", "vertices_before", "vertices AS vertices_after"
+    )
 
 
 def reproject_holdings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ def stream_unit_shapes(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def stream_edit_validation(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each edit's verdict on arrival; those with an unknown unit or a bad shape are set aside."""
-    return _replay_edits(EditValidation, spark, data_dir, out).select("edit_id", "holding_id", "op", "unit_id", "verdict")
+    judged = _replay_edits(EditValidation, spark, data_dir, out)
+    return judged.select("edit_id", "holding_id", "op", "unit_id", "verdict")
 
 
 def stream_daily_edits(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -70,12 +70,14 @@ def export_shapefile(
     if len({field.name.lower() for field in fields}) < len(fields):
         raise ValueError(f"Column names must differ in their first {MAX_NAME_BYTES} characters")
     shape = geo.as_shape_record(geo.transform(GEOMETRY, source_srid, target_srid))
-    records = layer.select(shape.alias(GEOMETRY), *(text.cast("binary").alias(field.name) for field, text in attributes))
+    cells = [text.cast("binary").alias(field.name) for field, text in attributes]
+    records = layer.select(shape.alias(GEOMETRY), *cells)
     sidecars = {"prj": PROJECTION_TEXT[target_srid].encode(), "cpg": b"UTF-8"}
     limit = min(SHAPEFILE_BYTES.of(layer.sparkSession), MAX_FILE_BYTES // 2)
 
     def files(stem: str, columns: list[list]) -> Iterator[tuple[str, bytes]]:
-        parts = {f"{stem}.{suffix}": data for suffix, data in (encode(columns[0], fields, columns[1:]) | sidecars).items()}
+        contents = encode(columns[0], fields, columns[1:]) | sidecars
+        parts = {f"{stem}.{suffix}": content for suffix, content in contents.items()}
         if max(map(len, parts.values())) > MAX_FILE_BYTES:
             raise ValueError(f"A shape of {stem} is too large for a Shapefile")
         yield from [(f"{stem}.zip", _zip(parts))] if zipped else parts.items()
@@ -145,7 +147,8 @@ def read_file_sets(spark: SparkSession, folder: str) -> DataFrame:
     files = _binary_files(spark, folder, "*.{shp,shx,dbf,cpg,SHP,SHX,DBF,CPG}").selectExpr(
         "left(path, length(path) - 4) AS source", "lower(right(path, 3)) AS suffix", "content"
     )
-    return files.groupBy("source").agg(*(F.expr(f"max(if(suffix = '{part}', content, NULL)) AS {part}") for part in PARTS))
+    contents = [F.expr(f"max(if(suffix = '{part}', content, NULL)) AS {part}") for part in PARTS]
+    return files.groupBy("source").agg(*contents)
 
 
 def decode_file_sets(file_sets: DataFrame, keep: Sequence[str], fields: T.StructType) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landweave.functions import geometry as geo
 from landweave.operators.dissolve import dissolve_clean
 from landweave.operators.layers import add_exact_acres
-from landweave.operators.relational import stack
+from landweave.operators.relational import stack, sums_of
 from landweave.operators.skew import join_lookup
 from landweave.plans.changes import EXACT_ACRES, existing, never_edited, newer_edits
 from landweave.plans.holdings import with_access_and_agency
@@ -46,7 +46,8 @@ class ManagerAcres(StreamJob):
         changes = materialize(self._shares(newer_edits(self.shares.read(), batch)))
         replaced = changes.where("before IS NOT NULL").select("before.*")
         # Totals go first: until the shares are merged, a replayed batch finds the same changes.
-        self.totals.replace(self._add_up(self.totals.read(), self._signed(changes, +1), self._signed(replaced, -1)), tag)
+        totals = self._add_up(self.totals.read(), self._signed(changes, +1), self._signed(replaced, -1))
+        self.totals.replace(totals, tag)
         self.shares.merge(changes, ["holding_id"], tag=tag)
 
     def result(self) -> DataFrame:
@@ -64,8 +65,7 @@ class ManagerAcres(StreamJob):
 
     @staticmethod
     def _add_up(*parts: DataFrame) -> DataFrame:
-        totals = stack(*parts).groupBy("agncy_id").agg(F.sum("holdings").alias("holdings"), F.sum("acres").alias("acres"))
-        return totals.where("holdings > 0")
+        return stack(*parts).groupBy("agncy_id").agg(*sums_of(["holdings", "acres"])).where("holdings > 0")
 
 
 class UnitShapes(CurrentHoldings):

@@ -65,7 +65,8 @@ def _deliveries() -> list[tuple]:
         placed = [(-13358338 + x, 4579426 + y) for x, y in corners(x0, y0, x1, y1)]
         return placed if hole else placed[::-1]
 
-    nested = [ring(40, 40, 60, 60, hole=True), ring(0, 0, 100, 100), ring(30, 30, 70, 70), ring(10, 10, 90, 90, hole=True)]
+    outer_hole, inner_hole = ring(10, 10, 90, 90, hole=True), ring(40, 40, 60, 60, hole=True)
+    nested = [inner_hole, ring(0, 0, 100, 100), ring(30, 30, 70, 70), outer_hole]
     sound = file_set(
         [
             (nested, "7", "1", "Cañada 🌲", "20240229"),

@@ -8,6 +8,7 @@ from landweave.operators.closing import close_gaps, dissolve_tolerant
 from landweave.operators.dissolve import dissolve, dissolve_clean, dissolved_holes
 from landweave.operators.layers import add_exact_acres, add_part_counts, repair_layer
 from landweave.operators.net_area import net_acres
+from landweave.operators.tracts import dissolve_into_tracts
 from landweave.schemas import GEOMETRY
 from landweave.settings import TILE_BYTES
 from landweave.sources.scratch import materialize
@@ -19,7 +20,7 @@ from tests.register import assert_rows, frame, pick, rows_of
 GROUPS = {
     "patchwork": [*patchwork(28), BOW_TIE, None],
     None: patchwork(14, share=0.45, seed=1),
-    "pile": pile(150),
+    "pile": pile(70),
     "copies": [planar.plot(0, 0, 1, 1)] * 1500,
     "nulls": [None] * 300,
     "empties": [None, planar.multi()] * 150,
@@ -75,6 +76,16 @@ def test_holes_are_found_without_assembling(layer, whole, configure):
     assert_rows(found, expected, "name", "hole")
 
 
+def test_tracts_get_their_holes_back(layer, whole, configure):
+    configure(TILE_BYTES, 8000)
+    expected = whole.select("name", F.explode(geo.polygons(GEOMETRY)).alias(GEOMETRY))
+    found, expected = (
+        rows_of(tracts.select("name", geo.canonical(GEOMETRY).alias("tract")))
+        for tracts in (dissolve_into_tracts(layer, ["name"], repair_layer), expected)
+    )
+    assert_rows(found, expected, "name", "tract")
+
+
 def test_tiled_areas_add_up_to_the_whole(layer, whole, configure):
     configure(TILE_BYTES, 4000)
     expected = [

@@ -35,5 +35,7 @@ def test_nearest_source_along_paths_that_leave_and_reenter_regions(spark):
     for _ in edges:
         for here, there in (pair for _, a, b in edges for pair in ((a, b), (b, a)) if pair[0] in best):
             best[there] = min(best.get(there, (np.inf,)), (best[here][0] + 1, best[here][1]))
-    found = nearest_source(frame(spark, edges, "region long, a long, b long"), frame(spark, seeds, "node long, steps int, source long"))
-    assert_rows(found, [{"node": node, "steps": steps, "source": source} for node, (steps, source) in best.items()], "node")
+    graph = frame(spark, edges, "region long, a long, b long")
+    found = nearest_source(graph, frame(spark, seeds, "node long, steps int, source long"))
+    expected = [{"node": node, "steps": steps, "source": source} for node, (steps, source) in best.items()]
+    assert_rows(found, expected, "node")

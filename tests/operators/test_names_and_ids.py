@@ -35,30 +35,41 @@ def test_crowded_blocks_lose_no_pair(spark, configure):
 
     left, right = names(), names()
     expected = [{"name": a, "other": b, "distance": d} for a in left for b in right if (d := levenshtein(a, b)) <= 2]
-    sides = (frame(spark, [(1, None), (None, "a"), *product([1], side)], "block_no int, name string") for side in (left, right))
+    nulls = [(1, None), (None, "a")]
+    sides = (frame(spark, [*nulls, *product([1], side)], "block_no int, name string") for side in (left, right))
     assert_rows(similar_names(*sides, ["block_no"], 2), expected, "name", "other")
 
 
 def test_renamed_parks(spark, data_dir, register):
     units = grouped(register.tables["land_unit"], "sub_name", "mng_ag_id", "access_typ")
     entries = grouped(register.tables["registry"], *NATURAL_KEY)
-    unused = [(key, row["suid_nma"]) for key in entries.keys() - units.keys() if None not in key for row in entries[key]]
+    unused_keys = (key for key in entries.keys() - units.keys() if None not in key)
+    unused = [(key, row["suid_nma"]) for key in unused_keys for row in entries[key]]
     expected = []
     for key in (key for key in units.keys() - entries.keys() if None not in key):
         compared = sorted((levenshtein(key[0], old[0]), suid, old[0]) for old, suid in unused if old[1:] == key[1:])
         if near := [each for each in compared if each[0] <= 2]:
-            expected.append(dict(zip([*NATURAL_KEY, "distance", "suid_nma", "old_name", "candidates"], [*key, *near[0], len(near)])))
+            columns = [*NATURAL_KEY, "distance", "suid_nma", "old_name", "candidates"]
+            expected.append(dict(zip(columns, [*key, *near[0], len(near)])))
     assert expected
     assert_rows(renamed_park_candidates(spark, data_dir), expected, *NATURAL_KEY)
 
 
 @pytest.mark.parametrize(
     "entries",
-    [[], [(None, None, None)], [("A", 1, "x"), ("B", None, "x")], [(None, 2, None), ("", 1, None), ("A", 1, "y"), ("A", 1, "y")]],
+    [
+        [],
+        [(None, None, None)],
+        [("A", 1, "x"), ("B", None, "x")],
+        [(None, 2, None), ("", 1, None), ("A", 1, "y"), ("A", 1, "y")],
+    ],
 )
 def test_a_null_agrees_with_anything(spark, entries):
+    def differ(key: tuple, entry: tuple) -> bool:
+        return any(None not in (a, b) and a != b for a, b in zip(key, entry))
+
     candidates = list(product(["A", "B", "", None], [1, 2, None], ["x", "y", None]))
-    new = {key for key in candidates if all(any(None not in pair and pair[0] != pair[1] for pair in zip(key, entry)) for entry in entries)}
+    new = {key for key in candidates if all(differ(key, entry) for entry in entries)}
     found = unregistered_keys(frame(spark, candidates, KEY), frame(spark, entries, KEY)).collect()
     assert (set(map(tuple, found)), len(found)) == (new, len(new))
 

@@ -55,7 +55,8 @@ def test_links_connect_the_same_shapes_with_few_edges(boxed, rectangles, all_nea
 
 
 def as_one(layer):
-    return add_part_counts(dissolve(layer.withColumn("all", F.lit(1)), ["all"])).withColumn("area", geo.area(GEOMETRY)).first()
+    united = dissolve(layer.withColumn("everything", F.lit(1)), ["everything"])
+    return add_part_counts(united).withColumn("area", geo.area(GEOMETRY)).first()
 
 
 def test_wavy_neighbours_still_fit_after_simplifying(spark, configure):

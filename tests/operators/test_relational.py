@@ -44,6 +44,7 @@ def test_hot_key_is_split_even_between_two_aggregations_on_it(spark, configure):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "32k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
-    joined = join_lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max(F.struct("payload", "count")))
+    counted = join_lookup(rows, rows.groupBy("key").count(), ["key"])
+    joined = counted.groupBy("key").agg(F.max(F.struct("payload", "count")))
     assert len(joined.collect()) == 60_001
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()

@@ -156,7 +156,8 @@ def trapezoids(shapes: Sequence[list], wanted: Callable[[np.ndarray], np.ndarray
         crossing, y, slope = (values[np.argsort(y)] for values in (crossing, y, slope))
         turns = np.zeros((len(y), len(shapes)), int)
         turns[np.arange(len(y)), owners[crossing]] = np.sign(step[crossing, 0])
-        found += [(x, width, *y[i : i + 2], *slope[i : i + 2]) for i in np.flatnonzero(wanted(turns.cumsum(axis=0))[:-1])]
+        bands = np.flatnonzero(wanted(turns.cumsum(axis=0))[:-1])
+        found += [(x, width, *y[i : i + 2], *slope[i : i + 2]) for i in bands]
     return np.array(found).reshape(-1, 6)
 
 

@@ -10,7 +10,7 @@ from landweave.plans.acreage import ACCESS_CLASSES, AGENCY_LEVELS, REPORTED_AGEN
 from landweave.queries import acreage
 from landweave.settings import TILE_BYTES
 from tests import planar
-from tests.register import assert_rows, grouped, net_acres, summed_acres, whole_acres
+from tests.register import assert_rows, grouped, net_acres, pick, summed_acres, whole_acres
 
 
 def acres_by_value(parcels: list[dict], column: str, values: dict[str, str]) -> dict:
@@ -31,7 +31,8 @@ def test_acres_by_agency(spark, data_dir, register):
 
 def test_positions_shift_when_a_name_has_two_ids(spark, data_dir, register):
     groups = grouped(register.parcels, "manager_name", "manager")
-    entries = [(*key, whole_acres(groups[key])) for key in sorted(k for k in groups if k[0] in REPORTED_AGENCIES.values())]
+    reported = sorted(key for key in groups if key[0] in REPORTED_AGENCIES.values())
+    entries = [(*key, whole_acres(groups[key])) for key in reported]
     expected = [
         {"position": position, "agncy_name": name, "agncy_id": agency, "acres": acres}
         for position, (name, agency, acres) in zip(range(1, 8), entries + 7 * [(None, None, None)])
@@ -53,7 +54,8 @@ def test_acres_by_access(spark, data_dir, register):
 
 
 def test_acres_by_level(spark, data_dir, register):
-    assert_rows(acreage.acres_by_level(spark, data_dir), [acres_by_value(register.parcels, "manager_level", AGENCY_LEVELS)])
+    expected = acres_by_value(register.parcels, "manager_level", AGENCY_LEVELS)
+    assert_rows(acreage.acres_by_level(spark, data_dir), [expected])
 
 
 def test_county_access_rollup(spark, data_dir, register):
@@ -92,6 +94,9 @@ def test_dissolve_by_manager(spark, data_dir, register):
         for (manager,), group in grouped(register.parcels, "mng_ag_id").items()
     ]
     assert_rows(acreage.dissolve_by_manager(spark, data_dir), expected, "manager_id")
+    tracts = acreage.manager_tracts(spark, data_dir).groupBy("manager_id").sum("acres").toDF("manager_id", "acres")
+    with_land = [pick(row, "manager_id", "acres") for row in expected if (row["acres"] or 0) > 1e-4]
+    assert_rows(tracts, with_land, "manager_id")
 
 
 @pytest.mark.parametrize("tile_bytes", [TILE_BYTES.default, 20_000])

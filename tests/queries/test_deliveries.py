@@ -66,7 +66,8 @@ def test_appending_twice_loads_each_content_once(spark, data_dir, register, deli
     expected = [
         fields(record, "unit_id", "cff")
         | {"acres": planar.acres_of([record["degrees"]])}
-        | {side: pytest.approx(value, abs=1e-11) for side, value in zip(("min_lon", "min_lat"), planar.bounds(record["degrees"]))}
+        | {"min_lon": pytest.approx(planar.bounds(record["degrees"])[0], abs=1e-11)}
+        | {"min_lat": pytest.approx(planar.bounds(record["degrees"])[1], abs=1e-11)}
         for row in delivered
         for record in row["live"]
         if row["repeat_of"] is None and record["shape"]

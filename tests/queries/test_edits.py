@@ -77,7 +77,8 @@ def test_streamed_verdicts(spark, data_dir, register):
         faults = {"unknown_unit": not edit["has_unit"], "no_shape": not edit["shape"], "invalid_shape": edit["invalid"]}
         return next((name for name, found in faults.items() if found and edit["op"] != "delete"), "accepted")
 
-    expected = [pick(edit, "edit_id", "holding_id", "op", "unit_id") | {"verdict": verdict(edit)} for edit in register.edits]
+    copied = ("edit_id", "holding_id", "op", "unit_id")
+    expected = [pick(edit, *copied) | {"verdict": verdict(edit)} for edit in register.edits]
     assert_rows(streams.stream_edit_validation(spark, data_dir), expected, "edit_id")
 
 

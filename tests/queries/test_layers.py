@@ -15,7 +15,11 @@ MANAGER_DETAILS = ("agncy_name", "agncy_lev", "agncy_typ", "layer", "agncy_web")
 
 
 def view_row(parcel: dict) -> dict:
-    manager = {"agncy_id": parcel["manager"], "agncy_name": parcel["manager_name"], "agncy_lev": parcel["manager_level"]}
+    manager = {
+        "agncy_id": parcel["manager"],
+        "agncy_name": parcel["manager_name"],
+        "agncy_lev": parcel["manager_level"],
+    }
     own = pick(parcel, "holding_id", "unit_id", "cff", "access_typ")
     return own | manager | {"gis_acres": planar.rounded(parcel["acres"])}
 

@@ -66,7 +66,8 @@ def test_contiguous_blocks(spark, data_dir, register, beside):
     expected = []
     for holding in units:
         block = set().union(*rings_around(holding, beside))
-        totals = {"block_id": min(block), "block_holdings": len(block), "block_units": len(set(map(units.get, block)) - {None})}
+        block_units = set(map(units.get, block)) - {None}
+        totals = {"block_id": min(block), "block_holdings": len(block), "block_units": len(block_units)}
         expected.append({"holding_id": holding} | totals)
     assert_rows(neighbours.contiguous_blocks(spark, data_dir), expected, "holding_id")
 
@@ -75,7 +76,8 @@ def test_steps_to_open_access(spark, data_dir, register, beside):
     public = {parcel["holding_id"] for parcel in register.land if parcel["access_typ"] == "Open Access"}
     expected = []
     for holding in (parcel["holding_id"] for parcel in register.land):
-        reached = ((steps, min(ring & public)) for steps, ring in enumerate(rings_around(holding, beside)) if ring & public)
+        rings = enumerate(rings_around(holding, beside))
+        reached = ((steps, min(ring & public)) for steps, ring in rings if ring & public)
         steps, nearest = next(reached, (None, None))
         expected.append({"holding_id": holding, "steps": steps, "open_holding_id": nearest})
     assert_rows(neighbours.steps_to_open_access(spark, data_dir), expected, "holding_id")

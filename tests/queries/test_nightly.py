@@ -44,7 +44,8 @@ def history_rows(register):
 def test_nightly_build(spark, data_dir, register, before, history_rows):
     expected = [row | {"history_rows": history_rows + 2} for row in before]
     expected[0]["null_shapes"] = len(register.parcels) - len(register.land)
-    expected[0]["open_acres"] = summed_acres(p for p in register.parcels if (p["access_typ"] or "").rstrip(" ") == "Open Access")
+    public = (parcel for parcel in register.parcels if (parcel["access_typ"] or "").rstrip(" ") == "Open Access")
+    expected[0]["open_acres"] = summed_acres(public)
     assert_rows(nightly.nightly_build(spark, data_dir), expected, "layer")
 
 
@@ -67,7 +68,9 @@ def test_rerun_replaces_layers_and_extends_history(spark, data_dir, before, afte
 def test_rebuild_leaves_earlier_layers_alone(spark, data_dir, before, after, history_rows, tmp_path):
     runs = {1: (before, 0), 2: (before, 2), 3: ([before[0], *after[1:]], 1)}
     expected = [
-        row | {"run": run, "rebuilt": stage >= first} for run, (rows, first) in runs.items() for stage, row in enumerate(rows)
+        row | {"run": run, "rebuilt": stage >= first}
+        for run, (rows, first) in runs.items()
+        for stage, row in enumerate(rows)
     ]
     assert_rows(nightly.rebuild_from_stage(spark, data_dir, str(tmp_path)), expected, "run", "layer")
     assert NightlyOutputs(spark, str(tmp_path)).published_history().count() == history_rows + 6

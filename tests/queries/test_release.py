@@ -78,7 +78,8 @@ def test_release_units_repeat_with_their_labels(spark, data_dir, register):
 
 def test_filling_slivers_adds_little_land(spark, data_dir, superunits):
     result = rows_of(release.fill_release_slivers(spark, data_dir))
-    assert_rows(result, [pick(row, *RELEASE_KEY) | {"exact_acres": row["gis_acres"]} for row in superunits], *RELEASE_KEY)
+    expected = [pick(row, *RELEASE_KEY) | {"exact_acres": row["gis_acres"]} for row in superunits]
+    assert_rows(result, expected, *RELEASE_KEY)
     for row in (row for row in result if row[GEOMETRY] is not None):
         assert 0.999 * row["exact_acres"] <= row["closed_acres"] <= 1.03 * row["exact_acres"]
         assert row["gis_acres"] == planar.rounded(planar.ring_acres(row[GEOMETRY]))

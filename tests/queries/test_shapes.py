@@ -99,7 +99,8 @@ def test_reprojection_moves_every_vertex_and_nothing_else(spark, data_dir, regis
 def test_measures_describe_the_stored_shape(spark, data_dir, register):
     def counts(parcel: dict) -> dict:
         shape = parcel["shape"]
-        found = {"polygons": len(shape), "holes": sum(map(len, shape)) - len(shape), "vertices": len(planar.points(shape))}
+        holes = sum(map(len, shape)) - len(shape)
+        found = {"polygons": len(shape), "holes": holes, "vertices": len(planar.points(shape))}
         return dict.fromkeys(found) if parcel[GEOMETRY] is None else found
 
     expected = [

@@ -59,7 +59,9 @@ def assert_rows(result: DataFrame | list[dict], expected: Sequence[dict], *key:
     assert Counter(tuple(map(row.get, key)) for row in actual) == Counter(tuple(map(row.get, key)) for row in expected)
     by_key = grouped(actual, *key)
     for row in expected:
-        wanted = {name: pytest.approx(it, rel=1e-5, abs=slack) if isinstance(it, float) else it for name, it in row.items()}
+        wanted = row | {
+            name: pytest.approx(value, rel=1e-5, abs=slack) for name, value in row.items() if isinstance(value, float)
+        }
         assert pick(by_key[tuple(map(row.get, key))][0], *row) == wanted
 
 
@@ -139,7 +141,8 @@ class Register:
     @cached_property
     def land(self) -> list[dict]:
         """The parcels that still have ``land`` after the repair."""
-        repaired = (p | {"land": planar.repaired_land(p["shape"]) if p["invalid"] else p["shape"]} for p in self.parcels)
+        lands = (planar.repaired_land(p["shape"]) if p["invalid"] else p["shape"] for p in self.parcels)
+        repaired = (parcel | {"land": land} for parcel, land in zip(self.parcels, lands))
         return [parcel for parcel in repaired if parcel["land"]]
 
     @cached_property

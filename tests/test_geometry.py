@@ -63,18 +63,20 @@ def test_hand_made_shapes(spark, case):
 def test_nulls_give_nulls(spark):
     null = F.lit(None).cast("binary")
     unary = (geo.multi, geo.canonical, geo.transform, geo.measure, geo.bounds, geo.holes, geo.repair, geo.make_valid)
-    results = [*(function(null) for function in unary), geo.buffer(null, 1), geo.simplify(null, 1), geo.union(F.array(null))]
+    results = [function(null) for function in unary]
+    results += [geo.buffer(null, 1), geo.simplify(null, 1), geo.union(F.array(null))]
     assert set(value(spark, F.struct(*results))) == {None}
 
 
 def test_projection_check_values(spark):
     degrees = polygon([(-120, 0), (-120, 38), (-122, 37), (-118, 34)])
     metres = [(0, -4_000_000), (0, -1819.294), (-177727.812, -111107.742), (184755.869, -444218.176)]
-    assert planar.points(planar.parse(value(spark, geo.transform(F.lit(degrees)))))[:-1].round(3).tolist() == [*map(list, metres)]
+    projected = planar.points(planar.parse(value(spark, geo.transform(F.lit(degrees)))))
+    assert list(map(tuple, projected[:-1].round(3))) == metres
     assert value(spark, geo.acres(F.lit(box(-120, 38, -119.99, 38.01)))) == pytest.approx(240.888, abs=5e-4)
     for srid in geo.SUPPORTED_SRIDS:
         back = value(spark, geo.transform(geo.transform(F.lit(degrees), geo.DEGREES, srid), srid, geo.DEGREES))
-        assert planar.points(planar.parse(back)) == pytest.approx(planar.points(planar.parse(degrees)), abs=1e-10, rel=0)
+        assert abs(planar.points(planar.parse(back)) - planar.points(planar.parse(degrees))).max() < 1e-10
     with pytest.raises(ValueError, match="EPSG:26913"):
         geo.transform("shape", 26913)
 
@@ -103,7 +105,8 @@ points = st.tuples(st.integers(0, 40), st.integers(0, 40))
 @given(st.lists(st.tuples(points, points, points), min_size=1, max_size=12))
 def test_unions_of_random_triangles(spark, triangles):
     shapes = [polygon([(x / 7, y / 3) for x, y in triangle]) for triangle in triangles]
-    united = frame(spark, [(shapes,)], "shapes array<binary>").select(geo.union(F.transform("shapes", geo.repair)).alias("u"))
+    repaired = F.transform("shapes", geo.repair)
+    united = frame(spark, [(shapes,)], "shapes array<binary>").select(geo.union(repaired).alias("u"))
     pieces = F.transform(tiles.subdivide("u", 32), geo.area)
     invalid, area, areas = united.select(geo.is_invalid("u"), geo.area("u"), pieces).first()
     expected = planar.area_where([planar.parse(shape) for shape in shapes], lambda winding: (winding > 0).any(axis=1))
