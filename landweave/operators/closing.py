@@ -36,7 +36,7 @@ def dissolve_tolerant(layer: DataFrame, keys: Sequence[str], tolerance: float =
     whole, pieces = _grow_light_groups(layer, keys, tolerance)
     if pieces is None:
         return whole
-    tasks = task_count(layer.sparkSession, GROWTH_FACTOR * pieces.agg(F.sum("weight")).first()[0])
+    tasks = task_count(layer.sparkSession, GROWTH_FACTOR * pieces.agg(F.sum("wkb_bytes")).first()[0])
     grown = store_with_boxes(buffer_layer(pieces.select(*keys, GEOMETRY).repartition(tasks), tolerance))
     return whole.unionByName(assemble_parts(stack(group_stubs(grown, keys), merge_by_tile(grown, keys)), keys))
 
@@ -65,7 +65,7 @@ def growth_budget(layer: DataFrame) -> int:
 
 def _grow_light_groups(layer: DataFrame, keys: Sequence[str], tolerance: float) -> tuple[DataFrame, DataFrame | None]:
     """The grown unions of the light groups, and the shapes of any heavy groups cut into small pieces."""
-    light, heavy = split_by_weight(layer, keys, growth_budget(layer))
+    light, heavy = split_by_weight(layer.select(*keys, GEOMETRY), keys, growth_budget(layer))
     grown = buffer_layer(light, tolerance).groupBy(*keys).agg(union_of().alias(GEOMETRY))
     if heavy is None:
         return grown, None

@@ -68,7 +68,7 @@ def dissolve_in_parts(
     layer: DataFrame, keys: Sequence[str], sums: Sequence[str], prepare: Prepare
 ) -> tuple[DataFrame, DataFrame | None]:
     """The unions of the light groups, and the final parts of the heavy groups if there are any."""
-    needed = weigh(layer).select(*keys, *sums, GEOMETRY, "weight")
+    needed = weigh(layer).select(*keys, *sums, GEOMETRY, "wkb_bytes")
     light, heavy = split_by_weight(needed, keys, TILE_BYTES.of(layer.sparkSession))
     whole = prepare(light).groupBy(*keys).agg(union_of().alias(GEOMETRY), *sums_of(sums))
     if heavy is None:

@@ -29,7 +29,7 @@ def simplify_together(layer: DataFrame, keys: Sequence[str], tolerance: float =
     """
     budget = max(1, TILE_BYTES.of(layer.sparkSession) // BUDGET_SHARE)
     chains = layer.select(*keys, F.inline(borders.chains(GEOMETRY, max(1, budget // TILE_BYTES_PER_CHAIN_EDGE))))
-    boxed = store_with_boxes(chains.withColumn("weight", F.length("points").cast("bigint")), F.col("box"))
+    boxed = store_with_boxes(chains.withColumn("wkb_bytes", F.length("points").cast("bigint")), F.col("box"))
     tiling = assign_tiles(boxed, [], budget)
     members = F.sort_array(F.collect_list(F.struct("points", "first", *keys))).alias("chain")
     gathered = tiling.shuffled().where("salts = 1").groupBy("tile_id", "salt", "tile").agg(members)

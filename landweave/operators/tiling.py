@@ -30,6 +30,7 @@ MIN_SHAPES_PER_TILE = 8
 # Tiles that are still crowded after this many divisions are salted.
 MAX_DIVISIONS = 10
 
+WORKING_COLUMNS = {"box", "grid", "guest", "holes", "open", "polygons", "row_no", "salt", "salts", "tile", "tile_id"}
 # True in exactly one of the tiles that a shape goes to.
 AT_HOME = "box.xmin >= tile.xmin AND box.xmin < tile.xmax AND box.ymin >= tile.ymin AND box.ymin < tile.ymax"
 
@@ -49,29 +50,31 @@ class Tiling:
 
 
 def weigh(layer: DataFrame) -> DataFrame:
-    """Add each row's ``weight`` in bytes unless it has one.
+    """Add each row's weight, ``wkb_bytes``, unless it has one.
 
     Weighing a layer before it is joined lets the pass that sizes its groups leave the shapes behind.
     """
-    if "weight" in layer.columns:
+    if "wkb_bytes" in layer.columns:
         return layer
-    return layer.withColumn("weight", F.expr(f"coalesce(length({GEOMETRY}), 0) + {ROW_OVERHEAD_BYTES}L"))
+    return layer.withColumn("wkb_bytes", F.expr(f"coalesce(length({GEOMETRY}), 0) + {ROW_OVERHEAD_BYTES}L"))
 
 
 def split_by_weight(
     layer: DataFrame, keys: Sequence[str], budget: int, by: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups within the budget, shuffled by ``keys`` and ``by``, and those of heavier groups if any."""
+    if taken := WORKING_COLUMNS.intersection(layer.columns):
+        raise ValueError(f"Rename the columns {sorted(taken)}; tiling uses these names")
     spark = layer.sparkSession
     rows = weigh(layer).withColumn("_group", _group_id(keys))
-    census = materialize(_pool_light(rows.groupBy("_group").agg(*sums_of(["weight"])), budget, "_group"))
-    heavy_count, light_bytes = census.selectExpr("count(_group)", "sum(weight) FILTER (WHERE _group IS NULL)").first()
+    census = materialize(_pool_light(rows.groupBy("_group").agg(*sums_of(["wkb_bytes"])), budget, "_group"))
+    heavy_count, light_bytes = census.selectExpr("count(_group)", "sum(if(_group IS NULL, wkb_bytes, 0))").first()
     light, heavy = rows, None
     if heavy_count:
         heavy_groups = broadcast_if_few(census.select("_group"), heavy_count)
         light = rows.join(heavy_groups, "_group", "left_anti") if light_bytes else rows.where("false")
-        heavy = rows.join(heavy_groups, "_group", "left_semi").drop("_group", "weight")
-    return light.drop("_group", "weight").repartition(task_count(spark, light_bytes or 0), *keys, *by), heavy
+        heavy = rows.join(heavy_groups, "_group", "left_semi").drop("_group", "wkb_bytes")
+    return light.drop("_group", "wkb_bytes").repartition(task_count(spark, light_bytes or 0), *keys, *by), heavy
 
 
 def store_with_boxes(layer: DataFrame, box: Column | None = None) -> DataFrame:
@@ -88,7 +91,7 @@ def assign_tiles(boxed: DataFrame, keys: Sequence[str], budget: int, margin: flo
     rows = boxed.where("box IS NOT NULL").withColumns(
         {
             "box": tiles.widen(F.col("box"), margin) if margin else F.col("box"),
-            "weight": F.least("weight", F.lit(max(1, budget // MIN_SHAPES_PER_TILE))),
+            "wkb_bytes": F.least("wkb_bytes", F.lit(max(1, budget // MIN_SHAPES_PER_TILE))),
             "tile": tiles.whole_plane(),
             "tile_id": _group_id(keys),
         }
@@ -96,7 +99,7 @@ def assign_tiles(boxed: DataFrame, keys: Sequence[str], budget: int, margin: flo
     for divisions in range(MAX_DIVISIONS + 1):
         census = materialize(_plan_grids(_crowded_tiles(rows, budget), budget))
         count, divisible, most_salts, total_bytes = census.selectExpr(
-            "count(tile_id)", "count_if(grid.xcells * grid.ycells > 1)", "max(salts)", "sum(weight)"
+            "count(tile_id)", "count_if(grid.xcells * grid.ycells > 1)", "max(salts)", "sum(wkb_bytes)"
         ).first()
         crowded = broadcast_if_few(census, count)
         if not divisible or divisions == MAX_DIVISIONS:
@@ -106,14 +109,14 @@ def assign_tiles(boxed: DataFrame, keys: Sequence[str], budget: int, margin: flo
         rows = join_lookup(rows, crowded.select("tile_id", "salts"), ["tile_id"]).fillna({"salts": 1})
     else:
         rows = rows.withColumn("salts", F.lit(1))
-    salted = rows.withColumn("salt", F.expr("int(pmod(xxhash64(row_no), salts))")).drop("weight", "row_no")
+    salted = rows.withColumn("salt", F.expr("int(pmod(xxhash64(row_no), salts))")).drop("wkb_bytes", "row_no")
     return Tiling(salted, divisions > 0, most_salts or 1, task_count(boxed.sparkSession, total_bytes or 0))
 
 
 def _group_id(keys: Sequence[str]) -> Column:
     """Groups whose ids collide are merely weighed together; they are still kept apart by their keys."""
     # Without keys all rows are group 0. A literal would turn the joins on it into nested loops.
-    return F.xxhash64(*keys) if keys else F.least("weight", F.lit(0))
+    return F.xxhash64(*keys) if keys else F.least("wkb_bytes", F.lit(0))
 
 
 def _per_axis(*templates: str) -> list[str]:
@@ -128,7 +131,7 @@ def _crowded_tiles(rows: DataFrame, budget: int) -> DataFrame:
     """
     inside = rows.selectExpr(
         "tile_id",
-        "weight",
+        "wkb_bytes",
         *_per_axis(
             "greatest(box.{axis}min, tile.{axis}min) AS {axis}min",
             "least(box.{axis}max, tile.{axis}max) AS {axis}max",
@@ -139,26 +142,26 @@ def _crowded_tiles(rows: DataFrame, budget: int) -> DataFrame:
         "(max({axis}min + {axis}max) - min({axis}min + {axis}max)) / 2 AS {axis}span",
         "avg({axis}max - {axis}min) AS {axis}size",
     )
-    contents = inside.groupBy("tile_id").agg(*sums_of(["weight"]), F.struct(*map(F.expr, layout)).alias("layout"))
-    return _pool_light(contents, budget, "tile_id", "layout").select("tile_id", "weight", "layout.*")
+    contents = inside.groupBy("tile_id").agg(*sums_of(["wkb_bytes"]), F.struct(*map(F.expr, layout)).alias("layout"))
+    return _pool_light(contents, budget, "tile_id", "layout").select("tile_id", "wkb_bytes", "layout.*")
 
 
 def _pool_light(weights: DataFrame, budget: int, *columns: str) -> DataFrame:
     """Keep the rows over the budget, and add up the weights of all others in one row of nulls."""
-    kept = [F.expr(f"if(weight > {budget}, {name}, NULL) AS {name}") for name in columns]
-    return weights.groupBy(*kept).agg(*sums_of(["weight"]))
+    kept = [F.expr(f"if(wkb_bytes > {budget}, {name}, NULL) AS {name}") for name in columns]
+    return weights.groupBy(*kept).agg(*sums_of(["wkb_bytes"]))
 
 
 def _plan_grids(crowded: DataFrame, budget: int) -> DataFrame:
     """For each crowded tile a ``grid`` of nearly square cells, and the ``salts`` it needs if it stays whole."""
-    wanted = crowded.withColumn("wanted", F.col("weight") / budget * CELLS_PER_BUDGET)
+    wanted = crowded.withColumn("wanted", F.col("wkb_bytes") / budget * CELLS_PER_BUDGET)
     sized = wanted.withColumn("side", F.expr("greatest(sqrt(xspan * yspan / wanted), xspan / wanted, yspan / wanted)"))
     needed = "ceil(coalesce(try_divide({axis}span, side), 1))"
     fitting = f"try_divide({{axis}}span, {{axis}}size * {SHAPES_PER_CELL_SIDE})"
     cells = f"int(greatest(1, least({needed}, {fitting}, {MAX_CELLS_PER_SIDE})))"
     grid = _per_axis("{axis}start", "{axis}span", cells + " AS {axis}cells")
-    salts = f"if(tile_id IS NULL, 1, int(ceil(weight / {budget}))) AS salts"
-    return sized.selectExpr("tile_id", "weight", salts, f"struct({', '.join(grid)}) AS grid")
+    salts = f"if(tile_id IS NULL, 1, int(ceil(wkb_bytes / {budget}))) AS salts"
+    return sized.selectExpr("tile_id", "wkb_bytes", salts, f"struct({', '.join(grid)}) AS grid")
 
 
 def _divide(rows: DataFrame, grids: DataFrame) -> DataFrame:

@@ -31,8 +31,8 @@ def join_unit(rows: DataFrame, unit: DataFrame, *columns: str, how: str = "left"
 def with_access_and_agency(rows: DataFrame, unit: DataFrame, agency: DataFrame, role: str = "mng_ag_id") -> DataFrame:
     """Add the unit's access class and the agency that its column ``role`` names, null if unknown."""
     agencies = agency.selectExpr("agncy_id AS _agency", *MANAGER_COLUMNS)
-    units = join_lookup(unit.selectExpr("unit_id", "access_typ", f"{role} AS _agency"), agencies, ["_agency"])
-    return join_unit(rows, units, "access_typ", *MANAGER_COLUMNS)
+    with_unit = join_unit(rows, unit, "access_typ", f"{role} AS _agency")
+    return join_lookup(with_unit, agencies, ["_agency"]).drop("_agency")
 
 
 def holdings_view(holding: DataFrame, unit: DataFrame, agency: DataFrame, role: str = "mng_ag_id") -> DataFrame:

@@ -29,7 +29,7 @@ MANAGER_DETAILS = ["agncy_name", "agncy_lev", "agncy_typ", "layer", "agncy_web"]
 
 def join_unit_owner(rows: DataFrame, unit: DataFrame, agency: DataFrame) -> DataFrame:
     """Add all columns of each row's unit and its owning agency; rows without either drop out."""
-    return join_lookup(rows, join_lookup(unit, agency, ["agncy_id"], "inner"), ["unit_id"], "inner")
+    return join_lookup(join_lookup(rows, unit, ["unit_id"], "inner"), agency, ["agncy_id"], "inner")
 
 
 def join_manager(rows: DataFrame, agency: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def top_managers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _keyed_holdings(tables: Tables) -> DataFrame:
-    return release.with_release_key(weigh(tables.holding), tables.land_unit).select(*RELEASE_KEY, GEOMETRY, "weight")
+    return release.with_release_key(weigh(tables.holding), tables.land_unit).select(*RELEASE_KEY, GEOMETRY, "wkb_bytes")
 
 
 def release_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
