@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landweave.operators.closing import close_gaps
-from landweave.operators.dissolve import dissolve, dissolve_clean
+from landweave.operators.dissolve import dissolve_clean
 from landweave.operators.layers import TOLERANCE, add_acres, add_exact_acres
 from landweave.operators.registry import first_ids, register_keys, unit_keys
 from landweave.operators.relational import (
@@ -18,10 +18,11 @@ from landweave.operators.relational import (
     update_from,
 )
 from landweave.operators.skew import join_lookup
+from landweave.operators.tiling import weigh
 from landweave.plans.publishing import publish_archives
 from landweave.plans.units import join_unit_owner
-from landweave.schemas import AGENCY, GEOMETRY, MASTER_TABLES, NATURAL_KEY
-from landweave.sources.scratch import scratch_scope
+from landweave.schemas import AGENCY, GEOMETRY, MASTER_TABLES, NATURAL_KEY, UNIT_KEY
+from landweave.sources.scratch import materialize, scratch_scope
 from landweave.sources.store import Publication, StoredTable, replace_table
 from landweave.sources.tables import Tables
 
@@ -46,7 +47,6 @@ LOOKED_UP = {
 class Release:
     """The stored results of a release."""
 
-    staged_units: DataFrame
     superunits: DataFrame
     registry: DataFrame
     duplicate_keys: DataFrame
@@ -56,17 +56,19 @@ def run_release(tables: Tables, out: str) -> Release:
     """Build a release in the folder ``out``, whose registry starts as a copy of the input's."""
     tables.check(*MASTER_TABLES)
     with scratch_scope():
-        staged = replace_table(staged_units(tables.holding, tables.land_unit), f"{out}/staged_units")
-        registry = register_keys(stored_registry(tables, out), staged)
-        layer = replace_table(release_layer(staged, registry, tables.agency, tables.park_label), f"{out}/superunits")
+        keys = materialize(release_keys(tables.holding, tables.land_unit))
+        registry = register_keys(stored_registry(tables, out), keys)
+        # The lookups run on the bare keys, so the shapes pass through one join instead of three.
+        details = describe_keys(keys, registry, tables.agency, tables.park_label)
+        layer = replace_table(release_layer(tables.holding, tables.land_unit, details), f"{out}/superunits")
         audit = replace_table(duplicate_keys(layer, NATURAL_KEY), f"{out}/duplicate_keys")
-    return Release(staged, layer, registry, audit)
+    return Release(layer, registry, audit)
 
 
 def publish_release(release: Release, tables: Tables, out: str) -> dict[str, Publication]:
     """Store a release's unit layer and its super-units with slivers filled, and publish both as archives."""
     with scratch_scope():
-        units = release_unit_layer(release.staged_units, tables.land_unit, tables.agency, tables.park_label)
+        units = release_unit_layer(tables.holding, tables.land_unit, tables.agency, tables.park_label)
         finished = fill_slivers(release.superunits).select(release.superunits.columns)
         layers = {
             "units": replace_table(units, f"{out}/units"),
@@ -89,6 +91,11 @@ def with_release_key(rows: DataFrame, unit: DataFrame) -> DataFrame:
     return update_from(add_default_columns(rows, PLACEHOLDERS), attributes, ["unit_id"], unique=True)
 
 
+def keyed_parcels(holding: DataFrame, unit: DataFrame) -> DataFrame:
+    """The holdings' shapes under their release key, ready to be dissolved in one go."""
+    return with_release_key(weigh(holding), unit).drop("holding_id", *UNIT_KEY)
+
+
 def release_keys(holding: DataFrame, unit: DataFrame) -> DataFrame:
     """The super-units that a release will have, found without reading a shape."""
     return distinct_keys(with_release_key(distinct_keys(holding, ["unit_id"]), unit), RELEASE_KEY)
@@ -105,23 +112,27 @@ def join_unit_labels(shapes: DataFrame, unit: DataFrame, agency: DataFrame, park
     return join_lookup(owned, park_label, ["sub_name"], "inner")
 
 
-def release_unit_layer(staged: DataFrame, unit: DataFrame, agency: DataFrame, park_label: DataFrame) -> DataFrame:
+def release_unit_layer(holding: DataFrame, unit: DataFrame, agency: DataFrame, park_label: DataFrame) -> DataFrame:
     """The release's unit layer, with owners, acres and labels from the label table."""
-    labelled = join_unit_labels(add_acres(staged.select("unit_id", GEOMETRY)), unit, agency, park_label)
+    shapes = add_acres(dissolve_clean(holding.where("unit_id IS NOT NULL"), ["unit_id"]))
+    labelled = join_unit_labels(shapes, unit, agency, park_label)
     return labelled.selectExpr(
         *("unit_id", GEOMETRY, "sub_name AS unit_name", "access_typ", "mng_ag_id AS manager_id", "park_url"),
         *("county", "own_type", "p_des_tp", *AGENCY.names, "label_name", "acres"),
     )
 
 
-def release_layer(staged: DataFrame, registry: DataFrame, agency: DataFrame, park_label: DataFrame) -> DataFrame:
-    """One shape per release key, with its lowest id, its manager's name, its label and its acres."""
-    # The lookups run on the bare keys, so the shapes pass through one join instead of three.
-    details = add_null_columns(distinct_keys(staged, RELEASE_KEY), LOOKED_UP)
+def describe_keys(keys: DataFrame, registry: DataFrame, agency: DataFrame, park_label: DataFrame) -> DataFrame:
+    """Add each release key's lowest id with its status, its manager's name and layer, and its label."""
+    details = add_null_columns(keys, LOOKED_UP)
     details = update_from(details, registry.select(*NATURAL_KEY, "suid_nma", "su_status"), NATURAL_KEY)
     details = update_from(details, manager_names(agency), ["manager_id"], unique=True)
-    details = update_from(details, park_label.withColumnRenamed("sub_name", "park_name"), ["park_name"])
-    shapes = add_acres(dissolve(staged, RELEASE_KEY), "gis_acres")
+    return update_from(details, park_label.withColumnRenamed("sub_name", "park_name"), ["park_name"])
+
+
+def release_layer(holding: DataFrame, unit: DataFrame, details: DataFrame) -> DataFrame:
+    """One shape per release key, with that key's details and its acres."""
+    shapes = add_acres(dissolve_clean(keyed_parcels(holding, unit), RELEASE_KEY), "gis_acres")
     described = join_lookup(shapes, details, RELEASE_KEY, nulls_match=True)
     return described.select(GEOMETRY, *RELEASE_KEY, *LOOKED_UP, "gis_acres")
 

@@ -11,7 +11,6 @@ from landweave.operators.net_area import net_acres
 from landweave.operators.registry import register_keys
 from landweave.operators.relational import duplicate_keys
 from landweave.operators.skew import join_lookup
-from landweave.operators.tiling import weigh
 from landweave.plans import release
 from landweave.plans.publishing import published_totals
 from landweave.plans.release import RELEASE_KEY
@@ -44,14 +43,14 @@ def stage_release_units(spark: SparkSession, data_dir: str, out: str | None = No
 def build_release_units(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Replace the release's unit layer, with owners and labels, and return it with unrounded acres."""
     tables = Tables(spark, data_dir)
-    shapes = dissolve_clean(tables.holding.where("unit_id IS NOT NULL"), ["unit_id"])
-    layer = release.release_unit_layer(shapes, tables.land_unit, tables.agency, tables.park_label)
+    layer = release.release_unit_layer(tables.holding, tables.land_unit, tables.agency, tables.park_label)
     return add_exact_acres(replace_table(layer, f"{output_folder(spark, out)}/units"))
 
 
 def fill_release_slivers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the release's shapes with sliver holes and narrow gaps filled and excess vertices removed."""
-    exact = materialize(dissolve_clean(_keyed_holdings(Tables(spark, data_dir)), RELEASE_KEY))
+    tables = Tables(spark, data_dir)
+    exact = materialize(dissolve_clean(release.keyed_parcels(tables.holding, tables.land_unit), RELEASE_KEY))
     finished = replace_table(release.fill_slivers(exact), f"{output_folder(spark, out)}/finished_superunits")
     vertices = geo.vertices(GEOMETRY).cast("bigint").alias("vertices")
     return finished.select(*RELEASE_KEY, "exact_acres", "closed_acres", GEOMETRY, vertices, "gis_acres")
@@ -60,15 +59,11 @@ def fill_release_slivers(spark: SparkSession, data_dir: str, out: str | None = N
 def top_managers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten managing agencies with the most acres in the release."""
     tables = Tables(spark, data_dir)
-    measured = net_acres(_keyed_holdings(tables), RELEASE_KEY, prepare=repair_layer)
+    measured = net_acres(release.keyed_parcels(tables.holding, tables.land_unit), RELEASE_KEY, prepare=repair_layer)
     superunits = measured.select("manager_id", geo.published_acres(F.col("net_acres")).alias("gis_acres"))
     return release.rank_managers(join_lookup(superunits, release.manager_names(tables.agency), ["manager_id"]))
 
 
-def _keyed_holdings(tables: Tables) -> DataFrame:
-    return release.with_release_key(weigh(tables.holding), tables.land_unit).select(*RELEASE_KEY, GEOMETRY, "wkb_bytes")
-
-
 def release_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The natural keys that several super-units of a release carry, and whose id is thus not unique."""
     tables = Tables(spark, data_dir)

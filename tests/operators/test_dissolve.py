@@ -65,6 +65,16 @@ def test_union_is_independent_of_row_order_and_idempotent(layer, whole):
     assert_rows(dissolve(whole, ["name"], ["rows"]), rows_of(whole), "name")
 
 
+def test_land_added_to_a_union_changes_only_the_holes_it_meets(layer, whole):
+    added = frame(layer.sparkSession, [("patchwork", 1, planar.plot(5, 5, 12, 12))], layer.schema)
+    expected = outlines(dissolve_clean(layer.unionByName(added), ["name"]))
+    assert_rows(
+        outlines(dissolve(whole.unionByName(added), ["name"])),
+        [pick(row, "name", "acres", "polygons", "holes", "invalid") for row in expected],
+        "name",
+    )
+
+
 def test_holes_are_found_without_assembling(layer, whole, configure):
     configure(TILE_BYTES, 8000)
     expected = whole.select("name", F.explode(geo.holes(GEOMETRY)).alias(GEOMETRY))
