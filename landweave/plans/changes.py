@@ -77,8 +77,8 @@ def unit_changes(holding: DataFrame, edits: DataFrame) -> DataFrame:
     land = {
         "acres_before": "old",
         "acres_after": "new",
-        "gained_acres": geo.difference("added", "old"),
-        "lost_acres": geo.difference("removed", "new"),
+        "gained_acres": F.when(F.isnotnull("added"), geo.difference("new", "old")),
+        "lost_acres": F.when(F.isnotnull("removed"), geo.difference("old", "new")),
     }
     totals = states.groupBy("unit_id").agg(
         F.sum("before").alias("holdings_before"),

@@ -19,7 +19,7 @@ from landweave.operators.skew import join_lookup
 from landweave.schemas import DELIVERED_FIELDS, GEOMETRY, UNIT_KEY
 from landweave.sources.files import write_files
 from landweave.sources.scratch import materialize, scratch_scope
-from landweave.sources.shapefiles import decode_file_sets, features, file_reports, read_file_sets
+from landweave.sources.shapefiles import decode_file_sets, decode_folder, features, file_reports
 from landweave.sources.store import StoredTable, replace_table
 
 DELIVERY_SRID = geo.WEB_MERCATOR
@@ -59,9 +59,9 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
 def import_folder(spark: SparkSession, folder: str, out: str, srid: int = DELIVERY_SRID) -> Import:
     """Replace the tables of features and of rejected deliveries with what an unpacked folder holds."""
     delivery_id = F.regexp_extract("source", "/(-?[0-9]+)_[^/]*$", 1).cast("bigint")
-    file_sets = read_file_sets(spark, folder).withColumn("delivery_id", delivery_id)
     with scratch_scope():
-        decoded = materialize(decode_file_sets(file_sets, ["delivery_id"], DELIVERED_FIELDS))
+        found = decode_folder(spark, folder, DELIVERED_FIELDS)
+        decoded = found.select(delivery_id.alias("delivery_id"), "*").drop("source")
         return Import(
             replace_table(labelled_features(decoded, srid), f"{out}/features"),
             replace_table(file_reports(decoded).where("status <> 'ok'").drop("records"), f"{out}/rejected"),

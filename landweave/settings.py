@@ -27,5 +27,5 @@ BROADCAST_ROWS = Limit("spark.landweave.broadcastRows", 1_000_000)
 TASK_EDGES = Limit("spark.landweave.taskEdges", 250_000)
 # The names of one side that may be compared with every name in their block.
 BLOCK_NAMES = Limit("spark.landweave.blockNames", 64)
-# The content of one exported Shapefile.
+# The content of one exported Shapefile, and the part of a larger one that is read at a time.
 SHAPEFILE_BYTES = Limit("spark.landweave.shapefileBytes", 128 << 20)

@@ -1,4 +1,4 @@
-"""A distributed sink for formats that Spark has no writer for."""
+"""Files that tasks write and read themselves, for formats that Spark does not know."""
 
 import posixpath
 import uuid
@@ -58,6 +58,21 @@ def write_files(rows: DataFrame, encode: Encoder, path: str) -> int:
     return count
 
 
+class FileView:
+    """A file as something to slice like bytes, which fetches only what is asked for."""
+
+    def __init__(self, uri: str):
+        storage, path = _open(uri)
+        self._file = storage.open_input_file(path)
+
+    def __len__(self) -> int:
+        return self._file.size()
+
+    def __getitem__(self, wanted: slice) -> bytes:
+        start, stop, _ = wanted.indices(len(self))
+        return self._file.read_at(max(0, stop - start), start)
+
+
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's client for a Hadoop address; the two differ only in the scheme they give S3."""
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

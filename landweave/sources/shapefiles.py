@@ -1,4 +1,4 @@
-"""Reads and writes polygon Shapefiles. Every task handles whole files of its own."""
+"""Reads and writes polygon Shapefiles. Each task writes its own files, and reads its own records."""
 
 import io
 import zipfile
@@ -14,12 +14,15 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from landweave.functions import geometry as geo
+from landweave.operators.relational import stack
+from landweave.operators.skew import join_lookup, task_count
 from landweave.schemas import GEOMETRY
 from landweave.session import ship_with_tasks
 from landweave.settings import SHAPEFILE_BYTES
 from landweave.sources import shapefile_format
-from landweave.sources.files import write_files
-from landweave.sources.shapefile_format import MAX_NAME_BYTES, MAX_TEXT_BYTES, Field, decode, encode
+from landweave.sources.files import FileView, write_files
+from landweave.sources.scratch import materialize
+from landweave.sources.shapefile_format import MAX_NAME_BYTES, MAX_TEXT_BYTES, STATUSES, Field, decode, encode
 
 ship_with_tasks(__name__)
 ship_with_tasks(shapefile_format.__name__)
@@ -142,13 +145,31 @@ def _zip(parts: dict[str, bytes]) -> bytes:
     return packed.getvalue()
 
 
-def read_file_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per Shapefile under a folder: its path without suffix as ``source``, ``shp``, ``shx`` and ``dbf``."""
-    files = _binary_files(spark, folder, "*.{shp,shx,dbf,cpg,SHP,SHX,DBF,CPG}").selectExpr(
-        "left(path, length(path) - 4) AS source", "lower(right(path, 3)) AS suffix", "content"
+def decode_folder(spark: SparkSession, folder: str, fields: T.StructType) -> DataFrame:
+    """Like ``decode_file_sets`` for the Shapefiles under a folder; ``source`` is their path without suffix.
+
+    Only names and sizes are shuffled. Tasks fetch the bytes themselves, and a large Shapefile is
+    shared between several tasks by ranges of records.
+    """
+    listed = _binary_files(spark, folder, "*.{shp,shx,dbf,cpg,SHP,SHX,DBF,CPG}").selectExpr(
+        "_metadata.file_path AS uri", "left(uri, length(uri) - 4) AS source", "lower(right(uri, 3)) AS suffix", "length"
     )
-    contents = [F.expr(f"max(if(suffix = '{part}', content, NULL)) AS {part}") for part in PARTS]
-    return files.groupBy("source").agg(*contents)
+    addresses = [F.expr(f"max(if(suffix = '{part}', uri, NULL)) AS {part}") for part in PARTS]
+    file_sets = materialize(listed.groupBy("source").agg(*addresses, F.sum("length").alias("length")))
+    shared = file_sets.withColumn("shares", F.expr(f"length DIV {SHAPEFILE_BYTES.of(spark)} + 1"))
+    ranges = shared.selectExpr("source", "explode(sequence(0, shares - 1)) AS share", "shares", *PARTS)
+    tasks = task_count(spark, file_sets.agg(F.sum("length")).first()[0] or 0)
+    decoded = materialize(_decode(ranges.repartition(tasks, "source", "share"), ["source"], fields, _read_range))
+
+    gravity = F.array_position(F.lit(STATUSES), F.col("status"))
+    worst = F.min_by(F.struct("status", "records"), gravity).alias("worst")
+    reports = file_reports(decoded).groupBy("source").agg(worst).select("source", "worst.*")
+    sound = join_lookup(decoded.where("status IS NULL"), reports.where("status <> 'ok'"), ["source"], "left_anti")
+    return stack(reports, sound)
+
+
+def _read_range(fields: pa.Schema, share: int, shares: int, *addresses: str | None) -> Iterator[tuple]:
+    yield decode(*(None if uri is None else FileView(uri) for uri in addresses), fields, share, shares)
 
 
 def decode_file_sets(file_sets: DataFrame, keep: Sequence[str], fields: T.StructType) -> DataFrame:
@@ -157,7 +178,7 @@ def decode_file_sets(file_sets: DataFrame, keep: Sequence[str], fields: T.Struct
     The ``keep`` columns are passed through. ``fields`` are found by name, wherever and however wide
     they are in each file, and are null if absent. A faulty file is reported and never fails the job.
     """
-    return _decode(file_sets.select(*keep, *PARTS), keep, fields, lambda *parts: [parts])
+    return _decode(file_sets.select(*keep, *PARTS), keep, fields, lambda wanted, *parts: [decode(*parts, wanted)])
 
 
 def file_reports(decoded: DataFrame) -> DataFrame:
@@ -173,7 +194,7 @@ def features(decoded: DataFrame) -> DataFrame:
 
 def import_shapefile(spark: SparkSession, folder: str, fields: T.StructType, srid: int) -> DataFrame:
     """The features of all sound Shapefiles under a folder, labelled with ``srid`` but not moved."""
-    return features(decode_file_sets(read_file_sets(spark, folder), ["source"], fields)).withColumn("srid", F.lit(srid))
+    return features(decode_folder(spark, folder, fields)).withColumn("srid", F.lit(srid))
 
 
 def import_shapefile_zip(spark: SparkSession, folder: str, fields: T.StructType, srid: int) -> DataFrame:
@@ -186,15 +207,16 @@ def _binary_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
 
 
-def _unzip(content: bytes) -> Iterator[tuple]:
+def _unzip(fields: pa.Schema, content: bytes) -> Iterator[tuple]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         members = {name.lower(): name for name in archive.namelist()}
         for stem in sorted(name[:-3] for name in members if name.endswith(".shp")):
-            yield tuple(archive.read(members[stem + part]) if stem + part in members else None for part in PARTS)
+            files = (archive.read(members[stem + part]) if stem + part in members else None for part in PARTS)
+            yield decode(*files, fields)
 
 
-def _decode(rows: DataFrame, keep: Sequence[str], fields: T.StructType, unpack: Callable) -> DataFrame:
-    """A report row for each Shapefile that ``unpack`` finds in a row's bytes, then a row per record."""
+def _decode(rows: DataFrame, keep: Sequence[str], fields: T.StructType, read: Callable) -> DataFrame:
+    """A report row for each Shapefile that ``read`` decodes from a row's other values, then a row per record."""
     own = T.StructType.fromDDL("status string, records int, record_no int, shape_record binary")
     schema = T.StructType([*(rows.schema[name] for name in keep), *own, *fields]).toNullable()
     layout, wanted = to_arrow_schema(schema), to_arrow_schema(fields)
@@ -208,8 +230,8 @@ def _decode(rows: DataFrame, keep: Sequence[str], fields: T.StructType, unpack:
             decoded = []
             for index in range(batch.num_rows):
                 kept = {name: batch[name][index] for name in keep}
-                for parts in unpack(*(column[index].as_py() for column in batch.columns[len(keep) :])):
-                    status, count, columns = decode(*parts, wanted)
+                values = (column[index].as_py() for column in batch.columns[len(keep) :])
+                for status, count, columns in read(wanted, *values):
                     decoded.append(complete({"status": [status], "records": [count]}, kept, 1))
                     decoded.append(complete(columns, kept, len(columns.get("record_no", ()))))
             yield from pa.Table.from_batches(decoded, layout).combine_chunks().to_batches(ROWS_PER_BATCH)
