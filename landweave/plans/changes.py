@@ -44,9 +44,11 @@ def newer_edits(edited_table: DataFrame, edits: DataFrame) -> DataFrame:
     return compared.where("struct(edited_at, last_edit_id) > struct(before.edited_at, before.last_edit_id)")
 
 
-def merge_edits(stored: StoredTable, edits: DataFrame) -> DataFrame:
+def merge_edits(stored: StoredTable, edits: DataFrame, tag: str | None = None) -> DataFrame:
     """Merge edits into a stored, edited holding table and return the holdings that exist afterwards."""
-    return existing(stored.merge(newer_edits(stored.read(), edits), ["holding_id"]).read())
+    # Only edited rows can outrank an edit, and Parquet's statistics let the scan skip all others.
+    stamped = stored.read().where("last_edit_id IS NOT NULL")
+    return existing(stored.merge(newer_edits(stamped, edits), ["holding_id"], tag=tag).read())
 
 
 def refresh_units(

@@ -8,7 +8,7 @@ from landweave.operators.dissolve import dissolve_clean
 from landweave.operators.layers import add_exact_acres
 from landweave.operators.relational import stack, sums_of
 from landweave.operators.skew import join_lookup
-from landweave.plans.changes import EXACT_ACRES, existing, never_edited, newer_edits
+from landweave.plans.changes import EXACT_ACRES, existing, merge_edits, never_edited, newer_edits
 from landweave.plans.holdings import with_access_and_agency
 from landweave.schemas import GEOMETRY, UNIT_KEY
 from landweave.sources.scratch import materialize, scratch_scope
@@ -24,7 +24,7 @@ class CurrentHoldings(StreamJob):
         self.holdings = self.table("holdings").seed(never_edited(tables.holding))
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        self.holdings.merge(newer_edits(self.holdings.read(), batch), ["holding_id"], tag=tag)
+        merge_edits(self.holdings, batch, tag)
 
     def result(self) -> DataFrame:
         return existing(self.holdings.read())

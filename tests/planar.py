@@ -129,6 +129,17 @@ def _cross(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a[..., 0] * b[..., 1] - a[..., 1] * b[..., 0]
 
 
+def with_crossings(ring: np.ndarray) -> np.ndarray:
+    """The ring with a vertex wherever it crosses itself, since a repair finds those in degrees."""
+    start, step, noded = ring[:-1], np.diff(ring, axis=0), []
+    for point, heading in zip(start, step):
+        with np.errstate(all="ignore"):
+            along, other = (_cross(start - point, side) / _cross(heading, step) for side in (step, heading))
+        crossings = np.sort(along[(abs(along - 0.5) < 0.499999) & (abs(other - 0.5) < 0.499999)])
+        noded += [point, *(point + share * heading for share in crossings)]
+    return np.array([*noded, ring[-1]])
+
+
 def trapezoids(shapes: Sequence[list], wanted: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """Where ``wanted`` holds for the shapes' winding numbers, cut by upright lines at every vertex and crossing.
 

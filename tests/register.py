@@ -96,6 +96,8 @@ class Register:
         manager = self.agencies.get(attributes["mng_ag_id"], {})
         key = [unit[name] for name in ("sub_name", "access_typ", "mng_ag_id", "park_url")] if unit else ["", "", 0, ""]
         shape = planar.parse(holding[GEOMETRY])
+        invalid = planar.is_invalid(shape)
+        noded = planar.mapped(shape, planar.with_crossings) if invalid else shape
         return {
             **attributes,
             **holding,
@@ -106,8 +108,8 @@ class Register:
             "manager_level": manager.get("agncy_lev"),
             "release_key": tuple(key),
             "shape": shape,
-            "invalid": planar.is_invalid(shape),
-            "acres": None if holding[GEOMETRY] is None else planar.acres_of([shape]),
+            "invalid": invalid,
+            "acres": None if holding[GEOMETRY] is None else planar.acres_of([noded]),
         }
 
     def edited(self, edits: Iterable[dict] | None = None) -> list[dict]:
