@@ -99,7 +99,7 @@ def assign_tiles(boxed: DataFrame, keys: Sequence[str], budget: int, margin: flo
     for divisions in range(MAX_DIVISIONS + 1):
         census = materialize(_plan_grids(_crowded_tiles(rows, budget), budget))
         count, divisible, most_salts, total_bytes = census.selectExpr(
-            "count(tile_id)", "count_if(grid.xcells * grid.ycells > 1)", "max(salts)", "sum(wkb_bytes)"
+            "count(tile_id)", "count_if(grid.x.cells * grid.y.cells > 1)", "max(salts)", "sum(wkb_bytes)"
         ).first()
         crowded = broadcast_if_few(census, count)
         if not divisible or divisions == MAX_DIVISIONS:
@@ -119,68 +119,67 @@ def _group_id(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.least("wkb_bytes", F.lit(0))
 
 
-def _per_axis(*templates: str) -> list[str]:
-    """SQL expressions with ``{axis}`` filled in for x and then for y."""
-    return [template.format(axis=axis) for axis in "xy" for template in templates]
+def _pool_light(weights: DataFrame, budget: int, *columns: str) -> DataFrame:
+    """Keep the rows over the budget, and add up the weights of all others in one row of nulls."""
+    kept = [F.expr(f"if(wkb_bytes > {budget}, {name}, NULL) AS {name}") for name in columns]
+    return weights.groupBy(*kept).agg(*sums_of(["wkb_bytes"]))
 
 
 def _crowded_tiles(rows: DataFrame, budget: int) -> DataFrame:
-    """Each crowded tile's weight and how its shapes lie; one more row, with a null id, weighs all other tiles.
+    """Each crowded tile's weight and its layout along ``x`` and ``y``; a row with a null id weighs all others."""
+    contents = rows.groupBy("tile_id").agg(*sums_of(["wkb_bytes"]), _layout("x"), _layout("y"))
+    return _pool_light(contents, budget, "tile_id", "x", "y")
 
-    On each axis the shapes' centres ``start`` somewhere and ``span`` a distance, and they have a mean ``size``.
-    """
-    inside = rows.selectExpr(
-        "tile_id",
-        "wkb_bytes",
-        *_per_axis(
-            "greatest(box.{axis}min, tile.{axis}min) AS {axis}min",
-            "least(box.{axis}max, tile.{axis}max) AS {axis}max",
-        ),
-    )
-    layout = _per_axis(
-        "min({axis}min + {axis}max) / 2 AS {axis}start",
-        "(max({axis}min + {axis}max) - min({axis}min + {axis}max)) / 2 AS {axis}span",
-        "avg({axis}max - {axis}min) AS {axis}size",
-    )
-    contents = inside.groupBy("tile_id").agg(*sums_of(["wkb_bytes"]), F.struct(*map(F.expr, layout)).alias("layout"))
-    return _pool_light(contents, budget, "tile_id", "layout").select("tile_id", "wkb_bytes", "layout.*")
 
-
-def _pool_light(weights: DataFrame, budget: int, *columns: str) -> DataFrame:
-    """Keep the rows over the budget, and add up the weights of all others in one row of nulls."""
-    kept = [F.expr(f"if(wkb_bytes > {budget}, {name}, NULL) AS {name}") for name in columns]
-    return weights.groupBy(*kept).agg(*sums_of(["wkb_bytes"]))
+def _layout(axis: str) -> Column:
+    """Where the centres of a tile's shapes ``start``, how far they ``span``, and the shapes' mean ``size``."""
+    low, high = f"greatest(box.{axis}min, tile.{axis}min)", f"least(box.{axis}max, tile.{axis}max)"
+    centre = F.expr(f"({low} + {high}) / 2")
+    start, size = F.min(centre), F.expr(f"avg({high} - {low})")
+    return F.struct(start.alias("start"), (F.max(centre) - start).alias("span"), size.alias("size")).alias(axis)
 
 
 def _plan_grids(crowded: DataFrame, budget: int) -> DataFrame:
     """For each crowded tile a ``grid`` of nearly square cells, and the ``salts`` it needs if it stays whole."""
-    wanted = crowded.withColumn("wanted", F.col("wkb_bytes") / budget * CELLS_PER_BUDGET)
-    sized = wanted.withColumn("side", F.expr("greatest(sqrt(xspan * yspan / wanted), xspan / wanted, yspan / wanted)"))
-    needed = "ceil(coalesce(try_divide({axis}span, side), 1))"
-    fitting = f"try_divide({{axis}}span, {{axis}}size * {SHAPES_PER_CELL_SIDE})"
-    cells = f"int(greatest(1, least({needed}, {fitting}, {MAX_CELLS_PER_SIDE})))"
-    grid = _per_axis("{axis}start", "{axis}span", cells + " AS {axis}cells")
-    salts = f"if(tile_id IS NULL, 1, int(ceil(wkb_bytes / {budget}))) AS salts"
-    return sized.selectExpr("tile_id", "wkb_bytes", salts, f"struct({', '.join(grid)}) AS grid")
+    wanted = f"(wkb_bytes / {budget} * {CELLS_PER_BUDGET})"
+    side = f"greatest(sqrt(x.span * y.span / {wanted}), x.span / {wanted}, y.span / {wanted})"
 
+    def with_cells(axis: str) -> Column:
+        needed = f"ceil(coalesce(try_divide({axis}.span, {side}), 1))"
+        fitting = f"try_divide({axis}.span, {axis}.size * {SHAPES_PER_CELL_SIDE})"
+        cells = F.expr(f"int(greatest(1, least({needed}, {fitting}, {MAX_CELLS_PER_SIDE})))")
+        return F.col(axis).withField("cells", cells).alias(axis)
+
+    salts = F.expr(f"if(tile_id IS NULL, 1, int(ceil(wkb_bytes / {budget}))) AS salts")
+    return crowded.select("tile_id", "wkb_bytes", salts, F.struct(with_cells("x"), with_cells("y")).alias("grid"))
 
-def _divide(rows: DataFrame, grids: DataFrame) -> DataFrame:
-    """Copy each row of a crowded tile to the grid cells it touches; outer cells reach the tile's border."""
 
-    def cell(coordinate: str) -> str:
-        position = "(" + coordinate + " - grid.{axis}start) / grid.{axis}span * grid.{axis}cells"
-        return "int(greatest(0, least(grid.{axis}cells - 1, " + position + ")))"
+def _divide(rows: DataFrame, grids: DataFrame) -> DataFrame:
+    """Copy each row of a crowded tile to the grid cells it touches, which become its tiles."""
+    cells = join_lookup(rows, grids, ["tile_id"])
+    cells = cells.withColumn("_x", _cells_touched("x")).withColumn("_y", _cells_touched("y"))
+    tile = tiles.box(
+        _grid_line("x", "_x", "xmin"),
+        _grid_line("y", "_y", "ymin"),
+        _grid_line("x", "_x + 1", "xmax"),
+        _grid_line("y", "_y + 1", "ymax"),
+    )
+    return cells.withColumns({"tile": tile, "tile_id": F.xxhash64("tile_id", "_x", "_y")}).drop("grid", "_x", "_y")
 
-    def grid_line(number: str, border: str) -> str:
-        line = "grid.{axis}start + (" + number + ") * grid.{axis}span / grid.{axis}cells"
-        return f"if({number} > 0 AND {number} < grid.{{axis}}cells, {line}, tile.{border}) AS {border}"
 
+def _cells_touched(axis: str) -> Column:
+    """One row for each column or row of the grid that a box touches; a tile without a grid has one."""
+    start, span, cells = (f"grid.{axis}.{name}" for name in ("start", "span", "cells"))
     # The slack makes rounding err towards one cell too many.
-    slack = "1e-12 * (abs(grid.{axis}start) + grid.{axis}span)"
-    first, last = cell("box.{axis}min - " + slack), cell("box.{axis}max + " + slack)
-    cells = join_lookup(rows, grids, ["tile_id"])
-    for touched in _per_axis(f"explode(if(grid.{{axis}}cells > 1, sequence({first}, {last}), array(0))) AS _{{axis}}"):
-        cells = cells.selectExpr("*", touched)
-    sides = _per_axis(grid_line("_{axis}", "{axis}min")) + _per_axis(grid_line("_{axis} + 1", "{axis}max"))
-    inner = {"tile": F.struct(*map(F.expr, sides)), "tile_id": F.xxhash64("tile_id", "_x", "_y")}
-    return cells.withColumns(inner).drop("grid", "_x", "_y")
+    slack = f"1e-12 * (abs({start}) + {span})"
+    first, last = (
+        f"int(greatest(0, least({cells} - 1, ({place} - {start}) / {span} * {cells})))"
+        for place in (f"box.{axis}min - {slack}", f"box.{axis}max + {slack}")
+    )
+    return F.expr(f"explode(if({cells} > 1, sequence({first}, {last}), array(0)))")
+
+
+def _grid_line(axis: str, number: str, border: str) -> Column:
+    """Where a numbered line of the grid lies; the outermost lines are the tile's own border."""
+    start, span, cells = (f"grid.{axis}.{name}" for name in ("start", "span", "cells"))
+    return F.expr(f"if({number} > 0 AND {number} < {cells}, {start} + ({number}) * {span} / {cells}, tile.{border})")

@@ -18,7 +18,7 @@ from landweave.sources.scratch import materialize
 # Parcels adjoin across the widest gap that super-units bridge.
 GAP = 2 * TOLERANCE
 SMALLEST_OVERLAP_M2 = 1.0
-# All copies of a parcel overlap each other, so this bounds the pairs that one batch can yield.
+# Copies of a parcel under different ids all pair with each other, so this bounds the pairs that one batch can yield.
 SHAPES_PER_BATCH = 1024
 
 
@@ -54,7 +54,7 @@ def adjoining_units(holding: DataFrame, unit: DataFrame, gap: float = GAP) -> Da
         return F.struct(F.least(*units).alias("unit_a"), F.greatest(*units).alias("unit_b"), contacts)
 
     shapes = distinct_shapes(holding.where("unit_id IS NOT NULL"), ["unit_id"]).drop("shape_id")
-    contacts = near_pairs(shapes, gap, "unit_id", contact)
+    contacts = near_pairs(shapes, gap, "unit_id", contact, most_shapes=SHAPES_PER_BATCH)
     pairs = contacts.groupBy("unit_a", "unit_b").agg(F.sum("contacts").alias("contacts"))
     for side in "ab":
         details = unit.selectExpr(f"unit_id AS unit_{side}", f"struct(sub_name, mng_ag_id, access_typ) AS {side}")

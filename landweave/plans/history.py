@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from landweave.functions import geometry as geo
 from landweave.operators.relational import combine_scalars, stack
-from landweave.plans.acreage import REPORTED_AGENCIES, agency_acres_pivot
+from landweave.plans.acreage import REPORTED_AGENCIES, access_totals, agency_acres_pivot, level_totals
 from landweave.schemas import FIGURES, GEOMETRY, STATS_HISTORY
 from landweave.sources.store import StoredTable
 
@@ -78,7 +78,15 @@ def stats_snapshot(
     agencies: Mapping[str, str] = REPORTED_AGENCIES,
 ) -> DataFrame:
     """A build's row of layer totals and, if there are holdings, its row of the reported agencies' acres."""
-    rows = stack(layer_totals(view, units, superunits), agency_acres_pivot(view, agencies))
+    return _dated(stack(layer_totals(view, units, superunits), agency_acres_pivot(view, agencies)), stats_date)
+
+
+def acreage_breakdown(view: DataFrame, stats_date: datetime.datetime) -> DataFrame:
+    """A history row with the acres of each access class and each level of agency, which builds leave unset."""
+    return _dated(combine_scalars(access_totals(view), level_totals(view)), stats_date)
+
+
+def _dated(rows: DataFrame, stats_date: datetime.datetime) -> DataFrame:
     # Passed as text, the wall-clock time cannot be shifted by any time zone.
     return rows.withColumn("stats_date", F.lit(stats_date.isoformat()).cast("timestamp_ntz"))
 

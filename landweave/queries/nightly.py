@@ -1,4 +1,4 @@
-"""Whole nightly builds, each reported by what its archives hold when they are read back."""
+"""Whole nightly builds, reported by what their archives hold, and the statistics they record."""
 
 import datetime
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from landweave.operators.edits import apply_edits
 from landweave.operators.relational import stack
+from landweave.plans.acreage import view_per_unit
+from landweave.plans.history import acreage_breakdown, append_history
 from landweave.plans.nightly import STAGES, NightlyOutputs, run_nightly
 from landweave.plans.publishing import published_totals
 from landweave.queries import output_folder
@@ -78,6 +80,18 @@ def record_statistics(
     return outputs.history.last_appended().selectExpr(row_kind, "stats_date", *TOTAL_FIGURES, *AGENCY_FIGURES)
 
 
+def record_acreage_breakdown(
+    spark: SparkSession, data_dir: str, out: str | None = None, stats_date: datetime.datetime = FIRST_NIGHT
+) -> DataFrame:
+    """Append the acres by access class and by level of agency to the history, once per date, and return that row."""
+    tables = Tables(spark, data_dir)
+    history = NightlyOutputs(spark, output_folder(spark, out)).history.seed(tables.stats_history)
+    view = materialize(view_per_unit(tables.holding, tables.land_unit, tables.agency))
+    row = acreage_breakdown(view, stats_date)
+    append_history(history, row, tag=f"{stats_date.isoformat()} breakdown")
+    return row
+
+
 def _published_by(tables: Tables, out: str, stats_date: datetime.datetime, **options: str | None) -> list[str]:
     """Run a build and return the layers whose archives it replaced."""
     archives = NightlyOutputs(tables.spark, out).archives

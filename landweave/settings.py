@@ -1,4 +1,4 @@
-"""Size limits that keep every task bounded. They change how work is split, never its result."""
+"""Size limits that keep every task bounded. They change how work is split, not what is computed."""
 
 from dataclasses import dataclass
 

@@ -6,7 +6,7 @@ import pytest
 
 from landweave.plans.acreage import REPORTED_AGENCIES
 from landweave.plans.nightly import NightlyOutputs, run_nightly
-from landweave.queries import history, nightly
+from landweave.queries import acreage, history, nightly
 from landweave.schemas import GEOMETRY
 from landweave.sources.tables import Tables
 from tests import planar
@@ -99,6 +99,16 @@ def test_statistics_rows(spark, data_dir, register, before, history_rows, tmp_pa
         assert_rows(alone, [pick(totals, *alone.columns)])
 
 
+def test_breakdown_is_recorded_once_per_date(spark, data_dir, history_rows, tmp_path):
+    (access,), (levels,) = (rows_of(by(spark, data_dir)) for by in (acreage.acres_by_access, acreage.acres_by_level))
+    expected = [access | levels | {"stats_date": nightly.FIRST_NIGHT}]
+    for _ in range(2):
+        assert_rows(nightly.record_acreage_breakdown(spark, data_dir, str(tmp_path)), expected)
+    stored = NightlyOutputs(spark, str(tmp_path)).history
+    assert_rows(stored.last_appended(), expected)
+    assert stored.read().count() == history_rows + 1
+
+
 def test_bad_starts_fail_before_writing(spark, data_dir, tmp_path):
     tables = Tables(spark, data_dir)
     with pytest.raises(ValueError, match="Unknown stage"):
