@@ -6,6 +6,7 @@ aside; only outlines that cross a seam go on to the next, coarser level. No shap
 result has the same vertices as a union in one piece, and the last step just puts rings together.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ from landweave.schemas import GEOMETRY
 from landweave.settings import TILE_BYTES
 from landweave.sources.scratch import materialize
 
-# An outline longer than the budget cannot shrink any further, so each level allows this much more.
+# An outline can be longer than the budget, so once levels stop shrinking they are allowed this much more.
 BUDGET_GROWTH = 4
 SALTS_PER_MERGE = 16
 
@@ -102,7 +103,7 @@ def group_stubs(boxed: DataFrame, keys: Sequence[str], sums: Sequence[str] = ())
 def merge_by_tile(boxed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Unite each group level by level into rows of final, disjoint ``polygons`` and their loose ``holes``."""
     budget = TILE_BYTES.of(boxed.sparkSession)
-    parts = []
+    parts, bytes_before = [], math.inf
     while True:
         tiling = assign_tiles(boxed, keys, budget)
         merged = _unite_and_settle(tiling, keys)
@@ -110,7 +111,9 @@ def merge_by_tile(boxed: DataFrame, keys: Sequence[str]) -> DataFrame:
             return stack(*parts, merged).drop("open")
         parts.append(materialize(merged))
         boxed = open_outlines(parts[-1], keys)
-        budget *= BUDGET_GROWTH
+        if tiling.wkb_bytes > bytes_before / 2:
+            budget *= BUDGET_GROWTH
+        bytes_before = tiling.wkb_bytes
 
 
 def open_outlines(settled: DataFrame, keys: Sequence[str]) -> DataFrame:

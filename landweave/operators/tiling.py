@@ -42,7 +42,12 @@ class Tiling:
     rows: DataFrame
     divided: bool
     most_salts: int
-    tasks: int
+    wkb_bytes: int
+
+    @property
+    def tasks(self) -> int:
+        """The tasks that the tiles are worth."""
+        return task_count(self.rows.sparkSession, self.wkb_bytes)
 
     def shuffled(self) -> DataFrame:
         """The rows, with those of one tile and salt in one task."""
@@ -110,7 +115,7 @@ def assign_tiles(boxed: DataFrame, keys: Sequence[str], budget: int, margin: flo
     else:
         rows = rows.withColumn("salts", F.lit(1))
     salted = rows.withColumn("salt", F.expr("int(pmod(xxhash64(row_no), salts))")).drop("wkb_bytes", "row_no")
-    return Tiling(salted, divisions > 0, most_salts or 1, task_count(boxed.sparkSession, total_bytes or 0))
+    return Tiling(salted, divisions > 0, most_salts or 1, total_bytes or 0)
 
 
 def _group_id(keys: Sequence[str]) -> Column:
