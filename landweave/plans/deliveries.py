@@ -58,10 +58,10 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
 
 def import_folder(spark: SparkSession, folder: str, out: str, srid: int = DELIVERY_SRID) -> Import:
     """Replace the tables of features and of rejected deliveries with what an unpacked folder holds."""
-    delivery_id = F.regexp_extract("source", "/(-?[0-9]+)_[^/]*$", 1).cast("bigint")
+    delivery_id = F.regexp_extract("source_path", "/(-?[0-9]+)_[^/]*$", 1).cast("bigint")
     with scratch_scope():
         found = decode_folder(spark, folder, DELIVERED_FIELDS)
-        decoded = found.select(delivery_id.alias("delivery_id"), "*").drop("source")
+        decoded = found.select(delivery_id.alias("delivery_id"), "*").drop("source_path")
         return Import(
             replace_table(labelled_features(decoded, srid), f"{out}/features"),
             replace_table(file_reports(decoded).where("status <> 'ok'").drop("records"), f"{out}/rejected"),

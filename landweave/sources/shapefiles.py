@@ -30,6 +30,14 @@ ship_with_tasks(shapefile_format.__name__)
 PARTS = ("shp", "shx", "dbf")
 MAX_FILE_BYTES = 2**31 - 1
 ROWS_PER_BATCH = 10_000
+# A file's report row sets the first two columns, and each of its records the others.
+DECODED = (
+    T.StructType()
+    .add("status", "string")
+    .add("records", "integer")
+    .add("record_no", "integer")
+    .add("shape_record", "binary")
+)
 
 # The .prj text of each supported coordinate system.
 _DEGREE = 'PRIMEM["Greenwich",0.0],UNIT["Degree",0.0174532925199433]'
@@ -146,26 +154,30 @@ def _zip(parts: dict[str, bytes]) -> bytes:
 
 
 def decode_folder(spark: SparkSession, folder: str, fields: T.StructType) -> DataFrame:
-    """Like ``decode_file_sets`` for the Shapefiles under a folder; ``source`` is their path without suffix.
+    """Like ``decode_file_sets`` for the Shapefiles under a folder; ``source_path`` is theirs without suffix.
 
     Only names and sizes are shuffled. Tasks fetch the bytes themselves, and a large Shapefile is
     shared between several tasks by ranges of records.
     """
     listed = _binary_files(spark, folder, "*.{shp,shx,dbf,cpg,SHP,SHX,DBF,CPG}").selectExpr(
-        "_metadata.file_path AS uri", "left(uri, length(uri) - 4) AS source", "lower(right(uri, 3)) AS suffix", "length"
+        "_metadata.file_path AS uri",
+        "left(uri, length(uri) - 4) AS source_path",
+        "lower(right(uri, 3)) AS suffix",
+        "length",
     )
     addresses = [F.expr(f"max(if(suffix = '{part}', uri, NULL)) AS {part}") for part in PARTS]
-    file_sets = materialize(listed.groupBy("source").agg(*addresses, F.sum("length").alias("length")))
+    file_sets = materialize(listed.groupBy("source_path").agg(*addresses, F.sum("length").alias("length")))
     shared = file_sets.withColumn("shares", F.expr(f"length DIV {SHAPEFILE_BYTES.of(spark)} + 1"))
-    ranges = shared.selectExpr("source", "explode(sequence(0, shares - 1)) AS share", "shares", *PARTS)
+    ranges = shared.selectExpr("source_path", "explode(sequence(0, shares - 1)) AS share", "shares", *PARTS)
     tasks = task_count(spark, file_sets.agg(F.sum("length")).first()[0] or 0)
-    decoded = materialize(_decode(ranges.repartition(tasks, "source", "share"), ["source"], fields, _read_range))
+    ranges = ranges.repartition(tasks, "source_path", "share")
+    decoded = materialize(_decode(ranges, ["source_path"], fields, _read_range))
 
     gravity = F.array_position(F.lit(STATUSES), F.col("status"))
     worst = F.min_by(F.struct("status", "records"), gravity).alias("worst")
-    reports = file_reports(decoded).groupBy("source").agg(worst).select("source", "worst.*")
-    sound = join_lookup(decoded.where("status IS NULL"), reports.where("status <> 'ok'"), ["source"], "left_anti")
-    return stack(reports, sound)
+    reports = file_reports(decoded).groupBy("source_path").agg(worst).select("source_path", "worst.*")
+    faulty = reports.where("status <> 'ok'")
+    return stack(reports, join_lookup(decoded.where("status IS NULL"), faulty, ["source_path"], "left_anti"))
 
 
 def _read_range(fields: pa.Schema, share: int, shares: int, *addresses: str | None) -> Iterator[tuple]:
@@ -183,18 +195,28 @@ def decode_file_sets(file_sets: DataFrame, keep: Sequence[str], fields: T.Struct
 
 def file_reports(decoded: DataFrame) -> DataFrame:
     """One row per Shapefile with its ``status`` and its number of ``records``, deleted ones included."""
-    return decoded.where("status IS NOT NULL").select(decoded.columns[: decoded.columns.index("record_no")])
+    return decoded.where("status IS NOT NULL").select(*_kept(decoded), "status", "records")
 
 
 def features(decoded: DataFrame) -> DataFrame:
     """One row per record that is not marked deleted, with its ``record_no``, fields and MultiPolygon."""
-    records = decoded.where("status IS NULL").withColumn(GEOMETRY, geo.from_shape_record("shape_record"))
-    return records.drop("status", "records", "shape_record")
+    shape = geo.from_shape_record("shape_record").alias(GEOMETRY)
+    return decoded.where("status IS NULL").select(*_kept(decoded), "record_no", "fields.*", shape)
+
+
+def _kept(decoded: DataFrame) -> list[str]:
+    return [name for name in decoded.columns if name not in (*DECODED.names, "fields")]
 
 
 def import_shapefile(spark: SparkSession, folder: str, fields: T.StructType, srid: int) -> DataFrame:
-    """The features of all sound Shapefiles under a folder, labelled with ``srid`` but not moved."""
-    return features(decode_folder(spark, folder, fields)).withColumn("srid", F.lit(srid))
+    """The features of the Shapefiles under a folder, labelled with ``srid`` but not moved.
+
+    A faulty file raises; use ``decode_folder`` to load the sound ones and list the others.
+    """
+    decoded = decode_folder(spark, folder, fields)
+    if faulty := file_reports(decoded).where("status <> 'ok'").first():
+        raise ValueError(f"Cannot import {faulty.source_path}: {faulty.status}")
+    return features(decoded).withColumn("srid", F.lit(srid))
 
 
 def import_shapefile_zip(spark: SparkSession, folder: str, fields: T.StructType, srid: int) -> DataFrame:
@@ -212,28 +234,44 @@ def _unzip(fields: pa.Schema, content: bytes) -> Iterator[tuple]:
         members = {name.lower(): name for name in archive.namelist()}
         for stem in sorted(name[:-3] for name in members if name.endswith(".shp")):
             files = (archive.read(members[stem + part]) if stem + part in members else None for part in PARTS)
-            yield decode(*files, fields)
+            status, count, columns = decode(*files, fields)
+            if status != "ok":
+                raise ValueError(f"Cannot import the archived {stem}shp: {status}")
+            yield status, count, columns
 
 
 def _decode(rows: DataFrame, keep: Sequence[str], fields: T.StructType, read: Callable) -> DataFrame:
     """A report row for each Shapefile that ``read`` decodes from a row's other values, then a row per record."""
-    own = T.StructType.fromDDL("status string, records int, record_no int, shape_record binary")
-    schema = T.StructType([*(rows.schema[name] for name in keep), *own, *fields]).toNullable()
-    layout, wanted = to_arrow_schema(schema), to_arrow_schema(fields)
+    if not fields.names:
+        raise ValueError("Name at least one field to read; one that a file lacks is simply null")
+    kept_fields = [rows.schema[name] for name in keep]
+    schema = T.StructType([*kept_fields, *DECODED, T.StructField("fields", fields)]).toNullable()
+    layout, wanted = to_arrow_schema(schema), to_arrow_schema(fields.toNullable())
 
     def complete(columns: dict, kept: dict, size: int) -> pa.RecordBatch:
         columns = columns | {name: pa.repeat(value, size) for name, value in kept.items()}
         return pa.record_batch([columns.get(each.name, pa.nulls(size, each.type)) for each in layout], layout)
 
-    def decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            decoded = []
             for index in range(batch.num_rows):
                 kept = {name: batch[name][index] for name in keep}
                 values = (column[index].as_py() for column in batch.columns[len(keep) :])
                 for status, count, columns in read(wanted, *values):
-                    decoded.append(complete({"status": [status], "records": [count]}, kept, 1))
-                    decoded.append(complete(columns, kept, len(columns.get("record_no", ()))))
-            yield from pa.Table.from_batches(decoded, layout).combine_chunks().to_batches(ROWS_PER_BATCH)
+                    yield complete({"status": [status], "records": [count]}, kept, 1)
+                    yield complete(columns, kept, len(columns.get("record_no", ())))
+
+    return rows.mapInArrow(lambda batches: _evenly_sized(decode_files(batches)), schema)
 
-    return rows.mapInArrow(decode_partition, schema)
+
+def _evenly_sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the batches of small files and cut those of large ones."""
+    pending, size = [], 0
+    for batch in batches:
+        pending.append(batch)
+        size += batch.num_rows
+        if size >= ROWS_PER_BATCH:
+            yield from pa.Table.from_batches(pending).combine_chunks().to_batches(ROWS_PER_BATCH)
+            pending, size = [], 0
+    if size:
+        yield from pa.Table.from_batches(pending).combine_chunks().to_batches()

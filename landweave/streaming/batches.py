@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from landweave.sources.scratch import scratch_path, scratch_scope
+from landweave.sources.scratch import scratch_scope
 from landweave.sources.store import StoredTable
 from landweave.sources.tables import Tables
 
@@ -51,11 +51,11 @@ class StreamJob(ABC):
         return writer.trigger(**trigger).start()
 
     def replay(self, log: DataFrame, arrival: Column, waves: int = REPLAY_WAVES) -> DataFrame:
-        """Feed a stored log to a new job in waves of rising numeric ``arrival``, and return the result.
+        """Feed a stored log to the job in waves of rising numeric ``arrival``, and return the result.
 
         The job stops after each wave and resumes from its checkpoint, as on a schedule.
         """
-        spark, inbox = self.tables.spark, scratch_path(self.tables.spark)
+        spark, inbox = self.tables.spark, f"{self.out}/inbox"
         cuts = log.agg(F.percentile_approx(arrival, [wave / waves for wave in range(waves)])).first()[0] or []
         for after, until in pairwise([None, *cuts[1:], None]):
             wave = log if after is None else log.where(arrival > after)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landweave.operators.registry import new_registry_rows, units_per_key
+from landweave.operators.registry import new_registry_rows, unit_keys
 from landweave.operators.skew import join_lookup
 from landweave.schemas import NATURAL_KEY
 from landweave.sources.tables import Tables
@@ -11,19 +11,19 @@ from landweave.streaming.batches import StreamJob
 
 
 class KeyRegistration(StreamJob):
-    """Appends each new, complete key to a stored registry, and tallies the units that carry each key."""
+    """Appends each new, complete key to a stored registry, and notes the units that carry each key."""
 
     def __init__(self, tables: Tables, out: str):
         super().__init__(tables, out)
         self.registry = self.table("registry").seed(tables.registry)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        keys = units_per_key(batch).dropna(subset=NATURAL_KEY)
-        self.table("tally").append(keys, tag)
+        keys = unit_keys(batch).select("unit_id", *NATURAL_KEY).dropna()
+        self.table("units").append(keys, tag)
         self.registry.append(new_registry_rows(self.registry.read(), keys), tag)
 
     def result(self) -> DataFrame:
         """The registry rows that the job added, with their ``units``."""
         added = self.registry.read().join(self.tables.registry, "suid_nma", "left_anti")
-        units = self.table("tally").read().groupBy(NATURAL_KEY).agg(F.sum("units").alias("units"))
+        units = self.table("units").read().groupBy(NATURAL_KEY).agg(F.count_distinct("unit_id").alias("units"))
         return join_lookup(added, units, NATURAL_KEY).select(*NATURAL_KEY, "suid_nma", "units")

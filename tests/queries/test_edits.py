@@ -82,14 +82,15 @@ def test_streamed_verdicts(spark, data_dir, register):
     assert_rows(streams.stream_edit_validation(spark, data_dir), expected, "edit_id")
 
 
-def test_streamed_keys_get_one_new_id_each(spark, data_dir, register):
+def test_streamed_keys_get_one_new_id_each(spark, data_dir, register, tmp_path):
     def blocked(key: tuple) -> bool:
         return any(all(known in (None, part) for known, part in zip(entry, key)) for entry in entries)
 
     entries = grouped(register.tables["registry"], *NATURAL_KEY)
     keys = grouped(register.tables["land_unit"], "sub_name", "mng_ag_id", "access_typ")
     new = [key for key in keys if None not in key and not blocked(key)]
-    result = rows_of(streams.stream_register_keys(spark, data_dir))
+    result = rows_of(streams.stream_register_keys(spark, data_dir, str(tmp_path)))
     assert_rows(result, [dict(zip(NATURAL_KEY, key)) | {"units": len(keys[key])} for key in new], *NATURAL_KEY)
     last = max(row["suid_nma"] for row in register.tables["registry"])
     assert sorted(row["suid_nma"] for row in result) == list(range(last + 1, last + 1 + len(new)))
+    assert_rows(streams.stream_register_keys(spark, data_dir, str(tmp_path)), result, *NATURAL_KEY)
