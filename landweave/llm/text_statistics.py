@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landweave.llm.arrays import owners, run_bounds, slices
+from landweave.llm.arrays import mix, owners, run_bounds, slices
 from landweave.llm.frames import KEY, keyed_texts
 from landweave.llm.words import NON_SPACE, Words, alphabet, shingles
 from landweave.session import ship_with_tasks
@@ -83,7 +83,7 @@ def _count_repetition(words: Words) -> list[np.ndarray]:
     tag_bits = np.uint64(n_texts.bit_length())
     hashes = (words.hashes() >> tag_bits) | (text.view(np.uint64) << (np.uint64(64) - tag_bits))
 
-    windows, firsts, _ = shingles(hashes, words.counts, REPEAT_WINDOW)
+    windows, firsts, _ = shingles(mix(hashes), words.counts, REPEAT_WINDOW)
     order = np.argsort(windows)
     again = np.flatnonzero(np.diff(windows[order]) == 0)
     repeated = np.zeros(len(hashes), bool)
