@@ -127,14 +127,20 @@ def _lots(seed: int) -> list[Column]:
 
 
 def _fill_room(lots: pa.Table) -> pa.Table:
-    """Take the lots in order, passing over those that no longer fit, and one more if that ends nearer the quota."""
+    """The lots to take, found by choosing either them or those to leave out, whichever ends nearer the quota."""
     lots = lots.sort_by("lot")
     sizes, room = lots["size"].to_numpy(), lots["room"][0].as_py()
+    choices = _first_fit(sizes, room), ~_first_fit(sizes[::-1], sizes.sum() - room)[::-1]
+    return lots.select(["source_key", "lot"]).filter(min(choices, key=lambda taken: abs(sizes[taken].sum() - room)))
+
+
+def _first_fit(sizes: np.ndarray, room: float) -> np.ndarray:
+    """Take sizes in order, passing over those that no longer fit, and one more if that overshoots by less than is left."""
     taken = np.cumsum(sizes) <= room
     room -= sizes[taken].sum()
     for index in np.flatnonzero(~taken & (sizes <= room)):
         if sizes[index] <= room:
             taken[index], room = True, room - sizes[index]
-    smallest = np.flatnonzero(~taken)[sizes[~taken].argmin()]
-    taken[smallest] = sizes[smallest] < 2 * room
-    return lots.select(["source_key", "lot"]).filter(taken)
+    smallest = np.where(taken, np.inf, sizes).argmin()
+    taken[smallest] |= sizes[smallest] < 2 * room
+    return taken
