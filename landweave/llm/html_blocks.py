@@ -53,10 +53,11 @@ NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Box:
-    """A container element: the range of blocks inside it, and the size of those that are directly its own."""
+    """A container element: its class, the range of blocks inside it, and the size of those that are directly its own."""
 
     parent: "Box | None"
     first: int
+    style: str = ""
     last: float = float("inf")
     n_blocks: int = 0
     plain_chars: int = 0
@@ -127,7 +128,7 @@ class _BlockReader(HTMLParser):
         role |= ROLE_BITS.get(TAG_ROLES.get(tag), 0)
         path, seen = parent.path | TAG_BITS.get(tag, 0) | role, parent.seen and shown and tag not in UNSEEN
         boxed = tag in CONTAINERS or tag == "td"
-        box = Box(parent.box, len(self.page.blocks)) if boxed else parent.box
+        box = Box(parent.box, len(self.page.blocks), dict(attributes).get("class") or "") if boxed else parent.box
         block_tag, linked = tag if tag in TAG_BITS else parent.block_tag, parent.linked or tag == "a"
         self._stack.append(Element(tag, path, role or parent.role, block_tag, parent.depth + boxed, box, seen, linked))
         self._open[tag] += 1

@@ -28,7 +28,7 @@ ship_with_tasks(__name__)
 
 LETTERS = alphabet(LOWER_ALPHANUMERIC, lower=True)
 WORD_BUCKETS = 64
-LAYOUT_FEATURES = 16
+LAYOUT_FEATURES = 18
 FEATURES = 2 * PATH_BITS + WORD_BUCKETS + LAYOUT_FEATURES
 AROUND_ARTICLE = sum(bit for role, bit in ROLE_BITS.items() if role not in ("content", "header"))
 NEVER_ARTICLE = sum(TAG_BITS[tag] for tag in ("nav", "aside", "footer", "dialog"))
@@ -125,11 +125,13 @@ def block_features(pages: Sequence[Page]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _richest_box(page: Page) -> Box | None:
-    """The container with the most text outside links; what its children hold counts for a third."""
+    """The container with the most text outside links. A child counts for a third, or as a paragraph if it is just one."""
     scores = Counter()
     for box, role in {block.element.box: block.element.role for block in page.blocks}.items():
         chars = box.plain_chars * (0.1 if role & AROUND_ARTICLE else 1)
-        scores.update({box: chars, box.parent or box: chars / 3} if box.parent else {box: chars})
+        scores[box] += chars
+        if box.parent:
+            scores[box.parent] += chars * (0.8 if box.last - box.first == 1 else 0.33)
     return max(scores, key=scores.get, default=None)
 
 
@@ -140,14 +142,15 @@ def _layout(page: Page) -> Iterator[tuple[float, ...]]:
     titled = [len(block.text) / len(page.title) if block.text in page.title else 0 for block in blocks]
     ranks = [{"h1": 1, "h2": 0.3}.get(block.element.block_tag, -1) - (block.link_chars > 0) / 2 for block in blocks]
     rank, headline = max((rank + share, -at) for at, (rank, share) in enumerate(zip(ranks, titled)))
-    headline, headed = (-headline, blocks[-headline].element.box) if rank > 0.5 else (len(blocks), Box(None, 0, 0))
+    headline, headed = (-headline, blocks[-headline].element.box) if rank > 0.5 else (len(blocks), Box(None, 0, last=0))
     # A headline that has a wrapper to itself heads the container around that wrapper.
     while headed.parent and headed.last - headed.first < 2:
         headed = headed.parent
-    depth = 0
+    depth, before = 0, Box(None, 0)
     for at, block in enumerate(blocks):
         text, box = block.text, block.element.box
         opened, depth = block.element.depth - depth + block.closed, block.element.depth
+        twin, before = box is not before and (box.parent, box.style) == (before.parent, before.style), box
         yield (
             min(math.log(len(text)), 7) / 4 - 1,
             block.link_chars / len(text),
@@ -159,6 +162,8 @@ def _layout(page: Page) -> Iterator[tuple[float, ...]]:
             min(opened, 4) / 2,
             box.plain_chars / total,
             min(math.log(box.n_blocks), 2.5) / 2,
+            twin,
+            box.last - box.first == 1,
             box is richest,
             richest.first <= at < richest.last,
             box is headed,

@@ -37,7 +37,8 @@ class _Designer:
     def __init__(self, random: Random, paragraphs: list[str]):
         self.random, self.paragraphs = random, paragraphs
         self.semantic, self.named = random.choice([(1, 0.2), (0.9, 0.9), (0.5, 0.5), (0, 1), (0, 0.6), (0, 0), (0, 0)])
-        self.paragraph_tag = random.choice(["p"] * 8 + ["div", "br"])
+        self.paragraph_markup = random.choice(["<p>{}</p>"] * 10 + ["<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>"])
+        self.tabular = not self.semantic and self.chance(0.2)
         self.title = self.words(3, 10)
 
     def page(self) -> str:
@@ -45,19 +46,20 @@ class _Designer:
         column += self.some(0.35, self.comments, self.sidebar, self.advert, self.form)
         columns = [self.wrap("content", column) if self.chance(0.4) else self.plain(column, 0.4)]
         for _ in range(self.random.choice([0, 1, 1, 2])):
-            columns.insert(self.random.choice([0, len(columns)]), self.sidebar())
-        if not self.semantic and self.chance(0.2):
-            middle = "<table><tr>" + "".join(f"<td>{column}</td>" for column in columns) + "</tr></table>"
-        else:
-            middle = self.plain("".join(columns), 0.5, self.random.choice(["", "", "", "content", "has-sidebar"]))
+            columns.insert(self.random.choice([0, len(columns)]), self.advert() if self.chance(0.2) else self.sidebar())
         top = self.some(0.55, self.header, self.menu, self.notice, self.advert)
         bottom = self.some(0.2, self.comments, self.menu) + self.some(0.85, self.footer) + self.some(0.2, self.notice)
+        if self.tabular:
+            rows = ("".join(f"<td>{cell}</td>" for cell in cells) for cells in ([top], columns, [bottom]))
+            body = "<table>" + "".join(f"<tr>{row}</tr>" for row in rows) + "</table>"
+        else:
+            body = top + self.plain("".join(columns), 0.5, self.random.choice(["", "", "", "content", "has-sidebar"])) + bottom
         title = self.random.choice([self.title, f"{self.title} | {self.words(1, 2)}", self.words(1, 4)])
-        return f"<html><head><title>{title}</title></head><body>{self.plain(top + middle + bottom, 0.4)}</body></html>"
+        return f"<html><head><title>{title}</title></head><body>{self.plain(body, 0.4)}</body></html>"
 
     def article(self) -> str:
         level = self.random.choice("1111112")
-        heading = f"<h{level}>{MAIN}{self.title}</h{level}>" if self.chance(0.9) else ""
+        heading = f"<h{level}>{MAIN}{self.title}</h{level}>" if self.chance(0.85) else ""
         if self.chance(0.3 * self.named):
             heading += f'<div class="{self.name("byline")}">{self.phrase("byline", 2, 6)}</div>'
         if self.chance(0.2):
@@ -65,7 +67,7 @@ class _Designer:
         count = self.random.choice([1, 1, 2, 2, 3, 4, 5, 6, 8, 12, 20])
         parts = [self.paragraph(), *(self.feature() if self.chance(0.2) else self.paragraph() for _ in range(count - 1))]
         for insert in (self.advert, self.sidebar, self.form, self.notice, self.menu):
-            if self.chance(0.12):
+            if self.chance(0.05 + 0.1 * max(self.named, self.semantic)):
                 parts.insert(self.random.randint(1, len(parts)), insert())
         if self.chance(0.15):
             tag, size = self.random.choice(["section", "div"]), self.random.randint(2, 4)
@@ -78,7 +80,7 @@ class _Designer:
         text = MAIN + (self.words(1, 6) if self.chance(0.15) else self.prose())
         if self.chance(0.25):
             text += f" {self.link(1, 4)} {self.words(3, 30)}"
-        return f"{text}<br><br>" if self.paragraph_tag == "br" else f"<{self.paragraph_tag}>{text}</{self.paragraph_tag}>"
+        return self.paragraph_markup.format(text)
 
     def subheading(self) -> str:
         level = self.random.choice("2234")
@@ -157,10 +159,13 @@ class _Designer:
 
     def wrap(self, role: str, inner: str) -> str:
         """A part of the page, marked up as clearly as this design does."""
+        if self.tabular and self.chance(0.6):
+            return f"<table><tr><td>{inner}</td></tr></table>"
         tags = [tag for tag, meaning in TAG_ROLES.items() if meaning == role and tag != "form"]
         tag = self.random.choice(tags or ["div", "section"]) if self.chance(self.semantic) else "div"
         named = self.chance(self.named if tag in TAG_ROLES else max(self.named, 0.8 * self.semantic))
-        return f'<{tag} class="{self.name(role) if named else ""}">{self.plain(inner, 0.15)}</{tag}>'
+        name = self.name(role) if named else f"x{self.random.randrange(999)}"
+        return f'<{tag} class="{name}">{self.plain(inner, 0.15)}</{tag}>'
 
     def name(self, role: str) -> str:
         return self.random.choice(ROLE_WORDS[role].split()) + ("-content" if self.chance(0.15) else "")
