@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from landweave.llm.arrays import as_lists, from_lists, mix, offsets_of, owners, run_bounds, slices, unsigned
 from landweave.llm.frames import KEY, keyed_texts, without
 from landweave.llm.label_model import LabelModel, fit_label_model
-from landweave.llm.voters import DEFAULT_VOTERS, FORM_MASK, FORMS, LETTERS, Lexicon, Panel, Terms, Vocabulary, Voter
+from landweave.llm.voters import DEFAULT_VOTERS, FORMS, LETTERS, Lexicon, Panel, Terms, Voter
 from landweave.llm.words import Words, padded_shingles
+from landweave.operators.relational import sums_of
 from landweave.operators.skew import broadcast_if_few, join_lookup
 from landweave.session import ship_with_tasks
 from landweave.sources.scratch import materialize, scratch_scope
@@ -33,17 +34,21 @@ LEARNED_TERMS = 8192
 # Log-likelihood ratios from which a term is worth a weight, and from which it is hardly an accident.
 SOME_EVIDENCE, STRONG_EVIDENCE = 5.5, 10.0
 LEAST_PRECISION = 0.6
+FEWEST_TEXTS = 2.5
 COPY_KEYS = 4
-WEIGHT_DECAY = 0.05
+# A term's own weight is held back much more than the weight that it shares with the rest of its list.
+TERM_DECAY, SHARED_DECAY = 1.0, 0.05
 STEPS = 300
 
+# The probability that each text is toxic, from its terms and its label or NaN.
+Target = Callable[[Terms, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The classifier, with what the label model learned about the voters that taught it."""
 
-    panel: Panel
-    vocabulary: Vocabulary
+    readers: Panel
     weights: np.ndarray
     bias: float
     accuracies: dict[str, float]
@@ -51,7 +56,7 @@ class ToxicityModel:
 
     def score(self, documents: DataFrame) -> DataFrame:
         """For every row: doc_id, text_hash and a ``score`` from 0 to 1 that depends on its text alone."""
-        score = partial(_score, self.panel, self.vocabulary, self.weights, self.bias)
+        score = partial(_score, self.readers, self.weights, self.bias)
         return keyed_texts(documents).mapInArrow(score, "doc_id long, text_hash long, score double")
 
     def drop_toxic(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -75,16 +80,17 @@ def fit_toxicity(
         texts = keyed_texts(documents)
         sample = _training_sample(texts, labels, sample_rows)
         labelled = sample.where("label IS NOT NULL")
-        panel = Panel(_with_summary_voters([*voters, *_mine_lexicons(labelled)]))
+        panel = Panel(_with_summary_voters([*voters, *_mine_lexicons("mined", labelled, lambda _, known: known)]))
         label_model, accuracies = _model_votes(panel, texts, labelled)
         posterior = partial(_posterior, panel, label_model)
-        vocabulary = Vocabulary(panel.vocabulary.terms, _telling_terms(sample, posterior)[0])
-        encode = partial(_encode, panel, vocabulary, posterior)
-        rows = sample.mapInArrow(encode, "text_hash long, target double, features array<int>, values array<float>")
-        weights, bias = _regress(rows.toArrow().sort_by("text_hash"), len(vocabulary.terms) + len(panel.voters))
+        readers = Panel([*(voter for voter in voters if voter.toxic), *_mine_lexicons("learned", sample, posterior)])
+        schema = "text_hash long, target double, features array<int>, values array<float>"
+        rows = sample.mapInArrow(partial(_encode, readers, posterior), schema).toArrow().sort_by("text_hash")
+    decays = np.repeat([TERM_DECAY, SHARED_DECAY], [len(readers.vocabulary.terms), len(readers.voters)])
+    weights, bias = _regress(rows, decays)
     names = [voter.name for voter in panel.voters]
     correlated = [(names[parent], name) for name, own in zip(names, label_model.parents) for parent in own]
-    return ToxicityModel(panel, vocabulary, weights, bias, dict(zip(names, accuracies.tolist())), correlated)
+    return ToxicityModel(readers, weights, bias, dict(zip(names, accuracies.tolist())), correlated)
 
 
 def _training_sample(texts: DataFrame, labels: DataFrame | None, size: int) -> DataFrame:
@@ -103,20 +109,18 @@ def _training_sample(texts: DataFrame, labels: DataFrame | None, size: int) -> D
     return sample.join(broadcast_if_few(winners, winners.count()), "row", "left_semi").select("text_hash", "text", "label")
 
 
-def _mine_lexicons(labelled: DataFrame) -> list[Lexicon]:
-    terms, evidence = _telling_terms(labelled, lambda _, labels: labels)
-    mined = [Lexicon("mined_hints", tuple(terms.tolist()), min_hits=3, min_rate=2.0)]
-    for number, form in enumerate(FORMS):
-        sure = tuple(terms[(evidence >= STRONG_EVIDENCE) & (terms & FORM_MASK == number)].tolist())
-        mined += [Lexicon(f"mined_{form}", sure, 1, 0.2), Lexicon(f"many_mined_{form}", sure, 2, 0.8)]
-    return [lexicon for lexicon in mined if lexicon.terms]
+def _mine_lexicons(name: str, sample: DataFrame, target: Target) -> list[Lexicon]:
+    terms, evidence = _telling_terms(sample, target)
+    sure = Lexicon(f"{name}_terms", tuple(terms[evidence >= STRONG_EVIDENCE].tolist()), min_rate=0.3)
+    hints = Lexicon(f"{name}_hints", tuple(terms.tolist()), min_hits=2, min_rate=1.0)
+    return [lexicon for lexicon in (sure, hints) if lexicon.terms]
 
 
 def _with_summary_voters(voters: list[Voter]) -> list[Voter]:
     """Add one voter for texts thick with terms from any list, and one for texts with next to none."""
     lexicons = [voter for voter in voters if isinstance(voter, Lexicon) and voter.toxic and voter.min_hits == 1]
     terms = tuple(term for lexicon in lexicons for term in lexicon.terms)
-    return [*voters, Lexicon("many_terms", terms, 2, 1.0), Lexicon("no_terms", terms, 1, 0.2, toxic=False, inverted=True)]
+    return [*voters, Lexicon("many_terms", terms, 2, 0.6), Lexicon("no_terms", terms, 1, 0.2, toxic=False, inverted=True)]
 
 
 def _model_votes(panel: Panel, texts: DataFrame, labelled: DataFrame) -> tuple[LabelModel, np.ndarray]:
@@ -134,27 +138,32 @@ def _model_votes(panel: Panel, texts: DataFrame, labelled: DataFrame) -> tuple[L
     return model, model.accuracies(fired[unknown], counts[unknown], says)
 
 
-def _telling_terms(sample: DataFrame, target: Callable[[Terms, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that lean most surely towards toxic texts, with the log-likelihood ratio of each."""
-    counted = sample.mapInArrow(partial(_count_holders, target), "term long, toxic double, texts long")
-    counted = materialize(counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts")))
-    usual = counted.agg(F.expr("(sum(toxic) + 1) / (sum(texts) + 2)")).first()[0] or 0.5
-    toxic, clean, texts = F.col("toxic"), F.col("texts") - F.col("toxic"), F.col("texts")
-    ratio = toxic * F.log(toxic / texts / usual) + F.coalesce(clean * F.log(clean / texts / (1 - usual)), F.lit(0.0))
-    leaning = counted.where(toxic > texts * max(LEAST_PRECISION, usual)).select("term", F.round(ratio, 6).alias("evidence"))
-    best = leaning.where(F.col("evidence") >= SOME_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(LEARNED_TERMS).toArrow()
+def _telling_terms(sample: DataFrame, target: Target) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that lean most surely towards toxic texts, with the log-likelihood ratio of each.
+
+    A text counts once for each distinct word that it has with the term, so repeating a word proves nothing.
+    """
+    counts = ["uses", "toxic_uses", "toxic_texts"]
+    counted = sample.mapInArrow(partial(_count_uses, target), "term long, " + ", ".join(f"{c} double" for c in counts))
+    counted = materialize(counted.groupBy("term").agg(*sums_of(counts)))
+    usual = counted.agg(F.expr("(sum(toxic_uses) + 1) / (sum(uses) + 2)")).first()[0] or 0.5
+    uses, toxic, clean = F.col("uses"), F.col("toxic_uses"), F.col("uses") - F.col("toxic_uses")
+    ratio = toxic * F.log(toxic / uses / usual) + F.zeroifnull(clean * F.log(clean / uses / (1 - usual)))
+    leaning = counted.where((toxic > uses * max(LEAST_PRECISION, usual)) & (F.col("toxic_texts") >= FEWEST_TEXTS))
+    telling = leaning.select("term", F.round(ratio, 6).alias("evidence")).where(F.col("evidence") >= SOME_EVIDENCE)
+    best = telling.orderBy(F.desc("evidence"), "term").limit(LEARNED_TERMS).toArrow()
     return unsigned(best["term"]), best["evidence"].to_numpy()
 
 
-def _regress(rows: pa.Table, n_features: int) -> tuple[np.ndarray, float]:
+def _regress(rows: pa.Table, decays: np.ndarray) -> tuple[np.ndarray, float]:
     """Logistic regression on soft targets with Adam. Every feature is a sign of toxicity, so no weight is negative."""
     (features, bounds), (values, _) = (from_lists(rows[name].combine_chunks()) for name in ("features", "values"))
     # One more text, empty and clean, keeps the scores low when there is nothing to learn from.
     text, targets = owners(np.diff(bounds)), np.append(rows["target"].to_numpy(), 0)
-    weights, drift, noise = np.zeros((3, n_features + 1))
+    weights, drift, noise = np.zeros((3, len(decays) + 1))
     for step in range(1, STEPS + 1):
         errors = _sigmoid(weights[-1] + np.bincount(text, values * weights[features], len(targets))) - targets
-        slope = np.append(np.bincount(features, values * errors[text], n_features) + WEIGHT_DECAY * weights[:-1], errors.sum())
+        slope = np.append(np.bincount(features, values * errors[text], len(decays)) + decays * weights[:-1], errors.sum())
         drift, noise = 0.9 * drift + 0.1 * slope, 0.99 * noise + 0.01 * slope**2
         weights -= 0.3 * (1 - step / STEPS) * drift / (np.sqrt(noise) + 1e-8)
         weights[:-1] = np.maximum(weights[:-1], 0)
@@ -165,12 +174,14 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
-def _features(panel: Panel, vocabulary: Vocabulary, found: Terms) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse rows, by text: the rate of each term per hundred words up to 2, and the votes for toxicity."""
-    text, term, count = vocabulary.count(found)
-    voted, voter = np.nonzero(panel.votes(found) & [voter.toxic for voter in panel.voters])
-    value = np.append(np.minimum(count / found.hundreds[text], 2), np.ones(len(voted)))
-    text, feature = np.append(text, voted), np.append(term, len(vocabulary.terms) + voter)
+def _features(readers: Panel, found: Terms) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sparse rows, by text: the rate per hundred words, up to 2, of each term and of each whole list or pattern."""
+    (word, term), n_terms = readers.vocabulary.find(found), len(readers.vocabulary.terms)
+    pairs, counts = np.unique(found.holders[word] * n_terms + term, return_counts=True)
+    hits = readers.hits(found)
+    hit_text, reader = np.nonzero(hits)
+    text, feature = np.append(pairs // n_terms, hit_text), np.append(pairs % n_terms, n_terms + reader)
+    value = np.minimum(np.append(counts, hits[hit_text, reader]) / found.hundreds[text], 2)
     order = np.argsort(text, kind="stable")
     return text[order], feature[order], value[order]
 
@@ -195,30 +206,32 @@ def _vote(panel: Panel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield pa.record_batch({"votes": [row.tobytes() for row in panel.votes(Terms(batch["text"]))], "label": batch["label"]})
 
 
-def _count_holders(target: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_uses(target: Target, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, size=2 << 20):
         found = Terms(batch["text"])
-        order = np.argsort(found.hashes, kind="stable")
-        once = order[run_bounds(found.hashes[order], found.holders[order])[:-1]]
-        terms, toxic = found.hashes[once], target(found, _labels(batch))[found.holders[once]]
-        runs = run_bounds(terms)
-        sums = np.bincount(owners(np.diff(runs)), toxic).astype(float)
-        yield pa.record_batch({"term": terms[runs[:-1]].view(np.int64), "toxic": sums, "texts": np.diff(runs)})
+        forms = found.hashes.reshape(len(FORMS), -1)
+        distinct = np.sort(np.unique(mix(forms[0] + found.holders.view(np.uint64)), return_index=True)[1])
+        order = np.argsort(forms[:, distinct].ravel(), kind="stable")
+        terms, text = forms[:, distinct].ravel()[order], np.tile(found.holders[distinct], len(FORMS))[order]
+        runs, first_uses, toxic = run_bounds(terms), run_bounds(terms, text)[:-1], target(found, _labels(batch))[text]
+        term = owners(np.diff(runs))
+        counts = np.array([np.diff(runs), np.bincount(term, toxic), np.bincount(term[first_uses], toxic[first_uses])], float)
+        yield pa.record_batch([terms[runs[:-1]].view(np.int64), *counts], ["term", "uses", "toxic_uses", "toxic_texts"])
 
 
-def _encode(panel: Panel, vocabulary: Vocabulary, target: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode(readers: Panel, target: Target, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         found = Terms(batch["text"])
-        text, feature, value = _features(panel, vocabulary, found)
+        text, feature, value = _features(readers, found)
         sizes = np.bincount(text, minlength=len(batch))
         sparse = {"features": as_lists(feature.astype(np.int32), sizes), "values": as_lists(value.astype(np.float32), sizes)}
         yield pa.record_batch({"text_hash": batch["text_hash"], "target": target(found, _labels(batch)), **sparse})
 
 
 def _score(
-    panel: Panel, vocabulary: Vocabulary, weights: np.ndarray, bias: float, batches: Iterator[pa.RecordBatch]
+    readers: Panel, weights: np.ndarray, bias: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        text, feature, value = _features(panel, vocabulary, Terms(batch["text"]))
+        text, feature, value = _features(readers, Terms(batch["text"]))
         margins = bias + np.bincount(text, value * weights[feature], minlength=len(batch))
         yield batch.select(KEY).append_column("score", pa.array(_sigmoid(margins)))

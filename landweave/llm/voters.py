@@ -15,7 +15,7 @@ ship_with_tasks(__name__)
 
 LETTERS = alphabet(LOWER_ALPHANUMERIC, lower=True)
 # A word yields one term of each form: itself, and its first bytes, which stand for its inflections.
-FORMS = {"words": None, "stems": 6, "roots": 4}
+FORMS = (None, 6, 4)
 FORM_MASK = np.uint64(3)
 TABLE_BITS = 20
 # Texts count as at least this long, so that one word cannot condemn a short one.
@@ -23,13 +23,16 @@ SHORTEST_TEXT = 100
 
 
 class Terms:
-    """The hashed terms of a column of texts. The lowest bits of a hash tell its form."""
+    """The hashed terms of a column of texts, form by form, and the text that holds each word.
+
+    The lowest bits of a hash tell its form.
+    """
 
     def __init__(self, texts: pa.Array):
         self.texts, self.words = texts, Words(texts, LETTERS)
-        forms = enumerate(self.words.hashes(leading) for leading in FORMS.values())
+        forms = enumerate(self.words.hashes(leading) for leading in FORMS)
         self.hashes = np.concatenate([hashes & ~FORM_MASK | np.uint64(form) for form, hashes in forms])
-        self.holders = np.tile(owners(self.words.counts), len(FORMS))
+        self.holders = owners(self.words.counts)
         self.hundreds = np.maximum(self.words.counts, SHORTEST_TEXT) / 100
 
 
@@ -41,13 +44,12 @@ class Vocabulary:
         self._possible = np.zeros(1 << TABLE_BITS, bool)
         self._possible[self.terms >> np.uint64(64 - TABLE_BITS)] = True
 
-    def count(self, found: Terms) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each text and each of ``terms`` that it has: the text, the term's index, and how often."""
+    def find(self, found: Terms) -> tuple[np.ndarray, np.ndarray]:
+        """For each occurrence of one of ``terms``: the number of the word, and the term's index."""
         near = np.flatnonzero(self._possible[(found.hashes >> np.uint64(64 - TABLE_BITS)).view(np.int64)])
         index = np.searchsorted(self.terms, found.hashes[near], side="right") - 1
-        pairs = (found.holders[near] * len(self.terms) + index)[self.terms[index] == found.hashes[near]]
-        pairs, counts = np.unique(pairs, return_counts=True)
-        return *np.divmod(pairs, len(self.terms)), counts
+        known = self.terms[index] == found.hashes[near]
+        return near[known] % max(len(found.words.starts), 1), index[known]
 
 
 @dataclass(frozen=True)
@@ -70,6 +72,10 @@ class Lexicon:
         hashes = Terms(pa.array([words])).hashes
         return cls(name, tuple(hashes[hashes & FORM_MASK == 0].tolist()), **options)
 
+    def fires(self, hits: np.ndarray, hundreds: np.ndarray) -> np.ndarray:
+        """The vote on texts with so many hits and hundreds of words."""
+        return ((hits >= self.min_hits) & (hits >= self.min_rate * hundreds)) != self.inverted
+
 
 @dataclass(frozen=True)
 class Pattern:
@@ -78,6 +84,11 @@ class Pattern:
     name: str
     regex: str
     toxic: bool = True
+    terms = ()
+
+    def fires(self, hits: np.ndarray, hundreds: np.ndarray) -> np.ndarray:
+        """The vote, whatever the length of the text."""
+        return hits > 0
 
 
 Voter = Lexicon | Pattern
@@ -102,17 +113,20 @@ class Panel:
 
     def __init__(self, voters: Sequence[Voter]):
         self.voters = list(voters)
-        self.vocabulary = Vocabulary(*(getattr(voter, "terms", ()) for voter in voters))
-        self._listed = [np.isin(self.vocabulary.terms, np.array(getattr(voter, "terms", ()), np.uint64)) for voter in voters]
+        self.vocabulary = Vocabulary(*(voter.terms for voter in voters))
+        self._listed = [np.isin(self.vocabulary.terms, np.array(voter.terms, np.uint64)) for voter in voters]
 
-    def votes(self, found: Terms) -> np.ndarray:
-        """Whether each voter (column) fires on each text (row)."""
-        text, term, count = self.vocabulary.count(found)
-        fired = np.zeros((len(found.texts), len(self.voters)), bool)
+    def hits(self, found: Terms) -> np.ndarray:
+        """For each text (row) and voter (column): the words that its lexicon has, or whether its pattern matches."""
+        word, term = self.vocabulary.find(found)
+        hits = np.zeros((len(found.texts), len(self.voters)), np.int64)
         for column, (voter, listed) in enumerate(zip(self.voters, self._listed)):
             if isinstance(voter, Pattern):
-                fired[:, column] = pc.match_substring_regex(found.texts, voter.regex).fill_null(False)
+                hits[:, column] = pc.match_substring_regex(found.texts, voter.regex).fill_null(False)
             else:
-                hits = np.bincount(text, count * listed[term], minlength=len(found.texts))
-                fired[:, column] = ((hits >= voter.min_hits) & (hits >= voter.min_rate * found.hundreds)) != voter.inverted
-        return fired
+                hits[:, column] = np.bincount(found.holders[np.unique(word[listed[term]])], minlength=len(hits))
+        return hits
+
+    def votes(self, found: Terms) -> np.ndarray:
+        """Whether each voter (column) fires on each text (row)."""
+        return np.column_stack([voter.fires(hits, found.hundreds) for voter, hits in zip(self.voters, self.hits(found).T)])
