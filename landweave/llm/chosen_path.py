@@ -11,34 +11,38 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landweave.llm.arrays import as_lists, mix, offsets_of, owners, ranges, unsigned
+from landweave.llm.arrays import as_lists, mix, offsets_of, owners, ranges, run_bounds, unsigned
 from landweave.llm.frames import map_groups
 from landweave.llm.overlaps import first_connected, shared_counts
 from landweave.operators.relational import stack
 from landweave.operators.skew import join_lookup
 from landweave.session import ship_with_tasks
+from landweave.settings import Limit
 from landweave.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
+# A bucket of so many sets is followed to its end within one task; larger ones are split by another shuffle.
+TASK_SETS = Limit("spark.landweave.llm.taskSets", 8192)
+
 SAMPLES = 128
 SAMPLE_TAGS = np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32)
 # The depth that the first runs are planned for; deeper recursion calls for more runs.
-USUAL_DEPTH = 4
+USUAL_DEPTH = 6
 # A member is in a bucket's core if its mean similarity to the others is this share of the threshold.
 CORE_SHARE = 0.75
 FRINGE_MARGIN = 0.1
 
-# What a visit to a bucket makes of a member.
-MOVES_ON, PAIRED, CORE, FRINGE = range(4)
-VISITED = "outcome long, path long, node long, anchor long, size long"
+# What a visit to a bucket makes of a member. One more row tells, as its size, how deep the visit went.
+MOVES_ON, PAIRED, CORE, FRINGE, DEPTH = range(5)
+VISITED = "outcome long, path long, node long, anchor long, size long, signature binary"
 
 
 @dataclass(frozen=True)
@@ -57,12 +61,12 @@ class PathSearch:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.bucket_limit >= 2):
             raise ValueError("Needs a threshold in (0, 1], a recall in (0, 1) and buckets of two sets or more")
 
-    def signatures(self, tokens: np.ndarray, sizes: np.ndarray) -> list[bytes]:
-        """The sampled tokens of each of the non-empty sets that are laid end to end in ``tokens``."""
+    def samples(self, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """A row of sampled tokens, 32 bits each, for each of the non-empty sets laid end to end in ``tokens``."""
         factors = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64) + self._salt()) | np.uint64(1)
         firsts, permuted = offsets_of(sizes)[:-1], np.empty_like(tokens)
         lowest = [np.minimum.reduceat(np.multiply(tokens, factor, out=permuted), firsts) for factor in factors]
-        return [row.tobytes() for row in mix(np.column_stack(lowest)).astype("<u4")]
+        return mix(np.column_stack(lowest)).astype(np.uint32)
 
     def least_agreement(self) -> int:
         """The equal samples asked of a candidate pair, which loses a tenth of the misses that are allowed."""
@@ -108,83 +112,121 @@ class PathSearch:
         return np.array([math.comb(SAMPLES, k) * same**k * other ** (SAMPLES - k) for k in range(SAMPLES + 1)])
 
 
+def signature_columns(samples: np.ndarray) -> dict[str, list[bytes]]:
+    """The low halves of the samples as ``signature``, and the high halves as ``extension``.
+
+    Only the first split, which has to tell all sets apart, reads the extension; it is never shuffled.
+    """
+    halves = {"signature": samples, "extension": samples >> 16}
+    return {name: [row.tobytes() for row in half.astype("<u2")] for name, half in halves.items()}
+
+
 def candidate_clusters(signatures: DataFrame, nodes: DataFrame, search: PathSearch) -> DataFrame:
     """Clusters of ``nodes`` such that similar sets share one: cluster, node, anchor (one member) and size.
 
-    ``signatures`` is a stored table of node and signature. Runs are made side by side, and more are
+    ``signatures`` is a stored table of node and ``signature_columns``. Runs are made side by side, and more are
     added until the depths that they really reached give the recall asked for.
     """
     visits, depths = [], []
-    while count := search.runs_to_add(depths):
-        levels = _run(signatures, nodes, search, range(len(depths), len(depths) + count))
+    while more := search.runs_to_add(depths):
+        levels, depth = _run(signatures, nodes, search, range(len(depths), len(depths) + more))
         visits += levels
-        depths += [len(levels)] * count
+        depths += [depth] * more
     visited = stack(*visits)
     around_cores = visited.where(F.col("outcome").isin(CORE, FRINGE))
     cores = around_cores.groupBy("path").agg(
         F.expr(f"min(node) FILTER (WHERE outcome = {CORE}) AS anchor"), F.count("*").alias("size")
     )
     in_cores = join_lookup(around_cores.select("path", "node"), cores.where("anchor IS NOT NULL"), ["path"], "inner")
-    return stack(visited.where(f"outcome = {PAIRED}").drop("outcome"), in_cores).withColumnRenamed("path", "cluster")
+    paired = visited.where(f"outcome = {PAIRED}").select(in_cores.columns)
+    return materialize(stack(paired, in_cores).withColumnRenamed("path", "cluster"))
 
 
-def _run(signatures: DataFrame, nodes: DataFrame, search: PathSearch, runs: range) -> list[DataFrame]:
-    """The visits at each level of some runs. Sets that are alone in a bucket drop out before any signature moves."""
+def _run(signatures: DataFrame, nodes: DataFrame, search: PathSearch, runs: range) -> tuple[list[DataFrame], int]:
+    """The visits of some runs, and their depth. Sets that are alone in a bucket drop out before any signature moves."""
+    limit = max(TASK_SETS.of(signatures.sparkSession), search.bucket_limit)
     first_steps = signatures.mapInArrow(partial(_leave_roots, search, runs), "node long, paths array<long>")
     steps = first_steps.join(nodes, "node", "left_semi").select("node", F.explode("paths").alias("path"))
-    levels = []
-    while not levels or not steps.isEmpty():
+    levels, depth = [], 0
+    while True:
         sizes = steps.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
-        members = join_lookup(steps, sizes, ["path"], "inner").join(signatures, "node")
-        # A large bucket is visited in random shares, each of which is a fair sample of it.
-        share = F.expr(f"pmod(xxhash64(path, node), ceil(size / {search.bucket_limit}))")
-        visited = map_groups(members.withColumn("share", share), ["path", "share"], partial(_visit, search), VISITED)
-        levels.append(materialize(visited))
-        steps = levels[-1].where(f"outcome = {MOVES_ON}").select("node", "path")
-    return levels
+        members = join_lookup(steps, sizes, ["path"], "inner")
+        members = members if levels else members.join(signatures.select("node", "signature"), "node")
+        part = f"pmod(xxhash64(path, node), ceil(size / {limit}))"
+        members = members.selectExpr("*", f"size > {limit} AS parted", f"{part} AS part")
+        levels.append(materialize(map_groups(members, ["path", "part"], partial(_descend, search), VISITED)))
+        summary = levels[-1].selectExpr(f"count_if(outcome = {MOVES_ON})", f"max(if(outcome = {DEPTH}, size, 0))")
+        moving, below = summary.first()
+        depth = max(depth, len(levels) + (below or 0))
+        if not moving:
+            return levels, depth
+        steps = levels[-1].where(f"outcome = {MOVES_ON}").select("node", "path", "signature")
 
 
-def _samples(signatures: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(signatures.to_pylist()), "<u4").reshape(-1, SAMPLES)
+def _samples(halves: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(halves.to_pylist()), "<u2").reshape(-1, SAMPLES).astype(np.uint32)
 
 
 def _leave_roots(search: PathSearch, runs: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        samples = _samples(batch["signature"])
+        samples = _samples(batch["signature"]) | _samples(batch["extension"]) << 16
         steps = (search.split(np.full(len(batch), root), samples)[1] for root in search.roots(runs))
         paths = np.hstack([step.reshape(len(batch), -1) for step in steps]).view(np.int64)
         yield pa.record_batch({"node": batch["node"], "paths": as_lists(paths.ravel(), [paths.shape[1]] * len(batch))})
 
 
-def _visit(search: PathSearch, members: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
-    """Compare the signatures within each bucket, or each share of a large one."""
+def _descend(search: PathSearch, members: pa.RecordBatch, _: np.ndarray) -> pa.RecordBatch:
+    """Visit buckets and all below them. Only the members of a bucket that is ``parted`` among tasks are handed back."""
     paths, nodes, samples = unsigned(members["path"]), members["node"].to_numpy(), _samples(members["signature"])
-    large, least = members["size"].to_numpy() > search.bucket_limit, search.least_agreement()
-    anchor, likeness = np.full(len(members), -1), np.zeros(len(members))
-    for start, stop in pairwise(bounds):
-        agreement = shared_counts((samples[start:stop] | SAMPLE_TAGS).ravel(), np.full(stop - start, SAMPLES))
-        if large[start]:
-            likeness[start:stop] = agreement.sum(axis=1) / (SAMPLES * max(stop - start - 1, 1))
-        elif agreement.max() >= least:
-            first = first_connected(agreement >= least)
-            anchor[start:stop] = np.where(first < 0, -1, start + first)
+    parted, lots = members["parted"].to_numpy(zero_copy_only=False), samples.sum(axis=1, dtype=np.uint64)
+    rows, results = np.arange(len(members)), []
+
+    def report(outcome: int, path: np.ndarray, chosen: np.ndarray, anchor=0, size=0) -> None:
+        numbers = map(np.array, np.broadcast_arrays(outcome, path.view(np.int64), nodes[chosen], anchor, size))
+        signature = members["signature"].take(chosen) if outcome == MOVES_ON else pa.nulls(len(chosen))
+        names = ["outcome", "path", "node", "anchor", "size", "signature"]
+        results.append(pa.record_batch([*numbers, signature.cast(pa.binary())], names))
+
+    for depth in count():
+        order = np.lexsort([mix(paths ^ lots[rows]), paths])
+        rows, paths = rows[order], paths[order]
+        anchor, likeness = _visit(search, run_bounds(paths), samples[rows], parted[rows])
+        paired = np.flatnonzero(anchor >= 0)
+        anchors, sizes = nodes[rows[anchor[paired]]], np.bincount(anchor[paired])[anchor[paired]]
+        report(PAIRED, mix(paths[paired] ^ anchors.view(np.uint64)), rows[paired], anchors, sizes)
+        report(DEPTH, paths[:1], rows[:1], size=depth)
+
+        core, staying = likeness >= CORE_SHARE * search.threshold, likeness < CORE_SHARE * search.threshold
+        # Jaccard distance is a metric, so a partner of a core member cannot be much less like the bucket.
+        fringe = staying & (likeness >= CORE_SHARE * search.threshold - (1 - search.threshold) - FRINGE_MARGIN)
+        report(CORE, paths[core], rows[core])
+        report(FRINGE, paths[fringe], rows[fringe])
+
+        moved, paths = search.split(paths[staying], samples[rows[staying]])
+        rows = rows[staying][moved]
+        report(MOVES_ON, paths[parted[rows]], rows[parted[rows]])
+        rows, paths = rows[~parted[rows]], paths[~parted[rows]]
+        if not len(rows):
+            return pa.concat_batches(results)
+
+
+def _visit(
+    search: PathSearch, bounds: np.ndarray, samples: np.ndarray, parted: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """In small buckets, the first row that each is connected to by candidate pairs, or -1; in large ones, its likeness.
+
+    The likeness is the mean similarity to a random share of the bucket, and NaN in small buckets.
+    """
+    anchor, likeness, least = np.full(len(samples), -1), np.full(len(samples), np.nan), search.least_agreement()
 
-    core = large & (likeness >= CORE_SHARE * search.threshold)
-    # Jaccard distance is a metric, so a partner of a core member cannot be much less like the bucket.
-    fringe = large & ~core & (likeness >= CORE_SHARE * search.threshold - (1 - search.threshold) - FRINGE_MARGIN)
-    staying, paired = np.flatnonzero(large & ~core), np.flatnonzero(anchor >= 0)
-    movers, next_paths = search.split(paths[staying], samples[staying])
-    anchors, sizes = nodes[anchor[paired]], np.bincount(anchor[paired])[anchor[paired]]
-
-    def outcomes(outcome: int, path: np.ndarray, node: np.ndarray, anchor=0, size=0) -> pa.RecordBatch:
-        columns = np.broadcast_arrays(outcome, path.view(np.int64), node, anchor, size)
-        return pa.record_batch([column.copy() for column in columns], ["outcome", "path", "node", "anchor", "size"])
-
-    return pa.concat_batches(
-        [
-            outcomes(MOVES_ON, next_paths, nodes[staying[movers]]),
-            outcomes(PAIRED, mix(paths[paired] ^ anchors.view(np.uint64)), nodes[paired], anchors, sizes),
-            outcomes(CORE, paths[core], nodes[core]),
-            outcomes(FRINGE, paths[fringe], nodes[fringe]),
-        ]
-    )
+    def agreement(some: np.ndarray) -> np.ndarray:
+        return shared_counts((some | SAMPLE_TAGS).ravel(), np.full(len(some), SAMPLES))
+
+    for start, stop in pairwise(bounds.tolist()):
+        if stop - start > search.bucket_limit or parted[start]:
+            for share in np.array_split(np.arange(start, stop), math.ceil((stop - start) / search.bucket_limit)):
+                likeness[share] = agreement(samples[share]).sum(axis=1) / (SAMPLES * max(len(share) - 1, 1))
+        elif stop - start > 1 and (paired := agreement(samples[start:stop]) >= least).any():
+            first = first_connected(paired)
+            anchor[start:stop] = np.where(first < 0, -1, start + first)
+    return anchor, likeness

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landweave.llm.arrays import as_lists, from_lists, offsets_of, slices
-from landweave.llm.chosen_path import PathSearch, candidate_clusters
+from landweave.llm.chosen_path import PathSearch, candidate_clusters, signature_columns
 from landweave.llm.frames import KEY, join_documents, keyed_texts, map_groups, stored_result, without
 from landweave.llm.overlaps import first_connected, shared_counts
 from landweave.llm.words import NON_SPACE, Words, alphabet, padded_shingles
@@ -35,6 +35,7 @@ SHINGLES_PER_SET = 1024
 CENTRE_VOTERS = 16
 
 LETTERS = alphabet(NON_SPACE, lower=True)
+SKETCHES = "doc_id long, text_hash long, digest binary, signature binary, extension binary"
 LINKS = "node long, anchor long, links long"
 
 
@@ -43,7 +44,8 @@ def similarity_classes(documents: DataFrame, search: PathSearch = PathSearch(),
 
     Two rows are linked if their similarity reaches the threshold; ``n_links`` counts a row's links,
     copies included. A class is what links connect. It is named after its smallest id, and ``kept`` marks
-    one row with that id; null ids come last. Words are separated by white space and A-Z is lower-cased.
+    one row with that id; null ids come last, and an id given to unlike texts can name several classes.
+    Words are separated by white space and A-Z is lower-cased.
     A text shorter than a shingle is one shingle, so all texts without words are copies of each other.
     """
     return stored_result(documents.sparkSession, lambda: _classes(documents, search, shingle_words).drop("text_hash"))
@@ -66,13 +68,13 @@ def drop_near_duplicates(documents: DataFrame, search: PathSearch = PathSearch()
 
 def _classes(documents: DataFrame, search: PathSearch, width: int) -> DataFrame:
     texts = keyed_texts(documents)
-    sketches = texts.mapInArrow(partial(_sketch, search, width), "doc_id long, text_hash long, digest binary, signature binary")
+    sketches = texts.mapInArrow(partial(_sketch, search, width), SKETCHES)
     sketches = materialize(sketches.withColumn("node", F.monotonically_increasing_id()))
     first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), *KEY, "node")).alias("first")
     distinct = sketches.groupBy("digest").agg(first, F.count("*").alias("copies"))
     distinct = materialize(distinct.withColumn("node", F.col("first.node")))
 
-    clusters = candidate_clusters(sketches.select("node", "signature"), distinct.select("node"), search)
+    clusters = candidate_clusters(sketches.drop(*KEY, "digest"), distinct.select("node"), search)
     members = _comparison_groups(clusters).join(distinct, "node")
     members = materialize(members.select("node", "copies", "groups", "whole", "first.doc_id", "first.text_hash"))
     candidates = join_documents(texts, members.select(*KEY, "node"), "inner").select("node", "document.text")
@@ -89,7 +91,7 @@ def _classes(documents: DataFrame, search: PathSearch, width: int) -> DataFrame:
     per_set = distinct.join(linked, "digest", "left").selectExpr(
         "digest", "coalesce(leader, first) AS leader", "copies - 1 + coalesce(links, 0) AS n_links"
     )
-    rows = join_lookup(sketches.drop("signature"), per_set, ["digest"], "inner")
+    rows = join_lookup(sketches.select(*KEY, "digest", "node"), per_set, ["digest"], "inner")
     return rows.selectExpr(*KEY, "leader.doc_id AS class_id", "n_links", "node = leader.node AS kept")
 
 
@@ -155,7 +157,8 @@ def _in_blocks(crowded: DataFrame, threshold: float, n_crowds: int) -> DataFrame
         F.expr("min(node) FILTER (WHERE tight) AS anchor"),
     )
     block = "if(tight, loose_blocks + pmod(xxhash64(node), tight_blocks), pmod(xxhash64(node), loose_blocks))"
-    return join_lookup(crowded, broadcast_if_few(totals, n_crowds), ["group"], "inner").withColumn("block", F.expr(block))
+    counted = join_lookup(crowded, broadcast_if_few(totals, n_crowds), ["group"], "inner")
+    return counted.withColumn("block", F.expr(block))
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -167,9 +170,9 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 def _sketch(search: PathSearch, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sets = _shingle_sets(batch["text"], width)
-        digests = pa.array([hashlib.blake2b(tokens, digest_size=16).digest() for tokens in sets])
-        signatures = pa.array(search.signatures(np.concatenate(sets), [len(tokens) for tokens in sets]))
-        yield batch.select(KEY).append_column("digest", digests).append_column("signature", signatures)
+        digests = [hashlib.blake2b(tokens, digest_size=16).digest() for tokens in sets]
+        samples = search.samples(np.concatenate(sets), [len(tokens) for tokens in sets])
+        yield pa.record_batch({**{name: batch[name] for name in KEY}, "digest": digests, **signature_columns(samples)})
 
 
 def _with_tokens(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

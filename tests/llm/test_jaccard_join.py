@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from landweave.llm.chosen_path import PathSearch
+from landweave.llm.chosen_path import TASK_SETS, PathSearch
 from landweave.llm.jaccard_join import BLOCK_SETS, drop_near_duplicates, similarity_classes
 from landweave.llm.overlaps import shared_counts
 from landweave.llm.queries import jaccard_join, read_corpus_table
@@ -26,7 +26,7 @@ def brute_force(rows: list[tuple]) -> Counter:
             if classes[a] is not classes[b]:
                 for member in (joined := classes[a] | classes[b]):
                     classes[member] = joined
-    leaders = [min(members, key=lambda member: (rows[member][0] is None, rows[member][0], member)) for members in classes]
+    leaders = [min(members, key=lambda row: (rows[row][0] is None, rows[row][0], row)) for members in classes]
     return Counter((rows[row][0], rows[leader][0], links[row], row == leader) for row, leader in enumerate(leaders))
 
 
@@ -48,6 +48,7 @@ def crowded_rows() -> list[tuple]:
 @pytest.mark.parametrize("limit", [512, 12], ids=["whole buckets", "recursion and blocks"])
 def test_classes_and_links_equal_brute_force(spark, configure, limit):
     configure(BLOCK_SETS, limit)
+    configure(TASK_SETS, 5 * limit)
     configure(BROADCAST_ROWS, 0 if limit < 512 else 10_000)
     rows = crowded_rows()
     found = similarity_classes(table(spark, rows), PathSearch(recall=0.9999, bucket_limit=2 * limit))
@@ -76,7 +77,7 @@ def test_pairs_at_the_threshold_stay_together_as_often_as_predicted():
     tokens = chance.integers(2**63, size=(pairs, 100), dtype=np.uint64)
     leaves = []
     for side in (tokens[:, :90], tokens[:, 10:]):
-        samples = np.array([np.frombuffer(row, "<u4") for row in search.signatures(side.ravel(), [90] * pairs)])
+        samples = search.samples(side.ravel(), [90] * pairs)
         owners, paths = np.repeat(np.arange(pairs), runs), np.tile(search.roots(range(runs)), pairs)
         for _ in range(depth):
             moved, paths = search.split(paths, samples[owners])
