@@ -3,10 +3,12 @@
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator
+from functools import partial
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from landweave.session import ship_with_tasks
 from landweave.sources.folders import Folder
@@ -58,6 +60,34 @@ def write_files(rows: DataFrame, encode: Encoder, path: str) -> int:
     return count
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``uri``, relative name (``file``) and ``length`` of each file under a folder, hidden ones left out.
+
+    One task lists the folder and many list its subfolders, so no listing reaches the session's own process.
+    """
+    root = Folder(spark, folder)
+    if not root.has():
+        raise FileNotFoundError(folder)
+    schema = "uri string, file string, length long"
+    top = spark.range(1, numPartitions=1).selectExpr("'' AS uri", "'' AS file", "bigint(NULL) AS length")
+    entries = top.mapInArrow(partial(_expand_folders, root.uri(), False), schema)
+    spread = entries.repartition(spark.sparkContext.defaultParallelism, "file")
+    return spread.mapInArrow(partial(_expand_folders, root.uri(), True), schema).where("length IS NOT NULL")
+
+
+def _expand_folders(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder, an entry without a length, by what it holds."""
+    storage, root = _open(uri)
+    for batch in batches:
+        yield batch.drop_null()
+        for folder in batch.filter(batch["length"].is_null())["file"].to_pylist():
+            found = storage.get_file_info(fs.FileSelector(posixpath.join(root, folder), recursive=recursive))
+            sizes = {posixpath.relpath(entry.path, root): entry.size for entry in found}
+            names = [name for name in sizes if "/." not in f"/{name}" and "/_" not in f"/{name}"]
+            uris = [f"{uri}/{quote(name)}" for name in names]
+            yield pa.record_batch([uris, names, [sizes[name] for name in names]], batch.schema)
+
+
 class FileView:
     """A file as something to slice like bytes, which fetches only what is asked for."""
 

@@ -17,10 +17,12 @@ def export_history_csv(history: DataFrame, folder: str) -> None:
     history.write.options(**CSV_OPTIONS).csv(folder)
 
 
-def read_history_csv(spark: SparkSession, folder: str, columns: Sequence[str] = STATS_HISTORY.names) -> DataFrame:
-    """Read CSV with the given history columns; a different header or a malformed value raises."""
+def read_history_csv(
+    spark: SparkSession, paths: str | list[str], columns: Sequence[str] = STATS_HISTORY.names
+) -> DataFrame:
+    """Read a folder or list of CSV files with the given columns; another header or a malformed value raises."""
     schema = StructType([STATS_HISTORY[name] for name in columns])
-    return spark.read.schema(schema).options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema=False).csv(folder)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema=False).csv(paths)
 
 
 def with_line_numbers(scan: DataFrame) -> DataFrame:

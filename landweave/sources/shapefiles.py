@@ -20,7 +20,7 @@ from landweave.schemas import GEOMETRY
 from landweave.session import ship_with_tasks
 from landweave.settings import SHAPEFILE_BYTES
 from landweave.sources import shapefile_format
-from landweave.sources.files import FileView, write_files
+from landweave.sources.files import FileView, list_files, write_files
 from landweave.sources.scratch import materialize
 from landweave.sources.shapefile_format import MAX_NAME_BYTES, MAX_TEXT_BYTES, STATUSES, Field, decode, encode
 
@@ -159,12 +159,8 @@ def decode_folder(spark: SparkSession, folder: str, fields: T.StructType) -> Dat
     Only names and sizes are shuffled. Tasks fetch the bytes themselves, and a large Shapefile is
     shared between several tasks by ranges of records.
     """
-    listed = _binary_files(spark, folder, "*.{shp,shx,dbf,cpg,SHP,SHX,DBF,CPG}").selectExpr(
-        "_metadata.file_path AS uri",
-        "left(uri, length(uri) - 4) AS source_path",
-        "lower(right(uri, 3)) AS suffix",
-        "length",
-    )
+    listed = list_files(spark, folder).where(r"uri RLIKE '(?i)\\.(shp|shx|dbf|cpg)$'")
+    listed = listed.selectExpr("*", "left(uri, length(uri) - 4) AS source_path", "lower(right(uri, 3)) AS suffix")
     addresses = [F.expr(f"max(if(suffix = '{part}', uri, NULL)) AS {part}") for part in PARTS]
     file_sets = materialize(listed.groupBy("source_path").agg(*addresses, F.sum("length").alias("length")))
     shared = file_sets.withColumn("shares", F.expr(f"length DIV {SHAPEFILE_BYTES.of(spark)} + 1"))
@@ -219,16 +215,13 @@ def import_shapefile(spark: SparkSession, folder: str, fields: T.StructType, sri
     return features(decoded).withColumn("srid", F.lit(srid))
 
 
-def import_shapefile_zip(spark: SparkSession, folder: str, fields: T.StructType, srid: int) -> DataFrame:
-    """Like ``import_shapefile`` for ZIP archives; ``archive`` names the file that holds each feature."""
-    archives = _binary_files(spark, folder, "*.{zip,ZIP}").selectExpr("_metadata.file_name AS archive", "content")
+def import_shapefile_zip(spark: SparkSession, paths: str | list[str], fields: T.StructType, srid: int) -> DataFrame:
+    """Like ``import_shapefile`` for a folder or list of ZIP archives; ``archive`` names the file of each feature."""
+    files = spark.read.load(paths, "binaryFile", pathGlobFilter="*.{zip,ZIP}", recursiveFileLookup=True)
+    archives = files.selectExpr("_metadata.file_name AS archive", "content")
     return features(_decode(archives, ["archive"], fields, _unzip)).withColumn("srid", F.lit(srid))
 
 
-def _binary_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    return spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-
-
 def _unzip(fields: pa.Schema, content: bytes) -> Iterator[tuple]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         members = {name.lower(): name for name in archive.namelist()}

@@ -77,6 +77,7 @@ def _deliveries() -> list[tuple]:
         deleted=[2],
     )
     other_fields = file_set([([ring(50, 50, 250, 150)], "note", "12")], [("NOTES", "C", 9), ("UNIT_ID", "N", 4)])
+    misindexed = file_set([([ring(0, 0, 7, 7)], "13", "", "", "")])
     files = [
         sound,
         sound,
@@ -88,6 +89,7 @@ def _deliveries() -> list[tuple]:
         sound | {"shp": b"PK" + bytes(200)},
         sound | {"dbf": sound["dbf"][:-20]},
         sound | {"dbf": other_fields["dbf"]},
+        misindexed | {"shx": misindexed["shx"][:100] + b"\x7f" * 8},
     ]
     received = datetime(2025, 3, 1)
     return [(N + i, None, "../_same name", *each.values(), None, received) for i, each in enumerate(files)]

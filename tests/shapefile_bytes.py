@@ -45,7 +45,11 @@ def status(shp: bytes | None, shx: bytes | None, dbf: bytes | None) -> str:
     count, start, width = struct.unpack_from("<IHH", dbf, 4)
     if len(dbf) < start + count * width or any(len(file) < 2 * int.from_bytes(file[24:28]) for file in (shp, shx)):
         return "truncated"
-    return "ok" if len(shx) == 100 + 8 * count else "count_mismatch"
+    if len(shx) != 100 + 8 * count:
+        return "count_mismatch"
+    entries = enumerate(struct.iter_unpack(">2I", shx[100:]), start=1)
+    indexed = all(shp[2 * offset :][:8] == struct.pack(">2I", number, length) for number, (offset, length) in entries)
+    return "ok" if indexed else "unreadable"
 
 
 def dbf_fields(dbf: bytes) -> list[tuple]:
