@@ -53,7 +53,7 @@ class MerkleTree:
         self._stored = Publication(spark, location)
 
     def build(self, replica: str) -> "MerkleTree":
-        """Hash every byte of the archives under the folder ``replica``. A file without bytes counts as absent."""
+        """Hash every byte of the archives under the folder ``replica``. An empty file is no sound archive."""
 
         def write(path: str) -> None:
             leaves = list_archives(self.spark, replica).mapInArrow(_hash_segments, from_arrow_schema(LEAVES))
@@ -112,7 +112,8 @@ def audit(trees: Mapping[str, MerkleTree]) -> DataFrame:
 
 def _parents(children: DataFrame, level: str) -> DataFrame:
     """Hash the children of each node in order, with their places, so that moving one changes the digest too."""
-    listed = f"transform(sort_array(collect_list(struct({level} AS place, digest))), c -> concat(c.place, ':', hex(c.digest)))"
+    ordered = f"sort_array(collect_list(struct({level} AS place, digest)))"
+    listed = f"transform({ordered}, child -> concat(child.place, ':', hex(child.digest)))"
     digest = F.expr(f"unhex(sha2(concat_ws(',', '{level}', {listed}), 256))")
     return children.groupBy(LEVELS[: LEVELS.index(level)]).agg(digest.alias("digest"))
 

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from landweave.llm.arrays import as_bytes, slices
+from landweave.operators.skew import task_count
 from landweave.session import ship_with_tasks
-from landweave.sources.files import FileView, write_files
-from landweave.sources.folders import Folder
+from landweave.sources.files import FileView, list_files, write_files
+from landweave.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
@@ -149,18 +150,16 @@ def write_warc(pages: DataFrame, path: str, captured_at: datetime, file_bytes: i
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``uri`` and the relative name (``file``) of every archive under a folder, dealt to tasks by size."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.warc{,.gz}")
-    root = _without_host(F.lit(Folder(spark, folder).uri()))
-    files = reader.load(folder).select(F.col("_metadata.file_path").alias("uri"))
-    return files.withColumn("file", F.substr(_without_host(F.col("uri")), F.length(root) + 2))
+    """The ``uri`` and the relative name (``file``) of every archive under a folder, dealt out to tasks."""
+    files = materialize(list_files(spark, folder).where(F.col("file").rlike(r"\.warc(\.gz)?$")))
+    return files.repartition(task_count(spark, files.agg(F.sum("length")).first()[0] or 0))
 
 
 def open_archives(listing: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Archive]]:
     """Inside a task: the name and content of each file of ``list_archives``."""
     for batch in listing:
         for uri, file in zip(batch["uri"].to_pylist(), batch["file"].to_pylist()):
-            yield file, Archive(FileView(quote(uri, safe="%/:@")), compressed=file.endswith(".gz"))
+            yield file, Archive(FileView(uri), compressed=file.endswith(".gz"))
 
 
 def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -179,10 +178,6 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     return list_archives(spark, folder).mapInArrow(_read_records, from_arrow_schema(RECORDS))
 
 
-def _without_host(uri):
-    return F.url_decode(F.replace(F.regexp_replace(uri, "^[^/]*(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
-
-
 def _read_records(listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (
         {

@@ -15,13 +15,14 @@ from landweave.llm.warc import Archive, read_warc, write_warc
 from tests.llm.corpus import bag, prose, table, with_clashing_columns
 
 SCHEMA = "page_id long, url string, html string"
-PAGES = [(number, f"https://example.org/{number}", f"<p>{prose(number, 2000)}\r\n\r\nWARC/1.1") for number in range(120)]
+PAGES = [(n, f"https://example.org/{n}", f"<p>{prose(n, 2000)}\r\n\r\nWARC/1.1") for n in range(120)]
 ODD_PAGES = [(None, None, None), (7, "https://example.org/a b\r\nX: y", ""), *[(8, "u:long", prose(1, 200_000))] * 2]
 DATE = datetime(2025, 1, 1)
 
 
 def plain_record(block: bytes, url: str = "u:plain") -> bytes:
-    head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: {url}\r\nContent-Type: application/http;\r\n msgtype=response"
+    folded_type = "Content-Type: application/http;\r\n msgtype=response"
+    head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: {url}\r\n{folded_type}"
     return f"{head}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
@@ -69,13 +70,14 @@ def test_each_kind_of_damage_is_located(spark, primary, tree, tmp_path):
     rewrite(forged, lambda data: data[: forged[-1].offset] + other)
     (mirror / "stray.warc").write_bytes(plain_record(b"stray"))
     damage = [(flipped[5], "corrupt"), (cut[-2], "corrupt"), (cut[-1], "missing"), (forged[-1], "altered")]
-    expected = {(r.file, r.offset, r.url, kind, "a") for r, kind in damage + [(r, "missing") for r in emptied]}
+    damage += [(emptied[0], "corrupt"), *((record, "missing") for record in emptied[1:])]
+    expected = {(record.file, record.offset, record.url, kind, "a") for record, kind in damage}
 
     damaged = MerkleTree(spark, str(tmp_path / "tree")).build(str(mirror))
     findings = audit({"a": tree, "b": tree, "mirror": damaged}).drop("length")
     assert set(bag(findings)) == {("mirror", *row) for row in expected | {("stray.warc", 0, "u:plain", "extra", None)}}
     without_majority = audit({"a": tree, "mirror": damaged}).where("finding = 'disputed'")
-    assert set(bag(without_majority.select("replica", "offset"))) == {(name, forged[-1].offset) for name in ("a", "mirror")}
+    assert set(bag(without_majority.select("replica", "offset"))) == {(n, forged[-1].offset) for n in ("a", "mirror")}
 
 
 def test_empty_archives_agree(spark, tmp_path):
@@ -96,6 +98,7 @@ def test_segments_cover_every_byte_and_resume_after_damage(compressed, at, remov
 
 
 def test_a_wrong_block_digest_is_not_sound():
-    record = plain_record(b"").replace(b"WARC-Type", b"WARC-Block-Digest: sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ\r\nWARC-Type")
+    digest_of_nothing = b"WARC-Block-Digest: sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ\r\n"
+    record = plain_record(b"").replace(b"WARC-Type", digest_of_nothing + b"WARC-Type")
     archive = Archive(record + record.replace(b"3I42", b"AAAA"), compressed=False)
     assert [segment.is_sound() for segment in archive.segments()] == [True, False]
