@@ -1,11 +1,13 @@
 """Models that point editors to what needs a look: missing access classes, odd shapes and odd edits."""
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landweave.functions import geometry as geo
@@ -20,13 +22,12 @@ from landweave.sources.scratch import materialize
 CLASSES = list(ACCESS_CLASSES.values())
 TRAITS = ["p_des_tp", "own_type", "county", "owner_level", "manager_level"]
 HELD_OUT_EVERY = 5
-MAX_TRAIT_VALUES = 50_000
 # Every class gets this fraction of an example, so that one missing from the training rows is still known.
 PRIOR_WEIGHT = 0.01
 PENALTY_IN_EXAMPLES = 4
 
 SHAPE_TYPES = 8
-CLUSTERING_ATTEMPTS = 4
+SETTLED_WITHIN = 0.002
 
 # What an edit can change, and how little of it counts as no change at all.
 EDIT_MEASURES = {"area_change": 0.001, "moved_metres": 0.1, "vertex_change": 0.01}
@@ -54,7 +55,8 @@ def train_access_model(examples: DataFrame) -> PipelineModel | None:
         return None
     priors = examples.sparkSession.range(len(CLASSES), numPartitions=1)
     priors = priors.selectExpr("array() AS traits", "id AS label", f"{PRIOR_WEIGHT}D AS count")
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAIT_VALUES)
+    values = counted.select(F.explode("traits")).distinct().count()
+    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=values)
     regression = LogisticRegression(
         family="multinomial", weightCol="count", regParam=PENALTY_IN_EXAMPLES / size, standardization=False
     )
@@ -75,7 +77,10 @@ def predict_access(model: PipelineModel | None, examples: DataFrame) -> DataFram
 
 
 def shape_types(holding: DataFrame, count: int = SHAPE_TYPES) -> DataFrame:
-    """Cluster the sound holdings by k-means on their standardised size, detail and compactness."""
+    """Cluster the sound holdings by k-means on their standardised size, detail and compactness.
+
+    There are ``count`` clusters unless there are fewer distinct shapes.
+    """
     measured = sound_features(holding).select("holding_id", geo.measure(geo.transform(GEOMETRY)).alias("shape"))
     shapes = materialize(
         measured.selectExpr(
@@ -90,13 +95,34 @@ def shape_types(holding: DataFrame, count: int = SHAPE_TYPES) -> DataFrame:
     features = F.expr("array(ln(greatest(acres, 1e-30)), ln(vertices), compactness)")
     raw = shapes.withColumn("raw", array_to_vector(features))
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(raw).transform(raw)
-    # Outliers or many equal rows can leave a cluster empty; a longer seeding then finds more centres.
-    for attempt in range(1, CLUSTERING_ATTEMPTS + 1):
-        kmeans = KMeans(k=count, seed=attempt, initSteps=2 * attempt, maxIter=300, tol=0.002, predictionCol="cluster")
-        model = kmeans.fit(scaled)
-        if all(model.summary.clusterSizes):
+    model = KMeans(k=count, seed=1, maxIter=300, tol=SETTLED_WITHIN).fit(scaled)
+    points = scaled.withColumn("point", vector_to_array("features"))
+    centres = [centre.tolist() for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size]
+    # Outliers or many equal rows can leave a cluster empty. It is seeded again at the point that fits worst.
+    while len(centres) < count:
+        worst = points.agg(F.max(F.struct(_nearest(centres)["distance"].alias("distance"), "point"))).first()[0]
+        if worst.distance < 1e-18:
             break
-    return model.transform(scaled).select(*shapes.columns, "cluster")
+        centres = _settle(points, [*centres, worst.point])
+    return points.select(*shapes.columns, _nearest(centres)["cluster"].alias("cluster"))
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """The ``cluster`` whose centre is nearest to the row's ``point``, and the squared ``distance`` to it."""
+    distances = (sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre)) for centre in centres)
+    options = (F.struct(far.alias("distance"), F.lit(number).alias("cluster")) for number, far in enumerate(distances))
+    return F.array_min(F.array(*options))
+
+
+def _settle(points: DataFrame, centres: list[list[float]]) -> list[list[float]]:
+    """Move each centre to the mean of its points until they rest."""
+    while True:
+        clusters = points.groupBy(_nearest(centres)["cluster"])
+        means = sorted(clusters.agg(*(F.avg(F.col("point")[axis]) for axis in range(len(centres[0])))).collect())
+        moved = max(math.dist(centres[number], mean) for number, *mean in means)
+        centres = [mean for _, *mean in means]
+        if moved <= SETTLED_WITHIN:
+            return centres
 
 
 def edit_effects(holding: DataFrame, edits: DataFrame) -> DataFrame:
