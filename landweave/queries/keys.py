@@ -1,7 +1,6 @@
 """Names, labels and ids: checks of the unit table against the registry and the label table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from landweave.operators import registry
 from landweave.operators.relational import first_per_key, update_from
@@ -28,10 +27,11 @@ def first_unit_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_unit_labels(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the unit table with its labels overwritten from the label table; unmatched units keep theirs."""
     tables = Tables(spark, data_dir)
-    units = tables.land_unit.withColumn("old_label", F.col("label_name"))
-    updated = update_from(units, tables.park_label, ["sub_name"], matched="matched")
+    updated = update_from(tables.land_unit, tables.park_label, ["sub_name"])
     stored = replace_table(updated, f"{output_folder(spark, out)}/labelled_units")
-    return stored.select("unit_id", "sub_name", "old_label", "label_name", "matched")
+    before = tables.land_unit.selectExpr("unit_id", "sub_name", "label_name", "label_name AS old_label")
+    report = update_from(before, tables.park_label, ["sub_name"], matched="matched").drop("sub_name", "label_name")
+    return stored.join(report, "unit_id").select("unit_id", "sub_name", "old_label", "label_name", "matched")
 
 
 def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
