@@ -7,6 +7,7 @@ is skipped if that tag was applied before, which makes restarts safe. An output
 
 import dataclasses
 import json
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -17,11 +18,13 @@ from pyspark.sql.types import StructType
 from landweave.operators.skew import join_lookup
 from landweave.sources.folders import Folder
 
-REMEMBERED_TAGS = 1000
 FOLDERS_BEFORE_MERGE = 64
 CHANGE_SETS_BEFORE_MERGE = 16
 CHANGED_SHARE_BEFORE_REWRITE = 0.25
 
+# Names are all remembered. Numbers must rise, so that only the highest has to be.
+Tag = str | int | None
+
 
 @dataclass(frozen=True)
 class Version:
@@ -33,6 +36,11 @@ class Version:
     keys: list[str] = field(default_factory=list)
     schema: dict | None = None
     tags: list[str] = field(default_factory=list)
+    batch: int = -1
+
+    def has(self, tag: Tag) -> bool:
+        """Whether a change with this tag was applied."""
+        return tag <= self.batch if isinstance(tag, int) else tag in self.tags
 
 
 class Output:
@@ -52,14 +60,15 @@ class Output:
         """Whether any version is complete."""
         return bool(self._notes.names())
 
-    def has_tag(self, tag: str) -> bool:
+    def has_tag(self, tag: Tag) -> bool:
         """Whether a change with this tag was applied."""
-        return tag in self.version().tags
+        return self.version().has(tag)
 
     def superseded(self) -> list[str]:
         """Subfolders that earlier runs left and nothing uses, for a retention policy to expire."""
         current = self.version()
-        return self._paths([name for name in self._root.names() if name not in current.folders + current.changes])
+        written = filter(re.compile(r"v\d+-[0-9a-f]{16}").fullmatch, self._root.names())
+        return self._paths([name for name in written if name not in current.folders + current.changes])
 
     def _required_version(self) -> Version:
         current = self.version()
@@ -75,9 +84,9 @@ class Output:
         write(f"{self._root.path}/{name}")
         return name
 
-    def _commit(self, old: Version, tag: str | None, **content) -> None:
-        tags = [*old.tags, tag][-REMEMBERED_TAGS:] if tag else old.tags
-        new = dataclasses.replace(old, number=old.number + 1, tags=tags, **content)
+    def _commit(self, old: Version, tag: Tag, **content) -> None:
+        tagged = {"batch": tag} if isinstance(tag, int) else {"tags": [*old.tags, tag] if tag else old.tags}
+        new = dataclasses.replace(old, number=old.number + 1, **tagged, **content)
         self._notes.write_text(f"{new.number:012d}.json", json.dumps(dataclasses.asdict(new)))
         self._notes.discard(f"{old.number:012d}.json")
         for name in set(old.folders + old.changes) - set(new.folders + new.changes):
@@ -87,10 +96,10 @@ class Output:
 class Publication(Output):
     """A set of files for download, such as Shapefiles or CSV, that is always replaced as a whole."""
 
-    def replace(self, write: Callable[[str], None], tag: str | None = None) -> "Publication":
+    def replace(self, write: Callable[[str], None], tag: Tag = None) -> "Publication":
         """Publish the files that ``write`` puts into the new folder it is given."""
         current = self.version()
-        if tag not in current.tags:
+        if not current.has(tag):
             self._commit(current, tag, folders=[self._write(current, write)])
         return self
 
@@ -117,10 +126,10 @@ class StoredTable(Output):
         current = self._required_version()
         return self._scan(current, current.folders[-1:])
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> "StoredTable":
+    def replace(self, rows: DataFrame, tag: Tag = None) -> "StoredTable":
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         current = self.version()
-        if tag not in current.tags:
+        if not current.has(tag):
             folder = self._write(current, rows.write.parquet)
             self._commit(current, tag, folders=[folder], changes=[], schema=rows.schema.jsonValue())
         return self
@@ -129,12 +138,12 @@ class StoredTable(Output):
         """Start the table with ``rows`` unless it exists."""
         return self if self.exists() else self.replace(rows)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> "StoredTable":
+    def append(self, rows: DataFrame, tag: Tag = None) -> "StoredTable":
         """Add rows without rewriting the others; columns that they lack are null."""
         current = self.version()
         if not current.number:
             return self.replace(rows, tag)
-        if tag in current.tags:
+        if current.has(tag):
             return self
         if current.changes:
             # A pending change must not hide a row that is appended after it.
@@ -145,9 +154,7 @@ class StoredTable(Output):
         self._commit(current, tag, folders=[*current.folders, folder])
         return self
 
-    def merge(
-        self, rows: DataFrame, keys: Sequence[str], delete: str = "false", tag: str | None = None
-    ) -> "StoredTable":
+    def merge(self, rows: DataFrame, keys: Sequence[str], delete: str = "false", tag: Tag = None) -> "StoredTable":
         """Upsert one row per key, or delete the key where the SQL condition ``delete`` holds.
 
         Only the given rows are written. Null is a key value like any other.
@@ -155,7 +162,7 @@ class StoredTable(Output):
         current = self.version()
         if not current.number:
             return self.replace(rows.where(f"({delete}) IS NOT TRUE"), tag)
-        if tag in current.tags:
+        if current.has(tag):
             return self
         if current.changes and current.keys != list(keys):
             raise ValueError(f"{self._root.path} is keyed by {current.keys}, not by {list(keys)}")
