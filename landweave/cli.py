@@ -5,21 +5,26 @@ import datetime
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landweave import queries
+from landweave.plans.acreage import REPORTED_AGENCIES
+from landweave.plans.downloads import MANIFEST, PRODUCTS, publish_downloads
 from landweave.plans.nightly import STAGES, run_nightly
 from landweave.plans.release import publish_release, run_release
 from landweave.schemas import HOLDING_EDIT, LAND_UNIT, SHAPEFILE_DELIVERY
 from landweave.session import build_session
+from landweave.sources.store import Output
 from landweave.sources.tables import Tables
 from landweave.streaming.batches import read_inbox
 from landweave.streaming.deliveries import DeliveryImport
 from landweave.streaming.edit_log import DailyEdits, EditValidation
-from landweave.streaming.holdings import CurrentHoldings, ManagerAcres, UnitShapes
+from landweave.streaming.holdings import CurrentHoldings, ManagerAcres
 from landweave.streaming.registry import KeyRegistration
+from landweave.streaming.unit_shapes import UnitShapes
 
 # Name -> the job and the schema of the files in its inbox.
 STREAMS = {
@@ -48,12 +53,34 @@ def find_query(name: str) -> Callable[..., DataFrame]:
     return all_queries()[name]
 
 
+def _reported_agency(option: str) -> tuple[str, str]:
+    column, _, name = option.partition("=")
+    if column not in REPORTED_AGENCIES or not name:
+        raise argparse.ArgumentTypeError(f"expected COLUMN=NAME with a column among {', '.join(REPORTED_AGENCIES)}")
+    return column, name
+
+
+def _report_superseded(outputs: Iterable[Output]) -> None:
+    """Name the folders of earlier runs that nothing uses any more; expiring them is the user's decision."""
+    for output in outputs:
+        for folder in output.superseded():
+            print(f"superseded: {folder}", file=sys.stderr)
+
+
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
-    tables = Tables(spark, args.input)
-    outputs = run_nightly(tables, args.output, args.date, args.from_stage, args.stop_after, args.quick)
+    tables, agencies = Tables(spark, args.input), REPORTED_AGENCIES | dict(args.agency)
+    options = {"stop_after": args.stop_after, "quick": args.quick, "agencies": agencies}
+    outputs = run_nightly(tables, args.output, args.date, args.from_stage, **options)
     for publication in (*outputs.archives.values(), outputs.history_csv):
         if publication.exists():
             print(publication.folder())
+    _report_superseded(outputs.every_output())
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    published = publish_downloads(spark, args.build, args.output, args.product or PRODUCTS)
+    print(f"{args.output.rstrip('/')}/{MANIFEST}")
+    _report_superseded(published.values())
 
 
 def _release(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -72,7 +99,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    rows = find_query(args.name)(spark, args.input)
+    query = find_query(args.name)
+    if args.output and "out" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} stores nothing; use --save to keep its result")
+    rows = query(spark, args.input, **({"out": args.output} if args.output else {}))
     if args.save:
         rows.write.parquet(args.save)
     else:
@@ -97,6 +127,15 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("--from-stage", choices=STAGES, default=STAGES[0])
     nightly.add_argument("--stop-after", choices=STAGES)
     nightly.add_argument("--quick", action="store_true", help="leave super-units grown and ignore labels")
+    agency_help = "report this agency's acres in a history column such as usfs_acres; may be repeated"
+    nightly.add_argument(
+        "--agency", action="append", default=[], type=_reported_agency, metavar="COLUMN=NAME", help=agency_help
+    )
+    publish = commands.add_parser("publish", help="publish a build's stored layers and history at a fixed address")
+    publish.set_defaults(run=_publish)
+    publish.add_argument("--build", required=True, help="the output folder of the nightly build")
+    publish.add_argument("--output", required=True, help=f"the download folder, whose {MANIFEST} lists the files")
+    publish.add_argument("--product", action="append", choices=PRODUCTS, help="may be repeated; the default is all")
     release = command("release", _release, "build a release with stable ids")
     release.add_argument("--publish", action="store_true", help="also fill slivers and write zipped Shapefiles")
     stream = command("stream", _stream, "run a streaming job on the files that arrive in a folder")
@@ -105,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="such as '1 minute'; without it the job stops when nothing is waiting")
     query = command("query", _query, "run a ready-made query", writes=False)
     query.add_argument("name", choices=all_queries(), metavar="name")
+    query.add_argument("--output", help="a folder for the tables and files that the query stores, to keep them")
     query.add_argument("--save", help="a new folder for the result as Parquet; without it the first rows are shown")
     return parser
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from landweave.functions.jvm import call
-from landweave.functions.tiles import whole_plane
 
 # EPSG codes. Both geographic systems count as plain degrees: no datum shift is applied.
 DEGREES = 4326
@@ -144,12 +143,9 @@ def buffer(shape: Shape, distance: float) -> Column:
     return call("buffer", shape, F.lit(float(distance)))
 
 
-def simplify(shape: Shape, tolerance: float, tile: Column | str | None = None) -> Column:
-    """Drop vertices but keep a valid shape valid, with all its polygons and holes.
-
-    Vertices on the border of ``tile`` stay, so that pieces simplified apart still fit together.
-    """
-    return call("simplify", shape, F.lit(float(tolerance)), whole_plane() if tile is None else tile)
+def simplify(shape: Shape, tolerance: float) -> Column:
+    """Drop vertices but keep a valid shape valid, with all its polygons and holes, wherever its rings start."""
+    return call("simplify", shape, F.lit(float(tolerance)))
 
 
 def union(shapes: Column | str) -> Column:
@@ -157,6 +153,11 @@ def union(shapes: Column | str) -> Column:
     return call("union", shapes)
 
 
+def distance(shape: Shape, other: Shape) -> Column:
+    """The least planar distance between two valid shapes: 0 if they meet, null if one is empty."""
+    return call("distance", shape, other)
+
+
 def intersection(shape: Shape, other: Shape) -> Column:
     """The land in both valid shapes."""
     return call("intersection", shape, other)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 JAR = Path(__file__).with_name("landweave-geometry.jar")
 PREFIX = "lw_"
 BOX = "struct<xmin:double,ymin:double,xmax:double,ymax:double>"
+RUNS = f"array<struct<ring:int,area:double,run:int,points:binary,box:{BOX}>>"
+SEAMS = "array<struct<axis:int,line:double,low:double,high:double>>"
 
 # Java class -> function name -> result type. The function as_text is the nested class AsText.
 FUNCTIONS = {
@@ -28,6 +30,7 @@ FUNCTIONS = {
         "buffer": "binary",
         "simplify": "binary",
         "union": "binary",
+        "distance": "double",
         "intersection": "binary",
         "difference": "binary",
     },
@@ -35,10 +38,9 @@ FUNCTIONS = {
         "clip": "binary",
         "subdivide": "array<binary>",
         "area_within": "double",
-        "settle": "struct<open:binary,polygons:binary,holes:binary>",
-        "assemble": "binary",
         "near_pairs": "array<struct<a:int,b:int>>",
         "near_groups": "array<int>",
+        "linked_groups": "array<struct<node:bigint,component:bigint>>",
     },
     "BorderFunctions": {
         "weld": "binary",
@@ -46,9 +48,15 @@ FUNCTIONS = {
         "shared_length": "double",
         "stray_vertices": "array<struct<x:double,y:double>>",
         "snap_to": "binary",
-        "chains": f"array<struct<first:int,points:binary,box:{BOX}>>",
-        "spare_vertices": "array<array<int>>",
-        "drop_vertices": "binary",
+    },
+    "RunFunctions": {
+        "cut_runs": f"array<{RUNS}>",
+        "bends": "array<binary>",
+        "trace": f"array<struct<runs:{RUNS},chains:array<struct<points:binary,pins:binary>>,seams:{SEAMS}>>",
+        "stitch": RUNS,
+        "join_runs": "binary",
+        "swept_area": "double",
+        "kept_vertices": "array<array<int>>",
     },
 }
 

@@ -19,7 +19,7 @@ def whole_plane() -> Column:
     return F.expr("struct(double('-inf') xmin, double('-inf') ymin, double('inf') xmax, double('inf') ymax)")
 
 
-def widen(tile: Column, margin: float) -> Column:
+def widen(tile: Column, margin: Column | float) -> Column:
     """A box moved outwards by a margin on every side."""
     return box(tile["xmin"] - margin, tile["ymin"] - margin, tile["xmax"] + margin, tile["ymax"] + margin)
 
@@ -44,21 +44,6 @@ def area_within(shape: Column | str, tile: Column | str) -> Column:
     return call("area_within", shape, tile)
 
 
-def settle(shape: Column | str, tile: Column | str, guests: Column | str) -> Column:
-    """Sort the union of a tile's own shapes into what is final and what may still change.
-
-    ``guests`` are the boxes of shapes that reach in from other tiles. Rings that lie inside the
-    tile and clear of all guests are final, and are returned as ``polygons`` and loose ``holes``.
-    The rest is ``open``. With a null tile nothing is final.
-    """
-    return call("settle", shape, tile, guests)
-
-
-def assemble(parts: Column | str, holes: Column | str) -> Column:
-    """Put arrays of disjoint shapes and of their loose holes into one shape, without an overlay."""
-    return call("assemble", parts, holes)
-
-
 def near_pairs(members: Column | str, tile: Column | str, distance: float | None, across_blocks: Column) -> Column:
     """Positions ``a`` < ``b`` of the members that are at most ``distance`` apart, found by R-tree.
 
@@ -72,3 +57,8 @@ def near_pairs(members: Column | str, tile: Column | str, distance: float | None
 def near_groups(shapes: Column | str, distance: float) -> Column:
     """For each shape of an array, the lowest position reached in steps of at most ``distance``."""
     return call("near_groups", shapes, F.lit(float(distance)))
+
+
+def linked_groups(ends: Column | str) -> Column:
+    """For an array of ids that are linked two by two, each ``node`` with the lowest id it reaches as ``component``."""
+    return call("linked_groups", ends)

@@ -1,85 +1,53 @@
-"""Dissolves with a tolerance, which bridge narrow gaps and fill sliver holes."""
+"""Dissolves with a tolerance, which bridge narrow gaps and fill sliver holes.
+
+Whether a point is filled depends only on the land close to it. So a heavy group is
+grown and shrunk tile by tile, each with a rim of its neighbours' land, to the same border as in one piece.
+"""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from landweave.functions import geometry as geo
 from landweave.functions import tiles
-from landweave.operators.dissolve import (
-    assemble_parts,
-    group_stubs,
-    merge_by_tile,
-    open_outlines,
-    single_polygons,
-    union_of,
-    unite_tiles,
-)
-from landweave.operators.layers import TOLERANCE, buffer_layer, shrink_and_simplify
-from landweave.operators.relational import stack
-from landweave.operators.skew import task_count
-from landweave.operators.tiling import assign_tiles, split_by_weight, store_with_boxes
-from landweave.schemas import GEOMETRY
+from landweave.functions.runs import POINT_BYTES
+from landweave.operators.dissolve import Unions, unite
+from landweave.operators.layers import TOLERANCE, buffer_layer
 from landweave.settings import TILE_BYTES
-from landweave.sources.scratch import materialize
 
 # Round corners multiply a shape's vertices by up to this much.
 GROWTH_FACTOR = 8
 PIECES_PER_TILE = 16
-BYTES_PER_VERTEX = 16
 MIN_PIECE_VERTICES = 32
+# Growing and shrinking reach two tolerances, but which crowded vertices each ignores depends on twenty around them.
+RIM_IN_TOLERANCES = 48
 
 
 def dissolve_tolerant(layer: DataFrame, keys: Sequence[str], tolerance: float = TOLERANCE) -> DataFrame:
-    """One row per key with the union of its valid shapes, each grown by ``tolerance`` and left so."""
-    whole, pieces = _grow_light_groups(layer, keys, tolerance)
-    if pieces is None:
-        return whole
-    tasks = task_count(layer.sparkSession, GROWTH_FACTOR * pieces.agg(F.sum("wkb_bytes")).first()[0])
-    grown = store_with_boxes(buffer_layer(pieces.select(*keys, GEOMETRY).repartition(tasks), tolerance))
-    return whole.unionByName(assemble_parts(stack(group_stubs(grown, keys), merge_by_tile(grown, keys)), keys))
+    """One row per key: its valid shapes united, grown by ``tolerance`` and left so, with exact_acres and vertices."""
+    grown = unite_with_rims(layer, keys, tolerance).reshaped(partial(buffer_layer, distance=tolerance))
+    return grown.outlines().measured().rows()
 
 
-def close_gaps(layer: DataFrame, keys: Sequence[str], tolerance: float = TOLERANCE) -> DataFrame:
-    """One row per key: its valid shapes grown, united, shrunk and simplified, all by ``tolerance``.
+def close_gaps(
+    layer: DataFrame, keys: Sequence[str], tolerance: float = TOLERANCE, sums: Sequence[str] = ()
+) -> DataFrame:
+    """One row per key: its valid shapes united, grown, shrunk and simplified, all by ``tolerance``.
 
-    ``closed_acres`` measures the shape before it is simplified. Whether a point is filled depends
-    only on the land within twice the tolerance, so a heavy group is closed and simplified tile by
-    tile, each with a rim of its neighbours' land, and then joined along the seams.
+    ``closed_acres`` measures the shape before it is simplified, and ``exact_acres`` and ``vertices`` after.
     """
-    grown, pieces = _grow_light_groups(layer, keys, tolerance)
-    whole = shrink_and_simplify(grown, tolerance)
-    if pieces is None:
-        return whole
-    closed = materialize(_close_by_tile(pieces, keys, tolerance))
-    stubs = group_stubs(pieces, keys).withColumn("closed_acres", geo.area("polygons"))
-    parts = stack(stubs, closed.drop("open"), merge_by_tile(open_outlines(closed, keys), keys))
-    return whole.unionByName(assemble_parts(parts, keys, ["closed_acres"]))
+    unions = unite_with_rims(layer, keys, tolerance, sums)
+    closed = unions.reshaped(lambda rows: buffer_layer(buffer_layer(rows, tolerance), -tolerance))
+    return closed.outlines().measured("closed_acres").simplified(tolerance).measured().rows()
+
+
+def unite_with_rims(layer: DataFrame, keys: Sequence[str], tolerance: float, sums: Sequence[str] = ()) -> Unions:
+    """Unions that are fit to be grown and shrunk by ``tolerance``."""
+    budget = growth_budget(layer)
+    pieces = partial(tiles.subdivide, max_vertices=max(MIN_PIECE_VERTICES, budget // PIECES_PER_TILE // POINT_BYTES))
+    return unite(layer, keys, sums, budget=budget, margin=RIM_IN_TOLERANCES * tolerance, pieces=pieces)
 
 
 def growth_budget(layer: DataFrame) -> int:
     """The WKB that a tile may hold if its shapes are going to be grown."""
     return max(1, TILE_BYTES.of(layer.sparkSession) // GROWTH_FACTOR)
-
-
-def _grow_light_groups(layer: DataFrame, keys: Sequence[str], tolerance: float) -> tuple[DataFrame, DataFrame | None]:
-    """The grown unions of the light groups, and the shapes of any heavy groups cut into small pieces."""
-    light, heavy = split_by_weight(layer.select(*keys, GEOMETRY), keys, growth_budget(layer))
-    grown = buffer_layer(light, tolerance).groupBy(*keys).agg(union_of().alias(GEOMETRY))
-    if heavy is None:
-        return grown, None
-    piece_vertices = max(MIN_PIECE_VERTICES, growth_budget(layer) // PIECES_PER_TILE // BYTES_PER_VERTEX)
-    return grown, store_with_boxes(single_polygons(heavy, keys, (), tiles.subdivide(GEOMETRY, piece_vertices)))
-
-
-def _close_by_tile(pieces: DataFrame, keys: Sequence[str], tolerance: float) -> DataFrame:
-    rim = 3 * tolerance
-    tile = F.col("tile")
-    tiling = assign_tiles(pieces, keys, growth_budget(pieces), margin=rim)
-    nearby = tiling.shuffled().withColumn(GEOMETRY, tiles.clip(GEOMETRY, tiles.widen(tile, rim)))
-    grown = unite_tiles(buffer_layer(nearby, tolerance), tiling.most_salts, keys, [GEOMETRY])
-    closed = buffer_layer(grown, -tolerance).withColumn(GEOMETRY, tiles.clip(GEOMETRY, tile))
-    settled = tiles.settle(geo.simplify(GEOMETRY, tolerance, tile), tiles.widen(tile, -tolerance / 2), F.array())
-    measured = closed.select(*keys, geo.acres(GEOMETRY).alias("closed_acres"), settled.alias("settled"))
-    return measured.select(*keys, "closed_acres", "settled.*")

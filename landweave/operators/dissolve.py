@@ -1,13 +1,13 @@
 """Dissolves: the union of each group's shapes, however large the group.
 
 A group within the tile budget is united in one step after one shuffle. A heavier group is united
-tile by tile. Polygons and holes that no shape of another tile can reach are then final and are set
-aside; only outlines that cross a seam go on to the next, coarser level. No shape is cut, so the
-result has the same vertices as a union in one piece, and the last step just puts rings together.
+tile by tile, from all shapes that touch the tile, and each tile contributes the border that lies
+inside it. Those chains are then stitched by their end points. No shape is cut and no overlay sees
+more than one tile, yet the result has the same vertices as a union in one piece.
 """
 
-import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 from landweave.functions import geometry as geo
 from landweave.functions import tiles
 from landweave.operators.layers import repair_layer
+from landweave.operators.outlines import Outlines, trace_runs
 from landweave.operators.relational import stack, sums_of
-from landweave.operators.tiling import AT_HOME, Tiling, assign_tiles, split_by_weight, store_with_boxes, weigh
+from landweave.operators.tiling import assign_tiles, split_by_weight, store_with_boxes, weigh
 from landweave.schemas import GEOMETRY
 from landweave.settings import TILE_BYTES
 from landweave.sources.scratch import materialize
 
-# An outline can be longer than the budget, so once levels stop shrinking they are allowed this much more.
-BUDGET_GROWTH = 4
 SALTS_PER_MERGE = 16
+EVERYTHING = ["_all"]
 
 Prepare = Callable[[DataFrame], DataFrame]
 
@@ -33,11 +33,55 @@ def unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def as_one_group(layer: DataFrame) -> DataFrame:
+    """Give all rows the same key, ``EVERYTHING``. A literal would turn the joins on it into nested loops."""
+    return weigh(layer).withColumn(*EVERYTHING, F.least("wkb_bytes", F.lit(0)))
+
+
 def union_of(shape: Column | str = GEOMETRY) -> Column:
     """The aggregate union of a group of bounded size; sorting makes it independent of row order."""
     return geo.union(F.sort_array(F.collect_set(shape)))
 
 
+@dataclass(frozen=True)
+class Unions:
+    """The land of each key: ``light`` rows hold theirs, while that of the ``heavy`` rows, if any, is ``tiled``.
+
+    A tiled row's shape is right within its ``tile``; what lies beyond may be incomplete.
+    """
+
+    keys: Sequence[str]
+    light: DataFrame
+    heavy: DataFrame | None = None
+    tiled: DataFrame | None = None
+
+    def stored(self) -> "Unions":
+        """With the tiles united once, for more than one use."""
+        return self if self.heavy is None else replace(self, tiled=materialize(self.tiled))
+
+    def reshaped(self, step: Prepare) -> "Unions":
+        """After a change of shapes that reaches no farther than the margin with which they were tiled."""
+        return replace(self, light=step(self.light), tiled=None if self.heavy is None else step(self.tiled))
+
+    def measured_parts(self, acres: str) -> DataFrame:
+        """All land as rows of bounded shapes. One row of each key has the unrounded acres of all of them."""
+        stored = self.stored()
+        measured = stored.outlines().measured(acres)
+        if self.heavy is None:
+            return measured.light
+        figures = measured.heavy.withColumn(GEOMETRY, F.when(F.col("_has_shape"), geo.empty())).drop("_has_shape")
+        return stack(measured.light, figures, stored.heavy_parts())
+
+    def heavy_parts(self) -> DataFrame:
+        """The land of the heavy groups, as one bounded shape per tile."""
+        return self.tiled.select(*self.keys, tiles.clip(GEOMETRY, "tile").alias(GEOMETRY))
+
+    def outlines(self) -> Outlines:
+        """The whole shapes, with no trace of the tiles."""
+        runs = None if self.heavy is None else trace_runs(self.tiled, self.keys)
+        return Outlines(self.keys, self.light, self.heavy, runs)
+
+
 def dissolve(
     layer: DataFrame, keys: Sequence[str], sums: Sequence[str] = (), prepare: Prepare = unchanged
 ) -> DataFrame:
@@ -46,8 +90,9 @@ def dissolve(
     Null keys group together. Null shapes are skipped, and a group with no other gives null.
     ``prepare`` is a row-by-row step on the shapes; it runs after the groups were sized, so only once.
     """
-    whole, parts = dissolve_in_parts(layer, keys, sums, prepare)
-    return whole if parts is None else whole.unionByName(assemble_parts(parts, keys, sums))
+    if not keys:
+        return dissolve(as_one_group(layer), EVERYTHING, sums, prepare).drop(*EVERYTHING)
+    return unite(layer, keys, sums, prepare).outlines().rows()
 
 
 def dissolve_clean(layer: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
@@ -55,28 +100,45 @@ def dissolve_clean(layer: DataFrame, keys: Sequence[str], sums: Sequence[str] =
     return dissolve(layer, keys, sums, repair_layer)
 
 
+def dissolve_measured(layer: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
+    """``dissolve_clean`` with ``exact_acres`` and ``vertices``, which a heavy group adds up from its parts."""
+    return unite(layer, keys, sums, repair_layer).outlines().measured().rows()
+
+
+def dissolve_into_tracts(layer: DataFrame, keys: Sequence[str], prepare: Prepare = unchanged) -> DataFrame:
+    """One row per polygon of each group's exact union, for groups whose whole union is too large for one row."""
+    return unite(layer, keys, (), prepare).outlines().tracts()
+
+
 def dissolved_holes(layer: DataFrame, keys: Sequence[str], prepare: Prepare = unchanged) -> DataFrame:
     """One row per hole of each group's union, found without putting a heavy group together."""
-    whole, parts = dissolve_in_parts(layer, keys, (), prepare)
-    found = [whole.select(*keys, F.explode(geo.holes(GEOMETRY)).alias(GEOMETRY))]
-    if parts is not None:
-        inner, loose = (F.coalesce(rings, F.array()) for rings in (geo.holes("polygons"), geo.polygons("holes")))
-        found.append(parts.select(*keys, F.explode(F.concat(inner, loose)).alias(GEOMETRY)))
-    return stack(*found)
-
-
-def dissolve_in_parts(
-    layer: DataFrame, keys: Sequence[str], sums: Sequence[str], prepare: Prepare
-) -> tuple[DataFrame, DataFrame | None]:
-    """The unions of the light groups, and the final parts of the heavy groups if there are any."""
-    needed = weigh(layer).select(*keys, *sums, GEOMETRY, "wkb_bytes")
-    light, heavy = split_by_weight(needed, keys, TILE_BYTES.of(layer.sparkSession))
+    return unite(layer, keys, (), prepare).outlines().holes()
+
+
+def unite(
+    layer: DataFrame,
+    keys: Sequence[str],
+    sums: Sequence[str] = (),
+    prepare: Prepare = unchanged,
+    budget: int | None = None,
+    margin: float = 0.0,
+    pieces: Callable[[str], Column] = geo.polygons,
+) -> Unions:
+    """Unite light groups whole, and heavy ones per tile from the ``pieces`` of their shapes within ``margin`` of it."""
+    budget = budget or TILE_BYTES.of(layer.sparkSession)
+    light, heavy = split_by_weight(weigh(layer).select(*keys, *sums, GEOMETRY, "wkb_bytes"), keys, budget)
     whole = prepare(light).groupBy(*keys).agg(union_of().alias(GEOMETRY), *sums_of(sums))
     if heavy is None:
-        return whole, None
-    prepared = prepare_once_per_copy(heavy, sums, prepare)
-    boxed = store_with_boxes(single_polygons(prepared, keys, sums, geo.polygons(GEOMETRY)))
-    return whole, stack(group_stubs(boxed, keys, sums), merge_by_tile(boxed, keys))
+        return Unions(keys, whole)
+    boxed = store_with_boxes(_one_by_one(prepare_once_per_copy(heavy, sums, prepare), keys, sums, pieces(GEOMETRY)))
+    tiling = assign_tiles(boxed, keys, budget, margin)
+    tiled = unite_tiles(tiling.shuffled(), tiling.most_salts, keys, [GEOMETRY])
+    return Unions(keys, whole, heavy_rows(boxed, keys, sums), tiled)
+
+
+def heavy_rows(parts: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """The row of each heavy group but for its shape: the sums, and whether the shape is other than null."""
+    return parts.groupBy(*keys).agg((F.count(GEOMETRY) > 0).alias("_has_shape"), *sums_of(sums))
 
 
 def prepare_once_per_copy(heavy: DataFrame, sums: Sequence[str], prepare: Prepare) -> DataFrame:
@@ -85,7 +147,7 @@ def prepare_once_per_copy(heavy: DataFrame, sums: Sequence[str], prepare: Prepar
     return prepared.withColumns({name: F.col(name) * F.col("_copies") for name in sums}).drop("_copies")
 
 
-def single_polygons(layer: DataFrame, keys: Sequence[str], sums: Sequence[str], pieces: Column) -> DataFrame:
+def _one_by_one(layer: DataFrame, keys: Sequence[str], sums: Sequence[str], pieces: Column) -> DataFrame:
     """One row per piece of each shape, the first carrying the sums; null and empty shapes keep a row."""
     stub = F.when(F.col(GEOMETRY).isNotNull(), geo.empty()).alias("_stub")
     rows = layer.select(*keys, *sums, stub, pieces.alias("_pieces"))
@@ -94,54 +156,6 @@ def single_polygons(layer: DataFrame, keys: Sequence[str], sums: Sequence[str],
     return exploded.selectExpr(*keys, f"coalesce(_piece, _stub) AS {GEOMETRY}", *counted_once)
 
 
-def group_stubs(boxed: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
-    """One part without land for each group: it carries the sums and keeps groups without land alive."""
-    has_shape = F.count(GEOMETRY) > 0
-    return boxed.groupBy(*keys).agg(F.when(has_shape, geo.empty()).alias("polygons"), *sums_of(sums))
-
-
-def merge_by_tile(boxed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Unite each group level by level into rows of final, disjoint ``polygons`` and their loose ``holes``."""
-    budget = TILE_BYTES.of(boxed.sparkSession)
-    parts, bytes_before = [], math.inf
-    while True:
-        tiling = assign_tiles(boxed, keys, budget)
-        merged = _unite_and_settle(tiling, keys)
-        if not tiling.divided and tiling.most_salts == 1:
-            return stack(*parts, merged).drop("open")
-        parts.append(materialize(merged))
-        boxed = open_outlines(parts[-1], keys)
-        if tiling.wkb_bytes > bytes_before / 2:
-            budget *= BUDGET_GROWTH
-        bytes_before = tiling.wkb_bytes
-
-
-def open_outlines(settled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The polygons that a level left open, ready to be tiled again."""
-    return store_with_boxes(settled.select(*keys, F.explode(geo.polygons("open")).alias(GEOMETRY)))
-
-
-def _unite_and_settle(tiling: Tiling, keys: Sequence[str]) -> DataFrame:
-    # A shape is united in its home tile; to the others it only sends its box.
-    rows = tiling.rows.selectExpr(
-        *keys,
-        "tile_id",
-        "salt",
-        "if(salts = 1, tile, NULL) AS tile",
-        f"if({AT_HOME}, {GEOMETRY}, NULL) AS {GEOMETRY}",
-        f"if({AT_HOME}, NULL, box) AS guest",
-    )
-    grouped = rows.repartition(tiling.tasks, "tile_id", "salt").groupBy(*keys, "tile_id", "salt", "tile")
-    settled = tiles.settle(union_of(), "tile", F.collect_set("guest"))
-    return grouped.agg(settled.alias("settled")).select(*keys, "settled.*")
-
-
-def assemble_parts(parts: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
-    """One row per group from its final parts, which together are no larger than that row."""
-    shape = tiles.assemble(F.sort_array(F.collect_list("polygons")), F.sort_array(F.collect_list("holes")))
-    return parts.groupBy(*keys).agg(shape.alias(GEOMETRY), *sums_of(sums))
-
-
 def unite_tiles(
     rows: DataFrame, most_salts: int, keys: Sequence[str], shapes: Sequence[str], sums: Sequence[str] = ()
 ) -> DataFrame:
@@ -150,14 +164,14 @@ def unite_tiles(
     The salts of a pile are united a few at a time, so no step takes in more than a few tiles' worth.
     """
 
-    def unite(some: DataFrame) -> DataFrame:
+    def unite_salts(some: DataFrame) -> DataFrame:
         unions = [union_of(name).alias(name) for name in shapes]
         return some.groupBy(*keys, "tile_id", "salt", "salts", "tile").agg(*unions, *sums_of(sums))
 
     if most_salts == 1:
-        return unite(rows).drop("tile_id", "salt", "salts")
-    piles = unite(rows.where("salts > 1"))
+        return unite_salts(rows).drop("tile_id", "salt", "salts")
+    piles = unite_salts(rows.where("salts > 1"))
     while most_salts > 1:
-        piles = unite(piles.withColumn("salt", F.expr(f"int(salt DIV {SALTS_PER_MERGE})")))
+        piles = unite_salts(piles.withColumn("salt", F.expr(f"int(salt DIV {SALTS_PER_MERGE})")))
         most_salts = -(-most_salts // SALTS_PER_MERGE)
-    return unite(rows.where("salts = 1")).unionByName(piles).drop("tile_id", "salt", "salts")
+    return unite_salts(rows.where("salts = 1")).unionByName(piles).drop("tile_id", "salt", "salts")

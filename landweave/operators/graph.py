@@ -1,7 +1,5 @@
 """Connected components and shortest paths on tables of undirected edges between ids ``a`` and ``b``."""
 
-import heapq
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,15 +7,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landweave.functions import tiles
 from landweave.operators.relational import stack
 from landweave.operators.skew import join_lookup
-from landweave.session import ship_with_tasks
+from landweave.session import attach, ship_with_tasks
 from landweave.settings import TASK_EDGES
+from landweave.sources.buckets import clustered, in_buckets_of
 from landweave.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
+REGIONS = "region bigint, nodes array<bigint>, lists array<int>, bounds array<int>, neighbours array<int>"
 REACHED = "region bigint, node bigint, steps int, source bigint"
+UNREACHED = 2**62
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,16 +30,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pass uses ids as priorities, which folds stars around a lowest id at once. When the count of
     edges left fits in a task, they are resolved there.
     """
-    limit = TASK_EDGES.of(edges.sparkSession)
+    limit = TASK_EDGES.of(attach(edges.sparkSession))
     edges = materialize(edges.select("a", "b"))
     merges = []
-    while not merges or edges.count() > limit:
+    while edges.count() > limit:
         priority = f"xxhash64(other, {len(merges)})" if merges else "other"
         around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
         merges.append(materialize(around.groupBy("node").agg(F.expr(f"min_by(other, {priority}) AS component"))))
         merged = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
         edges = materialize(merged.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    labels = edges.coalesce(1).mapInArrow(_label_remaining, "node bigint, component bigint")
+    ends = edges.coalesce(1).agg(F.flatten(F.collect_list(F.array("a", "b").cast("array<bigint>"))).alias("ends"))
+    labels = ends.select(F.inline(tiles.linked_groups("ends")))
     for merge in reversed(merges):
         labels = _relabel(merge, "component", labels)
     return labels
@@ -53,20 +56,6 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _label_remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.column_stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    nodes, positions = np.unique(np.concatenate(ends), return_inverse=True)
-    a, b = positions.reshape(-1, 2).T
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-
 def nearest_source(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """For each ``node`` that can be reached, the fewest ``steps`` and the lowest ``source`` at that distance.
 
@@ -74,20 +63,22 @@ def nearest_source(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     searches each region to its end and then exchanges what was found at the nodes that regions
     share, so passes are needed per region crossed, not per step, and only for regions that changed.
     """
-    ends = edges.selectExpr("region", "explode(array(a, b)) AS node").distinct()
+    packed = edges.select("region", "a", "b").groupBy("region").applyInArrow(_pack_region, REGIONS)
+    regions = materialize(clustered(packed, ["region"]))
+    ends = regions.select("region", F.explode("nodes").alias("node"))
     shared = ends.groupBy("node").count().where("count > 1").select("node")
     gates = join_lookup(ends, shared, ["node"], "left_semi")
-    frontier = join_lookup(ends, seeds, ["node"], "inner")
+    frontier = materialize(join_lookup(ends, seeds, ["node"], "inner"))
     found = [seeds]
     while True:
-        active = join_lookup(edges, frontier.select("region").distinct(), ["region"], "left_semi")
-        regions = stack(active.select("region", "a", "b"), frontier).groupBy("region")
-        found.append(materialize(regions.applyInArrow(_search_region, REACHED)))
+        starts = frontier.groupBy("region").agg(F.collect_list(F.struct("node", "steps", "source")).alias("starts"))
+        active = in_buckets_of(regions, frontier, ["region"]).join(starts, "region")
+        found.append(materialize(active.mapInArrow(_search_regions, REACHED)))
         at_gates = join_lookup(found[-1], gates.select("node"), ["node"], "left_semi")
         gates = materialize(_best(stack(gates, at_gates), "region", "node"))
         known = gates.selectExpr("region", "node", "struct(steps, source) AS known")
         frontier = join_lookup(known, _best(gates, "node"), ["node"], "inner")
-        frontier = frontier.where("known <> struct(steps, source)").drop("known")
+        frontier = materialize(frontier.where("known <> struct(steps, source)").drop("known"))
         if frontier.isEmpty():
             return _best(stack(*found), "node")
 
@@ -97,25 +88,47 @@ def _best(labels: DataFrame, *keys: str) -> DataFrame:
     return labels.groupBy(*keys).agg(best).select(*keys, "best.*")
 
 
-def _search_region(rows: pa.Table) -> pa.Table:
-    """Dijkstra's search over the edge rows of one region, starting from its frontier rows."""
-
-    def tuples(*names: str) -> zip:
-        return zip(*rows.select(names).drop_null().to_pydict().values())
-
-    neighbours = defaultdict(list)
-    for a, b in tuples("a", "b"):
-        neighbours[a].append(b)
-        neighbours[b].append(a)
-    queue = sorted(tuples("steps", "source", "node"))
-    reached = {}
-    while queue:
-        steps, source, node = heapq.heappop(queue)
-        if node not in reached:
-            reached[node] = (steps, source)
-            for other in neighbours[node]:
-                if other not in reached:
-                    heapq.heappush(queue, (steps + 1, source, other))
-    steps, sources = zip(*reached.values())
-    region = pa.repeat(rows["region"][0], len(reached))
-    return pa.table({"region": region, "node": list(reached), "steps": pa.array(steps, pa.int32()), "source": sources})
+def _pack_region(edges: pa.Table) -> pa.Table:
+    """A region as one row of adjacency lists. Nodes with the same neighbours share a list, so a pile has one or two."""
+    nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
+    (a, b), lots = ends.reshape(2, -1), np.random.default_rng(0).integers(2**63, size=len(nodes))
+    layouts = []
+    # The members of a clique have the same neighbours only if each counts itself.
+    for loops in (a[:0], np.arange(len(nodes))):
+        owners, neighbours, prints = np.concatenate([a, b, loops]), np.concatenate([b, a, loops]), np.zeros_like(lots)
+        np.add.at(prints, owners, lots[neighbours])
+        _, firsts, lists = np.unique(prints, return_index=True, return_inverse=True)
+        listed = np.flatnonzero(firsts[lists[owners]] == owners)
+        listed = listed[np.argsort(lists[owners[listed]])]
+        layouts.append((lists, np.searchsorted(lists[owners[listed]], np.arange(len(firsts) + 1)), neighbours[listed]))
+    smallest = [[column.astype(np.int32)] for column in min(layouts, key=lambda layout: len(layout[2]))]
+    return pa.table([edges["region"][:1], [nodes], *smallest], ["region", "nodes", "lists", "bounds", "neighbours"])
+
+
+def _search_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_struct_array():
+            nodes, *graph = (row[name].values.to_numpy() for name in ("nodes", "lists", "bounds", "neighbours"))
+            starts, steps, sources = (column.to_numpy() for column in row["starts"].values.flatten())
+            sources, ranks = np.unique(sources, return_inverse=True)
+            labels = np.full(len(nodes), UNREACHED)
+            labels[np.searchsorted(nodes, starts)] = steps.astype(np.int64) * len(sources) + ranks
+            reached = np.flatnonzero(_spread(labels, len(sources), *graph) < UNREACHED)
+            steps, ranks = np.divmod(labels[reached], len(sources))
+            columns = [pa.repeat(row["region"], len(reached)), nodes[reached], steps.astype(np.int32), sources[ranks]]
+            yield pa.record_batch(columns, ["region", "node", "steps", "source"])
+
+
+def _spread(labels: np.ndarray, step: int, lists: np.ndarray, bounds: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+    """Lower each label to that of a neighbour plus ``step``, one level of the search at a time."""
+    waiting = np.flatnonzero(labels < UNREACHED)
+    while len(waiting):
+        waiting = waiting[np.argsort(labels[waiting])]
+        level, waiting = np.split(waiting, [np.count_nonzero(labels[waiting] // step == labels[waiting[0]] // step)])
+        opened, best = np.unique(lists[level], return_index=True)
+        sizes = bounds[opened + 1] - bounds[opened]
+        targets = neighbours[np.arange(sizes.sum()) + np.repeat(bounds[opened + 1] - np.cumsum(sizes), sizes)]
+        before = labels[targets]
+        np.minimum.at(labels, targets, np.repeat(labels[level[best]] + step, sizes))
+        waiting = np.union1d(waiting, targets[labels[targets] < before])
+    return labels

@@ -1,12 +1,18 @@
 """Shape operations on a whole layer: a DataFrame with a ``wkb_geometry`` column. None shuffles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from landweave.functions import geometry as geo
-from landweave.schemas import GEOMETRY
+from landweave.schemas import GEOMETRY, MEASURES
 
 # In degrees, about a metre. Growing by it bridges gaps narrower than twice as much.
 TOLERANCE = 0.00001
+SLIVER_WIDTH_METRES = 2
+
+
+def is_sliver(measure: Column) -> Column:
+    """Whether a shape that was measured in metres has a mean width, twice its area by its border, under two."""
+    return 2 * measure["area"] < SLIVER_WIDTH_METRES * measure["length"]
 
 
 def invalid_features(layer: DataFrame) -> DataFrame:
@@ -60,6 +66,16 @@ def add_exact_acres(layer: DataFrame, name: str = "acres") -> DataFrame:
     return layer.withColumn(name, geo.acres(GEOMETRY))
 
 
+def round_acres(layer: DataFrame, name: str = "acres") -> DataFrame:
+    """Add the ``exact_acres`` of a measured layer to three decimals."""
+    return layer.withColumn(name, geo.published_acres(layer["exact_acres"]))
+
+
+def unround_acres(layer: DataFrame, name: str = "acres") -> DataFrame:
+    """A stored layer without its ``MEASURES``, and with the unrounded acres in the named column."""
+    return layer.withColumn(name, layer["exact_acres"]).drop(*MEASURES)
+
+
 def add_vertex_count(layer: DataFrame, name: str = "vertices") -> DataFrame:
     """Add each shape's number of points, closing points included."""
     return layer.withColumn(name, geo.vertices(GEOMETRY))

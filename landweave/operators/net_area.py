@@ -18,8 +18,8 @@ from landweave.operators.tiling import assign_tiles, split_by_weight, store_with
 from landweave.schemas import GEOMETRY
 from landweave.settings import TILE_BYTES
 
-# An edge that is straight in degrees bends slightly out of the box around its projected ends.
-BEND_METRES = 1.0
+# An edge that is straight in degrees is a curve in the projection, whose radius is never below this many metres.
+TIGHTEST_BEND = 3e6
 
 
 def unions_by_tile(
@@ -46,7 +46,8 @@ def unions_by_tile(
     if heavy is None:
         return whole
     boxed = store_with_boxes(prepare_once_per_copy(heavy, sums, prepare), geo.bounds(geo.transform(GEOMETRY)))
-    tiling = assign_tiles(boxed, keys, budget, margin=BEND_METRES)
+    bulge = F.expr(f"(pow(box.xmax - box.xmin, 2) + pow(box.ymax - box.ymin, 2)) / {8 * TIGHTEST_BEND}")
+    tiling = assign_tiles(boxed.withColumn("box", tiles.widen(F.col("box"), bulge)), keys, budget, margin=1.0)
     tiled = unite_tiles(tiling.shuffled().withColumns(shapes), tiling.most_salts, [*keys, *by], list(shapes))
     no_land = [F.when(F.count(shape) > 0, geo.empty()).alias(name) for name, shape in shapes.items()]
     return stack(whole, tiled, boxed.groupBy(*keys, *by).agg(plane, *no_land, *sums_of(sums)))

@@ -5,38 +5,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landweave.functions import borders
-from landweave.operators.layers import make_layer_valid
+from landweave.functions import geometry as geo
+from landweave.functions.runs import POINT_BYTES, bends, cut_runs
+from landweave.operators.outlines import join_runs, simplify_runs
 from landweave.operators.skew import join_lookup
-from landweave.operators.tiling import assign_tiles, store_with_boxes
 from landweave.schemas import GEOMETRY
-from landweave.settings import TILE_BYTES
+from landweave.sources.scratch import materialize
 
 # In degrees, about five metres: less than a pixel until a web map shows single streets.
 WEB_TOLERANCE = 0.00005
-# Each shortcut is checked against every border of its tile, so these tiles are kept small.
-BUDGET_SHARE = 8
-# Chains must be short next to a tile, or the grid could not part them.
-TILE_BYTES_PER_CHAIN_EDGE = 4096
 
 
 def simplify_together(layer: DataFrame, keys: Sequence[str], tolerance: float = WEB_TOLERANCE) -> DataFrame:
     """Thin out the vertices of a stored layer of valid shapes, unique by ``keys``, without new gaps or overlaps.
 
-    Borders travel to the tiles as short chains, never as whole shapes. The one tile that holds a
-    vertex decides, seeing all borders around it, whether it goes, and then it goes from every shape
-    that has it. Junctions stay, and so do the vertices of a pile too deep to be seen at once.
+    Borders are cut into runs at the junctions where they meet or part, so neighbours have the very same
+    runs. Each distinct run is simplified once, however many shapes share it, clear of all other borders.
     """
-    budget = max(1, TILE_BYTES.of(layer.sparkSession) // BUDGET_SHARE)
-    chains = layer.select(*keys, F.inline(borders.chains(GEOMETRY, max(1, budget // TILE_BYTES_PER_CHAIN_EDGE))))
-    boxed = store_with_boxes(chains.withColumn("wkb_bytes", F.length("points").cast("bigint")), F.col("box"))
-    tiling = assign_tiles(boxed, [], budget)
-    members = F.sort_array(F.collect_list(F.struct("points", "first", *keys))).alias("chain")
-    gathered = tiling.shuffled().where("salts = 1").groupBy("tile_id", "salt", "tile").agg(members)
-    decided = gathered.withColumn("spare", borders.spare_vertices("chain.points", "tile", tolerance))
-    per_chain = decided.select(F.inline(F.arrays_zip("chain", "spare"))).selectExpr(
-        *(f"chain.{key}" for key in keys), "transform(spare, position -> chain.first + position) AS spare"
-    )
-    per_shape = per_chain.groupBy(*keys).agg(F.flatten(F.collect_list("spare")).alias("_spare"))
-    marked = join_lookup(layer, per_shape, keys, nulls_match=True)
-    return make_layer_valid(marked.withColumn(GEOMETRY, borders.drop_vertices(GEOMETRY, "_spare")).drop("_spare"))
+    point, before, after = (F.substring("bend", 1 + POINT_BYTES * number, POINT_BYTES) for number in range(3))
+    course = F.xxhash64(F.least(before, after), F.greatest(before, after)).alias("course")
+    vertices = layer.select(*keys, F.explode(bends(GEOMETRY)).alias("bend")).select(*keys, point.alias("point"), course)
+    junctions = vertices.groupBy("point").agg((F.min("course") != F.max("course")).alias("forks")).where("forks")
+    own_junctions = join_lookup(vertices, junctions, ["point"], "left_semi")
+    pins = own_junctions.groupBy(*keys).agg(F.collect_set("point").alias("pins"))
+
+    pinned = join_lookup(layer.select(*keys, GEOMETRY), pins, keys, nulls_match=True)
+    polygons = pinned.select(*keys, F.posexplode(cut_runs(GEOMETRY, "pins")).alias("tract", "runs"))
+    runs = materialize(polygons.select(*keys, "tract", F.lit(0).alias("piece"), F.inline("runs")))
+    simpler = join_runs(simplify_runs(runs, [], tolerance), keys)
+    landless = layer.withColumn(GEOMETRY, F.when(F.isnotnull(GEOMETRY), geo.empty()))
+    joined = join_lookup(landless, simpler.withColumnRenamed(GEOMETRY, "_simpler"), keys, nulls_match=True)
+    return joined.withColumn(GEOMETRY, F.coalesce("_simpler", GEOMETRY)).drop("_simpler")

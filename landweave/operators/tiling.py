@@ -6,6 +6,7 @@ A shape goes to every tile that its box touches. Where shapes are piled on one s
 part them; such a tile is salted instead. Only ids, boxes and weights are read to decide all this.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -30,9 +31,11 @@ MIN_SHAPES_PER_TILE = 8
 # Tiles that are still crowded after this many divisions are salted.
 MAX_DIVISIONS = 10
 
-WORKING_COLUMNS = {"box", "grid", "guest", "holes", "open", "polygons", "row_no", "salt", "salts", "tile", "tile_id"}
-# True in exactly one of the tiles that a shape goes to.
-AT_HOME = "box.xmin >= tile.xmin AND box.xmin < tile.xmax AND box.ymin >= tile.ymin AND box.ymin < tile.ymax"
+# Grids are shifted by this share of their extent, so that their lines miss the round coordinates of real borders.
+GRID_SHIFT = 0.000_314_159
+MEETINGS_PER_TASK = 4
+
+WORKING_COLUMNS = set("area box grid piece points region ring row_no run salt salts tile tile_id tract".split())
 
 
 @dataclass(frozen=True)
@@ -53,6 +56,18 @@ class Tiling:
         """The rows, with those of one tile and salt in one task."""
         return self.rows.repartition(self.tasks, "tile_id", "salt")
 
+    def meetings(self, keys: Sequence[str], member: Column) -> DataFrame:
+        """Bounded batches of ``members``, each a ``region``, such that any two rows of a tile meet in one.
+
+        An ordinary tile is one batch. In a pile every salt ``low`` meets every salt ``high`` in a batch of its own.
+        """
+        paired = self.rows.withColumn("_other", F.expr("explode(sequence(0, salts - 1))")).withColumns(
+            {"_member": member, "low": F.least("salt", "_other"), "high": F.greatest("salt", "_other")}
+        )
+        tasks = max(self.tasks, math.comb(self.most_salts + 1, 2) // MEETINGS_PER_TASK)
+        regions = paired.withColumn("region", F.xxhash64("tile_id", "low", "high")).repartition(tasks, "region")
+        return regions.groupBy(*keys, "region", "low", "high", "tile").agg(F.collect_list("_member").alias("members"))
+
 
 def weigh(layer: DataFrame) -> DataFrame:
     """Add each row's weight, ``wkb_bytes``, unless it has one.
@@ -76,9 +91,10 @@ def split_by_weight(
     heavy_count, light_bytes = census.selectExpr("count(_group)", "sum(if(_group IS NULL, wkb_bytes, 0))").first()
     light, heavy = rows, None
     if heavy_count:
-        heavy_groups = broadcast_if_few(census.select("_group"), heavy_count)
-        light = rows.join(heavy_groups, "_group", "left_anti") if light_bytes else rows.where("false")
-        heavy = rows.join(heavy_groups, "_group", "left_semi").drop("_group", "wkb_bytes")
+        heavy_groups = broadcast_if_few(census.selectExpr("_group", "true AS is_heavy"), heavy_count)
+        sides = join_lookup(rows, heavy_groups, ["_group"]).fillna({"is_heavy": False}).drop("_group", "wkb_bytes")
+        sides = materialize(sides, "is_heavy")
+        light, heavy = (sides.where(side).drop("is_heavy") for side in ("NOT is_heavy", "is_heavy"))
     return light.drop("_group", "wkb_bytes").repartition(task_count(spark, light_bytes or 0), *keys, *by), heavy
 
 
@@ -140,8 +156,9 @@ def _layout(axis: str) -> Column:
     """Where the centres of a tile's shapes ``start``, how far they ``span``, and the shapes' mean ``size``."""
     low, high = f"greatest(box.{axis}min, tile.{axis}min)", f"least(box.{axis}max, tile.{axis}max)"
     centre = F.expr(f"({low} + {high}) / 2")
-    start, size = F.min(centre), F.expr(f"avg({high} - {low})")
-    return F.struct(start.alias("start"), (F.max(centre) - start).alias("span"), size.alias("size")).alias(axis)
+    span, size = F.max(centre) - F.min(centre), F.expr(f"avg({high} - {low})")
+    start = F.min(centre) + GRID_SHIFT * span
+    return F.struct(start.alias("start"), span.alias("span"), size.alias("size")).alias(axis)
 
 
 def _plan_grids(crowded: DataFrame, budget: int) -> DataFrame:

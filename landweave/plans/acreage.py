@@ -4,6 +4,7 @@ Functions that take a ``view`` accept the holdings view, or any roll-up of it wi
 """
 
 from collections.abc import Iterable, Mapping
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,14 @@ def view_per_unit(holding: DataFrame, unit: DataFrame, agency: DataFrame) -> Dat
     return with_access_and_agency(acres_per_unit(holding), unit, agency)
 
 
+def busiest_managers(unit: DataFrame, agency: DataFrame) -> dict[str, str]:
+    """A choice of reported agencies for any register: the names that manage the most units, one per history column."""
+    managed = unit.groupBy(F.col("mng_ag_id").alias("agncy_id")).count().join(agency, "agncy_id")
+    names = managed.where("agncy_name IS NOT NULL").groupBy("agncy_name").agg(F.sum("count").alias("units"))
+    leaders = names.orderBy(F.desc("units"), "agncy_name").limit(len(REPORTED_AGENCIES)).collect()
+    return dict(zip_longest(REPORTED_AGENCIES, (row.agncy_name for row in leaders)))
+
+
 def whole_acres(acres: Column | str) -> Column:
     """The sum of decimal acres rounded half up to a whole number; null if there are none."""
     return F.round(F.sum(acres)).cast("bigint")

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from landweave.functions import geometry as geo
 from landweave.operators.copies import digest, distinct_shapes
 from landweave.operators.graph import nearest_source, with_component
-from landweave.operators.layers import TOLERANCE, repair_layer
-from landweave.operators.proximity import OVERLAPPING, near_links, near_pairs
+from landweave.operators.layers import TOLERANCE, repair_layer, reproject_layer
+from landweave.operators.nearest import nearest_shapes
+from landweave.operators.proximity import OVERLAPPING, SHAPES_PER_BATCH, near_links, near_pairs
 from landweave.operators.skew import join_lookup
 from landweave.operators.tiling import store_with_boxes
 from landweave.plans.acreage import OPEN_ACCESS
@@ -18,8 +19,8 @@ from landweave.sources.scratch import materialize
 # Parcels adjoin across the widest gap that super-units bridge.
 GAP = 2 * TOLERANCE
 SMALLEST_OVERLAP_M2 = 1.0
-# Copies of a parcel under different ids all pair with each other, so this bounds the pairs that one batch can yield.
-SHAPES_PER_BATCH = 1024
+# In metres: nearer than the first is touching, and up to the second farther than the nearest is as near.
+TOUCHING, AS_NEAR = 0.01, 2.0
 
 
 def overlapping_pairs(holding: DataFrame, smallest_m2: float = SMALLEST_OVERLAP_M2) -> DataFrame:
@@ -88,20 +89,34 @@ def steps_to_open_land(holding: DataFrame, unit: DataFrame, gap: float = GAP) ->
     """For each holding that has land, the fewest borders to cross to an open holding, and which one."""
 
     def border(a: Column, b: Column) -> Column:
-        ends = [F.struct(side["is_open"].alias("is_open"), side["node"].alias("node")) for side in (a, b)]
-        closed, other = F.least(*ends), F.greatest(*ends)
-        return F.struct(closed["node"].alias("a"), other["node"].alias("b"), other["is_open"].alias("b_is_open"))
+        return F.struct(a["node"].alias("a"), b["node"].alias("b"))
 
     parcels = join_unit(holding.withColumn("shape_id", digest(GEOMETRY)), unit, "access_typ")
     parcels = parcels.withColumn("is_open", F.col("access_typ").eqNullSafe(OPEN_ACCESS))
     shapes = distinct_shapes(parcels, ["is_open"], F.min("holding_id").alias("node"))
     # All open holdings are one party, since borders between them lead nowhere new.
     parties = shapes.withColumn("party", F.expr("if(is_open, NULL, node)")).drop("shape_id")
-    borders = materialize(near_pairs(parties, gap, "party", border))
-    entrances = borders.where("b_is_open").groupBy(F.col("a").alias("node"))
-    seeds = entrances.agg(F.lit(1).alias("steps"), F.min("b").alias("source"))
-    reached = nearest_source(borders.where("NOT b_is_open"), seeds)
+    seeds = shapes.where("is_open").selectExpr("node", "0 AS steps", "node AS source")
+    reached = nearest_source(near_pairs(parties, gap, "party", border, most_shapes=SHAPES_PER_BATCH), seeds)
     nodes = join_lookup(shapes.where("box IS NOT NULL").select("shape_id", "is_open", "node"), reached, ["node"])
     return join_lookup(parcels, nodes, ["shape_id", "is_open"], "inner").selectExpr(
         "holding_id", "if(is_open, 0, steps) AS steps", "if(is_open, holding_id, source) AS open_holding_id"
     )
+
+
+def units_for_orphans(holding: DataFrame, unit: DataFrame) -> DataFrame:
+    """For each holding without a known unit, the unit that most of its nearest placed holdings belong to."""
+    parcels = join_unit(holding, unit, "true AS placed")
+    orphans = parcels.where("placed IS NULL")
+    seekers = store_with_boxes(reproject_layer(distinct_shapes(orphans)))
+    targets = store_with_boxes(reproject_layer(distinct_shapes(parcels.where("placed"), ["unit_id"])).drop("shape_id"))
+    distance = F.expr(f"if(distance < {TOUCHING}, 0, distance)")
+    near = nearest_shapes(seekers, targets, AS_NEAR).withColumn("distance_m", distance)
+    per_unit = near.where(f"apart <= distance_m + {AS_NEAR}").groupBy("seeker", "distance_m", "unit_id")
+    votes = per_unit.agg(F.sum("copies").alias("votes"))
+    suggested = votes.groupBy("seeker", "distance_m").agg(
+        F.expr("min_by(unit_id, struct(-votes, unit_id)) AS suggested_unit_id"), F.count("*").alias("candidate_units")
+    )
+    by_shape = suggested.join(seekers.selectExpr("row_no AS seeker", "shape_id"), "seeker").drop("seeker")
+    listed = orphans.select("holding_id", "unit_id", digest(GEOMETRY).alias("shape_id"))
+    return join_lookup(listed, by_shape, ["shape_id"]).drop("shape_id")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landweave.functions import geometry as geo
 from landweave.operators.dissolve import dissolved_holes
 from landweave.operators.graph import with_component
-from landweave.operators.layers import repair_layer
+from landweave.operators.layers import is_sliver, repair_layer
 from landweave.operators.registry import first_ids, unit_keys, units_per_key
 from landweave.operators.relational import stack, with_column_once
 from landweave.operators.similar_names import similar_names
@@ -15,7 +15,6 @@ from landweave.schemas import GEOMETRY, NATURAL_KEY
 from landweave.sources.scratch import materialize
 
 SMALLEST_HOLE_M2 = 1
-SLIVER_WIDTH_METRES = 2
 RENAME_DISTANCE = 2
 
 
@@ -96,10 +95,10 @@ def sliver_holes(holding: DataFrame) -> DataFrame:
     """The units whose exact dissolve has holes of a mean width under two metres."""
     holes = dissolved_holes(holding.where("unit_id IS NOT NULL"), ["unit_id"], repair_layer)
     measured = with_column_once(holes, "hole", geo.measure(geo.transform(GEOMETRY)))
-    is_sliver = f"2 * hole.area / hole.length < {SLIVER_WIDTH_METRES}"
-    per_unit = measured.where(f"hole.area >= {SMALLEST_HOLE_M2}").groupBy("unit_id")
+    counted = measured.where(f"hole.area >= {SMALLEST_HOLE_M2}").withColumn("sliver", is_sliver(F.col("hole")))
+    per_unit = counted.groupBy("unit_id")
     return per_unit.agg(
-        F.expr(f"count_if({is_sliver}) AS slivers"),
-        F.expr(f"sum(hole.area) FILTER (WHERE {is_sliver}) AS sliver_m2"),
-        F.expr(f"count_if(NOT {is_sliver}) AS other_holes"),
+        F.expr("count_if(sliver) AS slivers"),
+        F.expr("sum(hole.area) FILTER (WHERE sliver) AS sliver_m2"),
+        F.expr("count_if(NOT sliver) AS other_holes"),
     ).where("slivers > 0")

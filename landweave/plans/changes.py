@@ -10,10 +10,11 @@ from landweave.operators.net_area import acres_in_tile, unions_by_tile
 from landweave.operators.relational import add_null_columns, stack, sums_of
 from landweave.operators.skew import join_lookup
 from landweave.plans.holdings import join_unit
-from landweave.plans.units import unit_layer
+from landweave.plans.units import unit_layer, unit_unions
 from landweave.schemas import GEOMETRY, HOLDING, UNIT_KEY
+from landweave.sources.buckets import BucketedTable
 from landweave.sources.scratch import materialize, scratch_scope
-from landweave.sources.store import StoredTable
+from landweave.sources.store import StoredTable, Tag
 
 SMALLEST_CHANGE_ACRES = 0.01
 # Acres are added and taken away as decimals, so that a running total never drifts.
@@ -44,10 +45,10 @@ def newer_edits(edited_table: DataFrame, edits: DataFrame) -> DataFrame:
     return compared.where("struct(edited_at, last_edit_id) > struct(before.edited_at, before.last_edit_id)")
 
 
-def merge_edits(stored: StoredTable, edits: DataFrame, tag: str | None = None) -> DataFrame:
+def merge_edits(stored: BucketedTable, edits: DataFrame, tag: Tag = None) -> DataFrame:
     """Merge edits into a stored, edited holding table and return the holdings that exist afterwards."""
     # Only edited rows can outrank an edit, and Parquet's statistics let the scan skip all others.
-    stamped = stored.read().where("last_edit_id IS NOT NULL")
+    stamped = stored.near(edits).where("last_edit_id IS NOT NULL")
     return existing(stored.merge(newer_edits(stamped, edits), ["holding_id"], tag=tag).read())
 
 
@@ -59,7 +60,7 @@ def refresh_units(
         touched = materialize(touched_groups(holding, edits, UNIT_KEY))
         edited = apply_edits(holding, edits)
         parcels = materialize(join_lookup(edited, touched, UNIT_KEY, "left_semi", nulls_match=True))
-        rebuilt = join_lookup(touched, unit_layer(parcels, unit, agency), UNIT_KEY, nulls_match=True)
+        rebuilt = join_lookup(touched, unit_layer(unit_unions(parcels), unit, agency), UNIT_KEY, nulls_match=True)
         stored.merge(rebuilt, UNIT_KEY, delete="agncy_id IS NULL")
 
 

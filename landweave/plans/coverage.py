@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from landweave.functions import geometry as geo
 from landweave.functions import tiles
-from landweave.operators.dissolve import dissolve_clean, union_of
+from landweave.operators.dissolve import dissolve_into_tracts, dissolve_measured, union_of
 from landweave.operators.layers import add_exact_acres, add_part_counts, repair_layer
 from landweave.operators.net_area import acres_in_tile, net_acres, unions_by_tile
 from landweave.operators.relational import stack, update_where
 from landweave.operators.skew import join_lookup
 from landweave.operators.tiling import weigh
-from landweave.operators.tracts import dissolve_into_tracts
 from landweave.plans.acreage import OPEN_ACCESS
 from landweave.plans.holdings import flag_and_repair, join_unit
 from landweave.schemas import GEOMETRY, UNIT_KEY
@@ -24,8 +23,8 @@ SMALLEST_CELL_ACRES = 0.01
 def manager_footprints(holding: DataFrame, unit: DataFrame) -> DataFrame:
     """One shape for each manager id; holdings without a unit or a manager form one null group."""
     managed = join_unit(weigh(holding), unit, "mng_ag_id AS manager_id").withColumn("holdings", F.lit(1))
-    footprints = dissolve_clean(managed, ["manager_id"], ["holdings"])
-    return add_exact_acres(footprints).select("manager_id", "holdings", GEOMETRY, "acres")
+    footprints = dissolve_measured(managed, ["manager_id"], ["holdings"])
+    return footprints.selectExpr("manager_id", "holdings", GEOMETRY, "exact_acres AS acres")
 
 
 def tracts_by_manager(holding: DataFrame, unit: DataFrame) -> DataFrame:

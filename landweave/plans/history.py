@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landweave.functions import geometry as geo
-from landweave.operators.relational import combine_scalars, stack
+from landweave.operators.layers import add_vertex_count
+from landweave.operators.relational import combine_scalars, stack, sums_of
 from landweave.plans.acreage import REPORTED_AGENCIES, access_totals, agency_acres_pivot, level_totals
 from landweave.schemas import FIGURES, GEOMETRY, STATS_HISTORY
+from landweave.sources.scratch import materialize
 from landweave.sources.store import StoredTable
 
 # The columns of the published history, in order.
@@ -32,12 +34,15 @@ SUSPECT_SHARE = "0.1"
 
 def total_acres(repaired: DataFrame) -> DataFrame:
     """The whole acres of all parcels, overlaps and orphans included."""
-    return repaired.agg(_total_acres())
+    return repaired.agg(_total_acres(_square_metres()))
 
 
-def _total_acres() -> Column:
+def _square_metres() -> Column:
     # Decimals add up to the same figure in any order.
-    square_metres = F.sum(geo.square_metres(GEOMETRY).cast("decimal(22,6)"))
+    return F.sum(geo.square_metres(GEOMETRY).cast("decimal(22,6)"))
+
+
+def _total_acres(square_metres: Column) -> Column:
     return F.round(square_metres / geo.SQUARE_METRES_PER_ACRE).cast("bigint").alias("total_acres")
 
 
@@ -46,28 +51,16 @@ def agency_count(units: DataFrame) -> DataFrame:
     return units.agg(F.count_distinct("agncy_id").alias("agency_count"))
 
 
-def layer_totals(view: DataFrame, units: DataFrame, superunits: DataFrame) -> DataFrame:
-    """One row with the total acres, the owners, and the rows and vertices of each layer."""
-
-    def size(prefix: str) -> list[Column]:
-        return [F.count("*").alias(f"{prefix}_count"), F.sum(geo.vertices(GEOMETRY)).alias(f"{prefix}_verts")]
-
-    return combine_scalars(
-        view.agg(_total_acres(), *size("holding")),
-        agency_count(units),
-        units.agg(*size("unit")),
-        superunits.agg(*size("su_nma")),
-    )
-
-
 def layer_counts(view: DataFrame, units: DataFrame, superunits: DataFrame) -> DataFrame:
     """The number of rows in each layer; no shape is read."""
-    return layer_totals(view, units, superunits).select("holding_count", "unit_count", "su_nma_count")
+    layers = {"holding_count": view, "unit_count": units, "su_nma_count": superunits}
+    return combine_scalars(*(layer.agg(F.count("*").alias(name)) for name, layer in layers.items()))
 
 
 def vertex_totals(view: DataFrame, units: DataFrame, superunits: DataFrame) -> DataFrame:
-    """The number of vertices in each layer."""
-    return layer_totals(view, units, superunits).select("holding_verts", "unit_verts", "su_nma_verts")
+    """The number of vertices in each layer. The dissolved layers have counted their own."""
+    layers = {"holding_verts": add_vertex_count(view), "unit_verts": units, "su_nma_verts": superunits}
+    return combine_scalars(*(layer.agg(F.sum("vertices").alias(name)) for name, layer in layers.items()))
 
 
 def stats_snapshot(
@@ -78,7 +71,21 @@ def stats_snapshot(
     agencies: Mapping[str, str] = REPORTED_AGENCIES,
 ) -> DataFrame:
     """A build's row of layer totals and, if there are holdings, its row of the reported agencies' acres."""
-    return _dated(stack(layer_totals(view, units, superunits), agency_acres_pivot(view, agencies)), stats_date)
+
+    def size(prefix: str, rows: Column) -> list[Column]:
+        return [F.zeroifnull(rows).alias(f"{prefix}_count"), F.sum("vertices").alias(f"{prefix}_verts")]
+
+    # Both rows come from one pass over the holdings.
+    by_name = add_vertex_count(view).groupBy("agncy_name")
+    sums = [F.count("*").alias("holdings"), _square_metres().alias("m2"), *sums_of(["vertices", "gis_acres"])]
+    rolled_up = materialize(by_name.agg(*sums))
+    totals = combine_scalars(
+        rolled_up.agg(_total_acres(F.sum("m2")), *size("holding", F.sum("holdings"))),
+        agency_count(units),
+        units.agg(*size("unit", F.count("*"))),
+        superunits.agg(*size("su_nma", F.count("*"))),
+    )
+    return _dated(stack(totals, agency_acres_pivot(rolled_up, agencies)), stats_date)
 
 
 def acreage_breakdown(view: DataFrame, stats_date: datetime.datetime) -> DataFrame:

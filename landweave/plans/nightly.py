@@ -15,10 +15,10 @@ from landweave.plans.acreage import REPORTED_AGENCIES
 from landweave.plans.history import REPORT_COLUMNS, append_history, report_rows, stats_snapshot
 from landweave.plans.holdings import holdings_view
 from landweave.plans.publishing import publish_archives
-from landweave.plans.units import superunit_layer, unit_layer
+from landweave.plans.units import in_parts, superunit_layer, unit_layer, unit_unions
 from landweave.sources.history_csv import export_history_csv, read_history_csv
 from landweave.sources.scratch import scratch_scope
-from landweave.sources.store import Publication, StoredTable
+from landweave.sources.store import Output, Publication, StoredTable
 from landweave.sources.tables import Tables
 
 STAGES = ("holdings", "units", "superunits_nma")
@@ -30,9 +30,29 @@ class NightlyOutputs:
     def __init__(self, spark: SparkSession, out: str):
         self.layers = {stage: StoredTable(spark, f"{out}/layers/{stage}") for stage in STAGES}
         self.archives = {stage: Publication(spark, f"{out}/archives/{stage}") for stage in STAGES}
+        self.unit_parts = StoredTable(spark, f"{out}/layers/unit_parts")
         self.history = StoredTable(spark, f"{out}/history")
         self.history_csv = Publication(spark, f"{out}/history_csv")
 
+    def every_output(self) -> list[Output]:
+        """All tables and publications."""
+        return [*self.layers.values(), self.unit_parts, *self.archives.values(), self.history, self.history_csv]
+
+    def store_units(self, holding: DataFrame, tables: Tables, build: str | None = None) -> None:
+        """Replace the unit layer, and keep the land of its large units in bounded parts for the next stage."""
+        unions = unit_unions(holding).stored()
+        self.layers["units"].replace(unit_layer(unions, tables.land_unit, tables.agency), build)
+        if unions.heavy is not None:
+            self.unit_parts.replace(unions.heavy_parts(), self.layers["units"].version().number)
+
+    def store_superunits(self, tables: Tables, quick: bool = False, build: str | None = None) -> DataFrame:
+        """Replace the super-unit layer with one made of the stored units, and return it."""
+        units = self.layers["units"].read()
+        if self.unit_parts.has_tag(self.layers["units"].version().number):
+            units = in_parts(units, self.unit_parts.read())
+        superunits = superunit_layer(units, tables.agency, tables.registry, shrink=not quick, by_label=not quick)
+        return self.layers["superunits_nma"].replace(superunits, build).read()
+
     def publish(self, stage: str, build: str | None = None) -> Publication:
         """Replace a stage's archives with its stored layer."""
         return publish_archives(self.archives[stage], self.layers[stage].read(), stage, build)
@@ -67,15 +87,18 @@ def run_nightly(
         for stage in stages:
             if not outputs.layers[stage].has_tag(build):
                 with scratch_scope():
-                    outputs.layers[stage].replace(_layer(stage, tables, outputs, build, quick), build)
+                    _store_layer(stage, tables, outputs, build, quick)
             if publish:
                 exports.append(background.submit(export, stage, build))
         for started in exports:
             started.result()
     if stop_after is None:
-        units, superunits = (outputs.layers[stage].read() for stage in STAGES[1:])
-        snapshot = stats_snapshot(_fresh_view(tables, outputs, build), units, superunits, stats_date, agencies)
-        history = append_history(outputs.history.seed(tables.stats_history), snapshot, build)
+        if not outputs.history.has_tag(build):
+            units, superunits = (outputs.layers[stage].read() for stage in STAGES[1:])
+            with scratch_scope():
+                snapshot = stats_snapshot(_fresh_view(tables, outputs, build), units, superunits, stats_date, agencies)
+                append_history(outputs.history.seed(tables.stats_history), snapshot, build)
+        history = outputs.history.read()
         outputs.history_csv.replace(lambda folder: export_history_csv(report_rows(history), folder), build)
     return outputs
 
@@ -86,16 +109,15 @@ def _position(stage: str) -> int:
     return STAGES.index(stage)
 
 
-def _layer(stage: str, tables: Tables, outputs: NightlyOutputs, build: str, quick: bool) -> DataFrame:
+def _store_layer(stage: str, tables: Tables, outputs: NightlyOutputs, build: str, quick: bool) -> None:
+    holdings = outputs.layers["holdings"]
     if stage == "holdings":
-        return _fresh_view(tables, outputs, build)
-    if stage == "units":
+        holdings.replace(_fresh_view(tables, outputs, build), build)
+    elif stage == "units":
         # Units come from this build's stored holdings, so both layers agree even if the input moves on.
-        stored = outputs.layers["holdings"]
-        return unit_layer(stored.read() if stored.has_tag(build) else tables.holding, tables.land_unit, tables.agency)
-    units = outputs.layers["units"].read()
-    superunits = superunit_layer(units, tables.agency, tables.registry, shrink=not quick, by_label=not quick)
-    return superunits.drop("closed_acres")
+        outputs.store_units(holdings.read() if holdings.has_tag(build) else tables.holding, tables, build)
+    else:
+        outputs.store_superunits(tables, quick, build)
 
 
 def _fresh_view(tables: Tables, outputs: NightlyOutputs, build: str) -> DataFrame:

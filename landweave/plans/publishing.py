@@ -8,14 +8,14 @@ from pyspark.sql.types import StructType
 from landweave.functions import geometry as geo
 from landweave.operators.relational import stack
 from landweave.plans.acreage import OPEN_ACCESS
-from landweave.schemas import GEOMETRY, LAND_UNIT
+from landweave.schemas import GEOMETRY, LAND_UNIT, MEASURES
 from landweave.sources.shapefiles import export_shapefile_zip, import_shapefile_zip
 from landweave.sources.store import Publication
 
 
 def publish_archives(archives: Publication, layer: DataFrame, name: str, tag: str | None = None) -> Publication:
     """Replace a publication with a layer as ZIP archives of Shapefiles in the equal-area projection."""
-    return archives.replace(lambda folder: export_shapefile_zip(layer, folder, name), tag)
+    return archives.replace(lambda folder: export_shapefile_zip(layer.drop(*MEASURES), folder, name), tag)
 
 
 def published_totals(publications: Mapping[str, Publication]) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landweave.operators.closing import close_gaps
-from landweave.operators.dissolve import dissolve_clean
-from landweave.operators.layers import TOLERANCE, add_acres, add_exact_acres
+from landweave.operators.dissolve import dissolve_measured, unite
+from landweave.operators.layers import TOLERANCE, repair_layer, round_acres
 from landweave.operators.registry import first_ids, register_keys, unit_keys
 from landweave.operators.relational import (
     add_default_columns,
@@ -69,7 +69,9 @@ def publish_release(release: Release, tables: Tables, out: str) -> dict[str, Pub
     """Store a release's unit layer and its super-units with slivers filled, and publish both as archives."""
     with scratch_scope():
         units = release_unit_layer(tables.holding, tables.land_unit, tables.agency, tables.park_label)
-        finished = fill_slivers(release.superunits).select(release.superunits.columns)
+        details = release.superunits.select(*RELEASE_KEY, *LOOKED_UP)
+        filled = fill_slivers(keyed_parcels(tables.holding, tables.land_unit))
+        finished = join_lookup(filled, details, RELEASE_KEY, nulls_match=True).select(release.superunits.columns)
         layers = {
             "units": replace_table(units, f"{out}/units"),
             "superunits": replace_table(finished, f"{out}/finished_superunits"),
@@ -103,7 +105,8 @@ def release_keys(holding: DataFrame, unit: DataFrame) -> DataFrame:
 
 def staged_units(holding: DataFrame, unit: DataFrame) -> DataFrame:
     """One shape per unit id, orphans included, with its release key."""
-    return with_release_key(dissolve_clean(holding, ["unit_id"]), unit).select(GEOMETRY, "unit_id", *RELEASE_KEY)
+    keyed = with_release_key(dissolve_measured(holding, ["unit_id"]), unit)
+    return keyed.select(GEOMETRY, "unit_id", *RELEASE_KEY, "exact_acres")
 
 
 def join_unit_labels(shapes: DataFrame, unit: DataFrame, agency: DataFrame, park_label: DataFrame) -> DataFrame:
@@ -114,11 +117,11 @@ def join_unit_labels(shapes: DataFrame, unit: DataFrame, agency: DataFrame, park
 
 def release_unit_layer(holding: DataFrame, unit: DataFrame, agency: DataFrame, park_label: DataFrame) -> DataFrame:
     """The release's unit layer, with owners, acres and labels from the label table."""
-    shapes = add_acres(dissolve_clean(holding.where("unit_id IS NOT NULL"), ["unit_id"]))
+    shapes = round_acres(dissolve_measured(holding.where("unit_id IS NOT NULL"), ["unit_id"]))
     labelled = join_unit_labels(shapes, unit, agency, park_label)
     return labelled.selectExpr(
         *("unit_id", GEOMETRY, "sub_name AS unit_name", "access_typ", "mng_ag_id AS manager_id", "park_url"),
-        *("county", "own_type", "p_des_tp", *AGENCY.names, "label_name", "acres"),
+        *("county", "own_type", "p_des_tp", *AGENCY.names, "label_name", "acres", "exact_acres"),
     )
 
 
@@ -132,9 +135,9 @@ def describe_keys(keys: DataFrame, registry: DataFrame, agency: DataFrame, park_
 
 def release_layer(holding: DataFrame, unit: DataFrame, details: DataFrame) -> DataFrame:
     """One shape per release key, with that key's details and its acres."""
-    shapes = add_acres(dissolve_clean(keyed_parcels(holding, unit), RELEASE_KEY), "gis_acres")
+    shapes = round_acres(dissolve_measured(keyed_parcels(holding, unit), RELEASE_KEY), "gis_acres")
     described = join_lookup(shapes, details, RELEASE_KEY, nulls_match=True)
-    return described.select(GEOMETRY, *RELEASE_KEY, *LOOKED_UP, "gis_acres")
+    return described.select(GEOMETRY, *RELEASE_KEY, *LOOKED_UP, "gis_acres", "exact_acres")
 
 
 def manager_names(agency: DataFrame) -> DataFrame:
@@ -142,15 +145,14 @@ def manager_names(agency: DataFrame) -> DataFrame:
     return agency.selectExpr("agncy_id AS manager_id", "agncy_name AS mng_agncy", "layer")
 
 
-def fill_slivers(release: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
-    """A stored release layer with sliver holes and narrow gaps filled and excess vertices removed.
+def fill_slivers(parcels: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """The super-units of ``keyed_parcels`` with sliver holes and narrow gaps filled and excess vertices removed.
 
-    ``exact_acres`` and ``closed_acres`` measure each shape before and after the filling, and
+    ``united_acres`` and ``closed_acres`` measure each shape before and after the filling, and
     ``gis_acres`` after the simplification.
     """
-    closed = add_acres(close_gaps(release, RELEASE_KEY, tolerance), "gis_acres")
-    details = add_exact_acres(release, "exact_acres").drop(GEOMETRY, "gis_acres")
-    return join_lookup(closed, details, RELEASE_KEY, nulls_match=True)
+    parts = materialize(unite(parcels, RELEASE_KEY, prepare=repair_layer).measured_parts("united_acres"))
+    return round_acres(close_gaps(parts, RELEASE_KEY, tolerance, ["united_acres"]), "gis_acres")
 
 
 def rank_managers(release: DataFrame, count: int = 10) -> DataFrame:

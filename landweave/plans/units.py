@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 
 from landweave.operators.closing import close_gaps, dissolve_tolerant
-from landweave.operators.dissolve import dissolve_clean
-from landweave.operators.layers import TOLERANCE, add_acres
-from landweave.operators.relational import project_layer
+from landweave.operators.dissolve import Unions, unite
+from landweave.operators.layers import TOLERANCE, repair_layer, round_acres
+from landweave.operators.relational import distinct_keys, project_layer
 from landweave.operators.skew import join_lookup
-from landweave.schemas import AGENCY, GEOMETRY, NATURAL_KEY, UNIT_KEY
+from landweave.schemas import AGENCY, GEOMETRY, MEASURES, NATURAL_KEY, UNIT_KEY
 
 UNIT_COLUMNS = [
     "unit_id",
@@ -42,10 +42,27 @@ def join_registry(rows: DataFrame, registry: DataFrame) -> DataFrame:
     return join_lookup(rows, registry.select(*NATURAL_KEY, "suid_nma"), NATURAL_KEY)
 
 
-def unit_layer(holding: DataFrame, unit: DataFrame, agency: DataFrame) -> DataFrame:
-    """One shape per unit and cff flag, with the unit's attributes, its owner and its acres."""
-    shapes = add_acres(dissolve_clean(holding.where("unit_id IS NOT NULL"), UNIT_KEY))
-    return join_unit_owner(shapes, unit, agency).withColumnRenamed("sub_name", "unit_name").select(UNIT_COLUMNS)
+def unit_unions(holding: DataFrame) -> Unions:
+    """The repaired land of each unit and cff flag."""
+    return unite(holding.where("unit_id IS NOT NULL"), UNIT_KEY, prepare=repair_layer)
+
+
+def unit_layer(unions: Unions, unit: DataFrame, agency: DataFrame) -> DataFrame:
+    """One shape for each of the ``unit_unions``, with the unit's attributes, its owner and its measures."""
+    described = join_unit_owner(round_acres(unions.outlines().measured().rows()), unit, agency)
+    return described.withColumnRenamed("sub_name", "unit_name").select(*UNIT_COLUMNS, "exact_acres", "vertices")
+
+
+def in_parts(units: DataFrame, parts: DataFrame) -> DataFrame:
+    """A unit layer in which each unit that has ``parts`` is one row per part."""
+    whole = join_lookup(units, distinct_keys(parts, UNIT_KEY), UNIT_KEY, "left_anti", nulls_match=True)
+    return whole.unionByName(join_lookup(parts, units.drop(GEOMETRY), UNIT_KEY, "inner", nulls_match=True))
+
+
+def superunit_keys(units: DataFrame, registry: DataFrame) -> DataFrame:
+    """The rows that the super-unit layer of these units has, found without a shape."""
+    keyed = units.withColumnsRenamed({"sub_name": "park_name", "mng_ag_id": "manager_id"})
+    return join_registry(distinct_keys(keyed, [*NATURAL_KEY, "park_url", "label_name"]), registry)
 
 
 def superunit_layer(
@@ -65,8 +82,8 @@ def superunit_layer(
     same_names = {name: name for name in ("access_typ", *details, GEOMETRY)}
     keyed = project_layer(units, {"park_name": "unit_name", "manager_id": "mng_ag_id", **same_names})
     merge = close_gaps if shrink else dissolve_tolerant
-    shapes = add_acres(merge(keyed, [*NATURAL_KEY, *details], tolerance))
-    figures = ["acres", "closed_acres"] if shrink else ["acres"]
+    shapes = round_acres(merge(keyed, [*NATURAL_KEY, *details], tolerance))
+    figures = [name for name in ("acres", *MEASURES) if name in shapes.columns]
     return join_registry(join_manager(shapes, agency), registry).select(
         "suid_nma", GEOMETRY, "park_name", "access_typ", "manager_id", *MANAGER_DETAILS, *details, *figures
     )

@@ -4,21 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landweave.operators.edits import apply_edits, touched_groups
-from landweave.operators.layers import add_exact_acres
+from landweave.operators.layers import unround_acres
 from landweave.operators.relational import stack
 from landweave.operators.skew import join_lookup
 from landweave.plans import changes
+from landweave.plans.versions import parcel_versions
 from landweave.queries import output_folder
 from landweave.queries.layers import store_units
 from landweave.schemas import GEOMETRY, UNIT_KEY
-from landweave.sources.store import StoredTable
+from landweave.sources.buckets import BucketedTable
+from landweave.sources.scratch import scratch_scope
+from landweave.sources.store import replace_table
 from landweave.sources.tables import Tables
 
 
 def merge_holding_edits(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge the log of inserts, updates and deletes into a stored copy of the holdings."""
     tables = Tables(spark, data_dir)
-    stored = StoredTable(spark, f"{output_folder(spark, out)}/edited_holdings")
+    stored = BucketedTable(spark, f"{output_folder(spark, out)}/edited_holdings", ["holding_id"])
     return changes.merge_edits(stored.seed(changes.never_edited(tables.holding)), tables.holding_edit)
 
 
@@ -32,7 +35,7 @@ def incremental_unit_rebuild(spark: SparkSession, data_dir: str, out: str | None
     groups = members_and_marks.groupBy(UNIT_KEY).agg(
         F.count("holding_id").alias("holdings"), F.bool_or(F.isnull("holding_id")).alias("rebuilt")
     )
-    layer = join_lookup(add_exact_acres(stored.read()), groups, UNIT_KEY, nulls_match=True)
+    layer = join_lookup(unround_acres(stored.read()), groups, UNIT_KEY, nulls_match=True)
     return layer.select(*UNIT_KEY, "unit_name", "agncy_id", "holdings", "rebuilt", GEOMETRY, "acres")
 
 
@@ -46,3 +49,10 @@ def backfill_monthly_statistics(spark: SparkSession, data_dir: str) -> DataFrame
     """The headline statistics as they stood at the end of each month, reconstructed from the edit log."""
     tables = Tables(spark, data_dir)
     return changes.monthly_statistics(tables.holding, tables.holding_edit, tables.land_unit, tables.agency)
+
+
+def holding_versions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store the edit log as dated parcel versions, so that the holdings behind any past build can be read again."""
+    tables, out = Tables(spark, data_dir), output_folder(spark, out)
+    with scratch_scope():
+        return replace_table(parcel_versions(tables.holding, tables.holding_edit), f"{out}/holding_versions")

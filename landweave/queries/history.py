@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from landweave.operators.layers import repair_layer
-from landweave.operators.relational import add_null_columns, distinct_keys
+from landweave.operators.relational import distinct_keys
 from landweave.plans import history
-from landweave.plans.units import join_unit_owner, superunit_layer, unit_layer
+from landweave.plans.units import join_unit_owner, superunit_keys
 from landweave.queries import output_folder
-from landweave.schemas import GEOMETRY
+from landweave.queries.layers import store_units
+from landweave.schemas import UNIT_KEY
 from landweave.sources.history_csv import export_history_csv, read_history_csv, with_line_numbers
-from landweave.sources.scratch import materialize
 from landweave.sources.store import Publication, replace_table
 from landweave.sources.tables import Tables
 
@@ -29,18 +29,16 @@ def agency_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of rows that each of the three layers will have, found without reading a shape."""
     tables = Tables(spark, data_dir)
-    return history.layer_counts(*_layers(add_null_columns(tables.holding, {GEOMETRY: "binary"}), tables))
+    units = join_unit_owner(distinct_keys(tables.holding, UNIT_KEY), tables.land_unit, tables.agency)
+    return history.layer_counts(tables.holding, units, superunit_keys(units, tables.registry))
 
 
 def vertex_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertices in each of the three layers, which tell how heavy their downloads are."""
     tables = Tables(spark, data_dir)
-    return history.vertex_totals(*_layers(tables.holding, tables))
-
-
-def _layers(holding: DataFrame, tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    units = materialize(unit_layer(holding, tables.land_unit, tables.agency))
-    return repair_layer(holding), units, superunit_layer(units, tables.agency, tables.registry)
+    layers = store_units(tables, None)
+    superunits = layers.store_superunits(tables)
+    return history.vertex_totals(repair_layer(tables.holding), layers.layers["units"].read(), superunits)
 
 
 def history_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

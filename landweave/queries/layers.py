@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landweave.functions import geometry as geo
-from landweave.operators.layers import add_bounds, add_exact_acres
+from landweave.operators.layers import add_bounds, unround_acres
 from landweave.plans.holdings import holdings_view
 from landweave.plans.nightly import NightlyOutputs
-from landweave.plans.units import superunit_layer, unit_layer
 from landweave.queries import output_folder
 from landweave.schemas import GEOMETRY
 from landweave.sources.scratch import scratch_scope
@@ -20,7 +19,7 @@ def store_units(tables: Tables, out: str | None) -> NightlyOutputs:
     """Replace the unit layer in an output folder."""
     outputs = NightlyOutputs(tables.spark, output_folder(tables.spark, out))
     with scratch_scope():
-        outputs.layers["units"].replace(unit_layer(tables.holding, tables.land_unit, tables.agency))
+        outputs.store_units(tables.holding, tables)
     return outputs
 
 
@@ -33,24 +32,23 @@ def refresh_holdings_view(spark: SparkSession, data_dir: str, out: str | None =
 
 def build_units(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Dissolve parcels into the stored unit layer, and return it with unrounded acres."""
-    return add_exact_acres(store_units(Tables(spark, data_dir), out).layers["units"].read())
+    return unround_acres(store_units(Tables(spark, data_dir), out).layers["units"].read())
 
 
 def build_superunits(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge the units of one name, manager and access across narrow gaps into the stored super-unit layer."""
-    return _store_superunits(Tables(spark, data_dir), out)
+    return _store_superunits(Tables(spark, data_dir), out, quick=False).drop("exact_acres", "vertices")
 
 
 def build_superunits_grown(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the quicker super-unit layer, which ignores labels and stays grown; acres return unrounded."""
-    return add_exact_acres(_store_superunits(Tables(spark, data_dir), out, shrink=False, by_label=False))
+    return unround_acres(_store_superunits(Tables(spark, data_dir), out, quick=True))
 
 
-def _store_superunits(tables: Tables, out: str | None, **variant: bool) -> DataFrame:
-    stored = store_units(tables, out).layers
+def _store_superunits(tables: Tables, out: str | None, quick: bool) -> DataFrame:
+    outputs = store_units(tables, out)
     with scratch_scope():
-        superunits = superunit_layer(stored["units"].read(), tables.agency, tables.registry, **variant)
-        return stored["superunits_nma"].replace(superunits).read()
+        return outputs.store_superunits(tables, quick)
 
 
 def publish_holdings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

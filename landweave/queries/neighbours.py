@@ -32,3 +32,9 @@ def steps_to_open_access(spark: SparkSession, data_dir: str) -> DataFrame:
 def unit_sliver_holes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units whose exact dissolve leaves sliver holes between parcels, for editors to close."""
     return sliver_holes(Tables(spark, data_dir).holding)
+
+
+def suggest_orphan_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A unit for every parcel that the nightly build drops for lack of one, from the nearest parcels that have one."""
+    tables = Tables(spark, data_dir)
+    return adjacency.units_for_orphans(tables.holding, tables.land_unit)

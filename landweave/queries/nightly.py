@@ -5,15 +5,19 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landweave.functions import geometry as geo
 from landweave.operators.edits import apply_edits
 from landweave.operators.relational import stack
-from landweave.plans.acreage import view_per_unit
+from landweave.plans import downloads
+from landweave.plans.acreage import busiest_managers, view_per_unit
 from landweave.plans.history import acreage_breakdown, append_history
 from landweave.plans.nightly import STAGES, NightlyOutputs, run_nightly
 from landweave.plans.publishing import published_totals
 from landweave.queries import output_folder
-from landweave.schemas import AGENCY_FIGURES, TOTAL_FIGURES
+from landweave.schemas import AGENCY_FIGURES, GEOMETRY, LAND_UNIT, TOTAL_FIGURES
+from landweave.sources.history_csv import read_history_csv
 from landweave.sources.scratch import materialize
+from landweave.sources.shapefiles import import_shapefile_zip
 from landweave.sources.tables import Tables
 
 # Default build dates: before the first edit of the log, and after the last.
@@ -92,6 +96,26 @@ def record_acreage_breakdown(
     return row
 
 
+def publish_downloads(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Build with the busiest managers as reported agencies, publish the downloads, and read them by their manifest."""
+    tables, out = Tables(spark, data_dir), output_folder(spark, out)
+    run_nightly(tables, out, FIRST_NIGHT, publish=False, agencies=busiest_managers(tables.land_unit, tables.agency))
+    downloads.publish_downloads(spark, out, f"{out}/downloads")
+    reported = " + ".join(f"zeroifnull({column})" for column in AGENCY_FIGURES)
+    reports = []
+    for product, files in downloads.read_manifest(spark, f"{out}/downloads").items():
+        paths = [f"{out}/downloads/{file}" for file in files]
+        if product == downloads.HISTORY_PRODUCT:
+            rows, name = read_history_csv(spark, paths), "reported_acres"
+            acres = F.expr(f"if(stats_date = TIMESTAMP_NTZ '{FIRST_NIGHT}', {reported}, 0)")
+        else:
+            rows, name = import_shapefile_zip(spark, paths, LAND_UNIT[:1], geo.ALBERS), "acres"
+            acres = geo.area(GEOMETRY) / geo.SQUARE_METRES_PER_ACRE
+        totals = rows.agg(F.count("*").alias("records"), F.zeroifnull(F.sum(acres)).alias(name))
+        reports.append(totals.withColumns({"product": F.lit(product), "files": F.lit(len(files))}))
+    return stack(*reports).select("product", "files", "records", "acres", "reported_acres")
+
+
 def _published_by(tables: Tables, out: str, stats_date: datetime.datetime, **options: str | None) -> list[str]:
     """Run a build and return the layers whose archives it replaced."""
     archives = NightlyOutputs(tables.spark, out).archives

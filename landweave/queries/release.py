@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landweave.functions import geometry as geo
-from landweave.operators.dissolve import dissolve_clean
 from landweave.operators.edits import apply_edits
-from landweave.operators.layers import add_exact_acres, repair_layer
+from landweave.operators.layers import repair_layer, unround_acres
 from landweave.operators.net_area import net_acres
 from landweave.operators.registry import register_keys
 from landweave.operators.relational import duplicate_keys
@@ -16,7 +15,6 @@ from landweave.plans.publishing import published_totals
 from landweave.plans.release import RELEASE_KEY
 from landweave.queries import output_folder
 from landweave.schemas import GEOMETRY, NATURAL_KEY
-from landweave.sources.scratch import materialize
 from landweave.sources.store import replace_table
 from landweave.sources.tables import Tables
 
@@ -24,7 +22,7 @@ from landweave.sources.tables import Tables
 def build_release(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Run a whole release, and return its stored super-units with unrounded acres."""
     built = release.run_release(Tables(spark, data_dir), output_folder(spark, out))
-    return add_exact_acres(built.superunits, "gis_acres")
+    return unround_acres(built.superunits, "gis_acres")
 
 
 def publish_release(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -37,23 +35,23 @@ def stage_release_units(spark: SparkSession, data_dir: str, out: str | None = No
     """Replace the staging table: parcels dissolved by unit alone, orphans kept under placeholders."""
     tables = Tables(spark, data_dir)
     staged = release.staged_units(tables.holding, tables.land_unit)
-    return add_exact_acres(replace_table(staged, f"{output_folder(spark, out)}/staged_units"))
+    return unround_acres(replace_table(staged, f"{output_folder(spark, out)}/staged_units"))
 
 
 def build_release_units(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Replace the release's unit layer, with owners and labels, and return it with unrounded acres."""
     tables = Tables(spark, data_dir)
     layer = release.release_unit_layer(tables.holding, tables.land_unit, tables.agency, tables.park_label)
-    return add_exact_acres(replace_table(layer, f"{output_folder(spark, out)}/units"))
+    return unround_acres(replace_table(layer, f"{output_folder(spark, out)}/units"))
 
 
 def fill_release_slivers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the release's shapes with sliver holes and narrow gaps filled and excess vertices removed."""
     tables = Tables(spark, data_dir)
-    exact = materialize(dissolve_clean(release.keyed_parcels(tables.holding, tables.land_unit), RELEASE_KEY))
-    finished = replace_table(release.fill_slivers(exact), f"{output_folder(spark, out)}/finished_superunits")
-    vertices = geo.vertices(GEOMETRY).cast("bigint").alias("vertices")
-    return finished.select(*RELEASE_KEY, "exact_acres", "closed_acres", GEOMETRY, vertices, "gis_acres")
+    filled = release.fill_slivers(release.keyed_parcels(tables.holding, tables.land_unit))
+    return replace_table(filled, f"{output_folder(spark, out)}/filled_superunits").selectExpr(
+        *RELEASE_KEY, "united_acres AS exact_acres", "closed_acres", GEOMETRY, "bigint(vertices) vertices", "gis_acres"
+    )
 
 
 def top_managers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from landweave.sources.tables import Tables
 from landweave.streaming.batches import StreamJob, received_at
 from landweave.streaming.deliveries import DeliveryImport
 from landweave.streaming.edit_log import DailyEdits, EditValidation
-from landweave.streaming.holdings import CurrentHoldings, ManagerAcres, UnitShapes
+from landweave.streaming.holdings import CurrentHoldings, ManagerAcres
 from landweave.streaming.registry import KeyRegistration
+from landweave.streaming.unit_shapes import UnitShapes
 
 
 def _replay_edits(job: type[StreamJob], spark: SparkSession, data_dir: str, out: str | None) -> DataFrame:

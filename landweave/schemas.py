@@ -18,6 +18,8 @@ GEOMETRY = "wkb_geometry"
 
 # A row of the nightly unit layer; the opaque flag cff splits a unit.
 UNIT_KEY = ["unit_id", "cff"]
+# Figures that dissolved layers are stored with, so that no large shape is measured twice. They are not published.
+MEASURES = ["exact_acres", "closed_acres", "vertices"]
 # Name, manager and access: the natural key to which the registry gives a stable id.
 NATURAL_KEY = ["park_name", "manager_id", "access_typ"]
 

@@ -19,6 +19,8 @@ class Limit:
 
 # The WKB that one overlay or one R-tree takes in; larger groups are cut into tiles.
 TILE_BYTES = Limit("spark.landweave.tileBytes", 4 << 20)
+# The largest shape that one row can hold; a larger one fails the job and is named.
+ROW_BYTES = Limit("spark.landweave.rowBytes", 2_000_000_000)
 # The WKB per task in stages that are bound by geometry work.
 TASK_BYTES = Limit("spark.landweave.taskBytes", 128 << 20)
 # The counted, fixed-width rows that may be broadcast.

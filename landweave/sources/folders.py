@@ -51,15 +51,28 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file, which appears whole or not at all and never replaces another."""
+        draft = self._draft(text)
+        if self.has(name) or not self._fs.rename(draft, self._entry(name)):
+            raise FileExistsError(f"{self.path}/{name} exists; is another job writing there?")
+        _made_in_this_run.add(f"{self.path}/{name}")
+
+    def update_text(self, name: str, text: str) -> None:
+        """Give a small file new content, which readers see whole or not at all."""
+        jvm = self.spark._jvm
+        choice = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        overwrite = self.spark.sparkContext._gateway.new_array(choice, 1)
+        overwrite[0] = choice.OVERWRITE
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        files.rename(self._draft(text), self._entry(name), overwrite)
+
+    def _draft(self, text: str):
         draft = self._entry(f"_{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._entry(name)):
-            raise FileExistsError(f"{self.path}/{name} exists; is another job writing there?")
-        _made_in_this_run.add(f"{self.path}/{name}")
+        return draft
 
     def new_name(self, prefix: str) -> str:
         """A name that no entry has yet, for a subfolder that this run is about to write."""

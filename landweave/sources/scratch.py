@@ -35,14 +35,14 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{root.path}/{name}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Compute a frame once and cut its lineage.
 
-    Parquet, unlike a checkpoint, lets later passes read only the columns they need.
+    Parquet, unlike a checkpoint, lets later passes read only the columns and partitions they need.
     """
     spark = frame.sparkSession
     path = scratch_path(spark)
-    frame.write.parquet(path)
+    frame.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from landweave.sources.buckets import BucketedTable
 from landweave.sources.scratch import scratch_scope
-from landweave.sources.store import StoredTable
+from landweave.sources.store import StoredTable, Tag
 from landweave.sources.tables import Tables
 
 REPLAY_WAVES = 3
@@ -31,8 +32,12 @@ class StreamJob(ABC):
         """One of the job's tables."""
         return StoredTable(self.tables.spark, f"{self.out}/{name}")
 
+    def bucketed(self, name: str, *by: str) -> BucketedTable:
+        """One of the job's tables, in which each batch looks up a few keys."""
+        return BucketedTable(self.tables.spark, f"{self.out}/{name}", by)
+
     @abstractmethod
-    def apply(self, batch: DataFrame, tag: str) -> None:
+    def apply(self, batch: DataFrame, tag: Tag) -> None:
         """Apply one batch. Applying it again under the same tag must change nothing more."""
 
     @abstractmethod
@@ -44,7 +49,7 @@ class StreamJob(ABC):
 
         def handle(batch: DataFrame, number: int) -> None:
             with scratch_scope():
-                self.apply(batch, f"batch {number}")
+                self.apply(batch, number)
 
         writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{self.out}/checkpoint")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -69,7 +74,7 @@ def first_arrivals(batch: DataFrame, key: str, rising: str, *stored: StoredTable
     """One row for each ``key`` of a batch that none of the stored tables has yet.
 
     The tables are the memory, so no streaming state has to grow for ever. Copies of a row must be
-    equal in the column ``rising``; Parquet's statistics then skip all that was stored before it.
+    equal in the integer column ``rising``; Parquet's statistics then skip all that was stored before it.
     """
     fresh = batch.dropDuplicates([key])
     for table in filter(StoredTable.exists, stored):
@@ -83,5 +88,5 @@ def since_start_of(batch: DataFrame, rows: DataFrame, column: str) -> DataFrame:
 
 
 def received_at() -> Column:
-    """A row's time of arrival as a number."""
-    return F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', received_at)")
+    """A row's time of arrival in microseconds. Unlike a timestamp without a zone, a scan can skip by it."""
+    return F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', received_at)")

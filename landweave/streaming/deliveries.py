@@ -7,13 +7,14 @@ from landweave.functions import geometry as geo
 from landweave.plans.deliveries import decode_deliveries, faulty_deliveries, labelled_features
 from landweave.sources.scratch import materialize
 from landweave.sources.shapefiles import file_reports
+from landweave.sources.store import Tag
 from landweave.streaming.batches import StreamJob, first_arrivals
 
 
 class DeliveryImport(StreamJob):
     """Appends sound deliveries to 'features' and others to 'quarantine', and enters each in the 'ledger'."""
 
-    def apply(self, batch: DataFrame, tag: str) -> None:
+    def apply(self, batch: DataFrame, tag: Tag) -> None:
         fresh = first_arrivals(batch, "delivery_id", "delivery_id", self.table("ledger"))
         decoded = materialize(decode_deliveries(fresh, "agncy_id"))
         entries = decoded.groupBy("delivery_id", "agncy_id").agg(

@@ -8,7 +8,8 @@ from landweave.operators.skew import join_lookup
 from landweave.plans.holdings import join_unit
 from landweave.schemas import GEOMETRY
 from landweave.sources.scratch import materialize
-from landweave.streaming.batches import StreamJob, first_arrivals, since_start_of
+from landweave.sources.store import Tag
+from landweave.streaming.batches import StreamJob, first_arrivals, received_at, since_start_of
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
@@ -28,9 +29,9 @@ def judge_edits(edits: DataFrame, unit: DataFrame) -> DataFrame:
 class EditValidation(StreamJob):
     """Passes sound edits on to the table 'accepted' and sets the others aside, whole, in 'quarantine'."""
 
-    def apply(self, batch: DataFrame, tag: str) -> None:
+    def apply(self, batch: DataFrame, tag: Tag) -> None:
         accepted, quarantine = self.table("accepted"), self.table("quarantine")
-        fresh = first_arrivals(batch, "edit_id", "received_at", accepted, quarantine)
+        fresh = first_arrivals(batch.withColumn("arrival", received_at()), "edit_id", "arrival", accepted, quarantine)
         judged = materialize(judge_edits(fresh, self.tables.land_unit))
         accepted.append(judged.where("verdict = 'accepted'"), tag)
         quarantine.append(judged.where("verdict <> 'accepted'"), tag)
@@ -44,10 +45,10 @@ class DailyEdits(StreamJob):
 
     KEYS = ["day", "county", "op"]
 
-    def apply(self, batch: DataFrame, tag: str) -> None:
-        dated = batch.drop(GEOMETRY, "cff").withColumn("day", F.to_date("edited_at"))
+    def apply(self, batch: DataFrame, tag: Tag) -> None:
+        dated = batch.drop(GEOMETRY, "cff").withColumns({"day": F.to_date("edited_at"), "arrival": received_at()})
         placed, log = join_unit(dated, self.tables.land_unit, "county"), self.table("log")
-        log.append(first_arrivals(placed, "edit_id", "received_at", log), tag)
+        log.append(first_arrivals(placed, "edit_id", "arrival", log), tag)
         recent = since_start_of(dated, log.read(), "day")
         touched = join_lookup(recent, placed.select(self.KEYS).distinct(), self.KEYS, "left_semi", nulls_match=True)
         recounted = touched.groupBy(self.KEYS).agg(

@@ -1,17 +1,15 @@
 """Tables that start from the holdings and follow the stream of edits, late and repeated ones included."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from landweave.functions import geometry as geo
-from landweave.operators.dissolve import dissolve_clean
-from landweave.operators.layers import add_exact_acres
 from landweave.operators.relational import stack, sums_of
 from landweave.operators.skew import join_lookup
 from landweave.plans.changes import EXACT_ACRES, existing, merge_edits, never_edited, newer_edits
 from landweave.plans.holdings import with_access_and_agency
 from landweave.schemas import GEOMETRY, UNIT_KEY
-from landweave.sources.scratch import materialize, scratch_scope
+from landweave.sources.scratch import materialize
+from landweave.sources.store import Tag
 from landweave.sources.tables import Tables
 from landweave.streaming.batches import StreamJob
 
@@ -21,9 +19,9 @@ class CurrentHoldings(StreamJob):
 
     def __init__(self, tables: Tables, out: str):
         super().__init__(tables, out)
-        self.holdings = self.table("holdings").seed(never_edited(tables.holding))
+        self.holdings = self.bucketed("holdings", "holding_id").seed(never_edited(tables.holding))
 
-    def apply(self, batch: DataFrame, tag: str) -> None:
+    def apply(self, batch: DataFrame, tag: Tag) -> None:
         merge_edits(self.holdings, batch, tag)
 
     def result(self) -> DataFrame:
@@ -39,11 +37,11 @@ class ManagerAcres(StreamJob):
 
     def __init__(self, tables: Tables, out: str):
         super().__init__(tables, out)
-        self.shares = self.table("shares").seed(self._shares(never_edited(tables.holding)))
+        self.shares = self.bucketed("shares", "holding_id").seed(self._shares(never_edited(tables.holding)))
         self.totals = self.table("totals").seed(self._add_up(self._signed(self.shares.read(), +1)))
 
-    def apply(self, batch: DataFrame, tag: str) -> None:
-        changes = materialize(self._shares(newer_edits(self.shares.read(), batch)))
+    def apply(self, batch: DataFrame, tag: Tag) -> None:
+        changes = materialize(self._shares(newer_edits(self.shares.near(batch), batch)))
         replaced = changes.where("before IS NOT NULL").select("before.*")
         # Totals go first: until the shares are merged, a replayed batch finds the same changes.
         totals = self._add_up(self.totals.read(), self._signed(changes, +1), self._signed(replaced, -1))
@@ -66,34 +64,3 @@ class ManagerAcres(StreamJob):
     @staticmethod
     def _add_up(*parts: DataFrame) -> DataFrame:
         return stack(*parts).groupBy("agncy_id").agg(*sums_of(["holdings", "acres"])).where("holdings > 0")
-
-
-class UnitShapes(CurrentHoldings):
-    """Keeps one dissolved shape per unit and cff flag current, dissolving only the groups that change."""
-
-    def __init__(self, tables: Tables, out: str):
-        super().__init__(tables, out)
-        self.shapes = self.table("unit_shapes")
-        if not self.shapes.exists():
-            with scratch_scope():
-                self.shapes.replace(self._dissolve(self.holdings.read()))
-
-    def apply(self, batch: DataFrame, tag: str) -> None:
-        stored = self.holdings.read()
-        changes = materialize(newer_edits(stored, batch))
-        touched = changes.selectExpr("stack(2, unit_id, cff, before.unit_id, before.cff) AS (unit_id, cff)")
-        touched = touched.where("unit_id IS NOT NULL").distinct()
-        members = join_lookup(stored, touched, UNIT_KEY, "left_semi", nulls_match=True)
-        parcels = materialize(members.join(changes, "holding_id", "left_anti").unionByName(changes.drop("before")))
-        rebuilt = join_lookup(touched, self._dissolve(parcels), UNIT_KEY, nulls_match=True)
-        # Shapes go first: until the holdings are merged, a replayed batch finds the same changes.
-        self.shapes.merge(rebuilt, UNIT_KEY, delete="holdings IS NULL", tag=tag)
-        self.holdings.merge(changes, ["holding_id"], tag=tag)
-
-    def result(self) -> DataFrame:
-        return self.shapes.read()
-
-    @staticmethod
-    def _dissolve(edited_table: DataFrame) -> DataFrame:
-        parcels = existing(edited_table).where("unit_id IS NOT NULL").withColumn("holdings", F.lit(1))
-        return add_exact_acres(dissolve_clean(parcels, UNIT_KEY, ["holdings"]).select(*UNIT_KEY, "holdings", GEOMETRY))

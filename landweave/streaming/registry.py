@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from landweave.operators.registry import new_registry_rows, unit_keys
 from landweave.operators.skew import join_lookup
 from landweave.schemas import NATURAL_KEY
+from landweave.sources.store import Tag
 from landweave.sources.tables import Tables
 from landweave.streaming.batches import StreamJob
 
@@ -17,7 +18,7 @@ class KeyRegistration(StreamJob):
         super().__init__(tables, out)
         self.registry = self.table("registry").seed(tables.registry)
 
-    def apply(self, batch: DataFrame, tag: str) -> None:
+    def apply(self, batch: DataFrame, tag: Tag) -> None:
         keys = unit_keys(batch).select("unit_id", *NATURAL_KEY).dropna()
         self.table("units").append(keys, tag)
         self.registry.append(new_registry_rows(self.registry.read(), keys), tag)

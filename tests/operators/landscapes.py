@@ -17,3 +17,11 @@ def pile(count: int, x: float = 0, y: float = 0, seed: int = 0) -> list[bytes]:
     """Nearly equal squares on one spot, which no grid can part."""
     shifts = np.random.default_rng(seed).uniform(0, 0.1, (count, 2))
     return [planar.plot(x + dx, y + dy, x + dx + 1, y + dy + 1) for dx, dy in shifts]
+
+
+def comb(side: int) -> list[bytes]:
+    """Crooked cells that form one polygon, whose outline grows as fast as their number."""
+    grid = np.indices((side + 1, side + 1)).transpose(1, 2, 0)
+    nodes = grid + np.random.default_rng(0).uniform(-0.2, 0.2, grid.shape)
+    cells = (planar.corners(x, y, x + 1, y + 1) for x in range(side) for y in range(side) if x % 2 == 0 or y == 0)
+    return [planar.polygon(planar.on_map([nodes[corner] for corner in cell])) for cell in cells]

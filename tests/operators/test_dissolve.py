@@ -4,22 +4,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from landweave.functions import geometry as geo
-from landweave.operators.closing import close_gaps, dissolve_tolerant
-from landweave.operators.dissolve import dissolve, dissolve_clean, dissolved_holes
-from landweave.operators.layers import add_exact_acres, add_part_counts, repair_layer
+from landweave.operators.closing import close_gaps, dissolve_tolerant, unite_with_rims
+from landweave.operators.dissolve import dissolve, dissolve_clean, dissolve_into_tracts, dissolved_holes, unite
+from landweave.operators.layers import TOLERANCE, add_exact_acres, add_part_counts, repair_layer, shrink_and_simplify
 from landweave.operators.net_area import net_acres
-from landweave.operators.tracts import dissolve_into_tracts
 from landweave.schemas import GEOMETRY
-from landweave.settings import TILE_BYTES
+from landweave.settings import ROW_BYTES, TILE_BYTES
 from landweave.sources.scratch import materialize
 from tests import planar
 from tests.odd_rows import BOW_TIE
-from tests.operators.landscapes import patchwork, pile
-from tests.register import assert_rows, frame, pick, rows_of
+from tests.operators.landscapes import comb, patchwork, pile
+from tests.register import assert_rows, frame, pick, rings_by_key, rows_of
 
 GROUPS = {
     "patchwork": [*patchwork(28), BOW_TIE, None],
     None: patchwork(14, share=0.45, seed=1),
+    "comb": comb(50),
     "pile": pile(70),
     "copies": [planar.plot(0, 0, 1, 1)] * 1500,
     "nulls": [None] * 300,
@@ -105,16 +105,43 @@ def test_tiled_areas_add_up_to_the_whole(layer, whole, configure):
     assert_rows(net_acres(layer, ["name"], ["rows"], repair_layer), expected, "name")
 
 
-@pytest.mark.parametrize("merge, measure", [(close_gaps, "closed_acres"), (dissolve_tolerant, "acres")])
-def test_tiled_growth_equals_growth_in_one_piece(layer, whole, configure, merge, measure):
+@pytest.mark.parametrize("merge", [close_gaps, dissolve_tolerant])
+def test_tiled_growth_equals_growth_in_one_piece(layer, whole, configure, merge):
     shapes = whole.unionByName(layer.where("name IN ('nulls', 'empties', 'pile')"))
-    at_once = outlines(merge(shapes, ["name"]))
+    at_once = rows_of(merge(shapes, ["name"]))
     configure(TILE_BYTES, 32_000)
-    tiled = outlines(merge(shapes, ["name"]))
-    expected = [pick(row, "name", "polygons", "holes", measure) | {"invalid": False} for row in at_once]
-    assert_rows(tiled, expected, "name")
-    borders = [next(planar.parse(row[GEOMETRY]) for row in rows if row["name"] is None) for rows in (at_once, tiled)]
-    assert planar.distances_to_border(planar.points(borders[1]), borders[0]).max() < 2e-5
+    tiled = materialize(merge(shapes, ["name"]))
+    assert_rows(tiled, [pick(row, *row.keys() - {GEOMETRY}) for row in at_once], "name")
+    assert tiled.where(geo.is_invalid(GEOMETRY)).isEmpty()
+    assert rings_by_key(tiled, "name") == rings_by_key(at_once, "name")
+
+
+def test_closing_is_growing_then_shrinking_and_simplifying(whole):
+    in_two_steps = shrink_and_simplify(dissolve_tolerant(whole, ["name"]))
+    assert rings_by_key(in_two_steps, "name") == rings_by_key(close_gaps(whole, ["name"]), "name")
+
+
+def test_no_step_takes_in_more_when_a_connected_unit_grows_fourfold(spark, configure):
+    budget, outline_bytes = 16_000, []
+    configure(TILE_BYTES, budget)
+    for teeth in (40, 80):
+        unit = frame(spark, [(1, shape) for shape in comb(teeth)], f"id int, {GEOMETRY} binary")
+        unions = unite(unit, ["id"]).stored()
+        united, to_grow = unions.outlines(), unite_with_rims(unions.heavy_parts(), ["id"], TOLERANCE)
+        for shapes in (unions.tiled, unions.heavy_parts(), to_grow.tiled):
+            assert shapes.agg(F.max(F.length(GEOMETRY))).first()[0] < budget
+        assert united.runs.agg(F.max(F.length("points"))).first()[0] < 4 * budget
+        (row,) = outlines(united.rows())
+        assert (row["polygons"], row["holes"], row["invalid"]) == (1, 0, False)
+        outline_bytes.append(len(row[GEOMETRY]))
+    assert outline_bytes[1] > 3.5 * outline_bytes[0] > 5 * budget
+
+
+def test_a_shape_too_large_for_a_row_is_named(layer, configure):
+    configure(TILE_BYTES, 8000)
+    configure(ROW_BYTES, 10_000)
+    with pytest.raises(Exception, match='"name":"patchwork"} has more than 10000 bytes'):
+        dissolve_clean(layer.where("name IN ('patchwork', 'pile', 'light')"), ["name"]).collect()
 
 
 def test_only_gaps_narrower_than_twice_the_tolerance_close(spark):

@@ -2,22 +2,24 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from landweave.functions import geometry as geo
 from landweave.operators.dissolve import dissolve
-from landweave.operators.fabric import fit_together, narrow_gaps
+from landweave.operators.fabric import fit_together, narrow_gaps, resolve_overlaps
 from landweave.operators.layers import add_part_counts
 from landweave.operators.proximity import near_links, near_pairs
 from landweave.operators.shared_borders import simplify_together
 from landweave.operators.tiling import store_with_boxes
-from landweave.schemas import GEOMETRY
+from landweave.plans.adjacency import steps_to_open_land
+from landweave.schemas import GEOMETRY, HOLDING, LAND_UNIT
 from landweave.settings import TILE_BYTES
 from landweave.sources.scratch import materialize
 from tests import planar
 from tests.operators.landscapes import pile
 from tests.operators.test_graph import components_of
-from tests.register import frame, rows_of
+from tests.register import frame, rings_by_key, rows_of
 
 LAYER = f"id long, {GEOMETRY} binary"
 DISTANCE = 2e-4
@@ -82,3 +84,33 @@ def test_badly_digitised_grid_becomes_seamless(spark, configure):
     assert (united.polygons, united.holes) == (1, 0)
     assert united.area == pytest.approx(cleaned.agg(F.sum(geo.area(GEOMETRY))).first()[0], rel=1e-9)
     assert narrow_gaps(cleaned).where(geo.square_metres(GEOMETRY) > 0.05).isEmpty()
+
+
+def test_a_deep_pile_of_outlines_simplifies_like_one(spark, configure):
+    configure(TILE_BYTES, 40_000)
+    turns = np.linspace(0, 2 * np.pi, 100, endpoint=False)
+    circle = planar.on_map(np.column_stack([np.cos(turns), 0.9 * np.sin(turns + 0.1)]))
+    # The copies start at different vertices and run both ways.
+    copies = [planar.polygon((circle[n % 100 :] + circle[: n % 100])[:: (-1) ** (n // 100)]) for n in range(400)]
+    (alone,) = rings_by_key(simplify_together(frame(spark, [(0, copies[0])], LAYER), ["id"]), "id").values()
+    assert len(alone[0][0]) < 25
+    piled = rings_by_key(simplify_together(frame(spark, enumerate(copies), LAYER), ["id"]), "id")
+    assert list(piled.values()) == [alone] * 400
+
+
+@pytest.mark.parametrize("job", ["overlaps", "steps"])
+def test_the_pairs_of_a_pile_are_never_stored(spark, monkeypatch, job):
+    count, write, stored = 120, DataFrameWriter.parquet, []
+
+    def counting(writer, path):
+        write(writer, path)
+        rows = spark.read.schema(writer._df.schema).parquet(path)
+        stored.append(rows.select(F.explode("neighbours") if "neighbours" in rows.columns else "*").count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    parcels = frame(spark, [(number, number, 0, shape) for number, shape in enumerate(pile(count))], HOLDING)
+    if job == "overlaps":
+        result = resolve_overlaps(store_with_boxes(parcels), "holding_id")
+    else:
+        result = steps_to_open_land(parcels, frame(spark, [(0, "Park", "Open Access")], LAND_UNIT)).where("steps <= 1")
+    assert result.count() == count and max(stored) <= 2 * count

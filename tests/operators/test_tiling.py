@@ -1,12 +1,14 @@
 """Tiles stay within their budget and miss no shape."""
 
-from landweave.operators.tiling import AT_HOME, ROW_OVERHEAD_BYTES, assign_tiles, store_with_boxes
+from landweave.operators.tiling import ROW_OVERHEAD_BYTES, assign_tiles, store_with_boxes
 from landweave.schemas import GEOMETRY
 from landweave.settings import BROADCAST_ROWS
 from tests import planar
 from tests.operators.landscapes import patchwork, pile
 from tests.register import frame, grouped, rows_of
 
+AT_HOME = "box.xmin >= tile.xmin AND box.xmin < tile.xmax AND box.ymin >= tile.ymin AND box.ymin < tile.ymax"
+
 
 def test_dense_spots_outliers_and_piles(spark, configure):
     configure(BROADCAST_ROWS, 0)

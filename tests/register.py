@@ -65,6 +65,17 @@ def assert_rows(result: DataFrame | list[dict], expected: Sequence[dict], *key:
         assert pick(by_key[tuple(map(row.get, key))][0], *row) == wanted
 
 
+def rings_by_key(result: DataFrame | list[dict], *key: str) -> dict[tuple, list]:
+    """Each row's polygons as rings of vertices, to about a centimetre and in no order that a writer chose."""
+    return {
+        tuple(map(row.get, key)): sorted(
+            sorted(sorted((ring[1:] * np.pi).round(6).tolist()) for ring in rings)
+            for rings in planar.parse(row[GEOMETRY])
+        )
+        for row in rows_of(result)
+    }
+
+
 def net_acres(parcels: Iterable[dict]) -> float | None:
     shapes = [parcel["shape"] for parcel in parcels if parcel[GEOMETRY] is not None]
     return planar.acres_of(shapes) if shapes else None

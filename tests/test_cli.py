@@ -1,11 +1,19 @@
 """The command line, run inside the tests' session."""
 
+import csv
+import json
+import re
+import subprocess
+import sys
 import zipfile
 from pathlib import Path
 
 import pytest
 
 from landweave.cli import main
+from landweave.schemas import STATS_HISTORY
+from tests import planar
+from tests.register import write_register
 
 
 def test_list_describes_every_query(capsys):
@@ -28,3 +36,66 @@ def test_query_saves_its_result(spark, data_dir, tmp_path):
 def test_an_unknown_stage_is_refused(tmp_path):
     with pytest.raises(SystemExit):
         main(["nightly", "--input", "in", "--output", str(tmp_path), "--date", "2025-01-01", "--from-stage", "parks"])
+
+
+@pytest.fixture(scope="module")
+def build(spark, tmp_path_factory) -> tuple[str, str]:
+    """The input and output folders of a build of one parcel, which reports its agency as the first of the seven."""
+    parcel = (1, 1, 0, planar.plot(0, 0, 10, 10))
+    rows = {"holding": [parcel], "land_unit": [(1, "Park", "", 5, 5)], "agency": [(5, "A=B")]}
+    folders = write_register(tmp_path_factory.mktemp("small"), rows), str(tmp_path_factory.mktemp("build"))
+    options = ["--date", "2025-01-01", "--agency", "usfs_acres=A=B"]
+    main(["nightly", "--input", folders[0], "--output", folders[1], *options])
+    return folders
+
+
+def manifest(folder: Path) -> dict[str, list[str]]:
+    return json.loads((folder / "manifest.json").read_text())["products"]
+
+
+def test_the_full_history_reports_the_chosen_agency(build, tmp_path):
+    main(["publish", "--build", build[1], "--output", str(tmp_path), "--product", "stats_history"])
+    texts = [(tmp_path / file).read_text() for file in manifest(tmp_path)["stats_history"]]
+    lines = [line for text in texts for line in csv.DictReader(text.splitlines())]
+    assert list(lines[0]) == STATS_HISTORY.names
+    assert {line["usfs_acres"] for line in lines} == {"", str(round(planar.ring_acres(planar.plot(0, 0, 10, 10))))}
+
+
+def test_downloads_keep_their_address_and_rebuild_nothing(build, tmp_path, capsys):
+    stored, command = set(Path(build[1]).rglob("*")), ["publish", "--build", build[1], "--output", str(tmp_path)]
+    main(command)
+    first = manifest(tmp_path)
+    main([*command, "--product", "holdings_nightly"])
+    second = manifest(tmp_path)
+    assert capsys.readouterr().out.splitlines() == [f"{tmp_path}/manifest.json"] * 2
+    assert len(second) == 4
+    assert [product for product in second if second[product] != first[product]] == ["holdings_nightly"]
+    listed = {tmp_path / file for files in second.values() for file in files}
+    assert listed == {*tmp_path.rglob("*.zip"), *tmp_path.rglob("*.csv")}
+    assert set(Path(build[1]).rglob("*")) == stored
+
+
+def test_a_foreign_manifest_is_not_replaced(build, tmp_path):
+    (tmp_path / "manifest.json").write_text('{"name": "web app"}')
+    with pytest.raises(ValueError, match="another folder"):
+        main(["publish", "--build", build[1], "--output", str(tmp_path)])
+
+
+def test_a_query_keeps_what_it_stores_in_the_named_folder(build, tmp_path):
+    main(["query", "publish_holdings", "--input", build[0], "--output", str(tmp_path)])
+    assert list(tmp_path.rglob("*.shp"))
+    with pytest.raises(SystemExit, match="stores nothing"):
+        main(["query", "total_acres", "--input", build[0], "--output", str(tmp_path)])
+
+
+def test_a_night_in_another_process_names_what_it_superseded_and_removes_nothing(build):
+    archives = Path(build[1], "archives", "holdings")
+    (first_night,), foreign = archives.glob("v1-*"), archives / "notes.txt"
+    foreign.write_text("someone else's")
+    options = ["--input", build[0], "--output", build[1], "--date", "2025-01-02", "--stop-after", "holdings"]
+    command = [sys.executable, "-m", "landweave", "nightly", *options]
+    night = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, check=True)
+    superseded = re.findall("superseded: (.*)", night.stderr)
+    assert superseded == [str(*Path(build[1], "layers", "holdings").glob("v1-*")), str(first_night)]
+    assert str(*archives.glob("v2-*")) in night.stdout and str(first_night) not in night.stdout
+    assert first_night.exists() and foreign.read_text() == "someone else's"

@@ -50,3 +50,14 @@ def test_counting_reads_no_input_shapes(plans, name):
 def test_units_are_repaired_and_united_once(plans):
     everything = "".join(plans("build_units"))
     assert (everything.count("lw_repair("), everything.count("lw_union(")) == (1, 1)
+
+
+@pytest.mark.parametrize("tile_bytes", [4000, 1 << 30])
+def test_a_release_reads_the_input_shapes_once_to_weigh_and_once_to_unite(plans, configure, tile_bytes):
+    configure(TILE_BYTES, tile_bytes)
+    scans = re.findall(r"/holding\.parquet.*\n(?:Pushed.*\n)?ReadSchema: (.*)", "".join(plans("build_release")))
+    assert sum("wkb_geometry" in schema for schema in scans) == 2
+
+
+def test_counting_the_layers_stores_nothing(plans):
+    assert len(plans("layer_counts")) == 1

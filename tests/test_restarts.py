@@ -9,6 +9,7 @@ from landweave.plans.nightly import run_nightly
 from landweave.queries.layers import store_units
 from landweave.queries.nightly import FIRST_NIGHT
 from landweave.schemas import TABLES
+from landweave.sources.buckets import BucketedTable
 from landweave.sources.store import Output, StoredTable
 from landweave.sources.tables import Tables
 from landweave.streaming.batches import read_inbox
@@ -67,7 +68,8 @@ def test_nightly_stopped_between_history_and_its_csv(tables, tmp_path, monkeypat
 
 
 def test_applying_the_same_edits_again_changes_nothing(tables, tmp_path):
-    holdings = StoredTable(tables.spark, f"{tmp_path}/holdings").seed(changes.never_edited(tables.holding))
+    holdings = BucketedTable(tables.spark, f"{tmp_path}/holdings", ["holding_id"])
+    holdings.seed(changes.never_edited(tables.holding))
     units, states = store_units(tables, str(tmp_path)).layers["units"], []
     for _ in range(2):
         changes.refresh_units(units, tables.holding, tables.holding_edit, tables.land_unit, tables.agency)
