@@ -58,6 +58,14 @@ def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Data
     return spark.read.schema(result.schema).parquet(path)
 
 
+def bounded_sample(rows: DataFrame, lot: str, size: int) -> DataFrame:
+    """At most ``size`` rows, chosen by the hash in the column ``lot``.
+
+    The rows are thinned out where they lie; a plain top-k would gather ``size`` rows from every partition.
+    """
+    return rows.where(F.pmod(lot, F.lit(max(rows.count(), 1))) < size).orderBy(lot).limit(size)
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], visit: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: str
 ) -> DataFrame:

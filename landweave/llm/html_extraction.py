@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landweave.llm.arrays import as_bytes, owners, slices
-from landweave.llm.frames import text_column
+from landweave.llm.frames import bounded_sample, text_column
 from landweave.llm.html_blocks import PATH_BITS, ROLE_BITS, TAG_BITS, Box, Page, parse_page
 from landweave.llm.html_layouts import STOCK_PHRASES, random_page
 from landweave.llm.lstm import BiLstm
@@ -34,6 +34,7 @@ AROUND_ARTICLE = sum(bit for role, bit in ROLE_BITS.items() if role not in ("con
 NEVER_ARTICLE = sum(TAG_BITS[tag] for tag in ("nav", "aside", "footer", "dialog"))
 # With the number of pages, this bounds what training takes in. Extraction has no such limit.
 TRAINING_PAGE_BYTES = 64 << 10
+PARAGRAPH_CHARS = 2000
 PAGES_PER_STEP = 16
 
 
@@ -49,7 +50,8 @@ class BlockLabeller:
         The text is the article's blocks in page order, joined by line feeds; it is empty if there are
         none, as for null HTML. A line break ends a block. Scripts, styles and hidden elements are never text.
         """
-        rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_column("html").alias("html"))
+        html = text_column("html").alias("html")
+        rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html)
         return rows.mapInArrow(self._extract, "page_id long, url string, text string, n_blocks long, n_kept long")
 
     def articles(self, pages: Sequence[Page]) -> list[list[str]]:
@@ -61,18 +63,24 @@ class BlockLabeller:
         for batch in slices(batches, "html", 1 << 20):
             pages = [parse_page(html.decode(errors="replace")) for html in as_bytes(batch["html"])]
             articles = self.articles(pages)
-            columns = ["\n".join(kept) for kept in articles], [len(page.blocks) for page in pages], list(map(len, articles))
-            yield pa.record_batch([batch["page_id"], batch["url"], *columns], ["page_id", "url", "text", "n_blocks", "n_kept"])
+            extracted = {
+                "text": ["\n".join(kept) for kept in articles],
+                "n_blocks": [len(page.blocks) for page in pages],
+                "n_kept": [len(kept) for kept in articles],
+            }
+            yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], **extracted})
 
 
 def fit_block_labeller(
     pages: DataFrame, sample_pages: int = 300, layouts: int = 2000, steps: int = 600, seed: int = 0
 ) -> BlockLabeller:
-    """Train on at most ``sample_pages`` pages, as far as their markup labels them, and on their text in new ``layouts``."""
-    html = pages.select(text_column("html").alias("html")).where(F.octet_length("html").between(1, TRAINING_PAGE_BYTES))
-    drawn = html.withColumn("lot", F.xxhash64(F.lit(seed), "html")).orderBy("lot").limit(sample_pages).collect()
+    """Train on at most ``sample_pages`` pages, labelled by their markup, and on their text in new ``layouts``."""
+    html = pages.select(text_column("html").alias("html"), F.xxhash64(F.lit(seed), "page_id", "url").alias("lot"))
+    usable = html.where(F.octet_length("html").between(1, TRAINING_PAGE_BYTES))
+    drawn = bounded_sample(usable, "lot", sample_pages).collect()
     sample = [parse_page(html) for html in dict.fromkeys(row["html"] for row in drawn)]
-    paragraphs = [block.text[:2000] for page in sample for block in page.blocks if len(block.text) > 2 * block.link_chars]
+    blocks = (block for page in sample for block in page.blocks)
+    paragraphs = [block.text for block in blocks if 2 * block.link_chars < len(block.text) <= PARAGRAPH_CHARS]
     stock = [phrase for phrases in STOCK_PHRASES.values() for phrase in phrases]
     paragraphs += [" ".join(stock[start:]) for start in range(len(stock))]
     random = Random(seed)
@@ -80,7 +88,9 @@ def fit_block_labeller(
     return train_block_labeller(examples + [random_page(random, paragraphs) for _ in range(layouts)], steps, seed)
 
 
-def train_block_labeller(examples: Sequence[tuple[Page, Sequence[float]]], steps: int = 600, seed: int = 0) -> BlockLabeller:
+def train_block_labeller(
+    examples: Sequence[tuple[Page, Sequence[float]]], steps: int = 600, seed: int = 0
+) -> BlockLabeller:
     """Train on parsed pages with a label for each block: 1 for the article, 0 for the rest, NaN if unknown."""
     features, lengths = block_features([page for page, _ in examples])
     vectors, random = np.split(features, np.cumsum(lengths)), np.random.default_rng(seed)
@@ -125,7 +135,7 @@ def block_features(pages: Sequence[Page]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _richest_box(page: Page) -> Box | None:
-    """The container with the most text outside links. A child counts for a third, or as a paragraph if it is just one."""
+    """The container with the most text outside links. A child counts for a third, or more if it is one block."""
     scores = Counter()
     for box, role in {block.element.box: block.element.role for block in page.blocks}.items():
         chars = box.plain_chars * (0.1 if role & AROUND_ARTICLE else 1)

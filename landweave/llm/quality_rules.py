@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landweave.llm.frames import KEY, stored_result, without
+from landweave.llm.frames import KEY, bounded_sample, stored_result, without
 from landweave.llm.text_statistics import RATIOS, text_statistics
 from landweave.operators.skew import join_lookup
 from landweave.sources.scratch import materialize
@@ -58,7 +58,7 @@ class DecisionList:
 
 
 def judge_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = 100_000) -> DataFrame:
-    """The statistics of every row with ``base_failed``, ``rejected_by`` and ``kept``, by rules learned from ``labels``."""
+    """The statistics of every row with the verdicts of ``apply_rules``, by rules learned from ``labels``."""
     statistics = materialize(text_statistics(documents))
     return apply_rules(statistics, learn_rules(statistics.where(f"NOT ({BASE_FAILED})"), labels, sample_rows))
 
@@ -84,8 +84,9 @@ def learn_rules(
     """
     known = labels.where("quality IS NOT NULL").select("doc_id", (F.col("quality").cast("int") == 0).alias("poor"))
     labelled = join_lookup(statistics.select(*KEY, *features), known.distinct(), ["doc_id"], "inner")
-    texts = labelled.groupBy("text_hash", *features).agg(F.bool_and("poor").alias("poor"), F.bool_or("poor").alias("any"))
-    sample = texts.where("poor = any").orderBy("text_hash").limit(sample_rows).toArrow()
+    verdicts = F.bool_and("poor").alias("poor"), F.bool_or("poor").alias("any")
+    texts = labelled.groupBy("text_hash", *features).agg(*verdicts)
+    sample = bounded_sample(texts.where("poor = any"), "text_hash", sample_rows).toArrow()
     rows = np.rec.fromarrays([sample[name].to_numpy().astype(float) for name in features], names=list(features))
     return cover(rows, sample["poor"].to_numpy().astype(bool))
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landweave.llm.arrays import as_lists, from_lists, mix, offsets_of, owners, run_bounds, slices, unsigned
-from landweave.llm.frames import KEY, keyed_texts, without
+from landweave.llm.frames import KEY, bounded_sample, keyed_texts, without
 from landweave.llm.label_model import LabelModel, fit_label_model
 from landweave.llm.voters import DEFAULT_VOTERS, FORMS, LETTERS, Lexicon, Panel, Terms, Voter
 from landweave.llm.words import Words, padded_shingles
@@ -33,8 +33,10 @@ ship_with_tasks(__name__)
 LEARNED_TERMS = 8192
 # Log-likelihood ratios from which a term is worth a weight, and from which it is hardly an accident.
 SOME_EVIDENCE, STRONG_EVIDENCE = 5.5, 10.0
+# A term must also be mostly toxic, in about three texts or more.
 LEAST_PRECISION = 0.6
 FEWEST_TEXTS = 2.5
+# Texts that agree in one of so many min-wise hashes count as near copies in the sample.
 COPY_KEYS = 4
 # A term's own weight is held back much more than the weight that it shares with the rest of its list.
 TERM_DECAY, SHARED_DECAY = 1.0, 0.05
@@ -94,19 +96,22 @@ def fit_toxicity(
 
 
 def _training_sample(texts: DataFrame, labels: DataFrame | None, size: int) -> DataFrame:
-    """Texts with a ``label`` or null. Near copies count once, or every word of a much-copied text would seem telling."""
+    """Texts with a ``label`` or null. Near copies count once, or each word of a much-copied text would seem telling."""
     if labels is None:
         labels = texts.sparkSession.createDataFrame([], "doc_id long, toxic int")
     known = labels.groupBy("doc_id").agg(F.avg((F.col("toxic").cast("int") != 0).cast("int")).alias("label"))
-    known = known.where("label IN (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
-    drawn = F.expr(f"label IS NOT NULL OR pmod(text_hash, {max(texts.count(), 1)}) < {size}")
+    known = known.where("label IN (0, 1)").withColumn("lot", F.xxhash64("doc_id"))
+    known = bounded_sample(known, "lot", size).drop("lot")
+    drawn = F.expr(f"label IS NOT NULL OR pmod(xxhash64(doc_id, text_hash), {max(texts.count(), 1)}) < {size}")
     sample = join_lookup(texts, broadcast_if_few(known, size), ["doc_id"]).where(drawn).drop("doc_id")
     sample = sample.mapInArrow(_with_copy_keys, "text_hash long, text string, label double, keys array<long>")
     sample = materialize(sample.withColumn("row", F.monotonically_increasing_id()))
-    claims = sample.select(F.explode("keys").alias("key"), F.struct(F.isnull("label"), "text_hash", "label", "row").alias("by"))
+    precedence = F.struct(F.isnull("label"), "text_hash", "label", "row")
+    claims = sample.select(F.explode("keys").alias("key"), precedence.alias("by"))
     winners = claims.groupBy("key").agg(F.min("by")["row"].alias("row")).groupBy("row").count()
     winners = materialize(winners.where(F.col("count") == COPY_KEYS))
-    return sample.join(broadcast_if_few(winners, winners.count()), "row", "left_semi").select("text_hash", "text", "label")
+    thinned = sample.join(broadcast_if_few(winners, winners.count()), "row", "left_semi")
+    return thinned.select("text_hash", "text", "label")
 
 
 def _mine_lexicons(name: str, sample: DataFrame, target: Target) -> list[Lexicon]:
@@ -120,7 +125,8 @@ def _with_summary_voters(voters: list[Voter]) -> list[Voter]:
     """Add one voter for texts thick with terms from any list, and one for texts with next to none."""
     lexicons = [voter for voter in voters if isinstance(voter, Lexicon) and voter.toxic and voter.min_hits == 1]
     terms = tuple(term for lexicon in lexicons for term in lexicon.terms)
-    return [*voters, Lexicon("many_terms", terms, 2, 0.6), Lexicon("no_terms", terms, 1, 0.2, toxic=False, inverted=True)]
+    many, none = Lexicon("many_terms", terms, 2, 0.6), Lexicon("no_terms", terms, 1, 0.2, toxic=False, inverted=True)
+    return [*voters, many, none]
 
 
 def _model_votes(panel: Panel, texts: DataFrame, labelled: DataFrame) -> tuple[LabelModel, np.ndarray]:
@@ -163,7 +169,8 @@ def _regress(rows: pa.Table, decays: np.ndarray) -> tuple[np.ndarray, float]:
     weights, drift, noise = np.zeros((3, len(decays) + 1))
     for step in range(1, STEPS + 1):
         errors = _sigmoid(weights[-1] + np.bincount(text, values * weights[features], len(targets))) - targets
-        slope = np.append(np.bincount(features, values * errors[text], len(decays)) + decays * weights[:-1], errors.sum())
+        slope = np.bincount(features, values * errors[text], len(decays)) + decays * weights[:-1]
+        slope = np.append(slope, errors.sum())
         drift, noise = 0.9 * drift + 0.1 * slope, 0.99 * noise + 0.01 * slope**2
         weights -= 0.3 * (1 - step / STEPS) * drift / (np.sqrt(noise) + 1e-8)
         weights[:-1] = np.maximum(weights[:-1], 0)
@@ -198,12 +205,14 @@ def _with_copy_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in slices(batches):
         hashes, sizes = padded_shingles(Words(batch["text"], LETTERS), 5)
         lowest = [np.minimum.reduceat(mix(hashes + np.uint64(key)), offsets_of(sizes)[:-1]) for key in range(COPY_KEYS)]
-        yield batch.append_column("keys", as_lists(np.column_stack(lowest).ravel().view(np.int64), [COPY_KEYS] * len(batch)))
+        keys = np.column_stack(lowest).ravel().view(np.int64)
+        yield batch.append_column("keys", as_lists(keys, [COPY_KEYS] * len(batch)))
 
 
 def _vote(panel: Panel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        yield pa.record_batch({"votes": [row.tobytes() for row in panel.votes(Terms(batch["text"]))], "label": batch["label"]})
+        votes = [row.tobytes() for row in panel.votes(Terms(batch["text"]))]
+        yield pa.record_batch({"votes": votes, "label": batch["label"]})
 
 
 def _count_uses(target: Target, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +224,8 @@ def _count_uses(target: Target, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         terms, text = forms[:, distinct].ravel()[order], np.tile(found.holders[distinct], len(FORMS))[order]
         runs, first_uses, toxic = run_bounds(terms), run_bounds(terms, text)[:-1], target(found, _labels(batch))[text]
         term = owners(np.diff(runs))
-        counts = np.array([np.diff(runs), np.bincount(term, toxic), np.bincount(term[first_uses], toxic[first_uses])], float)
+        toxic_texts = np.bincount(term[first_uses], toxic[first_uses])
+        counts = np.array([np.diff(runs), np.bincount(term, toxic), toxic_texts], float)
         yield pa.record_batch([terms[runs[:-1]].view(np.int64), *counts], ["term", "uses", "toxic_uses", "toxic_texts"])
 
 
@@ -224,7 +234,10 @@ def _encode(readers: Panel, target: Target, batches: Iterator[pa.RecordBatch]) -
         found = Terms(batch["text"])
         text, feature, value = _features(readers, found)
         sizes = np.bincount(text, minlength=len(batch))
-        sparse = {"features": as_lists(feature.astype(np.int32), sizes), "values": as_lists(value.astype(np.float32), sizes)}
+        sparse = {
+            "features": as_lists(feature.astype(np.int32), sizes),
+            "values": as_lists(value.astype(np.float32), sizes),
+        }
         yield pa.record_batch({"text_hash": batch["text_hash"], "target": target(found, _labels(batch)), **sparse})
 
 
