@@ -16,6 +16,7 @@ ship_with_tasks(__name__)
 
 # Tells documents apart even where an id is null or was given to several texts.
 KEY = ["doc_id", "text_hash"]
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def key_columns() -> list[Column]:
@@ -29,7 +30,12 @@ def text_column(name: str = "text") -> Column:
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
-    """Only the ``KEY`` and the ``text`` of each document."""
+    """Only the ``KEY`` and the ``text`` of each document, for tasks in Python.
+
+    Unless the session sets the size of Arrow batches, it is lowered: an executor holds several copies of each.
+    """
+    settings = documents.sparkSession.conf
+    settings.set(BATCH_BYTES, settings.get(BATCH_BYTES, None) or "4m")
     return documents.select(*key_columns(), text_column().alias("text"))
 
 
