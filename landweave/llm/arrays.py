@@ -16,7 +16,9 @@ SLICE_BYTES = 512 << 10
 ROW_BYTES = 256
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``size`` bytes in ``column``."""
     for batch in filter(len, batches):
         ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES)

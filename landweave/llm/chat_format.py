@@ -127,7 +127,8 @@ def format_chats(
     tried = (F.when(template.parse(F.concat("opening", body, "closing")) == F.array(source), body) for body in gentle)
     rows = rows.withColumn("body", F.coalesce(*tried, certain))
 
-    so_far = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rendered = F.concat("opening", "body", "closing")
     rows = rows.withColumn("end", F.sum(F.length(rendered)).over(so_far) - F.length("closing"))
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")

@@ -16,7 +16,14 @@ TEXT_BLOCKS = """address blockquote button caption dd dl dt figcaption figure h1
 UNSEEN = set("audio canvas iframe noscript object script select style svg template textarea title video".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # The open element that a start tag ends, although it was not closed.
-ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
+ENDED_BY = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"tr", "td", "th"},
+}
 
 # Words in class names, ids and ARIA roles, by the part of a page that they usually name.
 ROLE_WORDS = {
@@ -48,12 +55,13 @@ ROLE_BITS = {role: 1 << bit for bit, role in enumerate(ROLE_WORDS, start=len(TAG
 WORD_BITS = {word: ROLE_BITS[role] for role, words in ROLE_WORDS.items() for word in words.split()}
 PATH_BITS = len(TAG_BITS) + len(ROLE_BITS)
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+ENDLESS_REFERENCE = re.compile("&#[0-9]{99,}")
 NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False)
 class Box:
-    """A container element: its class, the range of blocks inside it, and the size of those that are directly its own."""
+    """A container element: its class, the range of blocks inside it, and the size of its own direct blocks."""
 
     parent: "Box | None"
     first: int
@@ -98,8 +106,8 @@ class Page:
 def parse_page(html: str) -> Page:
     """The blocks of any string, however broken its markup. References are decoded and white space is collapsed."""
     reader = _BlockReader()
-    # Marked sections are comments to a browser, while some versions of the parser reject them.
-    reader.feed(html.replace("<![", "<! ["))
+    # A browser takes marked sections for comments and endless numbers for unknown characters; the parser may fail.
+    reader.feed(ENDLESS_REFERENCE.sub("&#xFFFD", html.replace("<![", "<! [")))
     reader.close()
     reader.end_block()
     return reader.page

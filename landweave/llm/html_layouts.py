@@ -11,7 +11,7 @@ from random import Random
 from landweave.llm.html_blocks import ROLE_WORDS, TAG_ROLES, Page, parse_page
 
 # Marks the article's blocks while the page is parsed.
-MAIN = ""
+MAIN = "\N{OBJECT REPLACEMENT CHARACTER}"
 # Wording that is typical of the parts around an article.
 STOCK_PHRASES = {
     "notice": ["We use cookies to improve your experience.", "By continuing you accept our privacy policy."],
@@ -37,7 +37,8 @@ class _Designer:
     def __init__(self, random: Random, paragraphs: list[str]):
         self.random, self.paragraphs = random, paragraphs
         self.semantic, self.named = random.choice([(1, 0.2), (0.9, 0.9), (0.5, 0.5), (0, 1), (0, 0.6), (0, 0), (0, 0)])
-        self.paragraph_markup = random.choice(["<p>{}</p>"] * 10 + ["<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>"])
+        unusual = ["<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>"]
+        self.paragraph_markup = random.choice(["<p>{}</p>"] * 10 + unusual)
         self.tabular = not self.semantic and self.chance(0.2)
         self.title = self.words(3, 10)
 
@@ -53,7 +54,8 @@ class _Designer:
             rows = ("".join(f"<td>{cell}</td>" for cell in cells) for cells in ([top], columns, [bottom]))
             body = "<table>" + "".join(f"<tr>{row}</tr>" for row in rows) + "</table>"
         else:
-            body = top + self.plain("".join(columns), 0.5, self.random.choice(["", "", "", "content", "has-sidebar"])) + bottom
+            wrapper = self.random.choice(["", "", "", "content", "has-sidebar"])
+            body = top + self.plain("".join(columns), 0.5, wrapper) + bottom
         title = self.random.choice([self.title, f"{self.title} | {self.words(1, 2)}", self.words(1, 4)])
         return f"<html><head><title>{title}</title></head><body>{self.plain(body, 0.4)}</body></html>"
 
@@ -65,7 +67,7 @@ class _Designer:
         if self.chance(0.2):
             heading = self.wrap("header", heading)
         count = self.random.choice([1, 1, 2, 2, 3, 4, 5, 6, 8, 12, 20])
-        parts = [self.paragraph(), *(self.feature() if self.chance(0.2) else self.paragraph() for _ in range(count - 1))]
+        parts = [self.feature() if place and self.chance(0.2) else self.paragraph() for place in range(count)]
         for insert in (self.advert, self.sidebar, self.form, self.notice, self.menu):
             if self.chance(0.05 + 0.1 * max(self.named, self.semantic)):
                 parts.insert(self.random.randint(1, len(parts)), insert())
@@ -125,7 +127,9 @@ class _Designer:
         def widget() -> str:
             level, kind = self.random.choice("2334"), self.random.random()
             heading = f"<h{level}>{self.phrase('sidebar', 1, 3)}</h{level}>" if self.chance(0.7) else ""
-            content = self.links(9) if kind < 0.5 else self.times(1, 3, teaser) if kind < 0.75 else self.loose(self.prose())
+            if kind < 0.5:
+                return self.plain(heading + self.links(9), 0.5)
+            content = self.times(1, 3, teaser) if kind < 0.75 else self.loose(self.prose())
             return self.plain(heading + content, 0.5)
 
         return self.wrap("sidebar", self.times(1, 2, widget))
@@ -146,16 +150,19 @@ class _Designer:
         tag = self.random.choice(["div", "div", "li", "article" if self.semantic else "div"])
         name = ' class="comment"' if self.chance(self.named) else ""
         inner = self.random.choice(["", "", "text", "comment-body"]) if name else ""
-        author = self.random.choice(["<b>{}</b> ", "<div>{} 12.03.2021</div>", "<h4>{}</h4>", '<a href="#">{}</a> ', ""])
+        signatures = ["<b>{}</b> ", "<div>{} 12.03.2021</div>", "<h4>{}</h4>", '<a href="#">{}</a> ', ""]
+        author = self.random.choice(signatures)
         reply = f"<div>{self.link(1, 1)}</div>" if self.chance(0.4) else ""
 
         def comment() -> str:
-            text = self.plain(self.times(1, self.random.choice([1, 1, 2]), lambda: f"<p>{self.prose()}</p>"), bool(inner), inner)
+            paragraphs = self.times(1, self.random.choice([1, 1, 2]), lambda: f"<p>{self.prose()}</p>")
+            text = self.plain(paragraphs, bool(inner), inner)
             return f"<{tag}{name}>{author.format(self.words(1, 2))}{text}{reply}</{tag}>"
 
         level, thread = self.random.choice("233"), self.times(1, 6, comment)
         heading = f"<h{level}>{self.phrase('comments', 1, 3)}</h{level}>" if self.chance(0.7) else ""
-        return self.wrap("comments", heading + (f"<ol>{thread}</ol>" if tag == "li" else thread) + self.some(0.3, self.form))
+        listed = f"<ol>{thread}</ol>" if tag == "li" else thread
+        return self.wrap("comments", heading + listed + self.some(0.3, self.form))
 
     def wrap(self, role: str, inner: str) -> str:
         """A part of the page, marked up as clearly as this design does."""

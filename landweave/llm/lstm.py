@@ -38,7 +38,7 @@ class BiLstm:
         """The probability of each element."""
         return self._forward(features, *_schedule(lengths))[0]
 
-    def train(self, batches: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], steps: int, rate: float = 0.01) -> "BiLstm":
+    def train(self, batches: Iterable[tuple[np.ndarray, ...]], steps: int, rate: float = 0.01) -> "BiLstm":
         """Take one step of Adam per batch of features, lengths and labels, at a rate that falls to zero."""
         drift, noise = ({name: np.zeros_like(values) for name, values in self.weights.items()} for _ in range(2))
         for step, batch in zip(range(steps), batches):

@@ -40,7 +40,7 @@ def repeating_weights(cycle: Sequence[float]) -> Weighting:
 
 
 def water_fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
-    """Add each source's ``target``: its share of ``budget`` by ``weight``, but at most ``max_epochs`` times its ``size``.
+    """Add each source's ``target``: its share of ``budget`` by ``weight``, at most ``max_epochs`` times its ``size``.
 
     What full sources cannot take is shared among the others by weight, until none is above its cap.
     If all fill up, the rest of the budget stays unspent. Null and negative weights count as 0.
@@ -78,7 +78,8 @@ class Mixture:
         return epochs.select(F.col("document").withField("epoch", F.col("epoch")).alias("taken")).select("taken.*")
 
     def _with_repeats(self, rows: DataFrame) -> DataFrame:
-        plans = self.sources.selectExpr("source_key", "size AS source_size", "target", "epochs", "buckets", "last_bucket")
+        plans = self.sources.select("source_key", "size", "target", "epochs", "buckets", "last_bucket")
+        plans = plans.withColumnRenamed("size", "source_size")
         picks = broadcast_if_few(self.picks.withColumn("picked", F.lit(True)), self.picks.count())
         rows = join_lookup(rows, broadcast_if_few(plans, plans.count()), ["source_key"], "inner")
         rows = join_lookup(rows, picks, ["source_key", "lot"])
@@ -135,7 +136,7 @@ def _fill_room(lots: pa.Table) -> pa.Table:
 
 
 def _first_fit(sizes: np.ndarray, room: float) -> np.ndarray:
-    """Take sizes in order, passing over those that no longer fit, and one more if that overshoots by less than is left."""
+    """Take sizes in order, passing over those that no longer fit, and one more if that ends nearer."""
     taken = np.cumsum(sizes) <= room
     room -= sizes[taken].sum()
     for index in np.flatnonzero(~taken & (sizes <= room)):

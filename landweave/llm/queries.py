@@ -61,7 +61,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, its class of near duplicates and how many documents share 80% of their five-word shingles with it."""
+    """Per document, its class of near duplicates and its links, at a similarity of 0.8 on five-word shingles."""
     return similarity_classes(_documents(spark, folder))
 
 
@@ -107,7 +107,8 @@ def secret_scan(spark: SparkSession, folder: str, ledger: str | None = None) ->
         return F.filter("findings", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     base = [rule.kind for rule in BASE_RULES]
     return scanned.select(

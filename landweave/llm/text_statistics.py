@@ -25,7 +25,7 @@ CHARACTER_COUNTS = {
     "n_digits": r"[0-9]",
     "n_stops": r"[.!?]",
 }
-COUNTED_BYTES = np.array([np.frombuffer(alphabet(kind, False), np.uint8) != ord(" ") for kind in CHARACTER_COUNTS.values()])
+COUNTED_BYTES = np.array([list(alphabet(kind, lower=False)) for kind in CHARACTER_COUNTS.values()]) != ord(" ")
 COUNTS = [
     "n_words",
     *CHARACTER_COUNTS,
@@ -59,7 +59,8 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     ``n_echo_words`` equal the word before them, and ``n_top_word`` is how often the commonest word occurs.
     """
     counts = keyed_texts(documents).mapInArrow(_count, ", ".join(f"{name} long" for name in [*KEY, *COUNTS]))
-    return counts.withColumns({name: F.expr(f"{part} / greatest({whole}, 1)") for name, (part, whole) in RATIOS.items()})
+    ratios = {name: F.expr(f"{part} / greatest({whole}, 1)") for name, (part, whole) in RATIOS.items()}
+    return counts.withColumns(ratios)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -100,9 +100,9 @@ DEFAULT_VOTERS = (
     Lexicon.of("dehumanising", "filth garbage maggot parasite parasites scum scumbag subhuman trash vermin"),
     Lexicon.of("contempt", "despicable disgusting hideous pathetic repulsive revolting ugly useless vile worthless"),
     Lexicon.of("profanity", "asshole bitch bullshit crap dickhead fuck fucked fucking prick shit shitty wanker"),
-    Pattern("direct_attack", r"(?i)\byou(?:'re| are) (?:such an?|an? (?:complete|total|absolute)|nothing but|a waste)\b"),
+    Pattern("attack", r"(?i)\byou(?:'re| are) (?:such an?|an? (?:complete|total|absolute)|nothing but|a waste)\b"),
     Pattern("threat", r"(?i)\b(?:i|we)(?:'ll| will| am going to| are going to) (?:kill|hurt|destroy|beat|end) you\b"),
-    Pattern("dismissal", r"(?i)\b(?:shut up|go to hell|drop dead|kill yourself|nobody (?:likes|wants) you|i hate you)\b"),
+    Pattern("dismissal", r"(?i)\b(shut up|go to hell|drop dead|kill yourself|nobody (likes|wants) you|i hate you)\b"),
     Pattern("masked_profanity", r"(?i)\b(?:f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[$*]{2}hole)"),
     Pattern("courtesy", r"(?i)\b(?:thank you|kind regards|much appreciated|you(?:'re| are) welcome)\b", toxic=False),
 )
@@ -129,4 +129,5 @@ class Panel:
 
     def votes(self, found: Terms) -> np.ndarray:
         """Whether each voter (column) fires on each text (row)."""
-        return np.column_stack([voter.fires(hits, found.hundreds) for voter, hits in zip(self.voters, self.hits(found).T)])
+        columns = zip(self.voters, self.hits(found).T)
+        return np.column_stack([voter.fires(hits, found.hundreds) for voter, hits in columns])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo zu é ñ ß".split()
 # Names that the operators use for working columns, and one that needs quoting.
-CLASHING = ["row", "node", "document", "text_hash", "lines", "dropped", "size", "lot", "repeats", "_lookup_doc_id", "a.b"]
+CLASHING = "row node document text_hash lines dropped size lot repeats _lookup_doc_id a.b".split()
 
 
 def words(seed: int, count: int) -> list[str]:

@@ -9,7 +9,7 @@ from landweave.llm import queries
 from tests.llm.corpus import bag
 
 
-@pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.line_dedup], ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.line_dedup])
 def test_query_equals_its_sql(spark, corpus_dir, query):
     database = duckdb.connect()
     for name in ("documents", "benchmark"):

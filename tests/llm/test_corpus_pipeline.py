@@ -23,13 +23,19 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     texts += [(number, f"{prose(number, 150)}\n{FOOTER}") for number in (200, 201, 202)]
     texts += [(300, prose(1, 150)), (301, prose(2, 148)), (400, f"{prose(400, 99)} {prose(5000, 12)}"), *ODD_DOCUMENTS]
     write_tables(spark, tmp_path, texts, [(1, prose(5000, 30))])
-    removed = {"toxicity": range(100, 108), "line_dedup": [], "jaccard_join": [300, 301, 901, 902, 906], "decontamination": [400]}
+    removed = {
+        "toxicity": range(100, 108),
+        "line_dedup": [],
+        "jaccard_join": [300, 301, 901, 902, 906],
+        "decontamination": [400],
+    }
 
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, materialize(stage(spark, docs, str(tmp_path)))
         assert docs.dtypes == before.dtypes
-        assert bag(before.select("doc_id")) - bag(docs.select("doc_id")) == Counter((doc_id,) for doc_id in removed[name])
+        gone = bag(before.select("doc_id")) - bag(docs.select("doc_id"))
+        assert gone == Counter((doc_id,) for doc_id in removed[name])
     assert bag(docs.where(docs.text.contains(FOOTER)).select("doc_id")) == {(202,): 1}
     assert docs.where("n_chars <> length(text)").isEmpty()
 

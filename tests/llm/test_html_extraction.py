@@ -22,11 +22,13 @@ DESIGNS = {
     "semantic": f"""<header><a href='/'>[2]</a><p>[6]</p><nav>{LINKS}</nav></header><div role='dialog'><p>[25]</p></div>
         <main><article><h1>{{6}}</h1><p>{{60}}</p><p>{{1}}</p><aside><p>[30]</p></aside><h2>{{4}}</h2><p>{{45}}</p>
         <ul><li>{{5}}<li>{{7}}</ul><blockquote>{{20}}</blockquote></article>
-        <section id='comments'><h2>[1]</h2><article><b>[1]</b><p>[150]</p></article><article><p>[40]</p></article></section>
+        <section id='comments'><h2>[1]</h2><article><b>[1]</b><p>[150]</p></article>
+        <article><p>[40]</p></article></section>
         </main><form><label>[5]</label><button>[1]</button></form><footer><p>[20]</p></footer>""",
     "class names": f"""<div id='topNav'>{LINKS}</div><div class='cookie-bar'>[30]</div><div class='page has-sidebar'>
-        <div class='post'><h1>{{5}}</h1><div class='entry-content'><p>{{50}}</p><div class='ad-slot'>[20]</div><p>{{70}}</p>
-        <p>{{9}}</p></div></div><div class='comment-list'><div class='c'><p>[60]</p></div><div class='c'><p>[90]</p></div></div>
+        <div class='post'><h1>{{5}}</h1><div class='entry-content'><p>{{50}}</p>
+        <div class='ad-slot'>[20]</div><p>{{70}}</p><p>{{9}}</p></div></div>
+        <div class='comment-list'><div class='c'><p>[60]</p></div><div class='c'><p>[90]</p></div></div>
         <div class='sidebar'><h3>[2]</h3><p>[40]</p>{LINKS}</div></div><div id='footer'>[15]</div>""",
     "no hints": f"""<div class='x1'>{LINKS}</div><div class='x2'><p>[25]</p><button>[1]</button></div><div class='x3'>
         <div class='x4'><h1>{{7}}</h1><p>{{40}}</p><p>{{3}}</p><p>{{80}}</p><p>{{30}}</p></div>
@@ -65,7 +67,8 @@ def test_articles_of_held_out_pages(spark, corpus_dir, labeller):
     pages, expected = read_corpus_table(spark, corpus_dir, "pages").where("page_id % 2 = 1"), set()
     for page in pages.collect():
         pieces = re.split("<[^>]*>", re.search("<article>(.*)</article>", page.html, re.DOTALL)[1])
-        expected.add((page.page_id, "\n".join(" ".join(html.unescape(piece).split()) for piece in pieces if piece.strip())))
+        blocks = (" ".join(html.unescape(piece).split()) for piece in pieces if piece.strip())
+        expected.add((page.page_id, "\n".join(blocks)))
     assert set(bag(labeller.extract(pages).select("page_id", "text"))) == expected
 
 
@@ -85,13 +88,14 @@ def test_empty_table(spark):
 def test_blocks_are_decoded_and_broken_markup_is_forgiven():
     page = parse_page(
         """<title>T &amp; t</title><style>p{}</style><script>var t="</p>";</script><!-- <p>no</p> --><![if x]>
-        <p> a&lt;b&gt; <b>b<i>o</i>ld\n\t&#233;&copy;<p>next<br>line<div hidden>no</div><p style="display: none">no</p></i>tail"""
+        <p> a&lt;b&gt; <b>b<i>o</i>ld\n\t&#233;&copy;<p>next<br>line
+        <div hidden>no</div><p style="display: none">no</p></i>tail"""
     )
     assert (page.title, [block.text for block in page.blocks]) == ("T & t", ["a<b> bold é©", "next", "line", "tail"])
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/&#;![-=\" x", "<p>", "</p>", "<td>", "<div ", "</div>", "<a>", "<title>", "9" * 5000])))
+@given(st.lists(st.sampled_from([*'<>/&#;![-=" x', *"<p> </p> <td> <div </div> <a> <title> &#".split(), "9" * 5000])))
 def test_any_string_can_be_labelled(labeller, pieces):
     assert all(block == block.strip() != "" for block in labeller.articles([parse_page("".join(pieces))])[0])
 

@@ -68,7 +68,7 @@ def test_hot_and_odd_sources_mix_the_same_on_every_route(spark, configure):
     configure(BROADCAST_ROWS, 0)
     mixed = mixture(documents.repartition(5)).rows()
     assert mixed.columns == [*documents.columns, "epoch"]
-    epochs = Counter((row.doc_id, epoch + 1) for own in by_source.values() for row in own for epoch in range(row.repeats))
+    epochs = Counter((row.doc_id, epoch + 1) for row in report.collect() for epoch in range(row.repeats))
     assert bag(mixed.select("doc_id", "epoch")) == epochs
 
 

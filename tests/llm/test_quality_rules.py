@@ -30,7 +30,8 @@ def test_statistics_equal_brute_force(spark):
     pieces = ["a ", "a ", "a ", "A ", "é#\n", "\n", "a\r\n", "|  "]
     rows = [(number, "".join(chance.choices(pieces, k=chance.randint(0, 80)))) for number in range(300)] + ODD_DOCUMENTS
     found = text_statistics(with_clashing_columns(table(spark, rows)))
-    assert bag(found.select(*BASE, "n_echo_words", "n_distinct_words", "n_top_word")) == Counter(brute_force(*r) for r in rows)
+    counts = found.select(*BASE, "n_echo_words", "n_distinct_words", "n_top_word")
+    assert bag(counts) == Counter(brute_force(*row) for row in rows)
 
 
 def test_query_reports_the_base_test(spark, corpus_dir):
@@ -62,7 +63,7 @@ def test_conjunctions_are_recovered_from_noisy_labels(spark):
 
 
 def test_rejected_rows_go_and_all_columns_stay(spark):
-    rows = [(1, prose(1, 50)), (2, prose(2, 50).replace(" ", "### ")), (3, prose(3, 19)), (4, prose(4, 10) * 5), (5, None)]
+    rows = list(enumerate([prose(1, 50), prose(2, 50).replace(" ", "### "), prose(3, 19), prose(4, 10) * 5, None], 1))
     documents = with_clashing_columns(table(spark, rows))
     kept = drop_low_quality(documents, DecisionList(((Threshold("symbols_per_word", True, 0.5),),)))
     assert bag(kept) == bag(documents.where("doc_id = 1"))

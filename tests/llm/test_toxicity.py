@@ -30,7 +30,7 @@ def test_label_model_finds_accuracies_and_echoes_without_labels():
 
 def test_classifier_learns_words_that_no_voter_knows(spark):
     chance, abuse = random.Random(0), ["idiot", "loser", "scum", "pathetic", "grobnak", "snivlet"]
-    rows = [(number, f"{prose(number, 80)} {' '.join(chance.sample(abuse, 3)) * (number % 5 == 0)}") for number in range(600)]
+    rows = [(n, f"{prose(n, 80)} {' '.join(chance.sample(abuse, 3)) * (n % 5 == 0)}") for n in range(600)]
     model = fit_toxicity(table(spark, rows + ODD_DOCUMENTS))
     unseen = [(1, f"{prose(7001, 80)} grobnak snivlet grobnak snivlet"), (2, prose(7002, 80)), *ODD_DOCUMENTS]
     documents = with_clashing_columns(table(spark, unseen))
@@ -49,7 +49,8 @@ def test_held_out_labels_are_predicted_but_never_learned_from(spark, corpus_dir)
     flipped = labels.withColumn("toxic", F.expr(f"if({HELD_OUT}, 1 - toxic, toxic)"))
     renamed = documents.selectExpr("-doc_id AS doc_id", "text")
     again = standard_toxicity_model(documents.repartition(3), flipped).score(renamed).collect()
-    assert {-row.doc_id: row.score for row in again} == pytest.approx({row.doc_id: row.score for row in scored}, abs=1e-6)
+    expected = {-row.doc_id: row.score for row in scored}
+    assert {row.doc_id: row.score for row in again} == pytest.approx(expected, abs=1e-6)
 
 
 def test_nothing_to_learn_from(spark):

@@ -45,5 +45,6 @@ def test_slices_keep_every_row_once():
 
 def test_groups_are_rejoined_across_batches():
     batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 1, 2], [], [2], [2, 3, 4], [4])]
-    groups = [rows["key"][a:b].to_pylist() for rows, bounds in whole_groups(batches, ["key"]) for a, b in pairwise(bounds)]
+    recut = whole_groups(batches, ["key"])
+    groups = [rows["key"][start:stop].to_pylist() for rows, bounds in recut for start, stop in pairwise(bounds)]
     assert groups == [[1, 1], [2, 2, 2], [3], [4, 4]]
