@@ -37,7 +37,6 @@ FUNCTIONS = {
     "TileFunctions": {
         "clip": "binary",
         "subdivide": "array<binary>",
-        "area_within": "double",
         "near_pairs": "array<struct<a:int,b:int>>",
         "near_groups": "array<int>",
         "linked_groups": "array<struct<node:bigint,component:bigint>>",

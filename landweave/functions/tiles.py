@@ -39,11 +39,6 @@ def subdivide(shape: Column | str, max_vertices: int) -> Column:
     return call("subdivide", shape, F.lit(max_vertices))
 
 
-def area_within(shape: Column | str, tile: Column | str) -> Column:
-    """The planar area of the part of a shape inside a box."""
-    return call("area_within", shape, tile)
-
-
 def near_pairs(members: Column | str, tile: Column | str, distance: float | None, across_blocks: Column) -> Column:
     """Positions ``a`` < ``b`` of the members that are at most ``distance`` apart, found by R-tree.
 

@@ -1,8 +1,7 @@
 """Measures unions without building them, so a group may hold any share of the land.
 
-Each tile unites the shapes that touch it and counts only the area inside its own borders. Tiles
-are laid out in the equal-area projection and the area is cut there, after the vertices were
-projected, so the tiles' shares add up to the area of the whole union.
+Each tile unites the shapes that touch it, and the area is added up over the runs of border that the
+tiles yield. It equals that of the whole union even where one long edge crosses many tiles.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,14 +11,14 @@ from pyspark.sql import functions as F
 
 from landweave.functions import geometry as geo
 from landweave.functions import tiles
+from landweave.functions.runs import swept_square_metres
 from landweave.operators.dissolve import Prepare, prepare_once_per_copy, unchanged, union_of, unite_tiles
+from landweave.operators.outlines import trace_runs
 from landweave.operators.relational import stack, sums_of
 from landweave.operators.tiling import assign_tiles, split_by_weight, store_with_boxes
 from landweave.schemas import GEOMETRY
 from landweave.settings import TILE_BYTES
-
-# An edge that is straight in degrees is a curve in the projection, whose radius is never below this many metres.
-TIGHTEST_BEND = 3e6
+from landweave.sources.scratch import materialize
 
 
 def unions_by_tile(
@@ -32,8 +31,8 @@ def unions_by_tile(
 ) -> DataFrame:
     """Rows of a group and a ``tile``, with one union for each named condition in ``subsets``.
 
-    Combine the unions as needed, measure them with ``acres_in_tile`` and add up by key. The
-    ``sums`` columns add up to their group's totals in the same way. A light group has one tile.
+    Combine the unions as needed, and let ``sum_acres`` measure them and add up the ``sums``
+    columns. A light group has one tile.
     The columns ``by`` divide each tile's row further, into subgroups that share the same tiles.
     Leave row ids out of ``layer``, so that copies of a shape are equal rows and are handled once.
     """
@@ -45,17 +44,30 @@ def unions_by_tile(
     whole = prepare(light).groupBy(*keys, *by).agg(plane, *unions, *sums_of(sums))
     if heavy is None:
         return whole
-    boxed = store_with_boxes(prepare_once_per_copy(heavy, sums, prepare), geo.bounds(geo.transform(GEOMETRY)))
-    bulge = F.expr(f"(pow(box.xmax - box.xmin, 2) + pow(box.ymax - box.ymin, 2)) / {8 * TIGHTEST_BEND}")
-    tiling = assign_tiles(boxed.withColumn("box", tiles.widen(F.col("box"), bulge)), keys, budget, margin=1.0)
+    boxed = store_with_boxes(prepare_once_per_copy(heavy, sums, prepare))
+    tiling = assign_tiles(boxed, keys, budget)
     tiled = unite_tiles(tiling.shuffled().withColumns(shapes), tiling.most_salts, [*keys, *by], list(shapes))
     no_land = [F.when(F.count(shape) > 0, geo.empty()).alias(name) for name, shape in shapes.items()]
     return stack(whole, tiled, boxed.groupBy(*keys, *by).agg(plane, *no_land, *sums_of(sums)))
 
 
-def acres_in_tile(shape: Column | str) -> Column:
-    """The acres of a shape that lie in the row's tile."""
-    return tiles.area_within(geo.transform(shape), "tile") / geo.SQUARE_METRES_PER_ACRE
+def sum_acres(
+    tiled: DataFrame, keys: Sequence[str], shapes: Mapping[str, Column], sums: Sequence[str] = ()
+) -> DataFrame:
+    """One row per key with the totals of ``sums`` and, under its name, the acres of each of the ``shapes``."""
+    is_whole, land = F.col("tile") == tiles.whole_plane(), F.col("_land")
+    at_once = [
+        geo.acres(F.when(is_whole | land[number].isNull(), land[number]).otherwise(geo.empty())).alias(name)
+        for number, name in enumerate(shapes)
+    ]
+    rows = tiled.withColumn("_land", F.array(*shapes.values()))
+    shares = materialize(rows.select(*keys, *sums, *at_once, "tile", F.when(~is_whole, land).alias("_land")))
+    parts = shares.select(*keys, "tile", F.posexplode(land).alias("_number", GEOMETRY))
+    if not parts.isEmpty():
+        swept = swept_square_metres("points") / geo.SQUARE_METRES_PER_ACRE
+        by_run = [F.when(F.col("_number") == number, swept).alias(name) for number, name in enumerate(shapes)]
+        shares = stack(shares, trace_runs(parts, [*keys, "_number"]).select(*keys, *by_run))
+    return shares.groupBy(*keys).agg(*sums_of([*sums, *shapes]))
 
 
 def net_acres(
@@ -63,4 +75,4 @@ def net_acres(
 ) -> DataFrame:
     """One row per key with the ``net_acres`` of its union, null if it has only null shapes."""
     tiled = unions_by_tile(layer, keys, {"land": F.lit(True)}, sums, prepare)
-    return tiled.groupBy(*keys).agg(F.sum(acres_in_tile("land")).alias("net_acres"), *sums_of(sums))
+    return sum_acres(tiled, keys, {"net_acres": F.col("land")}, sums)

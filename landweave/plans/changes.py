@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landweave.functions import geometry as geo
 from landweave.operators.edits import apply_edits, edited_ids, edited_rows, latest_edits, touched_groups
 from landweave.operators.layers import repair_layer
-from landweave.operators.net_area import acres_in_tile, unions_by_tile
+from landweave.operators.net_area import sum_acres, unions_by_tile
 from landweave.operators.relational import add_null_columns, stack, sums_of
 from landweave.operators.skew import join_lookup
 from landweave.plans.holdings import join_unit
@@ -78,16 +78,13 @@ def unit_changes(holding: DataFrame, edits: DataFrame) -> DataFrame:
     old, new = geo.union(F.array("kept", "removed")), geo.union(F.array("kept", "added"))
     states = tiled.withColumns({"old": old, "new": new})
     land = {
-        "acres_before": "old",
-        "acres_after": "new",
+        "acres_before": F.col("old"),
+        "acres_after": F.col("new"),
         "gained_acres": F.when(F.isnotnull("added"), geo.difference("new", "old")),
         "lost_acres": F.when(F.isnotnull("removed"), geo.difference("old", "new")),
     }
-    totals = states.groupBy("unit_id").agg(
-        F.sum("before").alias("holdings_before"),
-        F.sum("after").alias("holdings_after"),
-        *(F.sum(acres_in_tile(shape)).alias(name) for name, shape in land.items()),
-    )
+    totals = sum_acres(states, ["unit_id"], land, ["before", "after"])
+    totals = totals.withColumnsRenamed({"before": "holdings_before", "after": "holdings_after"})
     return totals.withColumns({name: F.expr(f"if({name} >= {SMALLEST_CHANGE_ACRES}, {name}, 0)") for name in land})
 
 

@@ -7,7 +7,7 @@ from landweave.functions import geometry as geo
 from landweave.functions import tiles
 from landweave.operators.dissolve import dissolve_into_tracts, dissolve_measured, union_of
 from landweave.operators.layers import add_exact_acres, add_part_counts, repair_layer
-from landweave.operators.net_area import acres_in_tile, net_acres, unions_by_tile
+from landweave.operators.net_area import net_acres, sum_acres, unions_by_tile
 from landweave.operators.relational import stack, update_where
 from landweave.operators.skew import join_lookup
 from landweave.operators.tiling import weigh
@@ -45,11 +45,9 @@ def net_acres_by_county(holding: DataFrame, unit: DataFrame) -> DataFrame:
     unions = [union_of(name).alias(name) for name in subsets]
     overall = counties.groupBy("tile").agg(F.sum("acres").alias("acres"), *unions)
     grains = stack(counties.withColumn("grain", F.lit("county")), overall.withColumn("grain", F.lit("total")))
-    return grains.groupBy("grain", "county").agg(
-        F.zeroifnull(F.sum("acres")).alias("gross_acres"),
-        F.zeroifnull(F.sum(acres_in_tile("land"))).alias("net_acres"),
-        F.zeroifnull(F.sum(acres_in_tile("open_land"))).alias("open_acres"),
-    )
+    land = {"net_acres": F.col("land"), "open_acres": F.col("open_land")}
+    totals = sum_acres(grains, ["grain", "county"], land, ["acres"])
+    return totals.fillna(0.0, ["acres", *land]).withColumnRenamed("acres", "gross_acres")
 
 
 def _repair_and_measure(rows: DataFrame) -> DataFrame:
@@ -87,9 +85,7 @@ def acres_by_cell(holding: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE)
     keys = ["cell_x", "cell_y"]
     parcels = _copy_to_cells(holding, cells_per_degree)
     tiled = unions_by_tile(parcels, keys, {"land": F.lit(True)}, ["holdings"], count_holdings)
-    totals = tiled.groupBy(keys).agg(
-        F.sum(acres_in_tile(tiles.clip("land", cell))).alias("acres"), F.sum("holdings").alias("holdings")
-    )
+    totals = sum_acres(tiled, keys, {"acres": tiles.clip("land", cell)}, ["holdings"])
     return totals.where(F.col("acres") >= SMALLEST_CELL_ACRES)
 
 

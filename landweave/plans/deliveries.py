@@ -11,7 +11,7 @@ from landweave.functions import geometry as geo
 from landweave.functions import tiles
 from landweave.operators.copies import digest, distinct_shapes
 from landweave.operators.layers import reproject_layer
-from landweave.operators.net_area import acres_in_tile, unions_by_tile
+from landweave.operators.net_area import sum_acres, unions_by_tile
 from landweave.operators.numbering import highest, number_rows
 from landweave.operators.proximity import near_join
 from landweave.operators.relational import add_null_columns, stack
@@ -139,10 +139,7 @@ def covered_by_holdings(deliveries: DataFrame, holding: DataFrame) -> DataFrame:
     nearby = materialize(near_join(shapes, distinct_shapes(holding), 0, meeting).drop("region"))
     scenes = stack(shapes.selectExpr("shape_id", GEOMETRY, "true AS is_new"), nearby)
     tiled = unions_by_tile(scenes, ["shape_id"], {"parcel": F.col("is_new"), "land": F.isnull("is_new")}, ["holdings"])
-    totals = tiled.groupBy("shape_id").agg(
-        F.sum(acres_in_tile("parcel")).alias("acres"),
-        F.sum(acres_in_tile(geo.intersection("parcel", "land"))).alias("covered_acres"),
-        F.zeroifnull(F.sum("holdings")).alias("holdings"),
-    )
+    land = {"acres": F.col("parcel"), "covered_acres": geo.intersection("parcel", "land")}
+    totals = sum_acres(tiled, ["shape_id"], land, ["holdings"]).fillna({"holdings": 0})
     floored = (f"if({name} >= {SMALLEST_COVER_ACRES}, {name}, 0) AS {name}" for name in ("acres", "covered_acres"))
     return join_lookup(parcels, totals, ["shape_id"]).selectExpr(*RECORD_KEY, *floored, "holdings")

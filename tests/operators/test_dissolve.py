@@ -105,6 +105,17 @@ def test_tiled_areas_add_up_to_the_whole(layer, whole, configure):
     assert_rows(net_acres(layer, ["name"], ["rows"], repair_layer), expected, "name")
 
 
+def test_tiled_areas_see_where_a_long_edge_bends(spark, configure):
+    # The projected strip's straight edge passes some 140 metres north of the small parcels that overlap it.
+    strip = planar.box(-120.5, 38, -119.5, 38.01)
+    places = [(-120 + x / 2500, 37.999 + y / 2500) for x in range(3) for y in range(40)]
+    shapes = [strip, *(planar.box(x, y, x + 0.0003, y + 0.0003) for x, y in places)]
+    rows = frame(spark, [(1, shape) for shape in shapes], f"id int, {GEOMETRY} binary")
+    at_once = net_acres(rows, ["id"]).first().net_acres
+    configure(TILE_BYTES, 2000)
+    assert net_acres(rows, ["id"]).first().net_acres == pytest.approx(at_once, rel=1e-6)
+
+
 @pytest.mark.parametrize("merge", [close_gaps, dissolve_tolerant])
 def test_tiled_growth_equals_growth_in_one_piece(layer, whole, configure, merge):
     shapes = whole.unionByName(layer.where("name IN ('nulls', 'empties', 'pile')"))

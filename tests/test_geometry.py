@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from landweave.functions import build_jar, tiles
 from landweave.functions import geometry as geo
 from landweave.functions.jvm import JAR
+from landweave.functions.runs import cut_runs, swept_square_metres
 from landweave.operators.layers import promote_to_multi
 from tests import planar
-from tests.planar import box, corners, multi, polygon
+from tests.planar import box, multi, polygon
 from tests.register import frame
 
 BOW_TIE = polygon([(0, 0), (3, 2), (3, 0), (0, 1)])
@@ -114,7 +115,7 @@ def test_unions_of_random_triangles(spark, triangles):
     assert [area, sum(areas)] == pytest.approx([expected, expected], abs=1e-9)
 
 
-def test_area_within_a_tile_needs_no_overlay(spark):
-    shape = F.lit(polygon(corners(0, 0, 4, 4), corners(1, 1, 3, 3)))
-    west = tiles.box(*(F.lit(side) for side in (-np.inf, -np.inf, 1.5, np.inf)))
-    assert value(spark, F.array(tiles.area_within(shape, west), geo.area(tiles.clip(shape, west)))) == [5, 5]
+def test_the_runs_of_a_shape_sweep_its_area(spark):
+    shape = F.lit(polygon([(-120, 38), (-119, 38), (-119, 39)], [(-119.3, 38.1), (-119.1, 38.1), (-119.1, 38.3)]))
+    shares = F.transform(F.flatten(cut_runs(shape, F.array())), lambda run: swept_square_metres(run["points"]))
+    assert sum(value(spark, shares)) == pytest.approx(value(spark, geo.square_metres(shape)), rel=1e-12)
