@@ -16,7 +16,7 @@ from landweave.functions import runs as run_functions
 from landweave.functions.runs import POINT_BYTES
 from landweave.operators.copies import digest
 from landweave.operators.graph import with_component
-from landweave.operators.layers import add_exact_acres, add_vertex_count, simplify_layer
+from landweave.operators.layers import simplify_layer
 from landweave.operators.relational import stack
 from landweave.operators.skew import join_lookup
 from landweave.operators.tiling import assign_tiles, store_with_boxes
@@ -38,7 +38,8 @@ class Outlines:
 
     def measured(self, acres: str = "exact_acres", vertices: str = "vertices") -> "Outlines":
         """With each shape's unrounded acres and its number of points."""
-        light = add_vertex_count(add_exact_acres(self.light, acres), vertices)
+        size = geo.measure(geo.transform(GEOMETRY))
+        light = self.light.withColumns({acres: size["area"] / geo.SQUARE_METRES_PER_ACRE, vertices: size["vertices"]})
         if self.heavy is None:
             return replace(self, light=light)
         totals = self.runs.groupBy(*self.keys).agg(
