@@ -96,7 +96,10 @@ def _classes(documents: DataFrame, search: PathSearch, width: int) -> DataFrame:
 
 
 def _components(anchored: DataFrame) -> DataFrame:
-    return connected_components(anchored.where("node <> anchor").selectExpr("anchor AS a", "node AS b").distinct())
+    """Connect each node to its lowest anchor and that to its others, so that a crowd has about one edge per node."""
+    per_node = anchored.groupBy("node").agg(F.collect_set("anchor").alias("anchors"))
+    edges = per_node.selectExpr("array_min(anchors) AS a", "explode(array_append(anchors, node)) AS b")
+    return connected_components(edges.where("a <> b").distinct())
 
 
 def _comparison_groups(clusters: DataFrame) -> DataFrame:
