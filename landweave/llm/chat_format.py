@@ -102,23 +102,26 @@ CHATML_TEMPLATE = Template(
 
 
 def format_chats(
-    turns: DataFrame, template: Template = INSTRUCTION_TEMPLATE, loss_role: str = "assistant", part_turns: int = 256
+    turns: DataFrame,
+    template: Template = INSTRUCTION_TEMPLATE,
+    loss_role: str = "assistant",
+    part_turns: int = 256,
+    part_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Render ``turns`` (conv_id, turn, role, text) as conv_id, part, n_parts, text, loss_spans and n_escaped.
 
-    A row holds the turns of one conversation whose numbers fall in one range of ``part_turns``, so that
-    no conversation has to fit in a task; its parts in order are its whole text. ``loss_spans`` are the
-    start and end, in code points, of each text of ``loss_role``. ``n_escaped`` counts the texts that had
-    to be changed. The job fails if a row does not parse back into its turns.
+    A row holds at most ``part_turns`` turns of one conversation and, unless it is a single turn, at most
+    ``part_bytes`` of their texts. So no conversation has to fit in a task; its parts, numbered from 0, are its
+    whole text. ``loss_spans`` are the start and end, in code points, of each text of ``loss_role``. ``n_escaped``
+    counts the texts that had to be changed. The job fails if a row does not parse back into its turns.
 
     Turns are ordered by number with null last, then by role and text, and repeated rows all stay. A null
     role or text is empty, and the rows without a ``conv_id`` are one conversation.
     """
+    if part_turns < 1 or part_bytes < 1:
+        raise ValueError("A part needs room for at least one turn and one byte")
     rows = turns.select("conv_id", "turn", text_column("role").alias("role"), text_column().alias("text"))
-    rows = rows.withColumn("part", F.expr(f"coalesce(turn div {part_turns}, {2**63 - 1})"))
-    parted = rows.groupBy("conv_id").agg(F.count_distinct("part").alias("n_parts")).where("n_parts > 1")
-    parted = materialize(parted)
-    rows = join_lookup(rows, broadcast_if_few(parted, parted.count()), ["conv_id"], nulls_match=True)
+    rows = _in_parts(rows, part_turns, part_bytes)
 
     role, source = F.col("role"), _turn(F.col("role"), F.col("text"))
     rows = rows.repartition("conv_id", "part")
@@ -127,14 +130,14 @@ def format_chats(
     tried = (F.when(template.parse(F.concat("opening", body, "closing")) == F.array(source), body) for body in gentle)
     rows = rows.withColumn("body", F.coalesce(*tried, certain))
 
-    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
+    in_order = Window.partitionBy("conv_id", "part").orderBy(*_turn_order())
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rendered = F.concat("opening", "body", "closing")
     rows = rows.withColumn("end", F.sum(F.length(rendered)).over(so_far) - F.length("closing"))
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     entry = F.struct(span.alias("span"), rendered.alias("rendered"), source.alias("source"))
     parts = rows.groupBy("conv_id", "part").agg(
-        F.coalesce(F.max("n_parts"), F.lit(1)).alias("n_parts"),
+        F.max("n_parts").alias("n_parts"),
         F.sort_array(F.collect_list(entry)).alias("turns"),
         F.count_if(F.col("body") != F.col("text")).alias("n_escaped"),
     )
@@ -157,6 +160,38 @@ def loss_text(template: Template = INSTRUCTION_TEMPLATE) -> Column:
     return F.array_join(F.transform("loss_spans", under), "")
 
 
+def _in_parts(rows: DataFrame, part_turns: int, part_bytes: int) -> DataFrame:
+    """Add each turn's ``part`` and ``n_parts``. Only the conversations that need several parts are sorted."""
+    fitting = f"least({part_turns}, greatest(1, {part_bytes} div greatest(1, max(octet_length(text)))))"
+    per_part = F.expr(f"if(sum(octet_length(text)) > {part_bytes}, {fitting}, {part_turns})")
+    sizes = rows.groupBy("conv_id").agg(per_part.alias("per_part"), F.ceil(F.count("*") / per_part).alias("n_parts"))
+    long = materialize(sizes.where("n_parts > 1"))
+    n_long, one_part = long.count(), {"part": F.expr("0L"), "n_parts": F.expr("1L")}
+    if not n_long:
+        return rows.withColumns(one_part)
+    long = broadcast_if_few(long, n_long)
+    whole = join_lookup(rows, long, ["conv_id"], "left_anti", nulls_match=True).withColumns(one_part)
+    ranked = _with_ranks(join_lookup(rows, long, ["conv_id"], "inner", nulls_match=True))
+    return whole.union(ranked.withColumn("part", F.expr("rank div per_part")).select(whole.columns))
+
+
+def _with_ranks(rows: DataFrame) -> DataFrame:
+    """Add each turn's ``rank`` in its conversation, from 0, by a sort that spreads even equal rows over many tasks."""
+    distinct = materialize(rows.withColumn("copy", F.monotonically_increasing_id()))
+    ordered = distinct.orderBy("conv_id", *_turn_order(), "copy")
+    placed = materialize(ordered.withColumns({"range": F.spark_partition_id(), "at": F.monotonically_increasing_id()}))
+    ranges = placed.groupBy("conv_id", "range").agg(F.min("at").alias("first"), F.count("*").alias("size"))
+    before = F.sum("size").over(Window.partitionBy("conv_id").orderBy("range")) - F.col("size")
+    shifts = materialize(ranges.select("conv_id", "range", (before - F.col("first")).alias("shift")))
+    shifts = broadcast_if_few(shifts, shifts.count())
+    shifted = join_lookup(placed, shifts, ["conv_id", "range"], "inner", nulls_match=True)
+    return shifted.select(*rows.columns, F.expr("at + shift AS rank"))
+
+
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 
