@@ -48,10 +48,16 @@ def unregistered_keys(candidates: DataFrame, registry: DataFrame, keys: Sequence
     return probed.agg(F.count("_blocked").alias("_blockers")).where("_blockers = 0").drop("_blockers")
 
 
-def new_registry_rows(registry: DataFrame, candidates: DataFrame, keys: Sequence[str] = NATURAL_KEY) -> DataFrame:
-    """Each unregistered key with the next free ``suid_nma``, given out in key order with nulls last."""
+def new_registry_rows(
+    registry: DataFrame, candidates: DataFrame, keys: Sequence[str] = NATURAL_KEY, last_id: int | None = None
+) -> DataFrame:
+    """Each unregistered key with the next free ``suid_nma``, given out in key order with nulls last.
+
+    Given the ``last_id`` in use, ``registry`` need hold only the rows that could agree with a candidate.
+    """
     new_keys = materialize(unregistered_keys(distinct_keys(candidates, keys), registry, keys))
-    return number_rows(new_keys, [F.asc_nulls_last(key) for key in keys], "suid_nma", highest(registry, "suid_nma"))
+    last_id = highest(registry, "suid_nma") if last_id is None else last_id
+    return number_rows(new_keys, [F.asc_nulls_last(key) for key in keys], "suid_nma", last_id)
 
 
 def register_keys(registry: StoredTable, candidates: DataFrame, keys: Sequence[str] = NATURAL_KEY) -> DataFrame:

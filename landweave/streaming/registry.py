@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landweave.operators.numbering import highest
 from landweave.operators.registry import new_registry_rows, unit_keys
+from landweave.operators.relational import stack
 from landweave.operators.skew import join_lookup
 from landweave.schemas import NATURAL_KEY
 from landweave.sources.store import Tag
@@ -12,19 +14,31 @@ from landweave.streaming.batches import StreamJob
 
 
 class KeyRegistration(StreamJob):
-    """Appends each new, complete key to a stored registry, and notes the units that carry each key."""
+    """Appends each new, complete key to a stored registry, and notes the units that carry each key.
+
+    The registry is kept by name, and its highest id apart, so a batch reads only the rows near its own names.
+    """
 
     def __init__(self, tables: Tables, out: str):
         super().__init__(tables, out)
-        self.registry = self.table("registry").seed(tables.registry)
+        self.registry = self.bucketed("registry", "park_name").seed(tables.registry)
+        self.last_id = self.table("last_id").seed(_last_id(self.registry.read()))
 
     def apply(self, batch: DataFrame, tag: Tag) -> None:
         keys = unit_keys(batch).select("unit_id", *NATURAL_KEY).dropna()
         self.table("units").append(keys, tag)
-        self.registry.append(new_registry_rows(self.registry.read(), keys), tag)
+        # A row without a name could agree with any key, so those are always read.
+        known = self.registry.near(keys.selectExpr("explode(array(park_name, NULL)) AS park_name"))
+        self.registry.append(new_registry_rows(known, keys, last_id=highest(self.last_id.read(), "suid_nma")), tag)
+        # Taken from the stored rows, so that it is also right if the job stopped just before this step.
+        self.last_id.replace(_last_id(self.last_id.read(), self.registry.last_appended()), tag)
 
     def result(self) -> DataFrame:
         """The registry rows that the job added, with their ``units``."""
         added = self.registry.read().join(self.tables.registry, "suid_nma", "left_anti")
         units = self.table("units").read().groupBy(NATURAL_KEY).agg(F.count_distinct("unit_id").alias("units"))
         return join_lookup(added, units, NATURAL_KEY).select(*NATURAL_KEY, "suid_nma", "units")
+
+
+def _last_id(*tables: DataFrame) -> DataFrame:
+    return stack(*(rows.select("suid_nma") for rows in tables)).agg(F.max("suid_nma").alias("suid_nma"))

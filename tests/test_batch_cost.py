@@ -6,13 +6,15 @@ import pytest
 
 from landweave.operators.dissolve import dissolve_clean
 from landweave.operators.edits import apply_edits
-from landweave.schemas import HOLDING, HOLDING_EDIT, LAND_UNIT, UNIT_KEY
+from landweave.operators.registry import new_registry_rows
+from landweave.schemas import HOLDING, HOLDING_EDIT, LAND_UNIT, REGISTRY, UNIT_KEY
 from landweave.settings import TILE_BYTES
 from landweave.sources.tables import Tables
-from landweave.streaming import unit_shapes
+from landweave.streaming import registry, unit_shapes
 from landweave.streaming.batches import first_arrivals, received_at
 from landweave.streaming.edit_log import EditValidation
 from landweave.streaming.holdings import CurrentHoldings
+from landweave.streaming.registry import KeyRegistration
 from tests import planar
 from tests.operators.landscapes import comb
 from tests.register import frame, rings_by_key
@@ -57,6 +59,38 @@ def test_checking_for_repeated_edits_skips_earlier_batches(spark, tmp_path, rows
     assert 0 < rows_scanned(fresh) <= 1000 and fresh.count() == 10
 
 
+def test_registering_a_few_keys_skips_most_rows_and_survives_a_stop(
+    spark, tmp_path, configure, monkeypatch, rows_scanned
+):
+    def units(*keys: tuple):
+        rows = [(number, name, manager, "Open Access") for number, (name, manager) in enumerate(keys)]
+        return frame(spark, rows, "unit_id long, sub_name string, mng_ag_id long, access_typ string")
+
+    def noting(known, *arguments, **options):
+        consulted.append(known)
+        return new_registry_rows(known, *arguments, **options)
+
+    configure("spark.sql.shuffle.partitions", 60)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    # Entry 0 has no name, so it agrees with every park of manager 0.
+    entries = spark.range(50_000).selectExpr(
+        "id AS suid_nma", "'Park ' || nullif(id, 0) AS park_name", "id AS manager_id", "'Open Access' AS access_typ"
+    )
+    tables, consulted = Tables(spark, registry=entries.to(REGISTRY)), []
+    stopped = KeyRegistration(tables, str(tmp_path))
+    configure("spark.sql.shuffle.partitions", 2)
+    monkeypatch.setattr(registry, "new_registry_rows", noting)
+    monkeypatch.setattr(stopped.last_id, "replace", lambda *_: None)
+    first = units(("Park 7", 7), ("Blocked", 0), ("New", 7))
+    stopped.apply(first, 0)
+
+    job = KeyRegistration(tables, str(tmp_path))
+    job.apply(first, 0)
+    job.apply(units(("New", 7), ("Newer", 7)), 1)
+    assert {(row.park_name, row.suid_nma) for row in job.result().collect()} == {("New", 50_000), ("Newer", 50_001)}
+    assert 0 < rows_scanned(consulted[0]) < 0.1 * 50_000
+
+
 def test_an_edit_to_a_large_unit_unites_only_its_own_cells_again(spark, tmp_path, configure, monkeypatch):
     configure(TILE_BYTES, 16_000)
     monkeypatch.setattr(unit_shapes, "CELL_DEGREES", 0.008)
