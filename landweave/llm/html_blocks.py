@@ -55,6 +55,8 @@ ROLE_BITS = {role: 1 << bit for bit, role in enumerate(ROLE_WORDS, start=len(TAG
 WORD_BITS = {word: ROLE_BITS[role] for role, words in ROLE_WORDS.items() for word in words.split()}
 PATH_BITS = len(TAG_BITS) + len(ROLE_BITS)
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Names as in "post has-comments tag-social" tell what an element holds or is about, not which part of the page it is.
+MODIFIER = re.compile(r"(?<!\S)(?:has|with|without)[-_]\S*|(?<=\s)(?:category|no|tag)[-_]\S*")
 ENDLESS_REFERENCE = re.compile("&#[0-9]{99,}")
 NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -181,7 +183,7 @@ def _read_attributes(attributes: list[tuple[str, str | None]]) -> tuple[int, boo
     role, shown = 0, True
     for name, value in attributes:
         if name in ("class", "id", "role", "itemprop"):
-            for word in NAME_WORD.findall(value or ""):
+            for word in NAME_WORD.findall(MODIFIER.sub("", value or "")):
                 role |= WORD_BITS.get(word.lower(), 0)
         elif name == "hidden" or (name == "style" and NOT_DISPLAYED.search(value or "")):
             shown = False

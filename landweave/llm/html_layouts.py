@@ -54,7 +54,8 @@ class _Designer:
             rows = ("".join(f"<td>{cell}</td>" for cell in cells) for cells in ([top], columns, [bottom]))
             body = "<table>" + "".join(f"<tr>{row}</tr>" for row in rows) + "</table>"
         else:
-            wrapper = self.random.choice(["", "", "", "content", "has-sidebar"])
+            misleading = self.random.choice(["sidebar-right", "sidebar-left", "nav-open", "ads-enabled"])
+            wrapper = self.random.choice(["", "", "", "content", misleading])
             body = top + self.plain("".join(columns), 0.5, wrapper) + bottom
         title = self.random.choice([self.title, f"{self.title} | {self.words(1, 2)}", self.words(1, 4)])
         return f"<html><head><title>{title}</title></head><body>{self.plain(body, 0.4)}</body></html>"
@@ -68,16 +69,22 @@ class _Designer:
             heading = self.wrap("header", heading)
         count = self.random.choice([1, 1, 2, 2, 3, 4, 5, 6, 8, 12, 20])
         parts = [self.feature() if place and self.chance(0.2) else self.paragraph() for place in range(count)]
-        for insert in (self.advert, self.sidebar, self.form, self.notice, self.menu):
-            if self.chance(0.05 + 0.1 * max(self.named, self.semantic)):
-                parts.insert(self.random.randint(1, len(parts)), insert())
-        if self.chance(0.15):
-            tag, size = self.random.choice(["section", "div"]), self.random.randint(2, 4)
+        parts = self.interrupted(parts)
+        if self.chance(0.22):
+            tag, size = self.random.choice(["section", "div"]), self.random.randint(2, max(3, len(parts) - 1))
             sections = ("".join(parts[start : start + size]) for start in range(0, len(parts), size))
-            parts = [f"<{tag}>{self.some(0.6, self.subheading)}{section}</{tag}>" for section in sections]
+            parts = self.interrupted([f"<{tag}>{self.some(0.4, self.subheading)}{text}</{tag}>" for text in sections])
         body = self.plain("".join(parts), 0.35, self.name("content") if self.chance(self.named) else "")
         return self.wrap("content", heading + body + self.some(0.12, self.footer, self.comments))
 
+    def interrupted(self, parts: list[str]) -> list[str]:
+        """The parts of an article, now and then with something else between them."""
+        for insert in (self.advert, self.advert, self.sidebar, self.form, self.notice, self.menu):
+            if self.chance(0.04 + 0.1 * max(self.named, self.semantic)):
+                at = self.random.randint(1, len(parts))
+                parts = [*parts[:at], insert(), *parts[at:]]
+        return parts
+
     def paragraph(self) -> str:
         text = MAIN + (self.words(1, 6) if self.chance(0.15) else self.prose())
         if self.chance(0.25):

@@ -36,6 +36,11 @@ DESIGNS = {
         <div class='x6'><h3>[2]</h3>{LINKS}<p>[25]</p></div><div class='x7'>[18]</div>""",
     "table": f"""<table><tr><td>{LINKS}<td><h1>{{5}}</h1><p>{{50}}<p>{{35}}<p>{{60}}<td><a href='/'>[6]</a>
         <tr><td colspan=3>[10]</table>""",
+    "modifiers": f"""<div class='page with-sidebar'><nav>{LINKS}</nav><article class='post has-comments tag-social'>
+        <header><h1>{{6}}</h1></header><div class='entry-content'><p>{{40}}</p><p>{{25}}</p></div><footer>[6]</footer>
+        </article><div class='sidebar'><p>[35]</p></div></div>""",
+    "split body": f"""<nav>{LINKS}</nav><div class='story'><h1>{{6}}</h1><div><p>{{50}}</p><p>{{30}}</p></div>
+        <div class='advert'><p>[14]</p></div><div><p>{{20}}</p></div></div><footer>[9]</footer>""",
 }
 
 
