@@ -29,8 +29,6 @@ from landweave.sources.scratch import materialize, scratch_scope
 
 ship_with_tasks(__name__)
 
-# The size of the classifier, beside the terms of its voters.
-LEARNED_TERMS = 8192
 # Log-likelihood ratios from which a term is worth a weight, and from which it is hardly an accident.
 SOME_EVIDENCE, STRONG_EVIDENCE = 5.5, 10.0
 # A term must also be mostly toxic, in about three texts or more.
@@ -75,7 +73,8 @@ def fit_toxicity(
     """Learn a classifier from ``documents`` and, if there are any, ``labels`` (doc_id, toxic).
 
     The label model counts the votes on all documents. Mining and the classifier use at most
-    ``sample_rows`` labelled documents and about as many others. Null and contradictory labels are ignored.
+    ``sample_rows`` labelled documents and about as many others. Every term that is telling in that sample
+    gets a weight, so the sample also bounds the model. Null and contradictory labels are ignored.
     Where nothing seems toxic, every text scores low.
     """
     with scratch_scope():
@@ -145,7 +144,7 @@ def _model_votes(panel: Panel, texts: DataFrame, labelled: DataFrame) -> tuple[L
 
 
 def _telling_terms(sample: DataFrame, target: Target) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that lean most surely towards toxic texts, with the log-likelihood ratio of each.
+    """The terms that lean towards toxic texts, with the log-likelihood ratio of each.
 
     A text counts once for each distinct word that it has with the term, so repeating a word proves nothing.
     """
@@ -157,7 +156,7 @@ def _telling_terms(sample: DataFrame, target: Target) -> tuple[np.ndarray, np.nd
     ratio = toxic * F.log(toxic / uses / usual) + F.zeroifnull(clean * F.log(clean / uses / (1 - usual)))
     leaning = counted.where((toxic > uses * max(LEAST_PRECISION, usual)) & (F.col("toxic_texts") >= FEWEST_TEXTS))
     telling = leaning.select("term", F.round(ratio, 6).alias("evidence")).where(F.col("evidence") >= SOME_EVIDENCE)
-    best = telling.orderBy(F.desc("evidence"), "term").limit(LEARNED_TERMS).toArrow()
+    best = telling.orderBy(F.desc("evidence"), "term").toArrow()
     return unsigned(best["term"]), best["evidence"].to_numpy()
 
 
