@@ -124,7 +124,6 @@ def format_chats(
     rows = _in_parts(rows, part_turns, part_bytes)
 
     role, source = F.col("role"), _turn(F.col("role"), F.col("text"))
-    rows = rows.repartition("conv_id", "part")
     rows = rows.withColumns({"opening": template.opening(role), "closing": template.closing(role)})
     *gentle, certain = template.escapes(F.col("text"))
     tried = (F.when(template.parse(F.concat("opening", body, "closing")) == F.array(source), body) for body in gentle)
@@ -161,18 +160,20 @@ def loss_text(template: Template = INSTRUCTION_TEMPLATE) -> Column:
 
 
 def _in_parts(rows: DataFrame, part_turns: int, part_bytes: int) -> DataFrame:
-    """Add each turn's ``part`` and ``n_parts``. Only the conversations that need several parts are sorted."""
+    """Add each turn's ``part`` and ``n_parts``, and bring each part together. Only long conversations are sorted."""
     fitting = f"least({part_turns}, greatest(1, {part_bytes} div greatest(1, max(octet_length(text)))))"
     per_part = F.expr(f"if(sum(octet_length(text)) > {part_bytes}, {fitting}, {part_turns})")
     sizes = rows.groupBy("conv_id").agg(per_part.alias("per_part"), F.ceil(F.count("*") / per_part).alias("n_parts"))
     long = materialize(sizes.where("n_parts > 1"))
     n_long, one_part = long.count(), {"part": F.expr("0L"), "n_parts": F.expr("1L")}
     if not n_long:
-        return rows.withColumns(one_part)
+        # A constant is dropped from later grouping keys, so partitioning by it too would cost a second shuffle.
+        return rows.repartition("conv_id").withColumns(one_part)
     long = broadcast_if_few(long, n_long)
     whole = join_lookup(rows, long, ["conv_id"], "left_anti", nulls_match=True).withColumns(one_part)
     ranked = _with_ranks(join_lookup(rows, long, ["conv_id"], "inner", nulls_match=True))
-    return whole.union(ranked.withColumn("part", F.expr("rank div per_part")).select(whole.columns))
+    parted = ranked.withColumn("part", F.expr("rank div per_part")).select(whole.columns)
+    return whole.union(parted).repartition("conv_id", "part")
 
 
 def _with_ranks(rows: DataFrame) -> DataFrame:
