@@ -1,13 +1,16 @@
 """Tables laid out by a hash of their keys, so that looking up a few keys reads a few files."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landweave.operators.skew import broadcast_if_few, join_lookup
 from landweave.sources.store import StoredTable, Tag
 
 BUCKETS = 16_384
+# A longer list of buckets is slow to plan and skips little.
+BUCKETS_WORTH_LISTING = BUCKETS // 4
 
 
 def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -17,8 +20,7 @@ def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def in_buckets_of(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Those ``clustered`` rows that share a bucket with a wanted key. Parquet's dictionaries skip the other files."""
-    buckets = [str(row[0]) for row in wanted.select(_bucket(keys)).distinct().collect()]
-    return stored.where(f"_bucket IN ({', '.join(buckets or ['-1'])})").drop("_bucket")
+    return stored.where(_among(_rows_per_bucket(wanted, keys))).drop("_bucket")
 
 
 class BucketedTable(StoredTable):
@@ -35,6 +37,15 @@ class BucketedTable(StoredTable):
         """The current rows of the wanted keys, and a few others."""
         return in_buckets_of(super().read(), wanted, self.by)
 
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of just the wanted keys, which have a fixed width. See ``read_in_place``."""
+        buckets = _rows_per_bucket(wanted, self.by)
+        keys = broadcast_if_few(wanted.select(*self.by), sum(buckets.values()))
+        nearby = F.expr(_among(buckets)) if len(buckets) <= BUCKETS_WORTH_LISTING else F.lit(True)
+        return self.read_in_place(
+            lambda rows: join_lookup(rows.where(nearby), keys, self.by, "left_semi", nulls_match=True)
+        ).drop("_bucket")
+
     def replace(self, rows: DataFrame, tag: Tag = None) -> "BucketedTable":
         return super().replace(clustered(rows, self.by), tag)
 
@@ -47,3 +58,11 @@ class BucketedTable(StoredTable):
 
 def _bucket(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
+
+
+def _rows_per_bucket(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    return dict(rows.groupBy(_bucket(keys)).count().collect())
+
+
+def _among(buckets: Iterable[int]) -> str:
+    return f"_bucket IN ({', '.join(map(str, buckets)) or -1})"

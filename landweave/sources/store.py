@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landweave.operators.skew import join_lookup
+from landweave.operators.skew import broadcast_if_few, join_lookup
 from landweave.sources.folders import Folder
 
 FOLDERS_BEFORE_MERGE = 64
@@ -121,6 +121,21 @@ class StoredTable(Output):
         untouched = join_lookup(rows, changed_keys, current.keys, "left_anti", nulls_match=True)
         return untouched.unionByName(self._latest_changes(current).where("NOT _deleted").select(rows.columns))
 
+    def read_in_place(self, narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """Like ``read`` for wide rows with fixed-width keys: unless very many changed, only keys are shuffled.
+
+        ``narrowed`` picks rows by their keys, before the changes are applied to them.
+        """
+        current = self._required_version()
+        rows = narrowed(self._scan(current, current.folders))
+        if not current.changes:
+            return rows
+        changes = narrowed(self._changes(current))
+        latest = changes.groupBy(current.keys).agg(F.max("_version").alias("_latest"))
+        versions = rows.unionByName(changes, allowMissingColumns=True)
+        compared = join_lookup(versions, broadcast_if_few(latest, latest.count()), current.keys, nulls_match=True)
+        return compared.where("_version <=> _latest AND _deleted IS NOT TRUE").select(rows.columns)
+
     def last_appended(self) -> DataFrame:
         """The rows of the latest append, as they were written."""
         current = self._required_version()

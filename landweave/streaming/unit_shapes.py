@@ -1,19 +1,22 @@
 """Keeps the dissolved unit shapes current, at a cost that follows the edits and not the table.
 
-The map is divided into fixed cells. The job stores each parcel under every cell that it touches,
-and the union of each unit in each cell. An edit unites only its own cells again; a large unit's
-shape is then stitched from the stored unions, without an overlay.
+The map is divided into fixed cells, and the job stores each parcel under every cell that it touches.
+A small unit is united again from its parcels, which are shuffled once. For a large unit the job also
+stores the union in each cell. An edit unites only its own cells again; the unit's shape is then
+stitched from the stored unions, without an overlay.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landweave.functions import geometry as geo
 from landweave.functions import tiles
 from landweave.operators.dissolve import Unions, dissolve_clean, heavy_rows, union_of
-from landweave.operators.relational import stack, sums_of
-from landweave.operators.skew import join_lookup
-from landweave.operators.tiling import GRID_SHIFT, split_by_weight
+from landweave.operators.edits import edited_ids
+from landweave.operators.layers import repair_layer
+from landweave.operators.relational import distinct_keys, stack, sums_of
+from landweave.operators.skew import broadcast_if_few, join_lookup, task_count
+from landweave.operators.tiling import GRID_SHIFT, split_by_weight, weigh
 from landweave.plans.changes import existing, never_edited, newer_edits
 from landweave.schemas import GEOMETRY, UNIT_KEY
 from landweave.settings import TILE_BYTES
@@ -35,33 +38,71 @@ class UnitShapes(StreamJob):
         super().__init__(tables, out)
         self.places = self.bucketed("places", "holding_id").seed(_placed(never_edited(tables.holding)).drop(GEOMETRY))
         self.entries = self.bucketed("entries", *CELL_KEY).seed(_entries(_placed(tables.holding)))
+        # All that ever arrived in each cell, and so an upper bound of what a unit weighs.
+        self.weights = self.bucketed("weights", *UNIT_KEY).seed(_weights(self.entries.read()))
         self.cells, self.shapes = self.bucketed("cells", *UNIT_KEY), self.table("unit_shapes")
         if not self.shapes.exists():
             with scratch_scope():
-                self.cells.replace(dissolve_clean(self.entries.read(), CELL_KEY, ["holdings"]))
-                self.shapes.replace(_unit_shapes(self.cells.read()))
+                self.shapes.replace(self._first_shapes())
 
     def apply(self, batch: DataFrame, tag: Tag) -> None:
-        changes = materialize(_placed(newer_edits(self.places.near(batch), batch)))
+        changes = materialize(_placed(newer_edits(self.places.lookup(edited_ids(batch)), batch)))
         arriving = _entries(existing(changes))
         leaving = _entries(existing(changes.select("before.*", GEOMETRY))).select(ENTRY_KEY)
         gone = join_lookup(leaving, arriving, ENTRY_KEY, "left_anti", nulls_match=True)
         self.entries.merge(stack(arriving, gone), ENTRY_KEY, delete="holdings IS NULL", tag=tag)
-
-        touched = stack(arriving, leaving)
-        steps = (
-            (self.entries, self.cells, CELL_KEY, lambda entries: dissolve_clean(entries, CELL_KEY, ["holdings"])),
-            (self.cells, self.shapes, UNIT_KEY, _unit_shapes),
-        )
-        for source, target, keys, build in steps:
-            groups = touched.select(keys).distinct()
-            members = materialize(join_lookup(source.near(groups), groups, keys, "left_semi", nulls_match=True))
-            target.merge(join_lookup(groups, build(members), keys, nulls_match=True), keys, "holdings IS NULL", tag)
+        self.weights.append(_weights(arriving), tag)
+        touched = stack(arriving, leaving).select(CELL_KEY)
+        self.shapes.merge(self._changed_shapes(touched, tag), UNIT_KEY, "holdings IS NULL", tag)
         # Places go last: until they are merged, a replayed batch finds the same changes.
         self.places.merge(changes, ["holding_id"], tag=tag)
 
     def result(self) -> DataFrame:
-        return self.shapes.read()
+        return self.shapes.read_in_place()
+
+    def _first_shapes(self) -> DataFrame:
+        """The shapes before any edit. The cells of large units are stored on the way."""
+        units = self.weights.read().groupBy(UNIT_KEY).agg(*sums_of(["wkb_bytes"]))
+        is_large = F.col("wkb_bytes") > TILE_BYTES.of(self.tables.spark)
+        count, small_bytes = units.agg(F.count_if(is_large), F.sum(F.when(~is_large, F.col("wkb_bytes")))).first()
+        large_units = broadcast_if_few(units.where(is_large).select(UNIT_KEY), count)
+        large, small = (
+            join_lookup(self.entries.read(), large_units, UNIT_KEY, how, nulls_match=True)
+            for how in ("left_semi", "left_anti")
+        )
+        self.cells.replace(dissolve_clean(large, CELL_KEY, ["holdings"]))
+        return stack(_large_shapes(self.cells.read()), _small_shapes(small, small_bytes))
+
+    def _changed_shapes(self, touched: DataFrame, tag: Tag) -> DataFrame:
+        """A row for each unit with a touched cell; its ``holdings`` are null if none is left."""
+        cells = materialize(self._cells_around(touched))
+        large_count, small_bytes = cells.selectExpr("count_if(large)", "sum(if(large, 0, wkb_bytes))").first()
+        small = cells.where("NOT large").select(CELL_KEY)
+        shapes = _small_shapes(stack(self.entries.lookup(small), small), small_bytes)
+        if not large_count:
+            return shapes
+        stale = cells.where("large AND (touched OR NOT stored)").select(CELL_KEY)
+        united = dissolve_clean(stack(self.entries.lookup(stale), stale), CELL_KEY, ["holdings"])
+        self.cells.merge(united, CELL_KEY, "holdings IS NULL", tag)
+        units = distinct_keys(stale, UNIT_KEY)
+        return stack(join_lookup(units, _large_shapes(self.cells.lookup(units)), UNIT_KEY, nulls_match=True), shapes)
+
+    def _cells_around(self, touched: DataFrame) -> DataFrame:
+        """All cells of the units with a ``touched`` one, and whether each has a ``stored`` union.
+
+        A unit is ``large`` once it outweighs a tile, and for as long as it has stored unions to keep current.
+        """
+        units = distinct_keys(touched, UNIT_KEY)
+        marks = stack(
+            self.weights.lookup(units),
+            self.cells.lookup(units).selectExpr(*CELL_KEY, "true AS stored"),
+            touched.withColumn("touched", F.lit(True)),
+        )
+        flags = [(F.count(name) > 0).alias(name) for name in ("stored", "touched")]
+        cells = marks.groupBy(CELL_KEY).agg(*sums_of(["wkb_bytes"]), *flags)
+        unit = Window.partitionBy(UNIT_KEY)
+        heavy = F.zeroifnull(F.sum("wkb_bytes").over(unit)) > TILE_BYTES.of(self.tables.spark)
+        return cells.withColumn("large", heavy | F.max("stored").over(unit))
 
 
 def _placed(parcels: DataFrame) -> DataFrame:
@@ -77,11 +118,28 @@ def _entries(parcels: DataFrame) -> DataFrame:
     return rows.selectExpr(*ENTRY_KEY, GEOMETRY, "int(step_x + step_y = 0) AS holdings")
 
 
-def _unit_shapes(cells: DataFrame) -> DataFrame:
+def _weights(entries: DataFrame) -> DataFrame:
+    return weigh(entries).groupBy(CELL_KEY).agg(*sums_of(["wkb_bytes"]))
+
+
+def _united(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(keys).agg(union_of().alias(GEOMETRY), *sums_of(["holdings"]))
+
+
+def _small_shapes(entries: DataFrame, wkb_bytes: int | None) -> DataFrame:
+    together = entries.drop("holding_id").repartition(task_count(entries.sparkSession, wkb_bytes or 0), *UNIT_KEY)
+    return _measured(Unions(UNIT_KEY, _united(_united(repair_layer(together), CELL_KEY), UNIT_KEY)))
+
+
+def _large_shapes(cells: DataFrame) -> DataFrame:
     light, heavy = split_by_weight(cells, UNIT_KEY, TILE_BYTES.of(cells.sparkSession))
-    unions = Unions(UNIT_KEY, light.groupBy(UNIT_KEY).agg(union_of().alias(GEOMETRY), *sums_of(["holdings"])))
+    unions = Unions(UNIT_KEY, _united(light, UNIT_KEY))
     if heavy is not None:
         sides = ((F.col(f"cell_{axis}") + far + GRID_SHIFT) * CELL_DEGREES for far in (0, 1) for axis in "xy")
         tiled = heavy.withColumn("tile", tiles.box(*sides))
         unions = Unions(UNIT_KEY, unions.light, heavy_rows(heavy, UNIT_KEY, ["holdings"]), tiled)
+    return _measured(unions)
+
+
+def _measured(unions: Unions) -> DataFrame:
     return unions.outlines().measured("acres").rows().select(*UNIT_KEY, "holdings", GEOMETRY, "acres")

@@ -107,3 +107,19 @@ def test_an_edit_to_a_large_unit_unites_only_its_own_cells_again(spark, tmp_path
     assert 0 < sum(united) < 0.2 * holding.count() and job.result().first().holdings == holding.count()
     from_scratch = dissolve_clean(apply_edits(holding, edit), UNIT_KEY)
     assert rings_by_key(job.result(), *UNIT_KEY) == rings_by_key(from_scratch, *UNIT_KEY)
+
+
+def test_only_large_units_store_their_cells_and_a_unit_may_become_large(spark, tmp_path, configure):
+    configure(TILE_BYTES, 2000)
+    plots = [planar.plot(60 * number, 1, 60 * number + 60, 2) for number in range(20)]
+    holding = frame(spark, [(number, number // 4, None, shape) for number, shape in enumerate(plots)], HOLDING)
+    job = unit_shapes.UnitShapes(Tables(spark, holding=holding), str(tmp_path))
+    assert job.cells.read().isEmpty()
+
+    moves = [(number, number, "update", 0, None, plots[number], START, START) for number in range(4, 18)]
+    edits = frame(spark, moves, HOLDING_EDIT)
+    job.apply(edits, 0)
+    assert {row.unit_id for row in job.cells.read().collect()} == {0}
+    assert dict(job.result().select("unit_id", "holdings").collect()) == {0: 18, 4: 2}
+    from_scratch = dissolve_clean(apply_edits(holding, edits), UNIT_KEY)
+    assert rings_by_key(job.result(), *UNIT_KEY) == rings_by_key(from_scratch, *UNIT_KEY)
