@@ -2,7 +2,7 @@
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from urllib.parse import quote
 
@@ -16,7 +16,7 @@ from landweave.sources.scratch import materialize, scratch_scope
 
 ship_with_tasks(__name__)
 
-Encoder = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[str, bytes]]]
+Encoder = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[str, bytes | Iterable[bytes]]]]
 
 
 def write_files(rows: DataFrame, encode: Encoder, path: str) -> int:
@@ -24,7 +24,7 @@ def write_files(rows: DataFrame, encode: Encoder, path: str) -> int:
 
     Tasks write drafts and report them. Spark keeps the report of one attempt per task, and only
     those drafts get their names, so lost or speculative attempts leave nothing behind. Returns the
-    number of files.
+    number of files. Content that comes in chunks is never held whole.
     """
     folder = Folder(rows.sparkSession, path)
     if folder.names():
@@ -38,7 +38,8 @@ def write_files(rows: DataFrame, encode: Encoder, path: str) -> int:
         names = []
         for name, content in encode(batches):
             with storage.open_output_stream(f"{attempt}/{len(names)}") as stream:
-                stream.write(content)
+                for chunk in [content] if isinstance(content, bytes | bytearray) else content:
+                    stream.write(chunk)
             names.append(f"{root}/{name}")
         if names:
             yield pa.record_batch({"draft": [f"{attempt}/{number}" for number in range(len(names))], "final": names})

@@ -2,7 +2,10 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+from tempfile import NamedTemporaryFile, TemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +25,21 @@ from landweave.settings import SHAPEFILE_BYTES
 from landweave.sources import shapefile_format
 from landweave.sources.files import FileView, list_files, write_files
 from landweave.sources.scratch import materialize
-from landweave.sources.shapefile_format import MAX_NAME_BYTES, MAX_TEXT_BYTES, STATUSES, Field, decode, encode
+from landweave.sources.shapefile_format import (
+    MAX_FILE_BYTES,
+    MAX_NAME_BYTES,
+    MAX_TEXT_BYTES,
+    STATUSES,
+    Field,
+    chunks_of,
+    decode,
+    encode,
+)
 
 ship_with_tasks(__name__)
 ship_with_tasks(shapefile_format.__name__)
 
 PARTS = ("shp", "shx", "dbf")
-MAX_FILE_BYTES = 2**31 - 1
 ROWS_PER_BATCH = 10_000
 # A file's report row sets the first two columns, and each of its records the others.
 DECODED = (
@@ -83,23 +94,21 @@ def export_shapefile(
     shape = geo.as_shape_record(geo.transform(GEOMETRY, source_srid, target_srid))
     cells = [text.cast("binary").alias(field.name) for field, text in attributes]
     records = layer.select(shape.alias(GEOMETRY), *cells)
-    sidecars = {"prj": PROJECTION_TEXT[target_srid].encode(), "cpg": b"UTF-8"}
+    sidecars = {"prj": [PROJECTION_TEXT[target_srid].encode()], "cpg": [b"UTF-8"]}
     limit = min(SHAPEFILE_BYTES.of(layer.sparkSession), MAX_FILE_BYTES // 2)
 
-    def files(stem: str, columns: list[list]) -> Iterator[tuple[str, bytes]]:
-        contents = encode(columns[0], fields, columns[1:]) | sidecars
-        parts = {f"{stem}.{suffix}": content for suffix, content in contents.items()}
-        if max(map(len, parts.values())) > MAX_FILE_BYTES:
-            raise ValueError(f"A shape of {stem} is too large for a Shapefile")
-        yield from [(f"{stem}.zip", _zip(parts))] if zipped else parts.items()
+    def files(stem: str, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Iterable[bytes]]]:
+        with TemporaryFile() as spool:
+            contents = encode(batches, fields, spool) | sidecars
+            parts = {f"{stem}.{suffix}": content for suffix, content in contents.items()}
+            yield from [(f"{stem}.zip", _zip(parts))] if zipped else parts.items()
 
-    def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-        for part, columns in enumerate(_portions(batches, limit)):
-            yield from files(f"{name}_{TaskContext.get().partitionId():05d}_{part:03d}", columns)
+    def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterable[bytes]]]:
+        for part, numbered in groupby(_portions(batches, limit), itemgetter(0)):
+            yield from files(f"{name}_{TaskContext.get().partitionId():05d}_{part:03d}", map(itemgetter(1), numbered))
 
     if not write_files(records, encode_partition, folder):
-        no_rows = [[] for _ in records.columns]
-        write_files(layer.sparkSession.range(1, numPartitions=1), lambda _: files(name, no_rows), folder)
+        write_files(layer.sparkSession.range(1, numPartitions=1), lambda _: files(name, []), folder)
 
 
 def export_shapefile_zip(layer: DataFrame, folder: str, name: str, target_srid: int = geo.ALBERS) -> None:
@@ -125,32 +134,30 @@ def _attribute(column: T.StructField) -> tuple[Field, Column]:
     raise ValueError(f"A Shapefile cannot hold column {column.name} of type {kind.simpleString()}")
 
 
-def _portions(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[list[list]]:
-    """Cut a partition into column lists of about ``limit`` bytes, counting every field at its widest."""
-    pending, size = [], 0
-    for batch in batches:
+def _portions(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Deal a partition out to numbered files of about ``limit`` bytes, counting every field at its widest."""
+    part, size = 0, 0
+    for batch in filter(len, batches):
         shape_bytes = pc.binary_length(batch[0]).fill_null(0).to_numpy().astype(np.int64)
         ends = size + np.cumsum(shape_bytes + MAX_TEXT_BYTES * batch.num_columns)
         while len(ends) and ends[-1] >= limit:
             rows = int(np.searchsorted(ends, limit)) + 1
-            yield _as_lists([*pending, batch.slice(0, rows)])
-            pending, batch, ends = [], batch.slice(rows), ends[rows:] - ends[rows - 1]
-        pending.append(batch)
+            yield part, batch.slice(0, rows)
+            part, batch, ends = part + 1, batch.slice(rows), ends[rows:] - ends[rows - 1]
         size = ends[-1] if len(ends) else 0
-    if size:
-        yield _as_lists(pending)
-
-
-def _as_lists(batches: list[pa.RecordBatch]) -> list[list]:
-    return [column.to_numpy().tolist() for column in pa.Table.from_batches(batches).columns]
-
-
-def _zip(parts: dict[str, bytes]) -> bytes:
-    packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
-        for name, content in parts.items():
-            archive.writestr(name, content)
-    return packed.getvalue()
+        if size:
+            yield part, batch
+
+
+def _zip(parts: dict[str, Iterable[bytes]]) -> Iterator[bytes]:
+    with TemporaryFile() as packed:
+        with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+            for name, content in parts.items():
+                with NamedTemporaryFile() as member:
+                    member.writelines(content)
+                    member.flush()
+                    archive.write(member.name, name)
+        yield from chunks_of(packed)
 
 
 def decode_folder(spark: SparkSession, folder: str, fields: T.StructType) -> DataFrame:
