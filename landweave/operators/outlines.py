@@ -62,7 +62,8 @@ class Outlines:
             return self.light
         shape = F.when(F.col("_has_shape"), F.coalesce(GEOMETRY, geo.empty()))
         heavy = self._with(join_runs(self.runs, self.keys)).withColumn(GEOMETRY, shape)
-        return self.light.unionByName(heavy.drop("_has_shape"))
+        # Tasks start in this order, so a long shape is joined beside the light groups instead of after them.
+        return heavy.select(self.light.columns).unionByName(self.light)
 
     def tracts(self) -> DataFrame:
         """One row per polygon."""

@@ -10,6 +10,9 @@ from landweave.settings import BROADCAST_ROWS, TASK_BYTES
 
 SALTS = 4096
 SMALLEST_USEFUL_TASK_BYTES = 64 << 10
+# Groups and tiles differ widely in cost. With several tasks each, cores that finish early take on the rest.
+TASKS_PER_CORE = 4
+SMALLEST_EXTRA_TASK_BYTES = 512 << 10
 
 
 def join_lookup(
@@ -49,8 +52,10 @@ def with_group_totals(
 
 def task_count(spark: SparkSession, wkb_bytes: int) -> int:
     """Tasks for geometry work, which is so heavy per byte that even little data needs every core."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(wkb_bytes / SMALLEST_USEFUL_TASK_BYTES))
-    return max(2, busy_cores, math.ceil(wkb_bytes / TASK_BYTES.of(spark)))
+    cores = spark.sparkContext.defaultParallelism
+    busy_cores = min(cores, math.ceil(wkb_bytes / SMALLEST_USEFUL_TASK_BYTES))
+    per_core = min(TASKS_PER_CORE, wkb_bytes // (cores * SMALLEST_EXTRA_TASK_BYTES))
+    return max(2, busy_cores, cores * per_core, math.ceil(wkb_bytes / TASK_BYTES.of(spark)))
 
 
 def spread(scan: DataFrame) -> DataFrame:

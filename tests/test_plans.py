@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from landweave.cli import find_query
+from landweave.operators.skew import task_count
 from landweave.settings import TILE_BYTES
 
 
@@ -61,3 +62,9 @@ def test_a_release_reads_the_input_shapes_once_to_weigh_and_once_to_unite(plans,
 
 def test_counting_the_layers_stores_nothing(plans):
     assert len(plans("layer_counts")) == 1
+
+
+def test_ample_geometry_work_gives_each_core_several_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert task_count(spark, cores * (8 << 20)) == 4 * cores
+    assert task_count(spark, 1000) == 2
