@@ -8,7 +8,7 @@ from landweave.operators.edits import apply_edits, edited_ids, edited_rows, late
 from landweave.operators.layers import repair_layer
 from landweave.operators.net_area import sum_acres, unions_by_tile
 from landweave.operators.relational import add_null_columns, stack, sums_of
-from landweave.operators.skew import join_lookup
+from landweave.operators.skew import broadcast_if_few, join_lookup
 from landweave.plans.holdings import join_unit
 from landweave.plans.units import unit_layer, unit_unions
 from landweave.schemas import GEOMETRY, HOLDING, UNIT_KEY
@@ -58,8 +58,10 @@ def refresh_units(
     """Bring a unit layer that was built from ``holding`` up to date, dissolving only the touched groups."""
     with scratch_scope():
         touched = materialize(touched_groups(holding, edits, UNIT_KEY))
-        edited = apply_edits(holding, edits)
-        parcels = materialize(join_lookup(edited, touched, UNIT_KEY, "left_semi", nulls_match=True))
+        groups = broadcast_if_few(touched, touched.count())
+        # Every edited holding ends up in a touched group, so the others can be left behind before any shuffle.
+        members = join_lookup(holding, groups, UNIT_KEY, "left_semi", nulls_match=True)
+        parcels = materialize(apply_edits(members, edits))
         rebuilt = join_lookup(touched, unit_layer(unit_unions(parcels), unit, agency), UNIT_KEY, nulls_match=True)
         stored.merge(rebuilt, UNIT_KEY, delete="agncy_id IS NULL")
 

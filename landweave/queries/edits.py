@@ -35,7 +35,7 @@ def incremental_unit_rebuild(spark: SparkSession, data_dir: str, out: str | None
     groups = members_and_marks.groupBy(UNIT_KEY).agg(
         F.count("holding_id").alias("holdings"), F.bool_or(F.isnull("holding_id")).alias("rebuilt")
     )
-    layer = join_lookup(unround_acres(stored.read()), groups, UNIT_KEY, nulls_match=True)
+    layer = join_lookup(unround_acres(stored.read_in_place()), groups, UNIT_KEY, nulls_match=True)
     return layer.select(*UNIT_KEY, "unit_name", "agncy_id", "holdings", "rebuilt", GEOMETRY, "acres")
 
 

@@ -68,3 +68,10 @@ def test_ample_geometry_work_gives_each_core_several_tasks(spark):
     cores = spark.sparkContext.defaultParallelism
     assert task_count(spark, cores * (8 << 20)) == 4 * cores
     assert task_count(spark, 1000) == 2
+
+
+def test_an_incremental_rebuild_leaves_untouched_shapes_behind_without_a_shuffle(plans, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    *written, result = plans("incremental_unit_rebuild")
+    assert "BroadcastHashJoin LeftSemi" in "".join(written)
+    assert len(re.findall(r"\) Exchange\nInput .*wkb_geometry", result)) == 1
