@@ -27,23 +27,27 @@ def unregistered_keys(candidates: DataFrame, registry: DataFrame, keys: Sequence
     """The distinct candidate rows whose key the registry certainly lacks, as SQL's ``NOT IN`` decides.
 
     A null on either side agrees with anything. Spark would compare all pairs for that. Here each
-    row is instead blanked by every pattern of nulls that the other side could have, after which
-    agreement is plain equality and an ordinary join finds it.
+    row is instead blanked by every pattern of nulls that the other side has, after which agreement
+    is plain equality and an ordinary join finds it. Both sides grow, so neither is broadcast.
     """
     # A pattern has one bit for each key column that is null.
     own_pattern = " + ".join(f"if({key} IS NULL, {1 << bit}, 0)" for bit, key in enumerate(keys))
     blanked = [f"if(_pattern & {1 << bit} = 0, {key}, NULL) AS _key_{bit}" for bit, key in enumerate(keys)]
     compared = ["_candidate_nulls", "_registry_nulls", *(f"_key_{bit}" for bit in range(len(keys)))]
 
-    def views(rows: DataFrame, own: str, other: str) -> DataFrame:
-        patterns = rows.selectExpr("*", f"explode(sequence(0, {2 ** len(keys) - 1})) AS _pattern")
-        return patterns.selectExpr(*rows.columns, f"{own_pattern} AS {own}", f"_pattern AS {other}", *blanked)
+    def patterns_of(rows: DataFrame) -> list[int]:
+        return sorted(row[0] for row in rows.selectExpr(own_pattern).distinct().collect()) or [0]
+
+    def views(rows: DataFrame, own: str, other: str, patterns: Sequence[int]) -> DataFrame:
+        copies = rows.withColumn("_pattern", F.explode(F.lit(patterns)))
+        return copies.selectExpr(*rows.columns, f"{own_pattern} AS {own}", f"_pattern AS {other}", *blanked)
 
     # Exact matches, the great majority, are settled first and take no part in the rest.
-    unmatched = join_lookup(candidates, registry.select(*keys), keys, "left_anti")
-    probes = views(unmatched, "_candidate_nulls", "_registry_nulls")
-    entries = views(registry, "_registry_nulls", "_candidate_nulls").where("_candidate_nulls + _registry_nulls > 0")
-    blockers = entries.select(compared).distinct().withColumn("_blocked", F.lit(True))
+    unmatched = join_lookup(candidates, registry.select(*keys).hint("merge"), keys, "left_anti")
+    probes = views(unmatched, "_candidate_nulls", "_registry_nulls", patterns_of(registry))
+    entries = views(registry, "_registry_nulls", "_candidate_nulls", patterns_of(candidates))
+    blockers = entries.where("_candidate_nulls + _registry_nulls > 0").select(compared).distinct()
+    blockers = blockers.withColumn("_blocked", F.lit(True)).hint("merge")
     probed = join_lookup(probes, blockers, compared, nulls_match=True).groupBy(candidates.columns)
     return probed.agg(F.count("_blocked").alias("_blockers")).where("_blockers = 0").drop("_blockers")
 

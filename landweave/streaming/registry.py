@@ -35,9 +35,9 @@ class KeyRegistration(StreamJob):
 
     def result(self) -> DataFrame:
         """The registry rows that the job added, with their ``units``."""
-        added = self.registry.read().join(self.tables.registry, "suid_nma", "left_anti")
+        added = self.registry.read().join(self.tables.registry.hint("merge"), "suid_nma", "left_anti")
         units = self.table("units").read().groupBy(NATURAL_KEY).agg(F.count_distinct("unit_id").alias("units"))
-        return join_lookup(added, units, NATURAL_KEY).select(*NATURAL_KEY, "suid_nma", "units")
+        return join_lookup(added, units.hint("merge"), NATURAL_KEY).select(*NATURAL_KEY, "suid_nma", "units")
 
 
 def _last_id(*tables: DataFrame) -> DataFrame:

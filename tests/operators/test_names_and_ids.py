@@ -80,3 +80,12 @@ def test_ids_follow_code_points_and_are_issued_once(spark, tmp_path):
     for _ in range(2):
         rows = register_keys(registry, frame(spark, keys[::-1] * 2, KEY)).collect()
         assert sorted(map(tuple, rows)) == [(number, *key, None) for number, key in enumerate(keys, start=1)]
+
+
+def test_the_registry_is_never_broadcast(spark, capsys):
+    entries = frame(spark, [("Old", 1, "Open Access"), (None, 2, "Open Access")], KEY)
+    candidates = frame(spark, product(["Old", "New"], [1, 2], ["Open Access"]), KEY)
+    found = unregistered_keys(candidates, entries)
+    assert found.collect() == [("New", 1, "Open Access")]
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
