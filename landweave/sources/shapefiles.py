@@ -1,11 +1,10 @@
 """Reads and writes polygon Shapefiles. Each task writes its own files, and reads its own records."""
 
-import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
-from tempfile import NamedTemporaryFile, TemporaryFile
+from tempfile import NamedTemporaryFile, TemporaryDirectory, TemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,7 @@ from landweave.sources import shapefile_format
 from landweave.sources.files import FileView, list_files, write_files
 from landweave.sources.scratch import materialize
 from landweave.sources.shapefile_format import (
+    CHUNK_BYTES,
     MAX_FILE_BYTES,
     MAX_NAME_BYTES,
     MAX_TEXT_BYTES,
@@ -183,7 +183,8 @@ def decode_folder(spark: SparkSession, folder: str, fields: T.StructType) -> Dat
     return stack(reports, join_lookup(decoded.where("status IS NULL"), faulty, ["source_path"], "left_anti"))
 
 
-def _read_range(fields: pa.Schema, share: int, shares: int, *addresses: str | None) -> Iterator[tuple]:
+def _read_range(fields: pa.Schema, *values: pa.Scalar) -> Iterator[tuple]:
+    share, shares, *addresses = (value.as_py() for value in values)
     yield decode(*(None if uri is None else FileView(uri) for uri in addresses), fields, share, shares)
 
 
@@ -193,7 +194,11 @@ def decode_file_sets(file_sets: DataFrame, keep: Sequence[str], fields: T.Struct
     The ``keep`` columns are passed through. ``fields`` are found by name, wherever and however wide
     they are in each file, and are null if absent. A faulty file is reported and never fails the job.
     """
-    return _decode(file_sets.select(*keep, *PARTS), keep, fields, lambda wanted, *parts: [decode(*parts, wanted)])
+    return _decode(file_sets.select(*keep, *PARTS), keep, fields, _read_whole)
+
+
+def _read_whole(fields: pa.Schema, *parts: pa.Scalar) -> Iterator[tuple]:
+    yield decode(*(part.as_py() for part in parts), fields)
 
 
 def file_reports(decoded: DataFrame) -> DataFrame:
@@ -229,15 +234,24 @@ def import_shapefile_zip(spark: SparkSession, paths: str | list[str], fields: T.
     return features(_decode(archives, ["archive"], fields, _unzip)).withColumn("srid", F.lit(srid))
 
 
-def _unzip(fields: pa.Schema, content: bytes) -> Iterator[tuple]:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+def _unzip(fields: pa.Schema, content: pa.BinaryScalar) -> Iterator[tuple]:
+    with zipfile.ZipFile(pa.BufferReader(content.as_buffer())) as archive:
         members = {name.lower(): name for name in archive.namelist()}
         for stem in sorted(name[:-3] for name in members if name.endswith(".shp")):
-            files = (archive.read(members[stem + part]) if stem + part in members else None for part in PARTS)
-            status, count, columns = decode(*files, fields)
-            if status != "ok":
-                raise ValueError(f"Cannot import the archived {stem}shp: {status}")
-            yield status, count, columns
+            with TemporaryDirectory() as unpacked:
+                names = (members.get(stem + part) for part in PARTS)
+                files = [None if name is None else FileView(archive.extract(name, unpacked)) for name in names]
+                for status, count, columns in _in_chunks(files, fields):
+                    if status != "ok":
+                        raise ValueError(f"Cannot import the archived {stem}shp: {status}")
+                    yield status, count, columns
+
+
+def _in_chunks(files: Sequence[FileView | None], fields: pa.Schema, share: int = 0, shares: int = 1) -> Iterator[tuple]:
+    """Decode one share of a Shapefile, a few records at a time."""
+    chunks = sum(len(file) for file in files if file is not None) // (shares * CHUNK_BYTES) + 1
+    for chunk in range(share * chunks, (share + 1) * chunks):
+        yield decode(*files, fields, chunk, shares * chunks)
 
 
 def _decode(rows: DataFrame, keep: Sequence[str], fields: T.StructType, read: Callable) -> DataFrame:
@@ -256,7 +270,7 @@ def _decode(rows: DataFrame, keep: Sequence[str], fields: T.StructType, read: Ca
         for batch in batches:
             for index in range(batch.num_rows):
                 kept = {name: batch[name][index] for name in keep}
-                values = (column[index].as_py() for column in batch.columns[len(keep) :])
+                values = (column[index] for column in batch.columns[len(keep) :])
                 for status, count, columns in read(wanted, *values):
                     yield complete({"status": [status], "records": [count]}, kept, 1)
                     yield complete(columns, kept, len(columns.get("record_no", ())))
@@ -266,12 +280,12 @@ def _decode(rows: DataFrame, keep: Sequence[str], fields: T.StructType, read: Ca
 
 def _evenly_sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the batches of small files and cut those of large ones."""
-    pending, size = [], 0
+    pending, size, weight = [], 0, 0
     for batch in batches:
         pending.append(batch)
-        size += batch.num_rows
-        if size >= ROWS_PER_BATCH:
+        size, weight = size + batch.num_rows, weight + batch.get_total_buffer_size()
+        if size >= ROWS_PER_BATCH or weight >= CHUNK_BYTES:
             yield from pa.Table.from_batches(pending).combine_chunks().to_batches(ROWS_PER_BATCH)
-            pending, size = [], 0
+            pending, size, weight = [], 0, 0
     if size:
         yield from pa.Table.from_batches(pending).combine_chunks().to_batches()
