@@ -185,7 +185,7 @@ def decode_folder(spark: SparkSession, folder: str, fields: T.StructType) -> Dat
 
 def _read_range(fields: pa.Schema, *values: pa.Scalar) -> Iterator[tuple]:
     share, shares, *addresses = (value.as_py() for value in values)
-    yield decode(*(None if uri is None else FileView(uri) for uri in addresses), fields, share, shares)
+    return _in_chunks([None if uri is None else FileView(uri) for uri in addresses], fields, share, shares)
 
 
 def decode_file_sets(file_sets: DataFrame, keep: Sequence[str], fields: T.StructType) -> DataFrame:
