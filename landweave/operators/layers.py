@@ -81,6 +81,13 @@ def add_vertex_count(layer: DataFrame, name: str = "vertices") -> DataFrame:
     return layer.withColumn(name, geo.vertices(GEOMETRY))
 
 
+def add_metric_size(layer: DataFrame) -> DataFrame:
+    """Add ``metric_size``, each shape's ``geo.measure`` in the equal-area projection, unless the layer has it."""
+    if "metric_size" in layer.columns:
+        return layer
+    return layer.withColumn("metric_size", geo.measure(geo.transform(GEOMETRY)))
+
+
 def add_part_counts(layer: DataFrame) -> DataFrame:
     """Add each shape's numbers of ``polygons``, ``holes`` and ``vertices``."""
     measured = layer.withColumn("_size", geo.measure(GEOMETRY))

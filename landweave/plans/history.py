@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landweave.functions import geometry as geo
-from landweave.operators.layers import add_vertex_count
+from landweave.operators.layers import add_metric_size, add_vertex_count
 from landweave.operators.relational import combine_scalars, stack, sums_of
 from landweave.plans.acreage import REPORTED_AGENCIES, access_totals, agency_acres_pivot, level_totals
-from landweave.schemas import FIGURES, GEOMETRY, STATS_HISTORY
+from landweave.schemas import FIGURES, STATS_HISTORY
 from landweave.sources.scratch import materialize
 from landweave.sources.store import StoredTable
 
@@ -34,12 +34,12 @@ SUSPECT_SHARE = "0.1"
 
 def total_acres(repaired: DataFrame) -> DataFrame:
     """The whole acres of all parcels, overlaps and orphans included."""
-    return repaired.agg(_total_acres(_square_metres()))
+    return add_metric_size(repaired).agg(_total_acres(_square_metres()))
 
 
 def _square_metres() -> Column:
     # Decimals add up to the same figure in any order.
-    return F.sum(geo.square_metres(GEOMETRY).cast("decimal(22,6)"))
+    return F.sum(F.col("metric_size.area").cast("decimal(22,6)"))
 
 
 def _total_acres(square_metres: Column) -> Column:
@@ -76,7 +76,7 @@ def stats_snapshot(
         return [F.zeroifnull(rows).alias(f"{prefix}_count"), F.sum("vertices").alias(f"{prefix}_verts")]
 
     # Both rows come from one pass over the holdings.
-    by_name = add_vertex_count(view).groupBy("agncy_name")
+    by_name = add_metric_size(view).withColumn("vertices", F.col("metric_size.vertices")).groupBy("agncy_name")
     sums = [F.count("*").alias("holdings"), _square_metres().alias("m2"), *sums_of(["vertices", "gis_acres"])]
     rolled_up = materialize(by_name.agg(*sums))
     totals = combine_scalars(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from landweave.functions import geometry as geo
 from landweave.operators.copies import digest, distinct_shapes
 from landweave.operators.fabric import fit_together
-from landweave.operators.layers import add_acres, add_exact_acres, repair_layer, sound_features
+from landweave.operators.layers import add_acres, add_exact_acres, add_metric_size, repair_layer, sound_features
 from landweave.operators.relational import update_where
 from landweave.operators.skew import join_lookup, with_group_totals
 from landweave.schemas import GEOMETRY
@@ -35,10 +35,17 @@ def with_access_and_agency(rows: DataFrame, unit: DataFrame, agency: DataFrame,
     return join_lookup(with_unit, agencies, ["_agency"]).drop("_agency")
 
 
-def holdings_view(holding: DataFrame, unit: DataFrame, agency: DataFrame, role: str = "mng_ag_id") -> DataFrame:
-    """One row per holding, repaired and measured, with its manager or, for role 'agncy_id', its owner."""
-    described = with_access_and_agency(add_acres(repair_layer(holding), "gis_acres"), unit, agency, role)
-    return described.select("holding_id", "unit_id", "cff", "access_typ", *MANAGER_COLUMNS, "gis_acres", GEOMETRY)
+def holdings_view(
+    holding: DataFrame, unit: DataFrame, agency: DataFrame, role: str = "mng_ag_id", shapes: bool = True
+) -> DataFrame:
+    """One row per holding, repaired and measured, with its manager or, for role 'agncy_id', its owner.
+
+    Without ``shapes``, rows carry their ``metric_size`` instead, so the joins move no shape.
+    """
+    measured = add_metric_size(add_acres(repair_layer(holding), "gis_acres"))
+    described = with_access_and_agency(measured, unit, agency, role)
+    land = GEOMETRY if shapes else "metric_size"
+    return described.select("holding_id", "unit_id", "cff", "access_typ", *MANAGER_COLUMNS, "gis_acres", land)
 
 
 def acres_per_unit(holding: DataFrame) -> DataFrame:

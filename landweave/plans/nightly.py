@@ -96,7 +96,8 @@ def run_nightly(
         if not outputs.history.has_tag(build):
             units, superunits = (outputs.layers[stage].read() for stage in STAGES[1:])
             with scratch_scope():
-                snapshot = stats_snapshot(_fresh_view(tables, outputs, build), units, superunits, stats_date, agencies)
+                view = _fresh_view(tables, outputs, build, shapes=False)
+                snapshot = stats_snapshot(view, units, superunits, stats_date, agencies)
                 append_history(outputs.history.seed(tables.stats_history), snapshot, build)
         history = outputs.history.read()
         outputs.history_csv.replace(lambda folder: export_history_csv(report_rows(history), folder), build)
@@ -120,7 +121,9 @@ def _store_layer(stage: str, tables: Tables, outputs: NightlyOutputs, build: str
         outputs.store_superunits(tables, quick, build)
 
 
-def _fresh_view(tables: Tables, outputs: NightlyOutputs, build: str) -> DataFrame:
+def _fresh_view(tables: Tables, outputs: NightlyOutputs, build: str, shapes: bool = True) -> DataFrame:
     """The holdings view as of this build: the stored one if the build wrote it, else computed anew."""
     stored = outputs.layers["holdings"]
-    return stored.read() if stored.has_tag(build) else holdings_view(tables.holding, tables.land_unit, tables.agency)
+    if stored.has_tag(build):
+        return stored.read()
+    return holdings_view(tables.holding, tables.land_unit, tables.agency, shapes=shapes)

@@ -75,3 +75,10 @@ def test_an_incremental_rebuild_leaves_untouched_shapes_behind_without_a_shuffle
     *written, result = plans("incremental_unit_rebuild")
     assert "BroadcastHashJoin LeftSemi" in "".join(written)
     assert len(re.findall(r"\) Exchange\nInput .*wkb_geometry", result)) == 1
+
+
+def test_statistics_of_a_partial_rebuild_shuffle_no_shapes(plans, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    totals = [plan for plan in plans("rebuild_from_stage") if " AS m2#" in plan]
+    assert len(totals) == 3
+    assert not re.search(r"\) Exchange\nInput .*wkb_geometry", "".join(totals))
