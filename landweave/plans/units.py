@@ -6,7 +6,7 @@ from landweave.operators.closing import close_gaps, dissolve_tolerant
 from landweave.operators.dissolve import Unions, unite
 from landweave.operators.layers import TOLERANCE, repair_layer, round_acres
 from landweave.operators.relational import distinct_keys, project_layer
-from landweave.operators.skew import join_lookup
+from landweave.operators.skew import broadcast_if_few, join_lookup
 from landweave.schemas import AGENCY, GEOMETRY, MEASURES, NATURAL_KEY, UNIT_KEY
 
 UNIT_COLUMNS = [
@@ -55,7 +55,8 @@ def unit_layer(unions: Unions, unit: DataFrame, agency: DataFrame) -> DataFrame:
 
 def in_parts(units: DataFrame, parts: DataFrame) -> DataFrame:
     """A unit layer in which each unit that has ``parts`` is one row per part."""
-    whole = join_lookup(units, distinct_keys(parts, UNIT_KEY), UNIT_KEY, "left_anti", nulls_match=True)
+    parted = distinct_keys(parts, UNIT_KEY)
+    whole = join_lookup(units, broadcast_if_few(parted, parted.count()), UNIT_KEY, "left_anti", nulls_match=True)
     return whole.unionByName(join_lookup(parts, units.drop(GEOMETRY), UNIT_KEY, "inner", nulls_match=True))
 
 

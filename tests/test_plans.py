@@ -9,7 +9,10 @@ from pyspark.sql import DataFrameWriter
 
 from landweave.cli import find_query
 from landweave.operators.skew import task_count
+from landweave.plans.units import in_parts
 from landweave.settings import TILE_BYTES
+from tests.planar import box
+from tests.register import frame
 
 
 def plan_of(rows) -> str:
@@ -82,3 +85,12 @@ def test_statistics_of_a_partial_rebuild_shuffle_no_shapes(plans, configure):
     totals = [plan for plan in plans("rebuild_from_stage") if " AS m2#" in plan]
     assert len(totals) == 3
     assert not re.search(r"\) Exchange\nInput .*wkb_geometry", "".join(totals))
+
+
+def test_whole_units_are_told_from_parted_ones_without_a_shuffle(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    schema = "unit_id bigint, cff int, wkb_geometry binary"
+    whole, halves = (1, 0, box(5, 5, 6, 6)), [(1, None, box(0, 0, 1, 1)), (1, None, box(1, 0, 2, 1))]
+    result = in_parts(frame(spark, [whole, (1, None, box(0, 0, 2, 1))], schema), frame(spark, halves, schema))
+    assert "BroadcastHashJoin LeftAnti" in plan_of(result)
+    assert sorted(map(tuple, result.collect()), key=repr) == sorted([whole, *halves], key=repr)
