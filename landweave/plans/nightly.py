@@ -38,9 +38,9 @@ class NightlyOutputs:
         """All tables and publications."""
         return [*self.layers.values(), self.unit_parts, *self.archives.values(), self.history, self.history_csv]
 
-    def store_units(self, holding: DataFrame, tables: Tables, build: str | None = None) -> None:
+    def store_units(self, holding: DataFrame, tables: Tables, build: str | None = None, repaired: bool = False) -> None:
         """Replace the unit layer, and keep the land of its large units in bounded parts for the next stage."""
-        unions = unit_unions(holding).stored()
+        unions = unit_unions(holding, repaired).stored()
         self.layers["units"].replace(unit_layer(unions, tables.land_unit, tables.agency), build)
         if unions.heavy is not None:
             self.unit_parts.replace(unions.heavy_parts(), self.layers["units"].version().number)
@@ -116,7 +116,8 @@ def _store_layer(stage: str, tables: Tables, outputs: NightlyOutputs, build: str
         holdings.replace(_fresh_view(tables, outputs, build), build)
     elif stage == "units":
         # Units come from this build's stored holdings, so both layers agree even if the input moves on.
-        outputs.store_units(holdings.read() if holdings.has_tag(build) else tables.holding, tables, build)
+        stored = holdings.has_tag(build)
+        outputs.store_units(holdings.read() if stored else tables.holding, tables, build, repaired=stored)
     else:
         outputs.store_superunits(tables, quick, build)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from landweave.operators.closing import close_gaps, dissolve_tolerant
-from landweave.operators.dissolve import Unions, unite
+from landweave.operators.dissolve import Unions, unchanged, unite
 from landweave.operators.layers import TOLERANCE, repair_layer, round_acres
 from landweave.operators.relational import distinct_keys, project_layer
 from landweave.operators.skew import broadcast_if_few, join_lookup
@@ -42,9 +42,9 @@ def join_registry(rows: DataFrame, registry: DataFrame) -> DataFrame:
     return join_lookup(rows, registry.select(*NATURAL_KEY, "suid_nma"), NATURAL_KEY)
 
 
-def unit_unions(holding: DataFrame) -> Unions:
-    """The repaired land of each unit and cff flag."""
-    return unite(holding.where("unit_id IS NOT NULL"), UNIT_KEY, prepare=repair_layer)
+def unit_unions(holding: DataFrame, repaired: bool = False) -> Unions:
+    """The land of each unit and cff flag, from parcels that get the nightly repair unless they are ``repaired``."""
+    return unite(holding.where("unit_id IS NOT NULL"), UNIT_KEY, prepare=unchanged if repaired else repair_layer)
 
 
 def unit_layer(unions: Unions, unit: DataFrame, agency: DataFrame) -> DataFrame:

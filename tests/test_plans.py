@@ -94,3 +94,7 @@ def test_whole_units_are_told_from_parted_ones_without_a_shuffle(spark, configur
     result = in_parts(frame(spark, [whole, (1, None, box(0, 0, 2, 1))], schema), frame(spark, halves, schema))
     assert "BroadcastHashJoin LeftAnti" in plan_of(result)
     assert sorted(map(tuple, result.collect()), key=repr) == sorted([whole, *halves], key=repr)
+
+
+def test_a_nightly_build_repairs_its_parcels_once(plans):
+    assert "".join(plans("record_statistics")).count("lw_repair(") == 1
